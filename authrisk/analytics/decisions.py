@@ -9,7 +9,6 @@ from authrisk.functions import rules
 from authrisk.functions.clock import HOUR, period_start, utc_day
 from authrisk.operators.logins import score_logins
 from authrisk.operators.sessions import score_session_events
-from authrisk.runtime import union_all
 from authrisk.schemas import ARRIVAL_ORDER, DECISION_COLUMNS, EVENT_TIME_ORDER
 from authrisk.settings import Settings, Thresholds
 
@@ -20,10 +19,16 @@ OUTCOME_COUNTS = {"allowed": rules.ALLOW, "challenged": rules.MFA_REQUIRED, "blo
 SOURCES = ("login", "session")
 
 
+def as_decisions(scored: DataFrame) -> DataFrame:
+    """Scored logins or scored session actions in the columns that both share, told apart by `source`."""
+    source, session = ("session", "session_id") if "session_id" in scored.columns else ("login", "bigint(NULL)")
+    shared = ("seq", "user_id", f"{session} AS session_id", "timestamp_unix", *DECISION_COLUMNS)
+    return scored.selectExpr(f"'{source}' AS source", *shared)
+
+
 def decision_log(scored_logins: DataFrame, scored_events: DataFrame) -> DataFrame:
-    """Both kinds of decision in one table, told apart by `source`."""
-    tagged = (rows.withColumn("source", F.lit(name)) for name, rows in zip(SOURCES, (scored_logins, scored_events)))
-    return union_all(tagged).select("source", "seq", "user_id", "session_id", "timestamp_unix", *DECISION_COLUMNS)
+    """Both kinds of decision in one table."""
+    return as_decisions(scored_logins).union(as_decisions(scored_events))
 
 
 def daily_decision_report(decisions: DataFrame) -> DataFrame:

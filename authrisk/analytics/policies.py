@@ -125,10 +125,10 @@ def rate_limit_sizing(
                          'throttled', count_if(NOT allowed_{index}), 'denial_run', max(nth - last_{index}))"""
         for index, (capacity, seconds) in enumerate(sizes)
     )
-    per_key = marked.transform(lambda rows: rows.groupBy(*marked.group).agg(F.expr(f"array({per_size}) AS sizes")))
+    per_key = marked.aggregate(F.expr(f"array({per_size}) AS sizes"))
     every_size = requests.sparkSession.sql(f"FROM VALUES {', '.join(map(str, sizes))} AS sizes(capacity, refill_seconds)")
     return (
-        union_all([per_key.rows().selectExpr("inline(sizes)"), every_size])
+        union_all([per_key.selectExpr("inline(sizes)"), every_size])
         .fillna(0)
         .groupBy("capacity", "refill_seconds")
         .agg(

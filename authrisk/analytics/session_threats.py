@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from authrisk.functions.clock import MINUTE, period_start
 from authrisk.functions.moments import WIDE, Sums
-from authrisk.functions.rules import BLOCK
-from authrisk.operators.conform import once, with_both_ids, with_user
+from authrisk.functions.rules import BLOCK, decide
+from authrisk.operators.conform import with_both_ids, with_user
 from authrisk.operators.sessions import risk_velocity
 from authrisk.operators.timeline import Timeline, join_earlier, latest, row_count, total
+from authrisk.settings import Thresholds
 
 
-def session_risk_summary(scored_events: DataFrame) -> DataFrame:
+def session_risk_summary(scored_events: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Each session's extent, volume and worst outcome, and how many actions followed its first block."""
     block_seq = F.when(F.col("decision") == BLOCK, F.col("seq"))
     return (
@@ -24,7 +25,7 @@ def session_risk_summary(scored_events: DataFrame) -> DataFrame:
             F.max("timestamp_unix").alias("end_time"),
             F.zeroifnull(F.sum("bytes_transferred")).alias("total_bytes"),
             F.max("score").alias("peak_score"),
-            F.max_by("decision", "score").alias("worst_decision"),
+            decide(F.max("score"), thresholds).alias("worst_decision"),
             F.min(block_seq).alias("first_block_seq"),
             F.zeroifnull(F.max("earlier_events") - F.min_by("earlier_events", block_seq)).alias("events_after_block"),
         )
@@ -101,15 +102,12 @@ def failed_auth_bursts(events: DataFrame, least_failures: int = 5) -> DataFrame:
 def _session_volumes(events: DataFrame) -> DataFrame:
     """What each user moved in each session. Squares of byte counts need more than 64 bits."""
     volume = F.zeroifnull(F.sum("bytes_transferred"))
-    return (
-        once(with_both_ids(events), "user_id", "session_id", "timestamp_unix", "bytes_transferred")
-        .groupBy("user_id", "session_id")
-        .agg(
-            F.min("seq").alias("seq"),
-            F.max("timestamp_unix").alias("last_seen_unix"),
-            volume.alias("total_bytes"),
-            (volume.cast(WIDE) * volume).alias("squared_bytes"),
-        )
+    moved = with_both_ids(events).select("seq", "user_id", "session_id", "timestamp_unix", "bytes_transferred")
+    return Timeline.of(moved, "user_id", "session_id").aggregate(
+        F.min("seq").alias("seq"),
+        F.max("timestamp_unix").alias("last_seen_unix"),
+        volume.alias("total_bytes"),
+        (volume.cast(WIDE) * volume).alias("squared_bytes"),
     )
 
 

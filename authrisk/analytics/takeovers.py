@@ -72,10 +72,10 @@ def takeover_sequences(new_logins: DataFrame, events: DataFrame, within_seconds:
         .through(change=latest(F.expr("if(change_seq IS NULL, NULL, struct(change_seq, exports, bytes))")))
         .where("is_reading")
     )
-    differences = [
+    sequences = read.aggregate(
         F.expr("max(if(is_start, change.change_seq, NULL)) AS change_seq"),
         F.expr("sum(if(is_start, change.exports, -exports)) AS export_count"),
         F.expr("sum(if(is_start, change.bytes, -bytes)) AS export_bytes"),
-    ]
-    sequences = read.transform(lambda rows: rows.groupBy(F.expr("tie_break AS login_seq"), *read.group).agg(*differences))
-    return sequences.rows().where("export_count > 0")
+        by=[F.col("tie_break").alias("login_seq")],
+    )
+    return sequences.where("export_count > 0").select("login_seq", "user_id", "change_seq", "export_count", "export_bytes")

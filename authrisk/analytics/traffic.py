@@ -91,18 +91,11 @@ def filter_false_positives(logins: DataFrame) -> DataFrame:
 
 def filter_saturation(logins: DataFrame, profiles: DataFrame) -> DataFrame:
     """How full each user's filter is after `logins`, and how likely it is to take a stranger's device for known."""
-    stored = profiles.select("user_id", "bloom_filter", F.bitmap_count("bloom_filter").alias("bits_stored"))
-    filters = (
-        union_all([stored, seen_filter(logins)])
-        .repartition("user_id")
-        .groupBy("user_id")
-        .agg(bloom.union_of_filters("bloom_filter").alias("seen"), F.zeroifnull(F.max("bits_stored")).alias("bits_stored"))
-    )
-    bits_set = F.bitmap_count("seen")
-    return filters.select(
+    bits_set = F.bitmap_count("bloom_filter")
+    return seen_filter(logins, profiles).select(
         "user_id",
         bits_set.cast("int").alias("bits_set"),
-        (bits_set - F.col("bits_stored")).cast("int").alias("bits_added"),
+        (bits_set - F.zeroifnull(F.bitmap_count("stored_filter"))).cast("int").alias("bits_added"),
         bloom.estimated_entries(bits_set).alias("estimated_entries"),
-        bloom.accept_rate("seen").alias("accept_rate"),
+        bloom.accept_rate("bloom_filter").alias("accept_rate"),
     )

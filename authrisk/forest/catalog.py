@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from authrisk.forest.model_file import VALID, decode
 from authrisk.forest.trees import SAMPLE_ROWS, Trees, average_path_length
 from authrisk.functions.features import FEATURES
-from authrisk.runtime import broadcast_if_small, cut_lineage, size_limit, union_all
+from authrisk.runtime import broadcast_if_small, collect_if_small, cut_lineage, size_limit, union_all
 
 NODE_SCHEMA = (
     "tree_id int, node_pos int, left_child int, right_child int, feature_index int, threshold float, "
@@ -77,8 +77,8 @@ class Forests:
     def __init__(self, files: DataFrame) -> None:
         spark = files.sparkSession
         self.files = files
-        total_bytes = files.selectExpr("coalesce(sum(length(file_bytes)), 0)").first()[0]
-        if total_bytes <= size_limit(spark, "broadcastModelBytes"):
+        sizes = collect_if_small(files.selectExpr("coalesce(length(file_bytes), 0)"))
+        if sizes is not None and sum(size for (size,) in sizes) <= size_limit(spark, "broadcastModelBytes"):
             nodes = {model_id: trees.nodes for model_id, _, trees in _decoded(files.toArrow().to_batches()) if trees}
             self._shipped = spark.sparkContext.broadcast(nodes)
             self.ids = sorted(nodes)
@@ -149,7 +149,7 @@ class Forests:
 
 
 def _mean_path_lengths(trees: Trees, leaves: np.ndarray) -> pa.Array:
-    return pa.array(trees.nodes["path_length"][leaves].mean(axis=1, dtype=np.float64))
+    return pa.array(trees.nodes["path_length"].astype(np.float64).take(leaves).mean(axis=1))
 
 
 def _leaf_positions(trees: Trees, leaves: np.ndarray) -> pa.Array:

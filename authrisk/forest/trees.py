@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 
@@ -23,7 +24,7 @@ SAMPLE_ROWS = 256
 EULER_GAMMA = 0.5772156649
 
 # Rows times trees that descend together: few enough for the working arrays to stay in the processor's cache.
-_WALKS_PER_BLOCK = 16_384
+_WALKS_PER_BLOCK = 49_152
 
 
 def average_path_length(rows: int) -> float:
@@ -70,15 +71,18 @@ class Trees:
 
         A row goes left only if its feature is strictly below the threshold.
         """
-        feature_of = np.where(self.is_leaf, 0, self.nodes["feature_index"]).astype(np.intp)
-        threshold_of = np.ascontiguousarray(self.nodes["threshold"])
-        children, height = self.children.ravel(), self.height()
+        # Every node has two slots, one per outcome of its split, so adding the outcome selects the child.
+        feature_at = np.where(self.is_leaf, 0, self.nodes["feature_index"]).astype(np.intp).repeat(2)
+        threshold_at = self.nodes["threshold"].repeat(2)
+        next_slot, height = 2 * self.children.ravel(), self.height()
+        # All indexes are in range; "wrap" is merely NumPy's fastest way to look them up.
+        pick = partial(np.take, mode="wrap")
         block_rows = max(1, _WALKS_PER_BLOCK // len(self.roots))
         for start in range(0, len(features), block_rows):
             block = features[start : start + block_rows]
             row_offsets = np.arange(0, block.size, block.shape[1]).repeat(len(self.roots))
-            node = np.tile(self.roots, len(block))
+            slot = np.tile(2 * self.roots, len(block))
             for _ in range(height):
-                goes_right = block.take(row_offsets + feature_of.take(node)) >= threshold_of.take(node)
-                node = children.take(2 * node + goes_right)
-            yield node.reshape(len(block), -1)
+                slot += pick(block, pick(feature_at, slot) + row_offsets) >= pick(threshold_at, slot)
+                slot = pick(next_slot, slot)
+            yield slot.reshape(len(block), -1) >> 1

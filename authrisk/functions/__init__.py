@@ -1 +1,4 @@
-"""Column expressions. They hold no state and work alike on tables and streams."""
+"""Column expressions. They hold no state and work alike on tables and streams.
+
+Building an expression costs a call into the JVM per node, so those that every micro-batch needs are cached.
+"""

@@ -1,8 +1,11 @@
 """The Bloom filter in which a profile remembers devices and locations together.
 
-Bit i has the value 2^(i mod 8) in byte i div 8, which is also how Spark's bitmap aggregates lay out their result.
+Bit i has the value 2^(i mod 8) in byte i div 8. Filters are built from 64-bit words, because Spark's bitmap
+aggregates work through 4 KB for every user.
 """
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,6 +28,12 @@ def hash_bits(value: Column) -> list[Column]:
     return [first, second, F.pmod(first * (THIRD_BIT_MULTIPLIER % FILTER_BITS), FILTER_BITS)]
 
 
+@cache
+def login_bits() -> list[Column]:
+    """The six bits that a login sets: three of its device, then three of its location."""
+    return hash_bits(F.col("device_hash")) + hash_bits(F.col("geo_hash"))
+
+
 def has_bit(seen: Column, bit: Column) -> Column:
     """Whether a bit is set. A null filter is empty."""
     byte = F.substring(seen, F.shiftright(bit, 3) + 1, 1)
@@ -37,14 +46,26 @@ def might_contain(seen: Column, value: Column) -> Column:
     return first & second & third
 
 
-def filter_of_bits(bit: Column | str) -> Column:
-    """Aggregate: the filter that has the given bits set."""
-    return F.substring(F.bitmap_construct_agg(bit), 1, FILTER_BYTES)
+def word_index(bit: Column) -> Column:
+    """Which of the filter's 64-bit words holds a bit."""
+    return F.shiftright(bit, 6).cast("int")
+
+
+def word_mask(bit: Column) -> Column:
+    """The bit within its word. Words are read with their first byte highest, so that they print as their bytes do."""
+    return F.call_function("shiftleft", F.expr("1L"), F.pmod(bit, 64).bitwiseXOR(56).cast("int"))
+
+
+def with_words(seen: Column, words: Column) -> Column:
+    """The filter with more bits set, given as an array of (`index`, `mask`) structs. Either may be null."""
 
+    def add(so_far: Column, word: Column) -> Column:
+        start = word["index"] * 8 + 1
+        present = F.conv(F.hex(F.substring(so_far, start, 8)), 16, -10).cast("long")
+        return F.overlay(so_far, F.unhex(F.lpad(F.hex(present.bitwiseOR(word["mask"])), 16, "0")), start)
 
-def union_of_filters(seen: Column | str) -> Column:
-    """Aggregate: the filter that has every bit of the given filters; empty if they are all null."""
-    return F.substring(F.bitmap_or_agg(seen), 1, FILTER_BYTES)
+    seen = F.coalesce(seen, F.lit(EMPTY_FILTER))
+    return F.coalesce(F.aggregate(words, seen, add), seen)
 
 
 def estimated_entries(bits_set: Column) -> Column:

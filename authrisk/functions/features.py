@@ -1,5 +1,7 @@
 """The six features that the anomaly model sees of a login, and how far their distribution moves."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,11 +31,13 @@ def _numerators() -> list[Column]:
     return [F.col("local_hour"), F.col("failed_attempts"), *hashes, F.col("login_count")]
 
 
+@cache
 def feature_columns() -> dict[str, Column]:
     """The features of a login that has `local_hour` and `login_count`, as 32-bit floats."""
     return {name: (top / scale).cast("float") for (name, scale), top in zip(FEATURE_SCALES.items(), _numerators())}
 
 
+@cache
 def feature_bins() -> Column:
     """An array with the tenth that each feature falls in, taken before rounding; the last bin is open-ended."""
     tenths = [F.floor(top * BINS / scale) for scale, top in zip(FEATURE_SCALES.values(), _numerators())]

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 WIDE = "decimal(38, 0)"
 
+_CLOSE_CALL = 1e-3
+
 
 class Moments(NamedTuple):
     """A count, a mean, and the sum of squared deviations from that mean."""
@@ -58,4 +60,4 @@ class Sums(NamedTuple):
         spread = F.try_multiply(size, squares) - F.try_multiply(total, total)
         exactly = F.try_multiply(distance, distance) > F.try_multiply(spread, F.lit(sigmas**2))
         margin = F.abs(self.z_score(value)) - sigmas
-        return F.coalesce(F.when(F.abs(margin) < 1e-3, exactly), margin > 0, F.lit(False))
+        return (margin > -_CLOSE_CALL) & ((margin > _CLOSE_CALL) | F.coalesce(exactly, margin > 0))

@@ -52,10 +52,5 @@ def encode_profile() -> Column:
 
 
 def decode_profile(record: Column) -> Column:
-    """The profile at the start of `record`, as a struct. It means nothing unless `is_whole_record` holds."""
+    """The profile at the start of `record`, as a struct. Buffers that are too short read as filled with zeros."""
     return _unpack(F.rpad(F.coalesce(record, F.lit(b"")), RECORD_BYTES, F.lit(b"\0")))
-
-
-def is_whole_record(record: Column) -> Column:
-    """Whether a buffer is long enough to hold a profile. Further bytes are allowed."""
-    return record.isNotNull() & (F.length(record) >= RECORD_BYTES)

@@ -5,6 +5,7 @@ additions would change the decision, so every constant goes through `float32`.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,7 @@ OTHER_EVENT_RISK = 0.1
 RISK_LEVELS = {"LOW": 0.0, "MEDIUM": 0.3, "HIGH": 0.6, "CRITICAL": 0.8}
 
 
+@cache
 def float32(value: float) -> Column:
     """The 32-bit float literal nearest to `value`."""
     return F.expr(f"{float(value)!r}F")
@@ -84,6 +86,7 @@ def weighted_factors() -> list[Column]:
     return [F.col(factor) * float32(weight) for factor, weight in LOGIN_WEIGHTS.items()]
 
 
+@cache
 def login_rule_score() -> Column:
     """The weighted sum of the factor columns named in `LOGIN_WEIGHTS`."""
     first, *others = weighted_factors()
@@ -97,7 +100,7 @@ def blend_scores(rule_score: Column, ml_score: Column) -> Column:
 
 def event_type_name(code: Column) -> Column:
     """The name of an event code: OTHER for an unknown code, null for a null."""
-    return F.when(code.isNotNull(), F.coalesce(F.get(F.lit(list(EVENT_RISK)), code), F.lit("OTHER")))
+    return F.when(code.isNotNull(), F.coalesce(F.get(F.expr(f"array{tuple(EVENT_RISK)}"), code), F.lit("OTHER")))
 
 
 def event_type_risk(event_type: Column) -> Column:
@@ -136,8 +139,10 @@ def risk_level(score: Column) -> Column:
     return _band(score, [(float32(start), level) for level, start in RISK_LEVELS.items()])
 
 
-def outcome(score: Column, thresholds: Thresholds) -> dict[str, Column]:
-    """The columns that follow from a final score. `reason_code` is reserved and always 0."""
+@cache
+def outcome(thresholds: Thresholds) -> dict[str, Column]:
+    """The columns that follow from a row's final `score`. `reason_code` is reserved and always 0."""
+    score = F.col("score")
     return {"decision": decide(score, thresholds), "risk_level": risk_level(score), "reason_code": F.expr("0L")}
 
 

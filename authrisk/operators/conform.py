@@ -1,19 +1,17 @@
 """Deciding which raw log rows are fit to score."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from authrisk.functions.profile_records import is_whole_record
+from authrisk.functions.profile_records import RECORD_BYTES
 from authrisk.functions.rules import event_type_name
 
 ACCEPTED = "accepted"
 
-_UINT8 = 2**8 - 1
-_UINT32 = 2**32 - 1
-
 
 def to_schema(log: DataFrame, schema: StructType, columns: Mapping[str, Column | str] | None = None) -> DataFrame:
     """Bring a log of another shape to one of `authrisk.schemas`; a value that does not fit its type becomes null.
@@ -25,45 +23,64 @@ def to_schema(log: DataFrame, schema: StructType, columns: Mapping[str, Column |
     return log.select(*(sources[field.name].try_cast(field.dataType).alias(field.name) for field in schema))
 
 
-def _status(required: Sequence[str], maxima: Mapping[str, int]) -> Column:
-    missing = " OR ".join(f"{name} IS NULL" for name in required)
-    illegal = " OR ".join(f"{name} < 0 OR {name} > {most}" for name, most in maxima.items())
-    return F.when(F.expr(missing), "missing_field").when(F.expr(illegal), "out_of_range").otherwise(ACCEPTED)
+@dataclass(frozen=True)
+class LogCheck:
+    """What a row of a log must satisfy. The conditions are plain comparisons, so they reach the Parquet scan.
+
+    Attributes:
+        required: The columns that must not be null.
+        legal: For some columns, an SQL condition on the values that are not null.
+        fault: The status of a row that has its required columns but an illegal value.
+        enrich: Adds derived columns to all rows.
+    """
+
+    required: Sequence[str]
+    legal: Mapping[str, str]
+    fault: str = "out_of_range"
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def accepted(self, raw: DataFrame) -> DataFrame:
+        """The rows that pass, redelivered copies included."""
+        return self.enrich(raw.where(self._passes()))
 
+    def rejected(self, raw: DataFrame) -> DataFrame:
+        """The other rows, each once, with a `status` that says why."""
+        status = f"if({self._is_complete()}, '{self.fault}', 'missing_field') AS status"
+        return self.enrich(raw.where(f"NOT ({self._passes()})").distinct()).selectExpr("*", status)
 
-def check_logins(raw: DataFrame) -> DataFrame:
-    """Add `status`. A null user is no fault: such a login is scored without a profile."""
-    status = _status(
-        required=("timestamp_unix", "device_hash", "ip_hash", "geo_hash", "failed_attempts"),
-        maxima={"timestamp_unix": _UINT32, "ip_hash": _UINT32, "geo_hash": _UINT32, "failed_attempts": _UINT8},
-    )
-    return raw.withColumn("status", status)
+    def _is_complete(self) -> str:
+        return " AND ".join(f"{name} IS NOT NULL" for name in self.required)
 
+    def _passes(self) -> str:
+        legal = (test if name in self.required else f"({name} IS NULL OR {test})" for name, test in self.legal.items())
+        return " AND ".join([self._is_complete(), *legal])
 
-def check_events(raw: DataFrame) -> DataFrame:
-    """Add `event_type` and `status`. Null ids are no fault: such an action is scored, and fails closed."""
-    status = _status(
-        required=("event_code", "timestamp_unix"),
-        maxima={"timestamp_unix": _UINT32, "bytes_transferred": _UINT32, "endpoint_hash": _UINT32},
-    )
-    return raw.withColumns({"event_type": event_type_name(F.col("event_code")), "status": status})
 
+def _unsigned(**bits: int) -> dict[str, str]:
+    return {name: f"{name} BETWEEN 0 AND {2**width - 1}" for name, width in bits.items()}
 
-def check_restores(raw: DataFrame) -> DataFrame:
-    """Add `status`, which says whether the request holds a whole profile record."""
-    record = F.col("profile_bytes")
-    status = F.when(is_whole_record(record), ACCEPTED).when(record.isNull(), "missing_field").otherwise("too_short")
-    return raw.withColumn("status", status)
 
+# A null user is no fault: such a login is scored without a profile.
+LOGIN_CHECK = LogCheck(
+    required=("timestamp_unix", "device_hash", "ip_hash", "geo_hash", "failed_attempts"),
+    legal=_unsigned(timestamp_unix=32, ip_hash=32, geo_hash=32, failed_attempts=8),
+)
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The rows that passed their check, redelivered copies included."""
-    return checked.where(f"status = '{ACCEPTED}'").drop("status")
+# Null ids and unknown codes are no faults: the former fail closed, the latter are scored as OTHER.
+EVENT_CHECK = LogCheck(
+    required=("event_code", "timestamp_unix"),
+    legal=_unsigned(timestamp_unix=32, bytes_transferred=32, endpoint_hash=32),
+    enrich=lambda events: events.withColumn("event_type", event_type_name(F.col("event_code"))),
+)
 
+# Bytes beyond the profile record are allowed, and ignored.
+RESTORE_CHECK = LogCheck(
+    required=("profile_bytes",),
+    legal={"profile_bytes": f"length(profile_bytes) >= {RECORD_BYTES}"},
+    fault="too_short",
+)
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """The rows that failed their check, each once, with their `status`."""
-    return checked.where(f"status <> '{ACCEPTED}'").distinct()
+CHECKS = {"logins": LOGIN_CHECK, "session_events": EVENT_CHECK, "profile_restores": RESTORE_CHECK}
 
 
 def once(log: DataFrame, *columns: Column | str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 A graph is a table of distinct links (`node`, `hub`): nodes on the same hub are neighbours. Pairs of neighbours are
 never listed. Every pass is checkpointed, so plans stay short and a lost executor costs at most one pass.
+
+Every pass also shrinks the graph. Once a count shows that no more than `spark.authrisk.taskGraphLinks` links are left,
+one task finishes that remainder, so the tail of a long chain does not cost a Spark job per link.
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque
+from collections.abc import Hashable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.runtime import cut_lineage, size_limit, union_all
@@ -19,24 +23,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass merges every node into the lowest-ranked of itself and its neighbours, under a fresh pseudo-random
     ranking, so even a long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
     """
+    few_links = size_limit(links.sparkSession, "taskGraphLinks")
     anchors = links.groupBy("hub").agg(F.min("node").alias("component"))
     labelled = cut_lineage(links.join(anchors, "hub"))
     edges = labelled.where("node <> component").selectExpr("node AS a", "component AS b")
 
     merges = []
-    while not edges.isEmpty():
+    while not merges or edges.count() > few_links:
         candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, new)")
         rank = F.xxhash64(F.lit(len(merges)), "new")
-        merge = cut_lineage(candidates.groupBy("old").agg(F.min_by("new", rank).alias("new")))
-        merged = _rename(_rename(edges, "a", merge), "b", merge).where("a <> b")
+        merges.append(cut_lineage(candidates.groupBy("old").agg(F.min_by("new", rank).alias("new"))))
+        merged = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1]).where("a <> b")
         edges = cut_lineage(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        merges.append(merge)
 
     # Later merges are ever smaller, so they are composed from the last to the first.
-    composed = None
+    composed = edges.groupBy().applyInPandas(_merge_remainder, "old long, new long")
     for merge in reversed(merges):
-        composed = merge if composed is None else _rename(merge, "new", composed)
-    return labelled if composed is None else _rename(labelled, "component", composed)
+        composed = _rename(merge, "new", composed)
+    return _rename(labelled, "component", composed)
 
 
 def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
@@ -45,42 +49,62 @@ def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """For each `node` connected to one of the distinct `origins`: the least `hops`, and the smallest `origin` that near.
+    """Every `node` that is connected to one of the distinct `origins`, with the least `hops` and that `origin`.
 
-    The search spreads one hop per pass and drops the hubs that it has crossed. Once few links are left they are
-    finished in one task, so the tail of a long chain does not cost a Spark job per hop.
+    Of origins that are equally near, the smallest is named. The search spreads one hop per pass, and drops the hubs
+    that it has crossed.
     """
     few_links = size_limit(links.sparkSession, "taskGraphLinks")
-    frontier = cut_lineage(origins.selectExpr("node", "0 AS hops", "node AS origin"))
-    reached = [frontier]
-    links = cut_lineage(links)
-    while not frontier.isEmpty():
-        crossed = links.join(frontier, "node").groupBy("hub").agg(*_nearest(F.min("hops") + 1))
+    frontier = cut_lineage(origins.selectExpr("node", "node AS origin"))
+    layers = [frontier]
+    while len(layers) == 1 or links.count() > few_links:
+        if frontier.isEmpty():
+            return _with_hops(layers)
+        crossed = links.join(frontier, "node").groupBy("hub").agg(F.min("origin").alias("origin"))
         onward = cut_lineage(links.join(frontier, "node", "left_anti").join(crossed, "hub", "left"))
-        frontier = onward.where("origin IS NOT NULL").groupBy("node").agg(*_nearest(F.min("hops")))
+        frontier = onward.where("origin IS NOT NULL").groupBy("node").agg(F.min("origin").alias("origin"))
         links = onward.where("origin IS NULL").select("node", "hub")
-        reached.append(frontier)
-        if links.count() <= few_links:
-            rest = links.join(frontier, "node", "left").fillna({"hops": -1, "origin": 0})
-            reached.append(rest.groupBy().applyInPandas(_finish_search, "node long, hops int, origin long"))
-            break
-    return union_all(reached)
-
-
-def _nearest(hops: Column) -> list[Column]:
-    return [hops.alias("hops"), F.min("origin").alias("origin")]
-
-
-def _finish_search(links: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from the nodes that have `hops`. Smaller origins go first, so they win every tie."""
-    hubs_of, nodes_of = defaultdict(list), defaultdict(list)
-    for node, hub in zip(links["node"], links["hub"]):
-        hubs_of[node].append(hub)
-        nodes_of[hub].append(node)
-    frontier = links.loc[links["hops"] >= 0, ["node", "hops", "origin"]].drop_duplicates().sort_values("origin")
-    queue, seen = list(frontier.itertuples(index=False, name=None)), set(frontier["node"])
-    for node, hops, origin in queue:
-        neighbours = {other for hub in hubs_of[node] for other in nodes_of.pop(hub, ())} - seen
-        seen |= neighbours
-        queue.extend((other, hops + 1, origin) for other in neighbours)
-    return pd.DataFrame(queue[len(frontier) :], columns=frontier.columns)
+        layers.append(frontier)
+
+    remainder = links.join(frontier, "node", "left").selectExpr(
+        "node", "hub", "origin IS NOT NULL AS is_start", "coalesce(origin, 0) AS origin"
+    )
+    further = remainder.groupBy().applyInPandas(_search_remainder, "node long, origin long, hops int")
+    return _with_hops(layers).unionByName(further.withColumn("hops", F.col("hops") + len(layers) - 1))
+
+
+def _with_hops(layers: list[DataFrame]) -> DataFrame:
+    return union_all(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
+
+
+def _merge_remainder(edges: pd.DataFrame) -> pd.DataFrame:
+    neighbours = _adjacency(zip(edges["a"], edges["b"]))
+    found = [(node, start) for start in list(neighbours) for node, _, _ in _spread(neighbours, {start: start})]
+    return pd.DataFrame(found, columns=["old", "new"])
+
+
+def _search_remainder(links: pd.DataFrame) -> pd.DataFrame:
+    """Hubs are searched as vertices of their own, so a hop between nodes takes two steps."""
+    neighbours = _adjacency((node, ("hub", hub)) for node, hub in zip(links["node"], links["hub"]))
+    starts = links[links["is_start"]].sort_values("origin")
+    reached = _spread(neighbours, dict(zip(starts["node"], starts["origin"])))
+    found = [(node, origin, steps // 2) for node, origin, steps in reached if steps and steps % 2 == 0]
+    return pd.DataFrame(found, columns=["node", "origin", "hops"])
+
+
+def _adjacency(edges: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, list[Hashable]]:
+    neighbours = defaultdict(list)
+    for one, other in edges:
+        neighbours[one].append(other)
+        neighbours[other].append(one)
+    return neighbours
+
+
+def _spread(neighbours: dict[Hashable, list[Hashable]], labels: dict[int, int]) -> Iterator[tuple[Hashable, int, int]]:
+    """(vertex, label, steps) breadth first, using up `neighbours`. The label that is listed first wins every tie."""
+    queue = deque((start, label, 0) for start, label in labels.items())
+    while queue:
+        vertex, label, steps = queue.popleft()
+        if vertex in neighbours:
+            queue.extend((other, label, steps + 1) for other in neighbours.pop(vertex))
+            yield vertex, label, steps

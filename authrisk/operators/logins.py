@@ -1,6 +1,7 @@
 """Scoring logins from the user's history, the rules and an anomaly model."""
 
 from collections.abc import Sequence
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,8 @@ from authrisk.functions import bloom, rules
 from authrisk.functions.clock import local_hour
 from authrisk.functions.features import FEATURES, feature_columns
 from authrisk.operators.conform import with_user
-from authrisk.operators.timeline import SLICE, Timeline, latest, row_count, total
+from authrisk.operators.hot_keys import SLICE
+from authrisk.operators.timeline import Timeline, latest, row_count, total
 from authrisk.runtime import union_all
 from authrisk.schemas import ARRIVAL_ORDER, BEFORE_LOG
 from authrisk.settings import Settings, Thresholds
@@ -41,26 +43,30 @@ def login_history(
         restores: Profiles with a `seq`, each of which replaces its user's profile on arrival.
         order: The order in which each user's logins are taken.
     """
-    device_bits, location_bits = bloom.hash_bits(F.col("device_hash")), bloom.hash_bits(F.col("geo_hash"))
-    unset_bits = device_bits + location_bits
-
     if profiles is None and restores is None:
-        timeline = Timeline.of(logins, "user_id", order=order).through(login_count=row_count())
+        timeline, bits = Timeline.of(logins, "user_id", order=order).through(login_count=row_count()), bloom.login_bits()
     else:
-        timeline = _after_saved_profiles(logins, profiles, restores, order)
-        unset_bits = [F.when(~bloom.has_bit(F.col("_filter"), bit), bit) for bit in unset_bits]
+        timeline, bits = _after_saved_profiles(logins, profiles, restores, order), _bits_not_saved()
 
     def flag_novelty(rows: DataFrame) -> DataFrame:
-        first_setters = _first_setters(rows, timeline.group, unset_bits)
-        return first_setters.groupBy(*first_setters.drop("_bit").columns).agg(
-            (F.count_if(F.col("_bit").isin(device_bits)) == 0).alias("known_device"),
-            (F.count_if(F.col("_bit").isin(location_bits)) == 0).alias("known_location"),
-        )
+        first_setters = _first_setters(rows, timeline.group, bits)
+        return first_setters.groupBy(*(name for name in first_setters.columns if name != "_bit")).agg(*_known_flags())
 
-    login_count = F.when(F.isnotnull("user_id"), F.col("login_count")).alias("login_count")
+    login_count = F.expr("if(user_id IS NULL, NULL, login_count) AS login_count")
     return timeline.transform(flag_novelty).rows().select(*logins.columns, "known_device", "known_location", login_count)
 
 
+@cache
+def _bits_not_saved() -> list[Column]:
+    return [F.when(~bloom.has_bit(F.col("_filter"), bit), bit) for bit in bloom.login_bits()]
+
+
+@cache
+def _known_flags() -> list[Column]:
+    own_bits = {"known_device": bloom.login_bits()[:3], "known_location": bloom.login_bits()[3:]}
+    return [(F.count_if(F.col("_bit").isin(bits)) == 0).alias(flag) for flag, bits in own_bits.items()]
+
+
 def _after_saved_profiles(
     logins: DataFrame, profiles: DataFrame | None, restores: DataFrame | None, order: Sequence[str]
 ) -> Timeline:
@@ -94,19 +100,20 @@ def _first_setters(logins: DataFrame, history: Sequence[str], bits: list[Column]
     return firsts.drop("_own_row")
 
 
-def apply_rules(history: DataFrame, timezone: str = "UTC") -> DataFrame:
-    """Add `local_hour`, the four risk factors and `rule_score` to the rows of `login_history`."""
-    factors = {
+@cache
+def _risk_factors() -> dict[str, Column]:
+    return {
         "time_risk": rules.time_of_day_risk(F.col("local_hour")),
         "attempt_risk": rules.failed_attempt_risk(F.col("failed_attempts")),
         "device_risk": rules.novelty_risk(F.col("known_device"), rules.NEW_DEVICE_RISK),
         "location_risk": rules.novelty_risk(F.col("known_location"), rules.NEW_LOCATION_RISK),
     }
-    return (
-        history.withColumn("local_hour", local_hour(F.col("timestamp_unix"), timezone))
-        .withColumns(factors)
-        .withColumn("rule_score", rules.login_rule_score())
-    )
+
+
+def apply_rules(history: DataFrame, timezone: str = "UTC") -> DataFrame:
+    """Add `local_hour`, the four risk factors and `rule_score` to the rows of `login_history`."""
+    timed = history.withColumn("local_hour", local_hour(F.col("timestamp_unix"), timezone))
+    return timed.withColumns(_risk_factors()).withColumn("rule_score", rules.login_rule_score())
 
 
 def decide_logins(ruled: DataFrame, thresholds: Thresholds, model: LoginModel | None = None) -> DataFrame:
@@ -116,7 +123,7 @@ def decide_logins(ruled: DataFrame, thresholds: Thresholds, model: LoginModel |
     else:
         modelled = model.score(ruled.withColumns(feature_columns())).drop(*FEATURES)
     scored = modelled.withColumn("score", rules.blend_scores(F.col("rule_score"), F.col("ml_score")))
-    return scored.withColumns(rules.outcome(F.col("score"), thresholds))
+    return scored.withColumns(rules.outcome(thresholds))
 
 
 def score_logins(

@@ -1,13 +1,15 @@
 """Building, merging, restoring and consulting users' behaviour profiles."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.functions import bloom
 from authrisk.functions.clock import local_hour
 from authrisk.functions.moments import Moments, Sums
-from authrisk.functions.profile_records import decode_profile, is_whole_record
-from authrisk.operators.conform import once, with_user
+from authrisk.functions.profile_records import decode_profile
+from authrisk.operators.conform import RESTORE_CHECK, with_user
 from authrisk.operators.risk import decayed, latest_risk, ticks_since
 from authrisk.operators.timeline import Fold, Timeline, latest, row_count, total
 from authrisk.runtime import empty_table, union_all
@@ -31,10 +33,12 @@ def hour_sums() -> Sums:
     return Sums(*map(F.col, _HOUR_SUMS))
 
 
-def _sum_hours(hour: Column) -> list[Column]:
-    return [part.alias(name) for name, part in zip(_HOUR_SUMS, (F.count(hour), F.sum(hour), F.sum(hour * hour)))]
+def _sum_hours(hour: str) -> list[Column]:
+    parts = (f"count({hour})", f"sum({hour})", f"sum({hour} * {hour})")
+    return [F.expr(f"{part} AS {name}") for name, part in zip(_HOUR_SUMS, parts)]
 
 
+@cache
 def _continued_hour_stats() -> dict[str, Column]:
     return dict(zip(HOUR_STATS, Moments(*map(F.col, HOUR_STATS)).merge(hour_sums().moments())))
 
@@ -46,8 +50,8 @@ def _or_blank_profile(rows: DataFrame) -> DataFrame:
 
 def login_hour_stats(logins: DataFrame, timezone: str = "UTC") -> DataFrame:
     """Each user's login count, mean hour and squared deviations. Hours do not wrap: 23 and 1 average to 12."""
-    hours = once(with_user(logins), "user_id", local_hour(F.col("timestamp_unix"), timezone).alias("hour"))
-    sums = hours.groupBy("user_id").agg(*_sum_hours(F.col("hour")))
+    hours = with_user(logins).select("seq", "user_id", local_hour(F.col("timestamp_unix"), timezone).alias("hour"))
+    sums = Timeline.of(hours, "user_id").aggregate(*_sum_hours("hour"))
     return sums.withColumns(dict(zip(HOUR_STATS, hour_sums().moments()))).drop(*_HOUR_SUMS)
 
 
@@ -63,39 +67,46 @@ def running_login_stats(logins: DataFrame, profiles: DataFrame | None = None, ti
 
 
 def _summarise_logins(timeline: Timeline, timezone: str) -> DataFrame:
-    """Per user, the sums of login hours and the filter of devices and locations."""
-    bits = F.array(*bloom.hash_bits(F.col("device_hash")), *bloom.hash_bits(F.col("geo_hash")))
-    hour = local_hour(F.col("timestamp_unix"), timezone).alias("hour")
+    """Per user, the sums of login hours and the filter `words` that their devices and locations set."""
+    hour, bit = local_hour(F.col("timestamp_unix"), timezone).alias("hour"), F.col("bit")
+    bits = F.posexplode(F.array(*bloom.login_bits())).alias("nth", "bit")
     # Each login becomes a row per bit, of which only the first brings its hour.
-    per_bit = _sum_hours(F.expr("if(nth = 0, hour, NULL)"))
-    per_user = [*(F.sum(name).alias(name) for name in _HOUR_SUMS), bloom.filter_of_bits("bit").alias("bloom_filter")]
+    per_word = [*_sum_hours("if(nth = 0, hour, NULL)"), F.bit_or(bloom.word_mask(bit)).alias("mask")]
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        bit_rows = rows.select(*timeline.group, hour, F.posexplode(bits).alias("nth", "bit"))
-        return bit_rows.groupBy(*timeline.group, "bit").agg(*per_bit).groupBy(*timeline.group).agg(*per_user)
+    def by_word(rows: DataFrame) -> DataFrame:
+        bit_rows = rows.select(*timeline.group, hour, bits)
+        return bit_rows.groupBy(*timeline.group, bloom.word_index(bit).alias("index")).agg(*per_word)
 
-    return timeline.transform(summarise).rows()
+    return timeline.transform(by_word).aggregate(
+        *(F.expr(f"sum({name}) AS {name}") for name in _HOUR_SUMS), F.expr("collect_list(struct(index, mask)) AS words")
+    )
 
 
-def seen_filter(logins: DataFrame) -> DataFrame:
-    """Each user's `bloom_filter` of the devices and locations in `logins`."""
-    return _summarise_logins(Timeline.of(with_user(logins), "user_id"), "UTC").select("user_id", "bloom_filter")
+@cache
+def _taught_filter() -> Column:
+    return bloom.with_words(F.col("bloom_filter"), F.col("words"))
+
+
+def seen_filter(logins: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """Each user's `bloom_filter` of the devices and locations in `logins`, on top of their `stored_filter`, if any."""
+    users = _summarise_logins(Timeline.of(with_user(logins), "user_id"), "UTC")
+    if profiles is None:
+        users = users.withColumn("bloom_filter", F.expr("binary(NULL)"))
+    else:
+        users = users.join(profiles, "user_id", "full")
+    return users.select("user_id", _taught_filter().alias("bloom_filter"), F.col("bloom_filter").alias("stored_filter"))
 
 
 def _merge(profiles: DataFrame, summaries: DataFrame, risks: DataFrame | None) -> DataFrame:
     """Fold login summaries and latest risks into profiles, in one shuffle of at most three rows per user."""
-    parts = [profiles.withColumn("stored", F.lit(True)), summaries.withColumn("new_risk", F.expr("float(NULL)"))]
+    parts = [profiles.selectExpr("*", "true AS stored"), summaries.selectExpr("*", "float(NULL) AS new_risk")]
     if risks is not None:
         parts.append(risks.selectExpr("user_id", "current_risk_score AS new_risk", "last_seq"))
     entries = union_all(parts)
-    # Only one of a user's rows fills each column. Shuffling first keeps 4 KB bitmap buffers off the network.
-    filled = (F.expr(f"max({name}) AS {name}") for name in entries.drop("user_id", "bloom_filter").columns)
-    merged = (
-        entries.repartition("user_id")
-        .groupBy("user_id")
-        .agg(*filled, bloom.union_of_filters("bloom_filter").alias("bloom_filter"))
-    )
-    return merged.fillna(0, _NUMBERS).withColumns(_continued_hour_stats())
+    # Only one of a user's rows fills each column.
+    filled = (F.expr(f"max({name}) AS {name}") for name in entries.columns if name != "user_id")
+    merged = entries.repartition("user_id").groupBy("user_id").agg(*filled).fillna(0, _NUMBERS)
+    return merged.withColumns({**_continued_hour_stats(), "bloom_filter": _taught_filter()})
 
 
 def build_profiles(
@@ -150,9 +161,8 @@ def replay_profiles(
 
 def decode_restores(requests: DataFrame) -> DataFrame:
     """The `seq` and the profile of every restore request that holds a whole record."""
-    record = F.col("profile_bytes")
-    usable = requests.where(is_whole_record(record))
-    return usable.select("seq", decode_profile(record).alias("profile")).select("seq", "profile.*")
+    profile = decode_profile(F.col("profile_bytes")).alias("profile")
+    return RESTORE_CHECK.accepted(requests).select("seq", profile).select("seq", "profile.*")
 
 
 def latest_restores(restores: DataFrame) -> DataFrame:
@@ -184,8 +194,7 @@ def audit_restores(requests: DataFrame, profiles: DataFrame, logins: DataFrame)
         .withColumnRenamed("login_count", "count_after")
         .withColumn("rolled_back", F.expr("count_after < count_before"))
     )
-    refused = once(requests.where(~is_whole_record(F.col("profile_bytes"))), F.lit(False).alias("applied"))
-    return union_all([applied, refused])
+    return union_all([applied, RESTORE_CHECK.rejected(requests).selectExpr("seq", "false AS applied")])
 
 
 def export_profiles(profiles: DataFrame, users: DataFrame | None = None) -> DataFrame:

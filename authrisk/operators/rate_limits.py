@@ -14,15 +14,16 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
-from itertools import count, groupby, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FloatType, StructType
 
-from authrisk.operators.timeline import SLICE, Timeline, latest
+from authrisk.operators.hot_keys import SLICE
+from authrisk.operators.timeline import Timeline, latest
 from authrisk.runtime import cut_lineage, union_all
 from authrisk.schemas import BEFORE_LOG
 from authrisk.settings import Bucket
@@ -33,9 +34,8 @@ _TRIAL_PHASES = 32
 # Passes that try all unsettled slices. If the buckets still have not forgotten, slices are run one after another.
 _PARALLEL_PASSES = 6
 
-# Levels by (slice, position of the bucket in the list).
-Levels = dict[tuple[int, int], float]
-Trials = dict[tuple[int, int], set[float]]
+# One bucket's passage through one slice, as (slice, position of the bucket in the list).
+Leg = tuple[int, int]
 
 
 def rate_limit(requests: DataFrame, key: str, bucket: Bucket, levels: DataFrame | None = None) -> DataFrame:
@@ -81,8 +81,9 @@ def spend_tokens(requests: Timeline, buckets: Sequence[Bucket]) -> Timeline:
     ordinary = _mark(requests.ordinary.sortWithinPartitions(*requests.group, *requests.order), buckets, {})
     if requests.hot is None:
         return replace(requests, ordinary=ordinary)
-    hot = cut_lineage(requests.hot.repartition(SLICE).sortWithinPartitions(SLICE, *requests.group, *requests.order))
-    return replace(requests, ordinary=ordinary, hot=_mark(hot, buckets, _settle_levels(hot, buckets)))
+    hot = cut_lineage(requests.hot.sortWithinPartitions(SLICE, *requests.group, *requests.order))
+    levels = _settle_levels(hot, buckets, len(requests.hot_keys.cuts) + 1)
+    return replace(requests, ordinary=ordinary, hot=_mark(hot, buckets, levels))
 
 
 def _spend(batch: pa.RecordBatch, bucket: Bucket, tokens: float) -> tuple[bytearray, array]:
@@ -121,7 +122,7 @@ def _by_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, I
         yield number, (batch for _, batch in numbered)
 
 
-def _mark(requests: DataFrame, buckets: Sequence[Bucket], slice_levels: Levels) -> DataFrame:
+def _mark(requests: DataFrame, buckets: Sequence[Bucket], slice_levels: dict[Leg, float]) -> DataFrame:
     schema = StructType(list(requests.drop("_pause", "_opening").schema))
     for index in range(len(buckets)):
         schema.add(f"allowed_{index}", BooleanType()).add(f"tokens_{index}", FloatType())
@@ -140,7 +141,7 @@ def _mark(requests: DataFrame, buckets: Sequence[Bucket], slice_levels: Levels)
     return requests.mapInArrow(mark, schema)
 
 
-def _try_levels(hot: DataFrame, buckets: Sequence[Bucket], trials: Trials) -> list[tuple[int, int, float, float]]:
+def _try_levels(hot: DataFrame, buckets: Sequence[Bucket], trials: dict[Leg, set[float]]) -> list[Row]:
     """(slice, bucket, starting level, final level) for every trial. Trials that have met are run as one."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,29 +159,27 @@ def _try_levels(hot: DataFrame, buckets: Sequence[Bucket], trials: Trials) -> li
     return wanted.mapInArrow(run, "slice long, bucket long, start double, end double").collect()
 
 
-def _settle_levels(hot: DataFrame, buckets: Sequence[Bucket]) -> Levels:
+def _settle_levels(hot: DataFrame, buckets: Sequence[Bucket], slice_count: int) -> dict[Leg, float]:
     """The true level of every bucket at the start of every slice. What is collected is a few numbers per slice."""
-    slices = sorted(hot.agg(F.collect_set(SLICE)).first()[0])
     phases = [{step * float(bucket.refill_rate) % 1 for step in range(_TRIAL_PHASES)} for bucket in buckets]
-    trials = {(number, index): phases[index] for number in slices[:-1] for index in range(len(buckets))}
-    outcomes: dict[tuple[int, int], dict[float, float]] = defaultdict(dict)
-    # The first slice begins with a key's first request, which brings its own level.
-    settled = {(number, index): 0.0 for number in slices[:1] for index in range(len(buckets))}
-
-    for passes in count(1):
-        if not trials:
-            return settled
+    trials = {(number, index): phases[index] for number in range(slice_count) for index in range(len(buckets))}
+    outcomes: dict[Leg, dict[float, float]] = defaultdict(dict)
+    settled: dict[Leg, float] = {}
+    passes = 0
+    while trials:
         for number, index, start, end in _try_levels(hot, buckets, trials):
             outcomes[number, index][start] = end
-        trials = {}
+        passes, trials = passes + 1, {}
         for index in range(len(buckets)):
-            likely: set[float] = set()
-            for here, following in pairwise((number, index) for number in slices):
-                known = outcomes[here]
-                if settled.get(here) in known:
-                    settled[following] = known[settled[here]]
-                elif here in settled:
-                    trials[here] = {settled[here]}
+            # The first slice begins with a key's first request, which brings its own level, so any level is true.
+            level, likely = 0.0, set()
+            for leg, following in pairwise(sorted(leg for leg in outcomes if leg[1] == index)):
+                known = outcomes[leg]
+                if level in known:
+                    settled[following] = known[level]
+                elif level is not None:
+                    trials[leg] = {level}
                 elif passes < _PARALLEL_PASSES and likely - known.keys():
-                    trials[here] = likely - known.keys()
-                likely = set(known.values())
+                    trials[leg] = likely - known.keys()
+                level, likely = known.get(level), set(known.values())
+    return settled

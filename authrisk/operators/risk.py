@@ -95,15 +95,11 @@ def risk_periods(
               if(starts_at IS NOT NULL, previous_start, NULL), starts_at, 0L, float(NULL))
         AS (from_seq, to_seq, event_count, peak_score)
     """)
-    totals = [
+    counted = timeline.transform(lambda rows: rows.select(*timeline.group, contributions))
+    return counted.where("from_seq IS NOT NULL").aggregate(
         F.max("to_seq").alias("to_seq"),
         rules.risk_level(F.max("peak_score")).alias("risk_level"),
         F.sum("event_count").alias("event_count"),
         F.max("peak_score").alias("peak_score"),
-    ]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        counted = rows.select(*timeline.group, contributions).where("from_seq IS NOT NULL")
-        return counted.groupBy(*timeline.group, "from_seq").agg(*totals)
-
-    return timeline.transform(add_up).rows()
+        by=["from_seq"],
+    )

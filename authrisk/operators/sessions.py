@@ -1,12 +1,13 @@
 """Scoring in-session actions from their type and from how fast risk rises, and keeping session state."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authrisk.functions import rules
-from authrisk.operators.conform import once, with_both_ids
+from authrisk.operators.conform import with_both_ids
 from authrisk.operators.timeline import Timeline, greatest, latest, row_count
 from authrisk.runtime import union_all
 from authrisk.schemas import ARRIVAL_ORDER, BEFORE_LOG
@@ -16,10 +17,24 @@ from authrisk.settings import Settings
 REMEMBERED_EVENTS = 16
 
 
+@cache
+def _base_score() -> Column:
+    return rules.event_type_risk(F.col("event_type"))
+
+
+@cache
 def _velocity() -> Column:
     return rules.velocity(*map(F.col, ("base_score", "timestamp_unix", "previous_score", "previous_time")))
 
 
+@cache
+def _scores() -> dict[str, Column]:
+    base_score = F.col("base_score")
+    unresolved = F.expr("session_id IS NULL OR user_id IS NULL")
+    scores = rules.fail_closed(unresolved, rules.session_score(base_score, F.col("velocity")), base_score)
+    return scores | {"ml_score": rules.float32(0)}
+
+
 def risk_velocity(
     events: DataFrame, states: DataFrame | None = None, order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
@@ -37,7 +52,7 @@ def risk_velocity(
     entries = events.withColumns(
         {
             "_session": F.when(F.isnotnull("user_id"), F.col("session_id")),
-            "base_score": rules.event_type_risk(F.col("event_type")),
+            "base_score": _base_score(),
             "_stored": F.lit(False),
         }
     )
@@ -70,32 +85,33 @@ def score_session_events(
     order: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
     """One decision per accepted action, with the columns of `risk_velocity`. An action that lacks an id is blocked."""
-    base_score = F.col("base_score")
-    unresolved = F.expr("session_id IS NULL OR user_id IS NULL")
-    scores = rules.fail_closed(unresolved, rules.session_score(base_score, F.col("velocity")), base_score)
-    return (
-        risk_velocity(events, states, order)
-        .withColumns({**scores, "ml_score": rules.float32(0)})
-        .withColumns(rules.outcome(F.col("score"), settings.thresholds))
-    )
+    return risk_velocity(events, states, order).withColumns(_scores()).withColumns(rules.outcome(settings.thresholds))
 
 
 def session_state(events: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """The session store after `events`: each session's capped count, last base score and last time."""
-    entries = once(with_both_ids(events), "session_id", "event_type", "timestamp_unix").select(
-        "seq",
-        "session_id",
-        F.lit(1).alias("event_count"),
-        rules.event_type_risk(F.col("event_type")).alias("last_score"),
-        F.col("timestamp_unix").alias("last_event_time"),
-    )
-    if states is not None:
-        entries = entries.unionByName(states.withColumn("seq", F.lit(BEFORE_LOG)))
-    return entries.groupBy("session_id").agg(
-        F.least(F.sum("event_count"), F.lit(REMEMBERED_EVENTS)).cast("int").alias("event_count"),
-        F.max_by("last_score", "seq").alias("last_score"),
-        F.max_by("last_event_time", "seq").alias("last_event_time"),
+    entries = _as_states(events.withColumn("rule_score", _base_score()), states)
+    return Timeline.of(entries, "session_id", sized_by=events).aggregate(*_newest_state())
+
+
+def state_after_decisions(scored_events: DataFrame, states: DataFrame | None = None) -> DataFrame:
+    """`session_state` from stored decisions, which hold no copies and so can be added up where they lie."""
+    return _as_states(scored_events, states).groupBy("session_id").agg(*_newest_state())
+
+
+def _as_states(events: DataFrame, states: DataFrame | None) -> DataFrame:
+    entries = with_both_ids(events).selectExpr(
+        "seq", "session_id", "1 AS event_count", "rule_score AS last_score", "timestamp_unix AS last_event_time"
     )
+    return entries if states is None else entries.unionByName(states.withColumn("seq", F.lit(BEFORE_LOG)))
+
+
+def _newest_state() -> list[Column]:
+    return [
+        F.expr(f"int(least(sum(event_count), {REMEMBERED_EVENTS})) AS event_count"),
+        F.expr("max_by(last_score, seq) AS last_score"),
+        F.expr("max_by(last_event_time, seq) AS last_event_time"),
+    ]
 
 
 def recent_events(events: DataFrame, count: int = REMEMBERED_EVENTS) -> DataFrame:
@@ -103,9 +119,9 @@ def recent_events(events: DataFrame, count: int = REMEMBERED_EVENTS) -> DataFram
 
     Spark applies the limit before the window's shuffle too, so an endless session sends few rows per task.
     """
-    newest_first = Window.partitionBy("session_id").orderBy(F.desc("seq"))
-    ranked = with_both_ids(events).distinct().withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") <= count)
+    timeline = Timeline.of(with_both_ids(events), "session_id")
+    recency = F.row_number().over(Window.partitionBy(*timeline.group).orderBy(F.desc("seq")))
+    return timeline.with_columns(recency=recency).where(F.col("recency") <= count).rows()
 
 
 def attach_session_state(events: DataFrame, states: DataFrame) -> DataFrame:
@@ -124,7 +140,7 @@ def activity_spells(events: DataFrame, idle_seconds: int, spells: DataFrame | No
         "session_id",
         "seq",
         "timestamp_unix",
-        rules.event_type_risk(F.col("event_type")).alias("base_score"),
+        _base_score().alias("base_score"),
         F.expr("1L AS event_count"),
         F.col("timestamp_unix").alias("start_time"),
         F.col("timestamp_unix").alias("end_time"),
@@ -150,12 +166,12 @@ def activity_spells(events: DataFrame, idle_seconds: int, spells: DataFrame | No
         )
         .through(first_seq=greatest(F.when(continues, None).otherwise(F.col("seq"))))
     )
-    totals = [
+    return timeline.aggregate(
         F.sum("event_count").alias("event_count"),
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.max(F.greatest("peak_score", rules.session_score(F.col("base_score"), speed))).alias("peak_score"),
         F.max_by("base_score", "seq").alias("last_score"),
         F.max_by("timestamp_unix", "seq").alias("last_event_time"),
-    ]
-    return timeline.transform(lambda rows: rows.groupBy(*timeline.group, "first_seq").agg(*totals)).rows()
+        by=["first_seq"],
+    )

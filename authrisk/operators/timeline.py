@@ -8,7 +8,7 @@ A plain window would send all rows of a service account through one task. A `Tim
   slice is scanned on its own and is then combined with a summary of the slices before it.
 
 A sample decides which keys are hot and where they are cut. It only places rows: every row is processed, and the
-result is the same wherever the cuts fall.
+result is the same wherever the cuts fall. Input so small that a single task reads it is not sampled at all.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,17 +17,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authrisk.functions.search import count_below, literal_rows
-from authrisk.runtime import size_limit, union_all
+from authrisk.operators.hot_keys import LANE, SLICE, HotKeys, find_hot_keys
+from authrisk.runtime import input_bytes, size_limit, union_all
 from authrisk.schemas import ARRIVAL_ORDER
 
-LANE = "_lane"
-SLICE = "_slice"
-
-_SAMPLES_PER_HOT_KEY = 200
-_SAMPLES_PER_SLICE = 8
-_SLICES_PER_PARTITION = 4
-_MOST_PARTITIONS = 16_384
+_SMALL_TASK_BYTES = 200_000
 
 
 @dataclass(frozen=True)
@@ -78,15 +72,15 @@ class Timeline:
 
     Attributes:
         ordinary: The rows of ordinary keys, partitioned by `group`.
-        hot: The rows of hot keys, or None if there are none. `SLICE` numbers their slices in order.
-        hot_lanes: The values of `LANE` that are hot.
+        hot: The rows of hot keys, if there are any, partitioned by `SLICE`, which numbers their slices in order.
+        hot_keys: Which keys those are.
         group: The columns that identify one history, `LANE` first.
         order: The columns that order a history.
     """
 
     ordinary: DataFrame
     hot: DataFrame | None
-    hot_lanes: list[int]
+    hot_keys: HotKeys | None
     group: tuple[str, ...]
     order: tuple[str, ...]
 
@@ -110,23 +104,32 @@ class Timeline:
         group = (LANE, *key)
         lane = F.xxhash64(*key)
         if "seq" in order:
-            lane = F.when(F.array_contains(F.array(*map(F.isnull, key)), True), F.col("seq")).otherwise(lane)
+            lacks_key = " OR ".join(f"`{name}` IS NULL" for name in key)
+            lane = F.coalesce(F.expr(f"if({lacks_key}, seq, NULL)"), lane)
         rows = rows.withColumn(LANE, lane)
-        places = (rows if sized_by is None else sized_by.withColumn(LANE, lane)).select(*group, *order)
-
-        hot = None
-        hot_lanes, slice_rows = _find_hot_lanes(places)
-        if hot_lanes:
-            is_hot = F.col(LANE).isin(hot_lanes)
-            # `distinct` drops copies before its shuffle, so a flood of redeliveries never meets in one task.
-            hot = rows.where(is_hot).distinct().withColumn(SLICE, _slice_number(places.where(is_hot), slice_rows))
-            rows = rows.where(~is_hot)
-        return cls(_arrange(rows, group, order), hot, hot_lanes, group, tuple(order))
+        sized_by = rows if sized_by is None else sized_by
+
+        small = size_limit(rows.sparkSession, "smallInputBytes")
+        hot, hot_keys = None, None
+        if (size := input_bytes(rows)) <= small:
+            # Adaptive execution goes by bytes, and would leave these few but costly rows to one or two cores.
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            rows = rows.repartition(min(1 + size // _SMALL_TASK_BYTES, cores), *group)
+        elif input_bytes(sized_by) > small:
+            hot_keys = find_hot_keys(sized_by.withColumn(LANE, lane).select(*group, *order))
+        if hot_keys:
+            hot = _arrange(hot_keys.slice(rows), (SLICE, *group), order)
+            rows = rows.where(~hot_keys.includes_row())
+        return cls(_arrange(rows, group, order), hot, hot_keys, group, tuple(order))
 
     def rows(self) -> DataFrame:
         """All rows as a plain DataFrame."""
         return union_all(part.drop(LANE, SLICE) for part in (self.ordinary, self.hot) if part is not None)
 
+    def aggregate(self, *columns: Column, by: Sequence[Column | str] = ()) -> DataFrame:
+        """One row per history, or per history and `by`. Only the partial results of hot keys are shuffled again."""
+        return self.transform(lambda rows: rows.groupBy(*self.group, *by).agg(*columns)).rows()
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Apply `change` to the ordinary and the hot rows. Grouping by `group` in it shuffles only the hot ones."""
         return replace(self, ordinary=change(self.ordinary), hot=None if self.hot is None else change(self.hot))
@@ -158,7 +161,7 @@ class Timeline:
         ordinary = self.ordinary.join(table, list(self.group), "left")
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        one_per_hot_key = F.broadcast(table.where(F.col(LANE).isin(self.hot_lanes)))
+        one_per_hot_key = F.broadcast(table.where(self.hot_keys.includes_row()))
         return replace(self, ordinary=ordinary, hot=self.hot.join(one_per_hot_key, list(self.group), "left"))
 
     def _scan(self, folds: dict[str, Fold], last_row: int) -> "Timeline":
@@ -215,27 +218,6 @@ def join_earlier(
 def _arrange(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Shuffle and sort once; copies are then neighbours, and later windows reuse the arrangement."""
     history = Window.partitionBy(*group).orderBy(*order)
-    is_first_copy = F.rank().over(history) == F.row_number().over(history)
-    return rows.withColumn("_first_copy", is_first_copy).where("_first_copy").drop("_first_copy")
-
-
-def _find_hot_lanes(places: DataFrame) -> tuple[list[int], float]:
-    """The hot lanes, fewer than there are shuffle partitions, and the number of rows to put in a slice."""
-    spark = places.sparkSession
-    least_rows = size_limit(spark, "hotKeyRows")
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_PARTITIONS)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
-
-    counts = places.select(LANE).sample(fraction, seed=0).rollup(LANE).count()
-    estimates = {lane: count / fraction for lane, count in counts.orderBy(F.desc("count")).take(partitions + 1)}
-    fair_share = max(estimates.pop(None, 0) / partitions, least_rows)
-    return [lane for lane, size in estimates.items() if size > fair_share], fair_share / _SLICES_PER_PARTITION
-
-
-def _slice_number(hot_places: DataFrame, slice_rows: float) -> Column:
-    """A row's slice. The sample of places grows with the number of shuffle partitions, not with the log."""
-    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    place = F.struct(*hot_places.columns)
-    sampled = hot_places.sample(fraction, seed=1).agg(F.sort_array(F.collect_set(place))).first()[0]
-    cuts = sampled[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-    return count_below(literal_rows(cuts, hot_places.schema), len(cuts), place)
+    previous = {f"_previous_{name}": F.lag(name).over(history) for name in order}
+    is_copy = " AND ".join(f"`{name}` <=> `_previous_{name}`" for name in order)
+    return rows.withColumns(previous).where(f"NOT ({is_copy})").drop(*previous)

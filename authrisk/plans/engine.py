@@ -1,10 +1,9 @@
 """The whole engine over interleaved logs. Between runs, all logs must have been cut at the same `seq`."""
 
-from pyspark.sql import DataFrame
-
-from authrisk.analytics.decisions import decision_log
+from authrisk.analytics.decisions import as_decisions
 from authrisk.operators.logins import score_logins
 from authrisk.operators.profiles import decode_restores, replay_profiles
+from authrisk.operators.sessions import score_session_events, state_after_decisions
 from authrisk.plans.increments import Increment, Step, advance, touched
 from authrisk.plans.scoring import continue_sessions, login_model
 from authrisk.settings import Settings
@@ -19,13 +18,20 @@ def replay_engine_decisions(inputs: Inputs, store: Store, settings: Settings) ->
     """
 
     def step(new: Increment) -> None:
+        events = new.admit("session_events")
+        sessions = new.state("session_states", events)
+        decided_events = new.run.append("decisions", as_decisions(score_session_events(events, settings, sessions.rows)))
+
         logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
-        profiles = new.state("user_profiles")
-        scored_events = continue_sessions(new, new.state("session_states"))
-        _save_profiles(new, logins, scored_events, profiles, restores)
-        new.run.replace("failed_model_loads", inputs.schedule.failed_loads())
-        model, known = login_model(inputs, settings), touched(profiles, logins, "user_id")
-        new.run.append("decisions", decision_log(score_logins(logins, settings, model, known, restores), scored_events))
+        profiles = new.state("user_profiles", active=None)
+        model, known = login_model(inputs, settings), touched(profiles.rows, logins, "user_id")
+        new.run.append("decisions", as_decisions(score_logins(logins, settings, model, known, restores)))
+        if settings.model_id is None:
+            new.run.replace("failed_model_loads", inputs.schedule.failed_loads())
+
+        scored_events = decided_events.result()
+        sessions.save(state_after_decisions(scored_events, sessions.rows))
+        profiles.save(replay_profiles(logins, scored_events, profiles.rows, restores, new.logs["decay_ticks"], settings))
 
     _catch_up(step, inputs, store, settings)
 
@@ -35,8 +41,9 @@ def replay_engine_profiles(inputs: Inputs, store: Store, settings: Settings) ->
 
     def step(new: Increment) -> None:
         logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
-        scored_events = continue_sessions(new, new.state("session_states"))
-        _save_profiles(new, logins, scored_events, new.state("user_profiles"), restores)
+        scored_events = continue_sessions(new, seeded=True)
+        profiles = new.state("user_profiles", active=None)
+        profiles.save(replay_profiles(logins, scored_events, profiles.rows, restores, new.logs["decay_ticks"], settings))
 
     _catch_up(step, inputs, store, settings)
 
@@ -46,10 +53,3 @@ def _catch_up(step: Step, inputs: Inputs, store: Store, settings: Settings) -> N
     logs = {name: inputs.read_checked(name) for name in ("logins", "session_events")}
     logs |= {name: inputs.read_optional(name) for name in ("profile_restores", "decay_ticks")}
     advance(step, logs, inputs, store, settings)
-
-
-def _save_profiles(
-    new: Increment, logins: DataFrame, scored_events: DataFrame, profiles: DataFrame, restores: DataFrame
-) -> None:
-    replayed = replay_profiles(logins, scored_events, profiles, restores, new.logs["decay_ticks"], new.settings)
-    new.run.replace("user_profiles", replayed)

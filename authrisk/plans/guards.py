@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from authrisk import schemas
 from authrisk.operators import rate_limits, signed
-from authrisk.operators.conform import accepted, rejected
+from authrisk.operators.conform import ACCEPTED
+from authrisk.operators.logins import score_logins
 from authrisk.plans.increments import Increment, catch_up, touched
-from authrisk.plans.scoring import LOGIN_DECISION, continue_logins, login_model
+from authrisk.plans.scoring import LOGIN_DECISION, login_model, teach_profiles
 from authrisk.runtime import union_all
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
@@ -29,9 +30,10 @@ def verify_signatures(inputs: Inputs, store: Store, settings: Settings) -> None:
 
 def publish_reports(run: Transaction, records: DataFrame, classified: DataFrame) -> Future[DataFrame]:
     """Append accepted reports to `logins`, and the other records to `signed_records_quarantine` with their status."""
-    refused = records.join(rejected(classified.select("seq", "status")), "seq").distinct()
+    is_accepted = F.col("status") == ACCEPTED
+    refused = records.join(classified.where(~is_accepted).select("seq", "status"), "seq").distinct()
     run.append("signed_records_quarantine", refused)
-    return run.append("logins", accepted(classified).select(*schemas.LOGINS.names))
+    return run.append("logins", classified.where(is_accepted).select(*schemas.LOGINS.names))
 
 
 def _ingest_reports(new: Increment) -> Future[DataFrame]:
@@ -78,7 +80,7 @@ def guarded_login_scoring(inputs: Inputs, store: Store, settings: Settings) -> N
         logins, model = _ingest_reports(new), login_model(inputs, settings)
         marked = throttle(new, logins.result(), "ip_hash").drop("tokens_after")
         let_through = marked.where("allowed").drop("allowed")
-        scored = continue_logins(new, let_through, model, new.run.before.get("user_profiles"))
+        scored = score_logins(let_through, settings, model, teach_profiles(new, let_through, seeded=False))
         decisions = union_all([scored, marked.where("NOT allowed").withColumn("decision", F.lit(THROTTLED))])
         new.run.append("guarded_decisions", decisions.select(*LOGIN_DECISION))
 

@@ -3,19 +3,32 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authrisk.operators.conform import accepted, check_events, check_logins, check_restores, rejected
-from authrisk.runtime import union_all
+from authrisk.operators.conform import CHECKS
+from authrisk.runtime import input_bytes, size_limit, union_all
+from authrisk.schemas import TABLES
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
 
-CHECKS = {"logins": check_logins, "session_events": check_events, "profile_restores": check_restores}
+
+@dataclass(frozen=True)
+class State:
+    """The part of a state table that a step works on.
+
+    Attributes:
+        rows: The stored rows, or None if there are none yet.
+        save: Takes the new version of all those rows, together with any new ones.
+    """
+
+    rows: DataFrame | None
+    save: Callable[[DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -38,17 +51,26 @@ class Increment:
 
     def admit(self, log: str) -> DataFrame:
         """The new rows of a log that pass its check. The others go to `<log>_quarantine`."""
-        checked = CHECKS[log](self.logs[log])
-        self.run.append(f"{log}_quarantine", rejected(checked))
-        return accepted(checked)
-
-    def state(self, table: str) -> DataFrame:
-        """A state table as the last run left it. The first run takes it over from the inputs."""
-        if table in self.run.before.tables:
-            return self.run.before.read(table)
-        stored = self.inputs.read_optional(table)
-        self.run.replace(table, stored)
-        return stored
+        self.run.append(f"{log}_quarantine", CHECKS[log].rejected(self.logs[log]))
+        return CHECKS[log].accepted(self.logs[log])
+
+    def state(self, table: str, active: DataFrame | None, seeded: bool = True) -> State:
+        """`user_profiles` or `session_states` as the last run left it.
+
+        Args:
+            table: Which of the two.
+            active: Rows that name every key which the step may change; None if it may change all.
+            seeded: Whether the first run starts from the table in the inputs, rather than from nothing.
+        """
+        key, stored = TABLES[table].names[0], self.run.before.get(table)
+        if stored is None and seeded:
+            stored = self.inputs.read_optional(table)
+        rows = stored if active is None else touched(stored, active, key)
+        if rows is stored:
+            return State(rows, partial(self.run.replace, table))
+        if table not in self.run.before.tables:
+            self.run.replace(table, stored)
+        return State(rows, partial(self.run.upsert, table, key=[key]))
 
 
 Step = Callable[[Increment], object]
@@ -81,5 +103,10 @@ def after(log: DataFrame, mark: int | None) -> DataFrame:
 
 
 def touched(state: DataFrame | None, log: DataFrame, key: str) -> DataFrame | None:
-    """The rows of a state table whose `key` occurs in `log`, so that idle keys are not sorted or written again."""
-    return None if state is None else state.join(log.select(key).distinct(), key, "left_semi")
+    """At least the rows of a state table whose `key` occurs in `log`.
+
+    Idle keys are left out, so that they are not sorted or written again, unless there are too few to repay a join.
+    """
+    if state is None or input_bytes(state) <= size_limit(state.sparkSession, "wholeStateBytes"):
+        return state
+    return state.join(log.select(key).distinct(), key, "left_semi")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.functions.clock import utc_day
-from authrisk.operators.conform import accepted, rejected
-from authrisk.plans.increments import CHECKS
+from authrisk.operators.conform import CHECKS
 from authrisk.runtime import union_all
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
@@ -27,9 +26,8 @@ def _ingest(log: str, inputs: Inputs, store: Store) -> None:
     with store.transaction() as run:
         if log in run.before.tables:
             raw = _unpublished(raw, union_all(run.before.read(table).select("seq") for table in (log, quarantine)))
-        checked = CHECKS[log](raw)
-        run.append(log, accepted(checked).distinct().withColumn("event_day", utc_day(F.col("timestamp_unix"))))
-        run.append(quarantine, rejected(checked))
+        run.append(log, CHECKS[log].accepted(raw).distinct().withColumn("event_day", utc_day(F.col("timestamp_unix"))))
+        run.append(quarantine, CHECKS[log].rejected(raw))
 
 
 def _unpublished(raw: DataFrame, published: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Jobs that maintain the profile table and each user's risk."""
 
+from pyspark.sql import DataFrame
+
 from authrisk.functions.profile_records import encode_profile
 from authrisk.operators import profiles as profile_ops
 from authrisk.operators import risk
 from authrisk.operators.conform import with_both_ids
 from authrisk.operators.profiles import PROFILE_COLUMNS
 from authrisk.operators.sessions import score_session_events
-from authrisk.plans.increments import Increment, catch_up, touched
+from authrisk.plans.increments import Increment, State, catch_up, touched
 from authrisk.plans.scoring import continue_sessions, whole_log
 from authrisk.runtime import union_all
 from authrisk.settings import Settings
@@ -22,19 +24,21 @@ def build_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
         run.replace("user_profiles", built.select(*PROFILE_COLUMNS))
 
 
-def merge_activity(new: Increment) -> None:
-    """Upsert the active users into `user_profiles`, and list them with their `merge_action` in `profile_changes`."""
-    logins = new.admit("logins")
-    scored_events = continue_sessions(new, new.state("session_states"))
-    active = touched(new.state("user_profiles"), union_all(new.logs.values()), "user_id")
-    merged = profile_ops.build_profiles(logins, scored_events, active, new.settings.timezone)
-    changes = new.run.replace("profile_changes", merged.where("merge_action <> 'kept'")).result()
-    new.run.upsert("user_profiles", changes.select(*PROFILE_COLUMNS), ["user_id"])
+def merged_profiles(new: Increment) -> tuple[State, DataFrame]:
+    """The stored profiles, and what they become through the new logins and actions, with their `merge_action`."""
+    logins, scored_events = new.admit("logins"), continue_sessions(new, seeded=True)
+    profiles = new.state("user_profiles", union_all(new.logs.values()))
+    return profiles, profile_ops.build_profiles(logins, scored_events, profiles.rows, new.settings.timezone)
 
 
 def update_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
-    """Merge the logins and actions since the last run into `user_profiles`."""
-    catch_up(merge_activity, ["logins", "session_events"], inputs, store, settings)
+    """Merge new logins and actions into `user_profiles`; `merged_profiles` shows what the last run did to whom."""
+
+    def step(new: Increment) -> None:
+        profiles, merged = merged_profiles(new)
+        profiles.save(new.run.replace("merged_profiles", merged).result().select(*PROFILE_COLUMNS))
+
+    catch_up(step, ["logins", "session_events"], inputs, store, settings)
 
 
 def export_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
@@ -49,10 +53,11 @@ def restore_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Apply new restore requests to `user_profiles`; `restored_users` tells which request each user last got."""
 
     def step(new: Increment) -> None:
-        new.state("user_profiles")
-        restored = profile_ops.latest_restores(profile_ops.decode_restores(new.admit("profile_restores")))
-        new.run.upsert("user_profiles", restored.select(*PROFILE_COLUMNS), ["user_id"])
-        new.run.upsert("restored_users", restored.select("user_id", "restore_seq"), ["user_id"])
+        restores = profile_ops.decode_restores(new.admit("profile_restores"))
+        profiles = new.state("user_profiles", restores)
+        profiles.save(profile_ops.restore_profiles(profiles.rows, restores).select(*PROFILE_COLUMNS))
+        restored = profile_ops.latest_restores(restores).select("user_id", "restore_seq")
+        new.run.upsert("restored_users", restored, ["user_id"])
 
     catch_up(step, ["profile_restores"], inputs, store, settings)
 
@@ -69,7 +74,7 @@ def user_risk_history(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Extend `risk_periods`, the audit trail of each user's risk level, with the actions since the last run."""
 
     def step(new: Increment) -> None:
-        scored = continue_sessions(new, new.run.before.get("session_states"))
+        scored = continue_sessions(new, seeded=False)
         events = with_both_ids(new.logs["session_events"])
         periods = touched(new.run.before.get("risk_periods"), events, "user_id")
         new.run.upsert("risk_periods", risk.risk_periods(scored, periods, sized_by=events), ["user_id", "from_seq"])

@@ -2,15 +2,16 @@
 
 from concurrent.futures import Future
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from authrisk import schemas
 from authrisk.operators import logins as login_ops
 from authrisk.operators import sessions as session_ops
-from authrisk.operators.conform import accepted, rejected
+from authrisk.operators.conform import CHECKS
 from authrisk.operators.profiles import PROFILE_COLUMNS, build_profiles
-from authrisk.plans.increments import CHECKS, Increment, catch_up, touched
+from authrisk.plans.increments import Increment, catch_up
 from authrisk.schemas import DECISION_COLUMNS
 from authrisk.settings import NO_MODEL, Settings
 from authrisk.sources.inputs import Inputs
@@ -23,9 +24,9 @@ SESSION_DECISION = ("seq", "session_id", "user_id", "event_type", "timestamp_uni
 
 def whole_log(run: Transaction, inputs: Inputs, log: str) -> DataFrame:
     """All rows of a log that pass its check. The others replace `<log>_quarantine`."""
-    checked = CHECKS[log](inputs.read_checked(log))
-    run.replace(f"{log}_quarantine", rejected(checked))
-    return accepted(checked)
+    raw = inputs.read_checked(log)
+    run.replace(f"{log}_quarantine", CHECKS[log].rejected(raw))
+    return CHECKS[log].accepted(raw)
 
 
 def login_model(inputs: Inputs, settings: Settings) -> login_ops.LoginModel | None:
@@ -54,47 +55,42 @@ def score_session_events(inputs: Inputs, store: Store, settings: Settings) -> No
         run.replace("session_decisions", scored.select(*SESSION_DECISION))
 
 
-def teach_profiles(new: Increment, logins: DataFrame, profiles: DataFrame | None) -> DataFrame | None:
+def teach_profiles(new: Increment, logins: DataFrame, seeded: bool) -> DataFrame | None:
     """Move `user_profiles` past `logins`, and return their users' profiles as they were before."""
-    profiles = touched(profiles, logins, "user_id")
-    taught = build_profiles(logins, profiles=profiles, timezone=new.settings.timezone)
-    new.run.upsert("user_profiles", taught.select(*PROFILE_COLUMNS), ["user_id"])
-    return profiles
+    profiles = new.state("user_profiles", logins, seeded)
+    taught = build_profiles(logins, profiles=profiles.rows, timezone=new.settings.timezone)
+    profiles.save(taught.select(*PROFILE_COLUMNS))
+    return profiles.rows
 
 
-def continue_logins(
-    new: Increment, logins: DataFrame, model: login_ops.LoginModel | None, profiles: DataFrame | None
-) -> DataFrame:
-    """Move `user_profiles` past `logins`, and return those logins scored."""
-    return login_ops.score_logins(logins, new.settings, model, teach_profiles(new, logins, profiles))
-
-
-def apply_logins(new: Increment, model: login_ops.LoginModel | None, profiles: DataFrame | None) -> Future[DataFrame]:
-    """Append the new logins' decisions to `login_decisions`, continuing from `profiles`."""
-    scored = continue_logins(new, new.admit("logins"), model, profiles)
+def apply_logins(new: Increment, model: login_ops.LoginModel | None, seeded: bool) -> Future[DataFrame]:
+    """Append the new logins' decisions to `login_decisions`, carrying `user_profiles` on."""
+    logins = new.admit("logins")
+    scored = login_ops.score_logins(logins, new.settings, model, teach_profiles(new, logins, seeded))
     return new.run.append("login_decisions", scored.select(*LOGIN_DECISION))
 
 
-def continue_sessions(new: Increment, states: DataFrame | None) -> DataFrame:
+def continue_sessions(new: Increment, seeded: bool) -> DataFrame:
     """Move `session_states` past the new actions, and return those actions scored."""
     events = new.admit("session_events")
-    states = touched(states, events, "session_id")
-    new.run.upsert("session_states", session_ops.session_state(events, states), ["session_id"])
-    return session_ops.score_session_events(events, new.settings, states)
+    states = new.state("session_states", events, seeded)
+    states.save(session_ops.session_state(events, states.rows))
+    return session_ops.score_session_events(events, new.settings, states.rows)
 
 
-def apply_session_events(new: Increment) -> None:
-    """Append the new actions' decisions to `session_decisions`, continuing from the stored sessions."""
-    scored = continue_sessions(new, new.state("session_states"))
-    new.run.append("session_decisions", scored.select(*SESSION_DECISION))
+def apply_session_events(new: Increment) -> DataFrame:
+    """Append the new actions' decisions to `session_decisions` and return them, carrying `session_states` on."""
+    events = new.admit("session_events")
+    states = new.state("session_states", events)
+    scored = session_ops.score_session_events(events, new.settings, states.rows)
+    decisions = new.run.append("session_decisions", scored.select(*SESSION_DECISION)).result()
+    states.save(session_ops.state_after_decisions(decisions, states.rows))
+    return decisions
 
 
 def resume_login_scoring(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Decide the logins since the last run, continuing from the stored profiles and saving the next ones."""
-
-    def step(new: Increment) -> None:
-        apply_logins(new, login_model(inputs, settings), new.state("user_profiles"))
-
+    step = partial(apply_logins, model=login_model(inputs, settings), seeded=True)
     catch_up(step, ["logins"], inputs, store, settings)
 
 
@@ -108,7 +104,7 @@ def update_session_states(inputs: Inputs, store: Store, settings: Settings) -> N
 
     def step(new: Increment) -> None:
         events = new.admit("session_events")
-        states = touched(new.state("session_states"), events, "session_id")
-        new.run.upsert("session_states", session_ops.session_state(events, states), ["session_id"])
+        states = new.state("session_states", events)
+        states.save(session_ops.session_state(events, states.rows))
 
     catch_up(step, ["session_events"], inputs, store, settings)

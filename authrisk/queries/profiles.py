@@ -27,7 +27,7 @@ def build_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles after the logs have been merged in, each marked inserted, updated or kept."""
     tables = run_job(profile_jobs.update_profiles, Inputs(spark, data_dir))
-    actions = tables.read("profile_changes").select("user_id", "merge_action")
+    actions = tables.read("merged_profiles").select("user_id", "merge_action")
     merged = readable_profiles(tables.read("user_profiles")).join(actions, "user_id", "left")
     return merged.fillna({"merge_action": "kept"})
 

@@ -2,18 +2,25 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Executor, Future
 from functools import reduce
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 # Defaults of the `spark.authrisk.*` session settings. They choose between exact methods and never change a result.
 LIMITS = {
     "hotKeyRows": 50_000,
+    "smallInputBytes": 8 * 2**20,
     "broadcastRows": 100_000,
     "broadcastModelBytes": 64 * 2**20,
+    "wholeStateBytes": 16 * 2**20,
     "taskGraphLinks": 200_000,
 }
 
@@ -23,6 +30,12 @@ def size_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.authrisk.{name}", str(LIMITS[name])))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` is computed from, as the planner knows it without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(nth).stats().sizeInBytes()) for nth in range(sources.size()))
+
+
 def collect_if_small(table: DataFrame) -> list[Row] | None:
     """All rows of a narrow table, or None if there are too many to send to every task."""
     most = size_limit(table.sparkSession, "broadcastRows")
@@ -40,6 +53,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def in_background(pool: Executor, spark: SparkSession, work: Callable[[], T]) -> Future[T]:
+    """Start Spark work in `pool`, under the caller's job group, so that cancelling the caller cancels it too."""
+    return pool.submit(inheritable_thread_target(spark)(work))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimiser knows to have no rows."""
     return spark.range(0).limit(0).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))

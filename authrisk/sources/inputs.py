@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from authrisk.forest.catalog import Forests
 from authrisk.forest.schedule import ModelSchedule
-from authrisk.operators.conform import accepted, check_events, check_logins
+from authrisk.operators.conform import EVENT_CHECK, LOGIN_CHECK
 from authrisk.runtime import empty_table
 from authrisk.schemas import TABLES
 from authrisk.sources.folder import Folder
@@ -58,12 +58,12 @@ class Inputs:
     @cached_property
     def logins(self) -> DataFrame:
         """The logins that are fit to score."""
-        return accepted(check_logins(self.read("logins")))
+        return LOGIN_CHECK.accepted(self.read("logins"))
 
     @cached_property
     def events(self) -> DataFrame:
         """The session actions that are fit to score."""
-        return accepted(check_events(self.read("session_events")))
+        return EVENT_CHECK.accepted(self.read("session_events"))
 
     @cached_property
     def forests(self) -> Forests:

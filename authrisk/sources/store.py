@@ -14,12 +14,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from authrisk.runtime import union_all
+from authrisk.runtime import in_background, union_all
 from authrisk.sources.folder import Folder
 
 # An upsert writes only the changed rows until a table has this many parts; then it writes the table whole.
@@ -108,12 +107,11 @@ class Transaction:
         path = f"{self.before.root}/{name}/{part}"
         self.tables[name] = Table(rows.schema.jsonValue(), [*kept, part], key)
 
-        @inheritable_thread_target(rows.sparkSession)
         def write() -> DataFrame:
             rows.write.parquet(path)
             return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-        self.writes.append(self._pool.submit(write))
+        self.writes.append(in_background(self._pool, rows.sparkSession, write))
         return self.writes[-1]
 
 

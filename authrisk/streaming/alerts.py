@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from authrisk.analytics.takeovers import new_device_logins, takeover_alerts
-from authrisk.operators.conform import accepted, check_events
+from authrisk.operators.conform import EVENT_CHECK
 from authrisk.plans.increments import Increment
 from authrisk.plans.scoring import teach_profiles
 from authrisk.settings import Settings
@@ -25,7 +25,7 @@ def raise_takeover_alerts(inputs: Inputs, store: Store, settings: Settings) -> l
 
     def pick_new_devices(new: Increment) -> None:
         logins = new.admit("logins")
-        profiles = teach_profiles(new, logins, new.run.before.get("user_profiles"))
+        profiles = teach_profiles(new, logins, seeded=False)
         new.run.append("new_device_logins", new_device_logins(logins, profiles))
 
     def append_alerts(alerts: DataFrame, batch_id: int) -> None:
@@ -42,7 +42,7 @@ def raise_takeover_alerts(inputs: Inputs, store: Store, settings: Settings) -> l
         .option("recursiveFileLookup", True)
         .parquet(Folder(store.spark, novelty.root).make("new_device_logins"))
     )
-    alerts = takeover_alerts(new_logins, accepted(check_events(inputs.stream("session_events"))))
+    alerts = takeover_alerts(new_logins, EVENT_CHECK.accepted(inputs.stream("session_events")))
     return [
         follow_logs(pick_new_devices, ["logins"], inputs, novelty, settings),
         alerts.writeStream.foreachBatch(append_alerts).option("checkpointLocation", f"{store.root}/_checkpoints/alerts"),

@@ -1,5 +1,7 @@
 """Streams over the login log."""
 
+from functools import partial
+
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,11 +20,7 @@ from authrisk.streaming.runner import follow_logs
 def score_logins(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
     """Append logins to `login_decisions` as they arrive, from the stored profiles and the model current at the start."""
     model = inputs.schedule.current() if settings.model_id is None else login_model(inputs, settings)
-
-    def step(new: Increment) -> None:
-        apply_logins(new, model, new.state("user_profiles"))
-
-    return [follow_logs(step, ["logins"], inputs, store, settings)]
+    return [follow_logs(partial(apply_logins, model=model, seeded=True), ["logins"], inputs, store, settings)]
 
 
 def swap_models(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
@@ -32,7 +30,7 @@ def swap_models(inputs: Inputs, store: Store, settings: Settings) -> list[DataSt
     """
 
     def step(new: Increment) -> None:
-        apply_logins(new, _take_up_loads(new), new.run.before.get("user_profiles"))
+        apply_logins(new, _take_up_loads(new), seeded=False)
 
     return [follow_logs(step, ["logins", "model_loads"], inputs, store, settings)]
 

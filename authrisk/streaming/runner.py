@@ -1,7 +1,10 @@
 """Wiring streams to incremental steps, and running them: for good, until idle, or over a stored log."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -9,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from authrisk.plans.increments import Step, advance, after
-from authrisk.runtime import union_all
+from authrisk.runtime import empty_table, in_background, union_all
 from authrisk.settings import Settings
+from authrisk.sources.folder import Folder
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 
@@ -18,21 +22,29 @@ StreamJob = Callable[[Inputs, Store, Settings], list[DataStreamWriter]]
 
 
 def follow(
-    step: Step, streams: Mapping[str, DataFrame], inputs: Inputs, store: Store, settings: Settings
+    step: Step,
+    streams: Mapping[str, DataFrame],
+    inputs: Inputs,
+    store: Store,
+    settings: Settings,
+    stateful: bool = False,
 ) -> DataStreamWriter:
     """A query that applies `step` to every micro-batch of `streams`, each of which must arrive in `seq` order.
 
     A batch is one commit of the store, progress included, so a batch that Spark repeats after a stop changes nothing.
+    If the streams are `stateful`, each batch is cached, so that reading it several times updates their state once.
     """
     columns = {name: stream.columns for name, stream in streams.items()}
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            logs = {name: batch.where(F.col("_log") == name).select(own) for name, own in columns.items()}
+        # Spark hands over the batch in a throwaway copy of the session, in which adaptive execution may be off and no
+        # generated code is cached. A union with an empty table brings it into the job's own session.
+        batch = empty_table(inputs.spark, batch.schema).union(batch)
+        with ExitStack() as cleanup:
+            if stateful:
+                cleanup.callback(batch.persist().unpersist)
+            logs = {name: batch.where(f"_log = '{name}'").selectExpr(*own) for name, own in columns.items()}
             advance(step, logs, inputs, store, settings)
-        finally:
-            batch.unpersist()
 
     merged = union_all(stream.withColumn("_log", F.lit(name)) for name, stream in streams.items())
     checkpoint = f"{store.root}/_checkpoints/{'-'.join(streams)}"
@@ -73,9 +85,21 @@ def backfill(
     tables = {name: inputs.read(name) for name in logs}
     shares = [batch / batches for batch in range(1, batches + 1)]
     ends = union_all(table.select("seq") for table in tables.values()).agg(F.percentile_approx("seq", shares, 100))
-    queries = job(inputs, store, settings)
-    for number, (start, end) in enumerate(pairwise([None, *(ends.first()[0] or [])[:-1], None])):
-        for name, table in tables.items():
-            delivery = after(table if end is None else table.where(F.col("seq") <= end), start)
-            delivery.write.parquet(f"{inputs.landing}/{name}/backfill-{number:05d}")
-        drain(queries)
+    ranges = list(pairwise([None, *(ends.first()[0] or [])[:-1], None]))
+    landing = Folder(inputs.spark, inputs.landing)
+
+    def stage(name: str, start: int | None, end: int | None) -> str:
+        draft = f"_staging/{uuid.uuid4().hex}"
+        rows = after(tables[name], start)
+        (rows if end is None else rows.where(F.col("seq") <= end)).write.parquet(f"{landing.path}/{draft}")
+        return draft
+
+    with ThreadPoolExecutor() as pool:
+        deliveries = [
+            {name: in_background(pool, inputs.spark, partial(stage, name, *span)) for name in logs} for span in ranges
+        ]
+        queries = job(inputs, store, settings)
+        for number, delivery in enumerate(deliveries):
+            for name, draft in delivery.items():
+                landing.publish(draft.result(), f"{name}/backfill-{number:05d}-{uuid.uuid4().hex}")
+            drain(queries)

@@ -38,14 +38,11 @@ def serve(inputs: Inputs, store: Store, settings: Settings, clock: DataFrame | N
         ticks = 0 if last_tick is None else (run.marks["clock"] - last_tick) // settings.tick_seconds
         run.marks["ticks_applied"] = run.marks.get("ticks_applied", 0) + ticks
         has_traffic = any(map(new.has_rows, TRAFFIC))
-        profiles = new.state("user_profiles")
-        if ticks:
-            faded = decayed(F.col("current_risk_score"), settings.decay_rate, F.lit(ticks)).cast("float")
-            profiles = profiles.withColumn("current_risk_score", faded)
-            run.replace("user_profiles", _serve_traffic(new, model, profiles) if has_traffic else profiles)
-        elif has_traffic:
-            active = touched(profiles, union_all(new.logs[name] for name in TRAFFIC), "user_id")
-            run.upsert("user_profiles", _serve_traffic(new, model, active), ["user_id"])
+        if ticks or has_traffic or run.before.version == 0:
+            profiles = new.state("user_profiles", None if ticks else union_all(new.logs[name] for name in TRAFFIC))
+            risk = decayed(F.col("current_risk_score"), settings.decay_rate, F.lit(ticks)).cast("float")
+            faded = profiles.rows.withColumn("current_risk_score", risk)
+            profiles.save(_serve_traffic(new, model, faded) if has_traffic else faded)
 
     # As a log, the clock moves only when a tick falls, so the seconds in between cause no work.
     last_tick_time = period_start(F.unix_seconds("timestamp"), settings.tick_seconds).alias("seq")
@@ -57,7 +54,7 @@ def serve(inputs: Inputs, store: Store, settings: Settings, clock: DataFrame | N
 def _serve_traffic(new: Increment, model: LoginModel | None, profiles: DataFrame) -> DataFrame:
     """Decide the new logins and actions, and return `profiles` after them."""
     logins = new.admit("logins")
-    scored_events = continue_sessions(new, new.state("session_states"))
+    scored_events = continue_sessions(new, seeded=True)
     scored_logins = score_logins(logins, new.settings, model, touched(profiles, logins, "user_id"))
     new.run.append("decisions", decision_log(scored_logins, scored_events))
     return build_profiles(logins, scored_events, profiles, new.settings.timezone).select(*PROFILE_COLUMNS)

@@ -7,7 +7,7 @@ from authrisk.analytics.decisions import hourly_decision_counts
 from authrisk.operators import risk
 from authrisk.operators.sessions import activity_spells
 from authrisk.plans.increments import Increment, touched
-from authrisk.plans.profiles import merge_activity
+from authrisk.plans.profiles import merged_profiles
 from authrisk.plans.scoring import apply_session_events, continue_sessions
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
@@ -22,14 +22,19 @@ def score_session_events(inputs: Inputs, store: Store, settings: Settings) -> li
 
 def upsert_profiles(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
     """Keep `user_profiles` current from the login and session streams, either of which may run ahead."""
-    return [follow_logs(merge_activity, ["logins", "session_events"], inputs, store, settings)]
+
+    def step(new: Increment) -> None:
+        profiles, merged = merged_profiles(new)
+        profiles.save(merged.drop("merge_action"))
+
+    return [follow_logs(step, ["logins", "session_events"], inputs, store, settings)]
 
 
 def count_decisions(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
     """Keep `hourly_decisions` current for a dashboard; a late action corrects the hour that it belongs to."""
 
     def step(new: Increment) -> None:
-        scored = continue_sessions(new, new.run.before.get("session_states"))
+        scored = continue_sessions(new, seeded=False)
         hours = hourly_decision_counts(scored, new.run.before.get("hourly_decisions"))
         new.run.upsert("hourly_decisions", hours, ["hour_start"])
 
@@ -58,7 +63,7 @@ def track_user_risk(inputs: Inputs, store: Store, settings: Settings) -> list[Da
         if "latest_risks" not in new.run.before.tables:
             new.run.replace("latest_risks", risk.stored_risk(inputs.read_optional("user_profiles")))
         new.run.append("decay_ticks", new.logs["decay_ticks"].distinct())
-        latest = risk.latest_risk(continue_sessions(new, new.run.before.get("session_states")))
+        latest = risk.latest_risk(continue_sessions(new, seeded=False))
         new.run.upsert("latest_risks", latest.select("user_id", "last_seq", "current_risk_score"), ["user_id"])
 
     return [follow_logs(step, ["session_events", "decay_ticks"], inputs, store, settings)]

@@ -27,4 +27,4 @@ def ingest_signed_logins(inputs: Inputs, store: Store, settings: Settings) -> li
         publish_reports(new.run, records.drop("status"), cut_lineage(classified))
 
     streams = {"signed_records": verified, "originals": originals.select("seq")}
-    return [follow(step, streams, inputs, store, settings).outputMode("update")]
+    return [follow(step, streams, inputs, store, settings, stateful=True).outputMode("update")]
