@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.functions.clock import HOUR, local_hour, period_start
-from authrisk.functions.rules import BLOCK
+from authrisk.functions.rules import ALLOW, BLOCK
 from authrisk.operators.conform import once, with_user
 from authrisk.operators.profiles import hour_folds, hour_sums
 from authrisk.operators.timeline import Timeline, earliest, greatest, latest, row_count
@@ -91,3 +91,27 @@ def blocked_device_retries(scored_logins: DataFrame, sized_by: DataFrame | None
             "timestamp_unix - blocked_time AS gap_seconds",
         )
     )
+
+
+def challenge_streaks(scored_logins: DataFrame, sized_by: DataFrame | None = None, least_logins: int = 5) -> DataFrame:
+    """Unbroken runs of a user's logins that were all challenged or blocked.
+
+    Either someone is wearing the user down with second-factor prompts, or the settings are locking them out.
+    `sized_by` is the unscored log, if that is cheaper to sample than `scored_logins`.
+    """
+    attempts = with_user(scored_logins).select("user_id", "seq", "decision", "device_hash")
+    is_allowed = F.col("decision") == ALLOW
+    streaks = (
+        Timeline.of(attempts, "user_id", sized_by=sized_by)
+        .through(allowed_seq=greatest(F.when(is_allowed, F.col("seq"))))
+        .where(~is_allowed)
+        .aggregate(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count("*").alias("login_count"),
+            F.count_if(F.col("decision") == BLOCK).alias("blocked"),
+            F.count_distinct("device_hash").alias("device_count"),
+            by=["allowed_seq"],
+        )
+    )
+    return streaks.where(F.col("login_count") >= least_logins).drop("allowed_seq")

@@ -1,11 +1,13 @@
 """The health of the logs and of the state built from them: lateness, volume, floods and crowded filters."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.functions import bloom
 from authrisk.functions.clock import utc_day
-from authrisk.operators.conform import once, with_both_ids, with_user
+from authrisk.operators.conform import CHECKS, once, with_both_ids, with_user
 from authrisk.operators.logins import login_history
 from authrisk.operators.profiles import seen_filter
 from authrisk.operators.timeline import Timeline, greatest
@@ -15,6 +17,15 @@ from authrisk.runtime import union_all
 _SKETCH_PRECISION = 14
 
 
+def log_quality_report(raw_logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Per raw log and status, how many distinct rows came, and how many redelivered copies on top of them."""
+    deliveries = union_all(raw.select(F.lit(log).alias("log"), CHECKS[log].status(), "seq") for log, raw in raw_logs.items())
+    distinct_rows = F.count_distinct("seq")
+    return deliveries.groupBy("log", "status").agg(
+        distinct_rows.alias("row_count"), (F.count("*") - distinct_rows).alias("redeliveries")
+    )
+
+
 def late_arrival_report(logins: DataFrame, events: DataFrame) -> DataFrame:
     """Per source and day, how many rows arrived after a newer one of their user or session, and by how much at most."""
 

@@ -45,8 +45,12 @@ class LogCheck:
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The other rows, each once, with a `status` that says why."""
-        status = f"if({self._is_complete()}, '{self.fault}', 'missing_field') AS status"
-        return self.enrich(raw.where(f"NOT ({self._passes()})").distinct()).selectExpr("*", status)
+        return self.enrich(raw.where(f"NOT ({self._passes()})").distinct()).select("*", self.status())
+
+    def status(self) -> Column:
+        """A raw row's `status`: accepted, missing_field or the `fault`."""
+        refusal = f"if({self._is_complete()}, '{self.fault}', 'missing_field')"
+        return F.expr(f"if({self._passes()}, '{ACCEPTED}', {refusal}) AS status")
 
     def _is_complete(self) -> str:
         return " AND ".join(f"{name} IS NOT NULL" for name in self.required)

@@ -124,7 +124,7 @@ class Timeline:
 
     def rows(self) -> DataFrame:
         """All rows as a plain DataFrame."""
-        return union_all(part.drop(LANE, SLICE) for part in (self.ordinary, self.hot) if part is not None)
+        return union_all(part.drop(LANE, SLICE, "_restarts") for part in (self.ordinary, self.hot) if part is not None)
 
     def aggregate(self, *columns: Column, by: Sequence[Column | str] = ()) -> DataFrame:
         """One row per history, or per history and `by`. Only the partial results of hot keys are shuffled again."""

@@ -45,6 +45,12 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.where("model_id IS NOT NULL").select("seq", "model_id", "ml_score")
 
 
+def explain_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feature makes the current model find each anomalous login so."""
+    inputs = Inputs(spark, data_dir)
+    return models.explain_model_scores(login_features(inputs.logins), inputs.schedule.current())
+
+
 def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each valid model would change the login decisions that were really made."""
     inputs = Inputs(spark, data_dir)

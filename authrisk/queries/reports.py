@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from authrisk.analytics import decisions, policies, traffic, user_risk
 from authrisk.operators import risk
+from authrisk.operators.conform import CHECKS
 from authrisk.operators.logins import score_logins
 from authrisk.operators.sessions import score_session_events
 from authrisk.plans import reports
@@ -75,6 +76,12 @@ def top_risky_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each log are accepted, are refused and why, and are delivered more than once."""
+    inputs = Inputs(spark, data_dir)
+    return traffic.log_quality_report({log: inputs.read(log) for log in CHECKS})
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far rows arrive out of order, which distorts novelty, velocity and rate limits."""
     inputs = Inputs(spark, data_dir)

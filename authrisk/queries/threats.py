@@ -33,6 +33,12 @@ def blocked_device_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return login_threats.blocked_device_retries(score_logins(inputs.logins, model=inputs.schedule), inputs.logins)
 
 
+def challenge_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five or more logins of a user in a row that were all stopped: prompt bombing, or a lock-out."""
+    inputs = Inputs(spark, data_dir)
+    return login_threats.challenge_streaks(score_logins(inputs.logins, model=inputs.schedule), inputs.logins)
+
+
 def password_spray_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that fail against five or more accounts within a clock hour."""
     return login_threats.password_spray_sources(Inputs(spark, data_dir).logins)

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,12 +11,16 @@ from authrisk.forest.schedule import ModelSchedule
 from authrisk.plans.guards import throttle
 from authrisk.plans.increments import Increment
 from authrisk.plans.scoring import apply_logins, login_model
-from authrisk.runtime import cut_lineage
+from authrisk.runtime import cut_lineage, union_all
+from authrisk.schemas import BEFORE_LOG
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 from authrisk.streaming.runner import follow_logs
 
+# Sets the copy of the live model apart from a newer file of the same name. No file name has a null character.
+_LIVE = "\0live\0"
+
 
 def score_logins(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
     """Append logins to `login_decisions` as they arrive, from the stored profiles and the model current at the start."""
@@ -30,31 +35,36 @@ def swap_models(inputs: Inputs, store: Store, settings: Settings) -> list[DataSt
     """
 
     def step(new: Increment) -> None:
-        apply_logins(new, _take_up_loads(new), seeded=False)
+        apply_logins(new, _BatchModels(new), seeded=False)
 
     return [follow_logs(step, ["logins", "model_loads"], inputs, store, settings)]
 
 
-def _take_up_loads(new: Increment) -> ModelSchedule:
-    """The models for this batch.
+class _BatchModels:
+    """The models of one batch: the one that was in force when it began, and those that it asks for.
 
-    A model is copied into `loaded_models` when it first comes into force, so what happens to its file afterwards
-    cannot disturb scoring, not even after a restart.
+    A model is copied to `live_model` when it comes into force. Its file may then be damaged or replaced, even across
+    a restart, without any effect until it is requested again.
     """
-    loads, files = new.logs["model_loads"], new.inputs.read("model_files")
-    loaded = new.run.before.get("loaded_models")
-    requested = files.join(loads, "model_id", "left_semi")
-    if loaded is not None:
-        kept = loaded.select(files.columns).distinct()
-        requested = requested.join(kept, "model_id", "left_anti").unionByName(kept)
-        loads = loads.unionByName(loaded.select(loads.columns))
-
-    schedule = ModelSchedule(Forests(cut_lineage(requested)), loads)
-    if loaded is None or new.has_rows("model_loads"):
-        new.run.append("failed_model_loads", schedule.failed_loads())
-        valid = schedule.forests.files.where(F.col("model_id").isin(schedule.forests.ids))
-        new.run.append("loaded_models", new.logs["model_loads"].distinct().join(valid, "model_id"))
-    return schedule
+
+    def __init__(self, new: Increment) -> None:
+        loads, live = new.logs["model_loads"], new.run.before.get("live_model")
+        files = new.inputs.read("model_files").join(loads, "model_id", "left_semi")
+        if live is not None:
+            live = live.withColumn("model_id", F.concat(F.lit(_LIVE), "model_id"))
+            files = files.unionByName(live)
+            loads = union_all([loads, live.select(F.lit(BEFORE_LOG).alias("seq"), "model_id")])
+
+        files = cut_lineage(files)
+        self._schedule = ModelSchedule(Forests(files), loads)
+        new.run.append("failed_model_loads", self._schedule.failed_loads())
+        newest = self._schedule.current().model_id
+        if newest is not None and not newest.startswith(_LIVE):
+            new.run.replace("live_model", files.where(F.col("model_id") == newest))
+
+    def score(self, logins: DataFrame) -> DataFrame:
+        """Add `model_id` and `ml_score`."""
+        return self._schedule.score(logins).withColumn("model_id", F.replace(F.col("model_id"), F.lit(_LIVE)))
 
 
 def limit_rate(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:

@@ -101,7 +101,8 @@ class Engine:
     def guarded_login_scoring(self):
         marked = basics.throttled([row for row in self.ingest_signed_logins() if row.status == "accepted"], "ip_hash")
         scored = self.decide(self.play([row for row in marked if row.allowed])[0], self.model_at)
-        return scored + [row(decision="THROTTLED", risk_level=None, score=None) for row in marked if not row.allowed]
+        unscored = dict.fromkeys(scored[0] if scored else [])
+        return scored + [Rec(unscored | row, decision="THROTTLED") for row in marked if not row.allowed]
 
     def rate_limit(self):
         return basics.throttled(self.events, "user_id")
@@ -355,6 +356,8 @@ class Engine:
                     start_time=min(times),
                     end_time=max(times),
                     peak_score=max(row.score for row in self.score_actions(spell)),
+                    last_score=spell[-1].base_score,
+                    last_event_time=times[-1],
                 )
 
     # Current risk

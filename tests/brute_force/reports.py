@@ -6,6 +6,7 @@ from datetime import timedelta
 from itertools import groupby, product
 
 import numpy as np
+import pyarrow.parquet as pq
 from numpy import float32 as f32
 
 from tests.brute_force import basics
@@ -26,7 +27,8 @@ class Reports(Engine):
     def daily_decision_report(self):
         for rows in grouped(self.decisions(), lambda row: (row.event_day, row.source, row.decision, row.risk_level)).values():
             scores = [row.score for row in rows]
-            yield rows[0](row_count=len(rows), user_count=len(users_of(rows)), mean_score=mean(scores), max_score=max(scores))
+            totals = {"row_count": len(rows), "user_count": len(users_of(rows)), "last_seq": rows[-1].seq}
+            yield rows[0](mean_score=mean(scores), max_score=max(scores), **totals)
 
     def stream_decision_counts(self):
         for hour, rows in grouped(self.score_session_events(), lambda row: row.timestamp_unix // 3600).items():
@@ -35,6 +37,7 @@ class Reports(Engine):
                 hour_start=hour * 3600,
                 failed_closed=sum(None in (row.session_id, row.user_id) for row in rows),
                 mean_score=mean(row.score for row in rows),
+                score_total=math.fsum(row.score for row in rows),
             )
 
     def explain_login_decisions(self):
@@ -116,6 +119,27 @@ class Reports(Engine):
         for rank, row in enumerate(ranked[:100], 1):
             yield row(risk_rank=rank, blocked_logins=blocks["login", row.user_id], blocked_events=blocks["session", row.user_id])
 
+    def log_quality_report(self):
+        usable = {row.seq for row in self.restores}
+        restores = [
+            row(status="accepted" if row.seq in usable else "missing_field" if row.profile_bytes is None else "too_short")
+            for row in self.table("profile_restores")
+        ]
+        logs = {"logins": self.ingest_logins(), "session_events": self.ingest_session_events(), "profile_restores": restores}
+        for log, checked in logs.items():
+            copies = Counter(pq.read_table(f"{self.folder}/{log}.parquet")["seq"].to_pylist())
+            for status, rows in grouped(checked, "status").items():
+                yield Rec(log=log, status=status, row_count=len(rows), redeliveries=sum(copies[row.seq] - 1 for row in rows))
+
+    def explain_model_scores(self):
+        scored = self.forest_score()
+        medians = np.median(np.minimum([row.point for row in scored], 10), axis=0).astype(f32) if scored else []
+        for row in filter(lambda row: row.ml_score >= f32(0.6), scored):
+            points = ([*row.point[:at], float(median), *row.point[at + 1 :]] for at, median in enumerate(medians))
+            scores = (basics.anomaly_score(self.forests[row.model_id], point) for point in points)
+            score_without, main_feature = min(zip(scores, basics.FEATURES))
+            yield row(main_feature=main_feature, score_without=score_without)
+
     def late_arrival_report(self):
         for source, log, key in [("login", self.login_features(), "user_id"), ("session", self.risk_velocity(), "session_id")]:
             newest, lags = {}, []

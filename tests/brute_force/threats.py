@@ -1,7 +1,7 @@
 """The attack patterns, by looking at every pair of rows that could matter."""
 
 import math
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from tests.brute_force.basics import Rec, exact_moments, grouped, users_of
 from tests.brute_force.engine import Engine
@@ -65,6 +65,19 @@ class Threats(Engine):
                     gap_seconds=rows[at].timestamp_unix - rows[0].timestamp_unix,
                 )
 
+    def challenge_streaks(self):
+        for user_id, rows in grouped(self.score_logins(), "user_id").items():
+            for is_allowed, run in groupby(rows, lambda row: row.decision == "ALLOW"):
+                if len(run := list(run)) >= 5 and not is_allowed and user_id is not None:
+                    yield Rec(
+                        user_id=user_id,
+                        first_seq=run[0].seq,
+                        last_seq=run[-1].seq,
+                        login_count=len(run),
+                        blocked=sum(row.decision == "BLOCK" for row in run),
+                        device_count=len({row.device_hash for row in run}),
+                    )
+
     def session_risk_summary(self):
         for rows in grouped(self.risk_velocity(), "session_id").values():
             worst = max(rows, key=lambda row: row.score)

@@ -1,15 +1,17 @@
 """Comparing a DataFrame with the rows that it should have."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 
-def assert_rows(frame, expected, tolerance=1e-9):
-    """Check that `frame` has exactly the `expected` dicts, in any order and by the columns of `frame`.
+def assert_rows(found, expected, tolerance=1e-9):
+    """Check that a DataFrame or Arrow table has exactly the `expected` dicts, in any order and by its own columns.
 
     32-bit floats must match to the bit. Doubles may differ by `tolerance`, but a zero must be exactly zero.
     """
-    kinds = dict(frame.dtypes)
+    table = found if isinstance(found, pa.Table) else found.toArrow()
+    kinds = {field.name: str(field.type) for field in table.schema}
     exact = [name for name, kind in kinds.items() if kind != "double"]
     close = [name for name, kind in kinds.items() if kind == "double"]
 
@@ -20,7 +22,7 @@ def assert_rows(frame, expected, tolerance=1e-9):
         rows = [{name: value(row, name) for name in exact + close} for row in rows]
         return sorted(rows, key=lambda row: [(item is None, item) for item in row.values()])
 
-    found, wanted = arranged(frame.toArrow().to_pylist()), arranged(expected)
+    found, wanted = arranged(table.to_pylist()), arranged(expected)
     for row, wanted_row in zip(found, wanted):
         approximate = {name: pytest.approx(wanted_row[name], rel=tolerance, abs=0) for name in close if wanted_row[name]}
         assert row == wanted_row | approximate

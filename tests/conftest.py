@@ -1,22 +1,29 @@
 import os
-from pathlib import Path
+from contextlib import ExitStack
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.brute_force import BruteForce
+from tests.made_up import AwkwardTraffic, write_tables
+from tests.running import lowered
+
 pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
 def spark():
     # A session zone far from UTC shows up any result that depends on it.
+    # The other settings cut the overhead of many tiny jobs.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -28,19 +35,32 @@ def spark():
 @pytest.fixture
 def set_limits(spark):
     """Lower size limits for one test, so that small tables take the paths meant for large ones."""
-    changed = []
+    with ExitStack() as changes:
+        yield lambda **limits: changes.enter_context(lowered(spark, **limits))
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    """The smallest of the sample data sets."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
 
-    def apply(**limits):
-        for name, value in limits.items():
-            changed.append(f"spark.authrisk.{name}")
-            spark.conf.set(changed[-1], value)
+@pytest.fixture(scope="session")
+def awkward():
+    return AwkwardTraffic().tables()
 
-    yield apply
-    for name in changed:
-        spark.conf.unset(name)
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def brute_force():
+    """The expected results over a folder, each worked out once."""
+    return cache(BruteForce)
