@@ -86,7 +86,8 @@ def event_time_replay(logins: DataFrame, events: DataFrame, settings: Settings =
     """Every row's rule-based decision as it was made on arrival, and as it would have been had nothing come late."""
 
     def decided(name: str, order: Sequence[str]) -> DataFrame:
-        log = decision_log(score_logins(logins, settings, order=order), score_session_events(events, settings, order=order))
+        scored_logins = score_logins(logins, settings, order=order)
+        log = decision_log(scored_logins, score_session_events(events, settings, order=order))
         return log.selectExpr("source", "seq", f"score AS {name}_score", f"decision AS {name}_decision")
 
     return decided("arrival", ARRIVAL_ORDER).join(decided("replay", EVENT_TIME_ORDER), ["source", "seq"])

@@ -47,10 +47,13 @@ def rapid_location_changes(logins: DataFrame, within_seconds: int = HOUR) -> Dat
     return moves.where("geo_hash <> previous_geo_hash").where(F.col("gap_seconds") <= within_seconds)
 
 
-def unusual_login_hours(logins: DataFrame, timezone: str = "UTC", least_history: int = 10, sigmas: int = 3) -> DataFrame:
+def unusual_login_hours(
+    logins: DataFrame, timezone: str = "UTC", least_history: int = 10, sigmas: int = 3
+) -> DataFrame:
     """Logins whose hour lies more than `sigmas` standard deviations from the mean of the user's earlier ones."""
     hour, history = F.col("login_hour"), hour_sums()
-    hours = with_user(logins).select("seq", "user_id", local_hour(F.col("timestamp_unix"), timezone).alias("login_hour"))
+    hour_of_day = local_hour(F.col("timestamp_unix"), timezone)
+    hours = with_user(logins).select("seq", "user_id", hour_of_day.alias("login_hour"))
     return (
         Timeline.of(hours, "user_id")
         .before(**hour_folds(hour))

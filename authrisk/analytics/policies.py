@@ -15,7 +15,7 @@ from authrisk.operators.logins import score_logins
 from authrisk.operators.rate_limits import request_timeline, spend_tokens
 from authrisk.operators.sessions import score_session_events
 from authrisk.operators.timeline import greatest, row_count
-from authrisk.runtime import collect_if_small, union_all
+from authrisk.runtime import collect_if_small, listed_values, union_all
 from authrisk.settings import Bucket, Settings
 
 # Decayed scores below this are reported as 0.
@@ -50,25 +50,21 @@ def policy_replay(
         [
             score_logins(logins, settings, under_each_model).selectExpr("'login' AS source", "model_id", "score"),
             score_session_events(events).selectExpr("'session' AS source", "score"),
-            _each_source(logins),
+            listed_values(logins.sparkSession, "source", SOURCES),
         ]
     )
-    decision = rules.decide_between(*map(F.col, ("score", "score_threshold_mfa", "score_threshold_block")))
+    score = F.col("score")
+    decision = rules.decide_between(score, F.col("score_threshold_mfa"), F.col("score_threshold_block"))
     return (
         scores.select("*", F.inline(literal_rows(listed, sound.schema)))
         .where("source = 'session' OR score IS NULL OR model_id <=> loaded_id")
         .groupBy("config_id", "source", F.isnotnull("loaded_id").alias("model_loaded"))
-        .agg(*(F.count(F.when(decision == value, F.col("score"))).alias(name) for name, value in OUTCOME_COUNTS.items()))
+        .agg(*(F.count(F.when(decision == value, score)).alias(name) for name, value in OUTCOME_COUNTS.items()))
     )
 
 
-def _each_source(like: DataFrame) -> DataFrame:
-    """One row per source, so that a source without traffic is still reported."""
-    return like.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(SOURCES))).alias("source"))
-
-
 def clock_decay_by_config(risks: DataFrame, configs: DataFrame, moment: int) -> DataFrame:
-    """Each user's `latest_risk` at `moment` under every sound decay setting; ticks fall on multiples of the interval."""
+    """Each user's `latest_risk` at `moment` under every sound decay setting; ticks fall on whole intervals."""
     sound = check_configs(configs).where("decay_fault IS NULL").select("config_id", "decay_rate", "tick_interval_sec")
     ticks = F.expr(f"greatest({int(moment)}L DIV tick_interval_sec - last_event_time DIV tick_interval_sec, 0)")
     score = F.col("current_risk_score") * F.pow(rules.float32(1) - F.col("decay_rate"), ticks)
@@ -98,7 +94,8 @@ def threshold_sweep(decisions: DataFrame) -> DataFrame:
         .count()
         .withColumn("peaking_user", F.when(F.col("threshold_percent") == users_highest, F.col("user_id")))
     )
-    every_step = _each_source(decisions).selectExpr("source", "explode(sequence(0, 100)) AS threshold_percent", "0L AS count")
+    sources = listed_values(decisions.sparkSession, "source", SOURCES)
+    every_step = sources.selectExpr("source", "explode(sequence(0, 100)) AS threshold_percent", "0L AS count")
     from_here_up = Window.partitionBy("source").orderBy(F.desc("threshold_percent"))
     return (
         union_all([reached, every_step])
@@ -126,7 +123,7 @@ def rate_limit_sizing(
         for index, (capacity, seconds) in enumerate(sizes)
     )
     per_key = marked.aggregate(F.expr(f"array({per_size}) AS sizes"))
-    every_size = requests.sparkSession.sql(f"FROM VALUES {', '.join(map(str, sizes))} AS sizes(capacity, refill_seconds)")
+    every_size = requests.sparkSession.sql(f"VALUES {', '.join(map(str, sizes))} AS sizes(capacity, refill_seconds)")
     return (
         union_all([per_key.selectExpr("inline(sizes)"), every_size])
         .fillna(0)

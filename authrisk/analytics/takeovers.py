@@ -66,8 +66,9 @@ def takeover_sequences(new_logins: DataFrame, events: DataFrame, within_seconds:
         "true AS is_reading",
         "login_seq AS tie_break",
     )
+    newest_first = ("age", "is_reading", "tie_break")
     read = (
-        Timeline.of(union_all([actions, readings]), "user_id", order=("age", "is_reading", "tie_break"), sized_by=actions)
+        Timeline.of(union_all([actions, readings]), "user_id", order=newest_first, sized_by=actions)
         .through(exports=total(F.expr("int(exported IS NOT NULL)")), bytes=total(F.zeroifnull("exported")))
         .through(change=latest(F.expr("if(change_seq IS NULL, NULL, struct(change_seq, exports, bytes))")))
         .where("is_reading")
@@ -77,5 +78,5 @@ def takeover_sequences(new_logins: DataFrame, events: DataFrame, within_seconds:
         F.expr("sum(if(is_start, change.exports, -exports)) AS export_count"),
         F.expr("sum(if(is_start, change.bytes, -bytes)) AS export_bytes"),
         by=[F.col("tie_break").alias("login_seq")],
-    )
-    return sequences.where("export_count > 0").select("login_seq", "user_id", "change_seq", "export_count", "export_bytes")
+    ).where("export_count > 0")
+    return sequences.select("login_seq", "user_id", "change_seq", "export_count", "export_bytes")

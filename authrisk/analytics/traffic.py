@@ -19,7 +19,9 @@ _SKETCH_PRECISION = 14
 
 def log_quality_report(raw_logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw log and status, how many distinct rows came, and how many redelivered copies on top of them."""
-    deliveries = union_all(raw.select(F.lit(log).alias("log"), CHECKS[log].status(), "seq") for log, raw in raw_logs.items())
+    deliveries = union_all(
+        raw.select(F.lit(log).alias("log"), CHECKS[log].status(), "seq") for log, raw in raw_logs.items()
+    )
     distinct_rows = F.count_distinct("seq")
     return deliveries.groupBy("log", "status").agg(
         distinct_rows.alias("row_count"), (F.count("*") - distinct_rows).alias("redeliveries")

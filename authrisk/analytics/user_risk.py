@@ -18,8 +18,9 @@ def risk_levels_by_tick(scored_events: DataFrame, ticks: DataFrame, rate: float)
     ticks = ticks.select("seq")
     milestones = Milestones(ticks)
     in_order = Window.partitionBy("user_id").orderBy("first_tick")
+    scores = with_both_ids(scored_events).select("seq", "user_id", "score")
     standing = (
-        milestones.count_before(with_both_ids(scored_events).select("seq", "user_id", "score"), "first_tick", F.col("seq"))
+        milestones.count_before(scores, "first_tick", F.col("seq"))
         .groupBy("user_id", "first_tick")
         .agg(F.max_by("score", "seq").alias("score"))
         .withColumn("end_tick", F.lead("first_tick", default=milestones.count()).over(in_order))

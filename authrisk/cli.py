@@ -185,7 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _offer(command: argparse.ArgumentParser, functions: Mapping[str, Callable], options: argparse.ArgumentParser) -> None:
+def _offer(
+    command: argparse.ArgumentParser, functions: Mapping[str, Callable], options: argparse.ArgumentParser
+) -> None:
     """Make each function a subcommand, described by its docstring."""
     names = command.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in functions.items():

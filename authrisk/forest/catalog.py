@@ -22,7 +22,7 @@ _HAS_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
 
 
 def node_columns(trees: Trees) -> dict[str, pa.Array]:
-    """`trees` in `NODE_SCHEMA`. Only leaves have a path length, only inner nodes a split, only reachable ones a depth."""
+    """`trees` in `NODE_SCHEMA`. Only leaves have a path length, inner nodes a split, and reachable nodes a depth."""
     depths = trees.depths()
     splits = {name: trees.nodes[name].astype(np.int32) for name in ("left_child", "right_child", "feature_index")}
     return {

@@ -15,7 +15,9 @@ def literal_rows(rows: Sequence[Row], schema: StructType) -> Column:
 
 def count_below(ascending: Column, length: int, value: Column) -> Column:
     """How many of the `length` elements of a sorted array are less than `value`, by binary search."""
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, below + step - 1) < value, below + step).otherwise(below)
+
     steps = F.lit([2**power for power in reversed(range(max(length, 1).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(ascending, below + step - 1) < value, below + step).otherwise(below)
-    )
+    return F.aggregate(steps, F.lit(0), advance)

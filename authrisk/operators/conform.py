@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from authrisk.functions.profile_records import RECORD_BYTES
 from authrisk.functions.rules import event_type_name
+from authrisk.runtime import as_column
 
 ACCEPTED = "accepted"
 
@@ -18,8 +19,7 @@ def to_schema(log: DataFrame, schema: StructType, columns: Mapping[str, Column |
 
     `columns` gives the source column or expression of each field that the log does not have under its own name.
     """
-    sources = {name: (columns or {}).get(name, name) for name in schema.names}
-    sources = {name: F.col(source) if isinstance(source, str) else source for name, source in sources.items()}
+    sources = {name: as_column((columns or {}).get(name, name)) for name in schema.names}
     return log.select(*(sources[field.name].try_cast(field.dataType).alias(field.name) for field in schema))
 
 

@@ -44,16 +44,19 @@ def login_history(
         order: The order in which each user's logins are taken.
     """
     if profiles is None and restores is None:
-        timeline, bits = Timeline.of(logins, "user_id", order=order).through(login_count=row_count()), bloom.login_bits()
+        timeline = Timeline.of(logins, "user_id", order=order).through(login_count=row_count())
+        bits = bloom.login_bits()
     else:
-        timeline, bits = _after_saved_profiles(logins, profiles, restores, order), _bits_not_saved()
+        timeline = _after_saved_profiles(logins, profiles, restores, order)
+        bits = _bits_not_saved()
 
     def flag_novelty(rows: DataFrame) -> DataFrame:
         first_setters = _first_setters(rows, timeline.group, bits)
         return first_setters.groupBy(*(name for name in first_setters.columns if name != "_bit")).agg(*_known_flags())
 
     login_count = F.expr("if(user_id IS NULL, NULL, login_count) AS login_count")
-    return timeline.transform(flag_novelty).rows().select(*logins.columns, "known_device", "known_location", login_count)
+    flagged = timeline.transform(flag_novelty).rows()
+    return flagged.select(*logins.columns, "known_device", "known_location", login_count)
 
 
 @cache

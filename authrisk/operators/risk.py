@@ -34,11 +34,8 @@ def stored_risk(profiles: DataFrame) -> DataFrame:
 
 def newest_risk(*risks: DataFrame) -> DataFrame:
     """Each user's most recently set risk among tables like `latest_risk` and `stored_risk`."""
-    return (
-        union_all(risks)
-        .groupBy("user_id")
-        .agg(F.max("last_seq").alias("last_seq"), F.max_by("current_risk_score", "last_seq").alias("current_risk_score"))
-    )
+    newest = F.max_by("current_risk_score", "last_seq").alias("current_risk_score")
+    return union_all(risks).groupBy("user_id").agg(F.max("last_seq").alias("last_seq"), newest)
 
 
 def decayed(score: Column, rate: float, ticks: Column) -> Column:
@@ -80,7 +77,8 @@ def risk_periods(
         "user_id", "seq", "risk_level", "1L AS event_count", "score AS peak_score"
     )
     if periods is not None:
-        entries = entries.unionByName(periods.where("to_seq IS NULL").drop("to_seq").withColumnRenamed("from_seq", "seq"))
+        open_periods = periods.where("to_seq IS NULL").drop("to_seq")
+        entries = entries.unionByName(open_periods.withColumnRenamed("from_seq", "seq"))
 
     timeline = (
         Timeline.of(entries, "user_id", sized_by=sized_by)

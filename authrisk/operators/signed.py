@@ -67,9 +67,9 @@ def classify_reports(reports: DataFrame, originals: DataFrame) -> DataFrame:
         .when(F.col("well_formed"), ACCEPTED)
         .otherwise("malformed")
     )
-    judged = reports.join(originals.selectExpr("seq", "true AS is_original"), "seq", "left").withColumn("status", status)
+    marked = reports.join(originals.selectExpr("seq", "true AS is_original"), "seq", "left")
     fields = (f"if(status = '{ACCEPTED}', {name}, NULL) AS {name}" for name in payloads.MEMBER_BITS)
-    return judged.selectExpr("seq", "status", *fields)
+    return marked.withColumn("status", status).selectExpr("seq", "status", *fields)
 
 
 def audit_keys(records: DataFrame, keys: DataFrame) -> DataFrame:

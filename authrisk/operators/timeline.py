@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authrisk.operators.hot_keys import LANE, SLICE, HotKeys, find_hot_keys
-from authrisk.runtime import input_bytes, size_limit, union_all
+from authrisk.runtime import as_column, input_bytes, size_limit, union_all
 from authrisk.schemas import ARRIVAL_ORDER
 
 _SMALL_TASK_BYTES = 200_000
@@ -152,7 +152,7 @@ class Timeline:
 
     def restart_at(self, condition: Column) -> "Timeline":
         """Begin a new history at every row that meets `condition`."""
-        numbered = self.through(_restarts=total(condition.cast("int")))
+        numbered = self.through(_restarts=total(F.when(condition, 1).otherwise(0)))
         return replace(numbered, group=(*self.group, "_restarts"))
 
     def lookup(self, table: DataFrame) -> "Timeline":
@@ -169,7 +169,7 @@ class Timeline:
             frame = Window.partitionBy(*partition).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last_row)
             return {name: fold.scan(name).over(frame) for name, fold in folds.items()}
 
-        values = {name: F.col(fold.value) if isinstance(fold.value, str) else fold.value for name, fold in folds.items()}
+        values = {name: as_column(fold.value) for name, fold in folds.items()}
         ordinary = self.ordinary.withColumns(values).withColumns(scanned(*self.group))
         if self.hot is None:
             return replace(self, ordinary=ordinary)

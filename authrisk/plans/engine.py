@@ -20,7 +20,8 @@ def replay_engine_decisions(inputs: Inputs, store: Store, settings: Settings) ->
     def step(new: Increment) -> None:
         events = new.admit("session_events")
         sessions = new.state("session_states", events)
-        decided_events = new.run.append("decisions", as_decisions(score_session_events(events, settings, sessions.rows)))
+        event_decisions = as_decisions(score_session_events(events, settings, sessions.rows))
+        written = new.run.append("decisions", event_decisions)
 
         logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
         profiles = new.state("user_profiles", active=None)
@@ -29,9 +30,9 @@ def replay_engine_decisions(inputs: Inputs, store: Store, settings: Settings) ->
         if settings.model_id is None:
             new.run.replace("failed_model_loads", inputs.schedule.failed_loads())
 
-        scored_events = decided_events.result()
+        scored_events, ticks = written.result(), new.logs["decay_ticks"]
         sessions.save(state_after_decisions(scored_events, sessions.rows))
-        profiles.save(replay_profiles(logins, scored_events, profiles.rows, restores, new.logs["decay_ticks"], settings))
+        profiles.save(replay_profiles(logins, scored_events, profiles.rows, restores, ticks, settings))
 
     _catch_up(step, inputs, store, settings)
 
@@ -41,9 +42,9 @@ def replay_engine_profiles(inputs: Inputs, store: Store, settings: Settings) ->
 
     def step(new: Increment) -> None:
         logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
-        scored_events = continue_sessions(new, seeded=True)
+        scored_events, ticks = continue_sessions(new, seeded=True), new.logs["decay_ticks"]
         profiles = new.state("user_profiles", active=None)
-        profiles.save(replay_profiles(logins, scored_events, profiles.rows, restores, new.logs["decay_ticks"], settings))
+        profiles.save(replay_profiles(logins, scored_events, profiles.rows, restores, ticks, settings))
 
     _catch_up(step, inputs, store, settings)
 

@@ -40,8 +40,9 @@ def daily_decision_report(inputs: Inputs, store: Store, settings: Settings) -> N
 
 
 def policy_replay(inputs: Inputs, store: Store, settings: Settings) -> None:
-    """Write what each candidate configuration would decide to `policy_outcomes`, and the unsound to `rejected_configs`."""
+    """Write what each configuration would decide to `policy_outcomes`, and the unsound to `rejected_configs`."""
     configs = inputs.read("engine_configs")
     with store.transaction() as run:
         run.replace("rejected_configs", check_configs(configs).where("threshold_fault IS NOT NULL"))
-        run.replace("policy_outcomes", policies.policy_replay(inputs.logins, inputs.events, configs, inputs.forests, settings))
+        outcomes = policies.policy_replay(inputs.logins, inputs.events, configs, inputs.forests, settings)
+        run.replace("policy_outcomes", outcomes)

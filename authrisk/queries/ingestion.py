@@ -27,7 +27,8 @@ def ingest_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session action once, with its type by name, its `status` and, if it was accepted, its `event_day`."""
     tables = run_job(ingest.ingest_session_events, Inputs(spark, data_dir))
     columns = ["event_type" if name == "event_code" else name for name in schemas.SESSION_EVENTS.names]
-    return _with_quarantine(tables, "session_events", "session_events_quarantine").select(*columns, "event_day", "status")
+    events = _with_quarantine(tables, "session_events", "session_events_quarantine")
+    return events.select(*columns, "event_day", "status")
 
 
 def verify_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def login_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_login_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's hour statistics just after each login, continued from the stored profile."""
     inputs = Inputs(spark, data_dir)
-    return profiles.running_login_stats(inputs.logins, inputs.read("user_profiles")).select("seq", "user_id", *HOUR_STATS)
+    stats = profiles.running_login_stats(inputs.logins, inputs.read("user_profiles"))
+    return stats.select("seq", "user_id", *HOUR_STATS)
 
 
 def seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:

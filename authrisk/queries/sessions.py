@@ -26,9 +26,9 @@ def resume_session_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the base score rose from the previous action of the session to each one."""
-    return sessions.risk_velocity(with_both_ids(Inputs(spark, data_dir).events)).selectExpr(
-        "seq", "session_id", "base_score", "previous_score", "timestamp_unix - previous_time AS elapsed_seconds", "velocity"
-    )
+    compared = sessions.risk_velocity(with_both_ids(Inputs(spark, data_dir).events))
+    elapsed = "timestamp_unix - previous_time AS elapsed_seconds"
+    return compared.selectExpr("seq", "session_id", "base_score", "previous_score", elapsed, "velocity")
 
 
 def final_session_state(spark: SparkSession, data_dir: str) -> DataFrame:

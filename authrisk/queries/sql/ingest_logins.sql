@@ -1,5 +1,6 @@
 -- Every login once, with its status and, if accepted, its UTC day.
-SELECT * EXCLUDE (status), if(status = 'accepted', DATE '1970-01-01' + (timestamp_unix // 86400)::INT, NULL) AS event_day, status
+SELECT * EXCLUDE (status),
+    if(status = 'accepted', DATE '1970-01-01' + (timestamp_unix // 86400)::INT, NULL) AS event_day, status
 FROM (
     SELECT DISTINCT *,
         CASE

@@ -10,6 +10,7 @@ bytes AS (
     )
     GROUP BY ALL
 )
-SELECT user_id, string_agg(printf('%02x', content), '' ORDER BY place) AS bloom_hex, sum(bit_count(content))::INT AS bits_set
+SELECT user_id, string_agg(printf('%02x', content), '' ORDER BY place) AS bloom_hex,
+    sum(bit_count(content))::INT AS bits_set
 FROM bytes
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Sessions with several users, and their handovers.
 -- Uses: accepted_events, risk_velocity
-SELECT session_id, count(DISTINCT user_id) AS user_count, count(*) AS event_count, arg_min(user_id, seq) AS first_user_id,
+SELECT session_id, count(DISTINCT user_id) AS user_count, count(*) AS event_count,
+    arg_min(user_id, seq) AS first_user_id,
     count(*) FILTER (handover) AS handovers, min(seq) FILTER (handover) AS first_handover_seq,
     count(*) FILTER (handover AND velocity > 0) AS raised_scores
 FROM (

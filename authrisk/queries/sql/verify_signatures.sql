@@ -1,6 +1,7 @@
 -- HMAC-SHA256 with the key padded by 0x36 and by 0x5C.
 WITH blocks AS (
-    SELECT key_id, unhex(rpad(if(octet_length(key_bytes) > 64, sha256(key_bytes), hex(key_bytes)), 128, '0'))::BIT AS block
+    SELECT key_id,
+        unhex(rpad(if(octet_length(key_bytes) > 64, sha256(key_bytes), hex(key_bytes)), 128, '0'))::BIT AS block
     FROM signing_keys
 )
 SELECT DISTINCT seq, key_id,

@@ -8,7 +8,7 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table if collect_if_small(table.select()) is None else F.broadcast(table)
 
 
+def as_column(value: Column | str) -> Column:
+    """A column, given as such or by its name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls where one lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -60,7 +65,13 @@ def in_background(pool: Executor, spark: SparkSession, work: Callable[[], T]) ->
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimiser knows to have no rows."""
-    return spark.range(0).limit(0).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {columns} LIMIT 0")
+
+
+def listed_values(spark: SparkSession, name: str, values: Iterable[str | int]) -> DataFrame:
+    """A one-column table. Stacked under a report's input, it gives a row to every group that has no data."""
+    return spark.sql(f"SELECT explode(array({', '.join(map(repr, values))})) AS {name}")
 
 
 def shared_folder(spark: SparkSession) -> str:

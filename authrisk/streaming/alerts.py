@@ -43,7 +43,8 @@ def raise_takeover_alerts(inputs: Inputs, store: Store, settings: Settings) -> l
         .parquet(Folder(store.spark, novelty.root).make("new_device_logins"))
     )
     alerts = takeover_alerts(new_logins, EVENT_CHECK.accepted(inputs.stream("session_events")))
+    checkpoint = f"{store.root}/_checkpoints/alerts"
     return [
         follow_logs(pick_new_devices, ["logins"], inputs, novelty, settings),
-        alerts.writeStream.foreachBatch(append_alerts).option("checkpointLocation", f"{store.root}/_checkpoints/alerts"),
+        alerts.writeStream.foreachBatch(append_alerts).option("checkpointLocation", checkpoint),
     ]

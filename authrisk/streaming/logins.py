@@ -11,19 +11,15 @@ from authrisk.forest.schedule import ModelSchedule
 from authrisk.plans.guards import throttle
 from authrisk.plans.increments import Increment
 from authrisk.plans.scoring import apply_logins, login_model
-from authrisk.runtime import cut_lineage, union_all
-from authrisk.schemas import BEFORE_LOG
+from authrisk.runtime import cut_lineage
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 from authrisk.streaming.runner import follow_logs
 
-# Sets the copy of the live model apart from a newer file of the same name. No file name has a null character.
-_LIVE = "\0live\0"
-
 
 def score_logins(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
-    """Append logins to `login_decisions` as they arrive, from the stored profiles and the model current at the start."""
+    """Append logins to `login_decisions` as they arrive, from the stored profiles and one model throughout."""
     model = inputs.schedule.current() if settings.model_id is None else login_model(inputs, settings)
     return [follow_logs(partial(apply_logins, model=model, seeded=True), ["logins"], inputs, store, settings)]
 
@@ -41,30 +37,34 @@ def swap_models(inputs: Inputs, store: Store, settings: Settings) -> list[DataSt
 
 
 class _BatchModels:
-    """The models of one batch: the one that was in force when it began, and those that it asks for.
+    """The models of one batch: those that it asks for, and earlier ones that logins may still need.
 
-    A model is copied to `live_model` when it comes into force. Its file may then be damaged or replaced, even across
-    a restart, without any effect until it is requested again.
+    A request copies its file to `live_models`, under a name that includes the request's `seq`. The file may then be
+    damaged or replaced, even across a restart, without any effect until it is requested again.
     """
 
     def __init__(self, new: Increment) -> None:
-        loads, live = new.logs["model_loads"], new.run.before.get("live_model")
-        files = new.inputs.read("model_files").join(loads, "model_id", "left_semi")
-        if live is not None:
-            live = live.withColumn("model_id", F.concat(F.lit(_LIVE), "model_id"))
-            files = files.unionByName(live)
-            loads = union_all([loads, live.select(F.lit(BEFORE_LOG).alias("seq"), "model_id")])
-
-        files = cut_lineage(files)
-        self._schedule = ModelSchedule(Forests(files), loads)
-        new.run.append("failed_model_loads", self._schedule.failed_loads())
-        newest = self._schedule.current().model_id
-        if newest is not None and not newest.startswith(_LIVE):
-            new.run.replace("live_model", files.where(F.col("model_id") == newest))
+        own_name = F.expr("concat(seq, ':', model_id)")
+        requests, earlier = new.logs["model_loads"].distinct(), new.run.before.get("live_models")
+        copies = requests.join(new.inputs.read("model_files"), "model_id").withColumn("model_id", own_name)
+        loads = requests.withColumn("model_id", own_name)
+        if earlier is not None:
+            copies, loads = copies.unionByName(earlier), loads.unionByName(earlier.drop("file_bytes"))
+        copies = cut_lineage(copies)
+        self._schedule = ModelSchedule(Forests(copies), loads)
+
+        new.run.append("failed_model_loads", _with_plain_name(self._schedule.failed_loads()))
+        valid = copies.where(F.col("model_id").isin(self._schedule.forests.ids))
+        in_force = valid.where(F.col("seq") < F.lit(new.run.marks["logins"])).agg(F.max("seq")).scalar()
+        new.run.replace("live_models", valid.where(F.coalesce(F.col("seq") >= in_force, F.lit(True))))
 
     def score(self, logins: DataFrame) -> DataFrame:
         """Add `model_id` and `ml_score`."""
-        return self._schedule.score(logins).withColumn("model_id", F.replace(F.col("model_id"), F.lit(_LIVE)))
+        return _with_plain_name(self._schedule.score(logins))
+
+
+def _with_plain_name(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("model_id", F.expr("substring(model_id, instr(model_id, ':') + 1)"))
 
 
 def limit_rate(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:

@@ -17,7 +17,9 @@ TYPES = ["LOGIN", "API_CALL", "FILE_DOWNLOAD", "PASSWORD_CHANGE", "ADMIN_ACTION"
 TYPE_RISK = dict(zip([*TYPES, "OTHER"], map(f32, [0.1, 0, 0.2, 0.3, 0.4, 0.5, 0.6, 0.1])))
 FEATURES = ["f_hour", "f_failed", "f_device", "f_geo", "f_ip", "f_count"]
 FACTORS = {"time_risk": 0.25, "attempt_risk": 0.3, "device_risk": 0.25, "location_risk": 0.2}
-REPORT_BITS = {"user_id": 64, "timestamp_unix": 32, "device_hash": 64, "ip_hash": 32, "geo_hash": 32, "failed_attempts": 8}
+REPORT_BITS = {
+    "user_id": 64, "timestamp_unix": 32, "device_hash": 64, "ip_hash": 32, "geo_hash": 32, "failed_attempts": 8
+}
 PROFILE_LAYOUT = "<qddqddf4xq256s"
 PROFILE_FIELDS = [
     "user_id",
@@ -188,7 +190,9 @@ def read_report(payload):
         raise ValueError(constant)
 
     try:
-        members = json.loads(payload.decode(), parse_int=lambda text: int(text) if text.isdigit() else -1, parse_constant=refuse)
+        members = json.loads(
+            payload.decode(), parse_int=lambda text: int(text) if text.isdigit() else -1, parse_constant=refuse
+        )
     except ValueError:
         return None
     if not isinstance(members, dict):

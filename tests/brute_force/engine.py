@@ -115,7 +115,9 @@ class Engine:
     def validate_forests(self):
         for row in self.table("model_files"):
             verdict, trees = basics.read_forest(row.file_bytes)
-            yield row(verdict=verdict, trees=trees, tree_count=trees and len(trees), node_count=trees and sum(map(len, trees)))
+            yield row(
+                verdict=verdict, trees=trees, tree_count=trees and len(trees), node_count=trees and sum(map(len, trees))
+            )
 
     @cached_property
     def forests(self):
@@ -176,7 +178,9 @@ class Engine:
                 spread = profile.login_hour_variance + (hour - profile.login_hour_mean) * (hour - average)
                 stats = {"login_count": count, "login_hour_mean": average, "login_hour_variance": spread}
                 profile = profile(bloom_filter=filter_bytes(seen | device | place), **stats)
-                history.append(self._with_history(row(known_device=device <= seen, known_location=place <= seen, **stats)))
+                history.append(
+                    self._with_history(row(known_device=device <= seen, known_location=place <= seen, **stats))
+                )
             if row.user_id is not None:
                 profiles[row.user_id] = profile
         return history, [readable(profile) for profile in profiles.values()]
@@ -244,7 +248,9 @@ class Engine:
     def update_profiles(self):
         stored, active = self.keyed("user_profiles", "user_id"), users_of(self.logins + self.risk_velocity())
         for row in self.play(self.logins, self.resumed_actions, stored=stored.values())[1]:
-            yield row(merge_action="kept" if row.user_id not in active else "updated" if row.user_id in stored else "inserted")
+            yield row(
+                merge_action="kept" if row.user_id not in active else "updated" if row.user_id in stored else "inserted"
+            )
 
     def replay_engine_profiles(self):
         ticks, stored = self.table("decay_ticks"), self.table("user_profiles")
@@ -266,7 +272,9 @@ class Engine:
                 yield request(applied=False, user_id=None, count_before=None, count_after=None, rolled_back=None)
 
     def restore_profiles(self):
-        return self.play(restores=self.restores, stored=[row(restore_seq=None) for row in self.table("user_profiles")])[1]
+        return self.play(
+            restores=self.restores, stored=[row(restore_seq=None) for row in self.table("user_profiles")]
+        )[1]
 
     def _with_stored_profile(self, rows):
         stored = self.keyed("user_profiles", "user_id")
@@ -332,7 +340,8 @@ class Engine:
         return states.values()
 
     def attach_session_state(self):
-        states, blank = self.keyed("session_states", "session_id"), Rec(event_count=0, last_score=0.0, last_event_time=0)
+        states = self.keyed("session_states", "session_id")
+        blank = Rec(event_count=0, last_score=0.0, last_event_time=0)
         return [row(**states.get(row.session_id, blank), has_state=row.session_id in states) for row in self.events]
 
     def recent_events(self):
@@ -364,7 +373,9 @@ class Engine:
 
     def latest_risk(self):
         newest = {row.user_id: row for row in self.risk_velocity()}.values()
-        return [row(last_seq=row.seq, last_event_time=row.timestamp_unix, current_risk_score=row.score) for row in newest]
+        return [
+            row(last_seq=row.seq, last_event_time=row.timestamp_unix, current_risk_score=row.score) for row in newest
+        ]
 
     def decay_risk(self):
         stored = [row(last_seq=-(2**63)) for row in self.table("user_profiles")]
@@ -377,7 +388,9 @@ class Engine:
             runs = [list(run) for _, run in groupby(rows, lambda row: row.risk_level)]
             for run, following in zip(runs, [*runs[1:], None]):
                 peak = max(row.score for row in run)
-                yield run[0](from_seq=run[0].seq, to_seq=following and following[0].seq, event_count=len(run), peak_score=peak)
+                yield run[0](
+                    from_seq=run[0].seq, to_seq=following and following[0].seq, event_count=len(run), peak_score=peak
+                )
 
     stream_session_events = resume_session_scoring
     stream_model_swap = score_logins

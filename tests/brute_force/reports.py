@@ -25,7 +25,8 @@ class Reports(Engine):
         return self.score_logins() + self.score_session_events()
 
     def daily_decision_report(self):
-        for rows in grouped(self.decisions(), lambda row: (row.event_day, row.source, row.decision, row.risk_level)).values():
+        groups = grouped(self.decisions(), lambda row: (row.event_day, row.source, row.decision, row.risk_level))
+        for rows in groups.values():
             scores = [row.score for row in rows]
             totals = {"row_count": len(rows), "user_count": len(users_of(rows)), "last_seq": rows[-1].seq}
             yield rows[0](mean_score=mean(scores), max_score=max(scores), **totals)
@@ -42,28 +43,43 @@ class Reports(Engine):
 
     def explain_login_decisions(self):
         for row, unaided in zip(self.score_logins(), self.score_logins_without_model()):
-            terms = {name: term for name, term in zip(["time", "attempts", "device", "location"], row.terms) if term > 0}
+            terms = {
+                name: term for name, term in zip(["time", "attempts", "device", "location"], row.terms) if term > 0
+            }
             if row.decision != "ALLOW":
                 main_reason = max(terms, key=terms.get, default="model")
-                yield row(reasons=",".join(terms), main_reason=main_reason, model_tipped=row.decision != unaided.decision)
+                yield row(
+                    reasons=",".join(terms), main_reason=main_reason, model_tipped=row.decision != unaided.decision
+                )
 
     def event_time_replay(self):
         logins = self.decide(self.play(self.logins, order=by_clock)[0], lambda _: None)
         replayed = {(row.source, row.seq): row for row in logins + self.score_actions(self.events, order=by_clock)}
         for row in self.score_logins_without_model() + self.score_session_events():
             other = replayed[row.source, row.seq]
-            yield row(arrival_score=row.score, arrival_decision=row.decision, replay_score=other.score, replay_decision=other.decision)
+            yield row(
+                arrival_score=row.score,
+                arrival_decision=row.decision,
+                replay_score=other.score,
+                replay_decision=other.decision,
+            )
 
     def threshold_sweep(self):
         sources = grouped(self.decisions(), "source")
         for source, percent in product(["login", "session"], range(101)):
             limit = f32(percent / 100)
             stopped = [row for row in sources[source] if row.score >= limit]
-            yield Rec(source=source, threshold_percent=percent, rows_stopped=len(stopped), users_stopped=len(users_of(stopped)))
+            yield Rec(
+                source=source,
+                threshold_percent=percent,
+                rows_stopped=len(stopped),
+                users_stopped=len(users_of(stopped)),
+            )
 
     def policy_replay(self):
         for config in self.table("engine_configs"):
-            mfa, block, loaded = config.score_threshold_mfa, config.score_threshold_block, config.model_id in self.forests
+            mfa, block = config.score_threshold_mfa, config.score_threshold_block
+            loaded = config.model_id in self.forests
             if None not in (mfa, block) and 0 <= mfa <= block <= 1:
                 logins = self.under_model(config.model_id if loaded else None)
                 for source, rows in {"login": logins, "session": self.score_session_events()}.items():
@@ -72,7 +88,9 @@ class Reports(Engine):
 
     def shadow_model_comparison(self):
         for model_id in self.forests:
-            both = (row(live_decision=live.decision) for row, live in zip(self.under_model(model_id), self.score_logins()))
+            both = (
+                row(live_decision=live.decision) for row, live in zip(self.under_model(model_id), self.score_logins())
+            )
             for rows in grouped(both, lambda row: (row.live_decision, row.decision)).values():
                 yield rows[0](
                     shadow_decision=rows[0].decision,
@@ -111,25 +129,39 @@ class Reports(Engine):
                 continue
             risks = {user_id: risk * 0.9 for user_id, risk in risks.items()}
             levels = Counter((risk >= 0.3) + (risk >= 0.6) for risk in risks.values())
-            yield Rec(tick_seq=row.seq, low_users=levels[0], medium_users=levels[1], high_users=levels[2], mean_risk=mean(risks.values()))
+            yield Rec(
+                tick_seq=row.seq,
+                low_users=levels[0],
+                medium_users=levels[1],
+                high_users=levels[2],
+                mean_risk=mean(risks.values()),
+            )
 
     def top_risky_users(self):
         blocks = Counter((row.source, row.user_id) for row in self.decisions() if row.decision == "BLOCK")
         ranked = sorted(self.decay_risk(), key=lambda row: (-row.decayed_score, row.user_id))
         for rank, row in enumerate(ranked[:100], 1):
-            yield row(risk_rank=rank, blocked_logins=blocks["login", row.user_id], blocked_events=blocks["session", row.user_id])
+            yield row(
+                risk_rank=rank,
+                blocked_logins=blocks["login", row.user_id],
+                blocked_events=blocks["session", row.user_id],
+            )
 
     def log_quality_report(self):
-        usable = {row.seq for row in self.restores}
+        usable = {row.seq: "accepted" for row in self.restores}
         restores = [
-            row(status="accepted" if row.seq in usable else "missing_field" if row.profile_bytes is None else "too_short")
+            row(status="missing_field" if row.profile_bytes is None else usable.get(row.seq, "too_short"))
             for row in self.table("profile_restores")
         ]
-        logs = {"logins": self.ingest_logins(), "session_events": self.ingest_session_events(), "profile_restores": restores}
+        logs = {
+            "logins": self.ingest_logins(), "session_events": self.ingest_session_events(), "profile_restores": restores
+        }
         for log, checked in logs.items():
             copies = Counter(pq.read_table(f"{self.folder}/{log}.parquet")["seq"].to_pylist())
             for status, rows in grouped(checked, "status").items():
-                yield Rec(log=log, status=status, row_count=len(rows), redeliveries=sum(copies[row.seq] - 1 for row in rows))
+                yield Rec(
+                    log=log, status=status, row_count=len(rows), redeliveries=sum(copies[row.seq] - 1 for row in rows)
+                )
 
     def explain_model_scores(self):
         scored = self.forest_score()
@@ -141,14 +173,22 @@ class Reports(Engine):
             yield row(main_feature=main_feature, score_without=score_without)
 
     def late_arrival_report(self):
-        for source, log, key in [("login", self.login_features(), "user_id"), ("session", self.risk_velocity(), "session_id")]:
+        for source, log, key in [
+            ("login", self.login_features(), "user_id"), ("session", self.risk_velocity(), "session_id")
+        ]:
             newest, lags = {}, []
             for row in filter(lambda row: row.timestamp_unix, log):
                 newest[row[key]] = max(newest.get(row[key], 0), row.timestamp_unix)
                 lags.append(row(lag=newest[row[key]] - row.timestamp_unix))
             for day, rows in grouped(lags, "event_day").items():
                 late = [row.lag for row in rows if row.lag]
-                yield Rec(source=source, event_day=day, row_count=len(rows), late_rows=len(late), max_lag_seconds=max(late, default=0))
+                yield Rec(
+                    source=source,
+                    event_day=day,
+                    row_count=len(rows),
+                    late_rows=len(late),
+                    max_lag_seconds=max(late, default=0),
+                )
 
     def approx_heavy_sources(self):
         counts = Counter((kind, row[f"{kind}_hash"]) for row in self.logins for kind in ("ip", "device"))
@@ -184,12 +224,16 @@ class Reports(Engine):
     def feature_drift(self):
         weeks = grouped(self.login_features(), lambda row: row.event_day - timedelta(row.event_day.weekday()))
         bins = {
-            week: Counter((at, min(9, int(10 * value))) for row in rows for at, value in enumerate(basics.exact_features(row)))
+            week: Counter(
+                (at, min(9, int(10 * value))) for row in rows for at, value in enumerate(basics.exact_features(row))
+            )
             for week, rows in weeks.items()
         }
         for week, feature in product(bins, range(6)):
             if (earlier := week - timedelta(7)) in bins:
-                now, then = ([(bins[w][feature, b] + 1) / (len(weeks[w]) + 10) for b in range(10)] for w in (week, earlier))
+                now, then = (
+                    [(bins[w][feature, b] + 1) / (len(weeks[w]) + 10) for b in range(10)] for w in (week, earlier)
+                )
                 drift = sum((p - q) * math.log(p / q) for p, q in zip(now, then))
                 yield Rec(week_start=week, feature_index=feature, login_count=len(weeks[week]), drift=drift)
 
@@ -203,7 +247,9 @@ class Reports(Engine):
             for at, (left, *_, path_length) in enumerate(tree):
                 if left is None:
                     leaf = Rec(model_id=self.current_model, tree_id=tree_id, node_pos=at, path_length=path_length)
-                    yield leaf(depth=depths.get(at), login_count=len(reached[at]), user_count=len(users_of(reached[at])))
+                    yield leaf(
+                        depth=depths.get(at), login_count=len(reached[at]), user_count=len(users_of(reached[at]))
+                    )
 
     def judged(self):
         reviews = sorted(self.table("login_labels"), key=lambda row: row.label_id)
@@ -213,7 +259,10 @@ class Reports(Engine):
     def detection_quality(self):
         classes = grouped(self.judged(), "is_attack")
         for name in ("rule_score", "ml_score", "score"):
-            wins = ((np.sign(attack[name] - genuine[name]) + 1) / 2 for attack, genuine in product(classes[True], classes[False]))
+            wins = (
+                (np.sign(attack[name] - genuine[name]) + 1) / 2
+                for attack, genuine in product(classes[True], classes[False])
+            )
             yield Rec(scorer=name, attacks=len(classes[True]), genuine=len(classes[False]), auc=mean(wins))
 
     def calibrate_thresholds(self):
@@ -241,6 +290,8 @@ class Reports(Engine):
         weights, penalty = np.zeros(6), np.diag([0] + [0.01] * 5)
         for _ in range(30):
             p = 1 / (1 + np.exp(-x @ weights))
-            weights -= np.linalg.solve((x.T * p * (1 - p)) @ x / len(y) + penalty, x.T @ (p - y) / len(y) + penalty @ weights)
+            weights -= np.linalg.solve(
+                (x.T * p * (1 - p)) @ x / len(y) + penalty, x.T @ (p - y) / len(y) + penalty @ weights
+            )
         chances = 1 / (1 + np.exp(-inputs @ weights))
         return [row(attack_probability=p) for row, p in zip(rows, chances) if row.timestamp_unix >= train_before]

@@ -26,7 +26,8 @@ def outlier(value, history):
 
 class Threats(Engine):
     def password_spray_sources(self):
-        for (ip_hash, hour), rows in grouped(self.logins, lambda row: (row.ip_hash, row.timestamp_unix // 3600)).items():
+        groups = grouped(self.logins, lambda row: (row.ip_hash, row.timestamp_unix // 3600))
+        for (ip_hash, hour), rows in groups.items():
             failing = [row for row in rows if row.failed_attempts]
             if len(users_of(failing)) >= 5 and len(failing) >= len(rows) / 2:
                 yield Rec(
@@ -44,7 +45,9 @@ class Threats(Engine):
             for before, row in pairwise(rows):
                 gap, same = row.timestamp_unix - before.timestamp_unix, row.device_hash == before.device_hash
                 if row.geo_hash != before.geo_hash and gap <= 3600:
-                    yield row(previous_seq=before.seq, previous_geo_hash=before.geo_hash, gap_seconds=gap, same_device=same)
+                    yield row(
+                        previous_seq=before.seq, previous_geo_hash=before.geo_hash, gap_seconds=gap, same_device=same
+                    )
 
     def unusual_login_hours(self):
         for rows in grouped(self.login_features(), "user_id").values():
@@ -131,14 +134,21 @@ class Threats(Engine):
         actions = self._actions(*types)
         for login in self.login_features():
             if not login.known_device:
-                near = (row for row in actions[login.user_id] if 0 <= row.timestamp_unix - login.timestamp_unix <= seconds)
+                near = (
+                    row for row in actions[login.user_id] if 0 <= row.timestamp_unix - login.timestamp_unix <= seconds
+                )
                 yield login, sorted(near, key=by_clock)
 
     def takeover_sequences(self):
         for login, rows in self._after_new_devices(3600, "PASSWORD_CHANGE", "DATA_EXPORT"):
             at = next((at for at, row in enumerate(rows) if row.event_type == "PASSWORD_CHANGE"), len(rows))
             if exports := [row for row in rows[at:] if row.event_type == "DATA_EXPORT"]:
-                yield login(login_seq=login.seq, change_seq=rows[at].seq, export_count=len(exports), export_bytes=volume(exports))
+                yield login(
+                    login_seq=login.seq,
+                    change_seq=rows[at].seq,
+                    export_count=len(exports),
+                    export_bytes=volume(exports),
+                )
 
     def stream_takeover_alerts(self):
         for login, rows in self._after_new_devices(900, "PASSWORD_CHANGE", "ADMIN_ACTION", "DATA_EXPORT"):
@@ -180,7 +190,12 @@ class Threats(Engine):
         devices = self._linking_devices()
         for user_id in set().union(*devices):
             ring = self._distances(user_id, devices).keys()
-            yield Rec(user_id=user_id, ring_id=min(ring), ring_size=len(ring), ring_devices=sum(users <= ring for users in devices))
+            yield Rec(
+                user_id=user_id,
+                ring_id=min(ring),
+                ring_size=len(ring),
+                ring_devices=sum(users <= ring for users in devices),
+            )
 
     def blocked_user_reach(self):
         devices, nearest = self._linking_devices(), {}

@@ -24,7 +24,9 @@ def assert_rows(found, expected, tolerance=1e-9):
 
     found, wanted = arranged(table.to_pylist()), arranged(expected)
     for row, wanted_row in zip(found, wanted):
-        approximate = {name: pytest.approx(wanted_row[name], rel=tolerance, abs=0) for name in close if wanted_row[name]}
+        approximate = {
+            name: pytest.approx(wanted_row[name], rel=tolerance, abs=0) for name in close if wanted_row[name]
+        }
         assert row == wanted_row | approximate
     assert len(found) == len(wanted)
 

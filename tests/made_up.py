@@ -164,7 +164,9 @@ class AwkwardTraffic:
             "model_loads": (0.4, lambda: {"model_id": next(loads)}),
         }
         logs = {name: [] for name in makers}
-        for nth, name in enumerate(self.chance.choices(list(makers), [share for share, _ in makers.values()], k=self.size)):
+        for nth, name in enumerate(
+            self.chance.choices(list(makers), [share for share, _ in makers.values()], k=self.size)
+        ):
             # Traffic comes in bursts, nearly all at ten in the morning.
             if nth % (self.size // 28) == 0:
                 self.now = MONDAY + nth // (self.size // 28) * 86400 + self.mostly(10, 2, 23, odds=0.1) * 3600
@@ -184,7 +186,9 @@ class AwkwardTraffic:
         sessions = dict.fromkeys([BUSY_SESSION, 0, 5, *range(10000, 12000, 100)])
         return logs | {
             "user_profiles": [self.profile(user) for user in [BUSY_USER, 998, *self.users[::2]]],
-            "session_states": [(key, self.pick(0, 1, 16), self.pick(0.0, 0.1), self.pick(0, MONDAY + 35_999)) for key in sessions],
+            "session_states": [
+                (key, self.pick(0, 1, 16), self.pick(0.0, 0.1), self.pick(0, MONDAY + 35_999)) for key in sessions
+            ],
             "login_labels": [*labels, (-1, 10**9, True)],
             "model_files": list(models.items()),
             "signing_keys": [*SIGNING_KEYS.items(), ("destroyed", None), ("unused", b"made-up spare")],

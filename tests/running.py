@@ -32,7 +32,9 @@ def run_selected(request, work):
 
     Jobs on small tables mostly wait for the scheduler, so running several at once saves most of the time.
     """
-    names = {item.callspec.params["name"]: None for item in request.session.items if request.fixturename in item.fixturenames}
+    names = {
+        item.callspec.params["name"]: None for item in request.session.items if request.fixturename in item.fixturenames
+    }
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(work, name) for name in reversed(names)}
 

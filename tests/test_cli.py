@@ -13,13 +13,16 @@ ACTIONS = [(seq, 1, 1, code, MONDAY) for seq, code in enumerate([1, 2, 4, 6])]
 
 def test_thresholds_come_from_options_or_from_a_stored_configuration(spark, tmp_path, capsys):
     configs = [("strict", None, 0.0, 0.2, 0.1, 60), ("swapped", None, 0.9, 0.2, 0.1, 60)]
-    folder, store = write_tables(tmp_path / "input", session_events=ACTIONS, engine_configs=configs), f"{tmp_path}/store"
+    folder = write_tables(tmp_path / "input", session_events=ACTIONS, engine_configs=configs)
+    store = f"{tmp_path}/store"
     command = ["run", "score_session_events", "--input", folder, "--output", store]
 
-    main([*command, "--mfa", "0.2", "--block", "0.6"])
-    assert column(Store(spark, store).read("session_decisions"), "decision") == ["ALLOW", *["MFA_REQUIRED"] * 2, "BLOCK"]
-    main([*command, "--config", "strict"])
-    assert column(Store(spark, store).read("session_decisions"), "decision") == ["MFA_REQUIRED", *["BLOCK"] * 3]
+    def decisions(*options):
+        main([*command, *options])
+        return column(Store(spark, store).read("session_decisions"), "decision")
+
+    assert decisions("--mfa", "0.2", "--block", "0.6") == ["ALLOW", *["MFA_REQUIRED"] * 2, "BLOCK"]
+    assert decisions("--config", "strict") == ["MFA_REQUIRED", *["BLOCK"] * 3]
     with pytest.raises(ValueError, match="thresholds_swapped"):
         main([*command, "--config", "swapped"])
 
@@ -38,19 +41,31 @@ def test_unsound_settings_stop_the_command_before_it_writes(tmp_path, options):
 
 def test_scoring_by_rules_needs_no_other_table(spark, tmp_path):
     write_table(tmp_path / "logins.parquet", "logins", [(1, 1, MONDAY, 5, 0, 5, 0)])
-    main(["run", "score_logins_without_model", "--input", str(tmp_path), "--output", f"{tmp_path}/store", "--timezone", "Asia/Tokyo"])
+    folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/store"]
+    main(["run", "score_logins_without_model", *folders, "--timezone", "Asia/Tokyo"])
     assert column(Store(spark, tmp_path / "store").read("login_decisions"), "rule_score") == pytest.approx([0.35])
 
 
 def test_a_stream_limits_by_any_key(spark, tmp_path):
-    write_table(tmp_path / "landing/logins/one.parquet", "logins", [(seq, 1, MONDAY, seq % 2, 0, 5, 0) for seq in range(4)])
+    write_table(
+        tmp_path / "landing/logins/one.parquet", "logins", [(seq, 1, MONDAY, seq % 2, 0, 5, 0) for seq in range(4)]
+    )
     folders = ["--input", str(tmp_path), "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/store"]
     main(["stream", "limit_rate", *folders, "--until-idle", "--limit-by", "device_hash", "--capacity", "1"])
     assert column(Store(spark, tmp_path / "store").read("marked_requests"), "allowed") == [True, True, False, False]
 
 
 def test_a_query_is_written_as_parquet(spark, tmp_path):
-    main(["query", "latest_risk", "--input", write_tables(tmp_path, session_events=ACTIONS), "--output", f"{tmp_path}/result"])
+    main(
+        [
+            "query",
+            "latest_risk",
+            "--input",
+            write_tables(tmp_path, session_events=ACTIONS),
+            "--output",
+            f"{tmp_path}/result",
+        ]
+    )
     assert pq.read_table(tmp_path / "result")["risk_level"].to_pylist() == ["HIGH"]
 
 

@@ -20,7 +20,8 @@ def test_score_quantiles_hold_nearly_the_true_rank(spark, sample_dir, brute_forc
         assert row.row_count == len(scores)
         for share, estimate in [(0.5, row.p50), (0.9, row.p90), (0.99, row.p99)]:
             assert estimate in scores
-            assert bisect_left(scores, estimate) + 1 - slack <= share * len(scores) <= bisect_right(scores, estimate) + slack
+            first, last = bisect_left(scores, estimate) + 1, bisect_right(scores, estimate)
+            assert first - slack <= share * len(scores) <= last + slack
 
 
 def test_distinct_counts_are_within_five_percent(spark, awkward_dir, brute_force):

@@ -62,7 +62,10 @@ _NUMBER = st.sampled_from([0.25, 0.5, 0.75, 3.0, 9.0, -1.0, 0.0, math.inf])
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 3), _INDEX, _INDEX, st.integers(0, 6), _NUMBER, _NUMBER), max_size=8), st.integers(1, 2))
+@given(
+    st.lists(st.tuples(st.integers(0, 3), _INDEX, _INDEX, st.integers(0, 6), _NUMBER, _NUMBER), max_size=8),
+    st.integers(1, 2),
+)
 def test_any_nodes_are_judged_and_walked_as_by_brute_force(nodes, tree_count):
     body = b"".join(struct.pack("<4I2f", *node) for node in nodes)
     content = struct.pack("<4s5I8x", b"ISOF", 1, tree_count, 6, 32, zlib.crc32(body)) + body
@@ -79,9 +82,11 @@ def test_files_survive_decoding_and_encoding():
 
 
 def test_rows_are_scored_by_their_own_model_or_not_at_all(spark):
-    forests = Forests(table(spark, "model_files", [("short", model_file([leaf(0)])), ("long", model_file([leaf(1e4)])), ("bad", b"")]))
+    forests = Forests(
+        table(spark, "model_files", [("short", model_file([leaf(0)])), ("long", model_file([leaf(1e4)])), ("bad", b"")])
+    )
     rows = spark.sql("""
-        FROM VALUES (1, 'long', 0F), (2, 'short', 0F), (3, 'bad', 0F), (4, NULL, 0F), (5, 'short', NULL), (6, 'short', 1F)
+        VALUES (1, 'long', 0F), (2, 'short', 0F), (3, 'bad', 0F), (4, NULL, 0F), (5, 'short', NULL), (6, 'short', 1F)
         AS rows(seq, model_id, value)
     """)
     scored = forests.score(rows.selectExpr("seq", "model_id", *(f"value AS {name}" for name in FEATURES)))
@@ -130,7 +135,9 @@ def test_trained_trees_are_isolation_trees_and_their_file_imports_to_them(spark,
 
 
 def made_up_features(spark, size, value="float(xxhash64(id, {nth}) % 1000 / 1000)"):
-    return spark.range(size).selectExpr("id AS seq", *(f"{value.format(nth=nth)} AS {name}" for nth, name in enumerate(FEATURES)))
+    return spark.range(size).selectExpr(
+        "id AS seq", *(f"{value.format(nth=nth)} AS {name}" for nth, name in enumerate(FEATURES))
+    )
 
 
 def test_training_depends_on_the_seed_but_not_on_partitioning(spark):

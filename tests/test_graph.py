@@ -12,7 +12,9 @@ from tests.compare import assert_rows
 
 
 def links_of(spark, hubs):
-    return spark.createDataFrame(pa.Table.from_pylist([{"node": node, "hub": hub} for hub, nodes in enumerate(hubs) for node in nodes]))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([{"node": node, "hub": hub} for hub, nodes in enumerate(hubs) for node in nodes])
+    )
 
 
 def chain(nodes):
@@ -42,5 +44,7 @@ def test_the_nearest_origin_wins_and_the_smaller_on_a_tie(spark, set_limits, tas
 
 
 def test_only_devices_with_two_to_twenty_users_link(spark):
-    logins = spark.sql("SELECT users AS device_hash, explode(sequence(1, users)) AS user_id FROM VALUES 1, 2, 20, 21, 500 AS t(users)")
+    logins = spark.sql(
+        "SELECT users AS device_hash, explode(sequence(1, users)) AS user_id FROM VALUES 1, 2, 20, 21, 500 AS t(users)"
+    )
     assert dict(device_links(logins.union(logins)).groupBy("hub").count().collect()) == {2: 2, 20: 20}

@@ -22,7 +22,9 @@ INCREMENTAL = {
     },
     "ingest_signed_logins": {
         "logins": lambda truth: [row for row in truth.ingest_signed_logins() if row.status == "accepted"],
-        "signed_records_quarantine": lambda truth: [row for row in truth.ingest_signed_logins() if row.status != "accepted"],
+        "signed_records_quarantine": lambda truth: [
+            row for row in truth.ingest_signed_logins() if row.status != "accepted"
+        ],
     },
     "rate_limit": {"marked_requests": lambda truth: truth.rate_limit()},
     "guarded_login_scoring": {"guarded_decisions": lambda truth: truth.guarded_login_scoring()},
@@ -113,7 +115,8 @@ def test_a_log_without_a_declared_column_is_refused(spark, awkward_dir, tmp_path
 
 
 def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
-    store, events = Store(spark, tmp_path / "store"), [(seq, 1, 1, 1, MONDAY + day * 86400) for seq, day in enumerate([0, 1, 0])]
+    store = Store(spark, tmp_path / "store")
+    events = [(seq, 1, 1, 1, MONDAY + day * 86400) for seq, day in enumerate([0, 1, 0])]
     for size in (2, 3):
         folder = write_tables(tmp_path / str(size), session_events=events[:size])
         JOBS["daily_decision_report"](Inputs(spark, folder), store, Settings())
@@ -124,9 +127,14 @@ def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
 
 def test_importing_a_model_again_replaces_its_nodes_only(spark, tmp_path):
     store = Store(spark, tmp_path / "store")
-    uploads = [[("a", model_file([leaf(1)], [leaf(2)])), ("b", model_file([leaf(3)]))], [("a", model_file([leaf(4)])), ("c", b"")]]
+    uploads = [
+        [("a", model_file([leaf(1)], [leaf(2)])), ("b", model_file([leaf(3)]))],
+        [("a", model_file([leaf(4)])), ("c", b"")],
+    ]
     for number, files in enumerate(uploads):
-        JOBS["import_forests"](Inputs(spark, write_tables(tmp_path / str(number), model_files=files)), store, Settings())
+        JOBS["import_forests"](
+            Inputs(spark, write_tables(tmp_path / str(number), model_files=files)), store, Settings()
+        )
     assert column(store.read("forest_nodes"), "path_length", by="model_id") == [4, 3]
     assert store.read("rejected_models").collect() == [("c", "too_short")]
 
@@ -148,5 +156,6 @@ def test_failed_loads_and_unsound_configurations_are_listed_with_their_reason(sp
 def test_exported_records_restore_bit_for_bit(spark, awkward_dir, tmp_path):
     store = Store(spark, tmp_path)
     JOBS["export_profiles"](Inputs(spark, awkward_dir), store, Settings())
-    restored = store.read("profile_records").select(decode_profile("profile_bytes").alias("profile")).select("profile.*")
+    records = store.read("profile_records")
+    restored = records.select(decode_profile("profile_bytes").alias("profile")).select("profile.*")
     assert sorted(map(repr, restored.collect())) == sorted(map(repr, store.read("user_profiles").collect()))

@@ -21,11 +21,15 @@ def flood(pauses, size=1500):
     """One user who sends so fast that the bucket never fills up again."""
     chance = random.Random(3)
     times = accumulate(chance.choices(pauses, k=size), initial=MONDAY)
-    return [Rec(seq=seq, user_id=1, timestamp_unix=time - chance.choice([0] * 9 + [40])) for seq, time in enumerate(times)]
+    return [
+        Rec(seq=seq, user_id=1, timestamp_unix=time - chance.choice([0] * 9 + [40])) for seq, time in enumerate(times)
+    ]
 
 
 def test_a_late_request_takes_tokens_away(spark):
-    requests = [Rec(seq=seq, user_id=1, timestamp_unix=time) for seq, time in enumerate([100, 100, 100, 101, 102, 98, 102, 200])]
+    requests = [
+        Rec(seq=seq, user_id=1, timestamp_unix=time) for seq, time in enumerate([100, 100, 100, 101, 102, 98, 102, 200])
+    ]
     marked = sorted(limited(spark, requests, Bucket(2, 0.5)).collect())
     assert [row.allowed for row in marked] == [True, True, False, False, True, False, False, True]
     assert [row.tokens_after for row in marked] == [1, 0, 0, 0.5, 0, -2, 0, 1]
@@ -46,7 +50,9 @@ def test_slicing_is_exact_even_if_a_bucket_never_forgets(spark, set_limits, buck
     set_limits(**AS_IF_LARGE | {"hotKeyRows": 500})
     requests = flood([0, 1, 1, 2])
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
-        assert_rows(limited(spark, requests, bucket), throttled(requests, "user_id", bucket.capacity, bucket.refill_rate))
+        assert_rows(
+            limited(spark, requests, bucket), throttled(requests, "user_id", bucket.capacity, bucket.refill_rate)
+        )
 
 
 def test_saved_levels_carry_rounding_and_debt_into_the_next_run(spark):

@@ -40,7 +40,9 @@ def test_attempt_bands(spark):
 def test_a_score_on_a_limit_or_missing_takes_the_harsher_outcome(spark):
     levels = evaluate(spark, rules.risk_level, [0.29999, 0.3, 0.6, 0.8, None], "float")
     assert levels == ["LOW", "MEDIUM", "HIGH", "CRITICAL", "CRITICAL"]
-    decisions = evaluate(spark, lambda score: rules.decide(score, Thresholds(0.7, 0.9)), [0.69, 0.7, 0.9, None], "float")
+    decisions = evaluate(
+        spark, lambda score: rules.decide(score, Thresholds(0.7, 0.9)), [0.69, 0.7, 0.9, None], "float"
+    )
     assert decisions == ["ALLOW", "MFA_REQUIRED", "BLOCK", "BLOCK"]
     assert evaluate(spark, rules.clamp, [-1, 2, None], "float") == [0, 1, 1]
 
@@ -69,7 +71,9 @@ def test_one_users_logins(spark):
     by_failures_and_hour = [split(1, 2, 1, 0.25), split(3, 4, 0, 0.25), leaf(2), leaf(5), leaf(10)]
     by_count = [split(1, 2, 5, 0.02), leaf(3), leaf(12)]
     model = Forests(table(spark, "model_files", [("two", model_file(by_failures_and_hour, by_count))])).fixed("two")
-    rows = [login(1), login(2, hour=18), login(3, hour=22, failed=1), login(4, 2002, 88, 3, 5), login(5, 2002, 77, 7, 3)]
+    rows = [
+        login(1), login(2, hour=18), login(3, hour=22, failed=1), login(4, 2002, 88, 3, 5), login(5, 2002, 77, 7, 3)
+    ]
     logins = table(spark, "logins", rows)
 
     assert column(score_logins(logins), "score") == pytest.approx([0.21, 0, 0.099, 0.54, 0.201], abs=1e-6)
@@ -130,7 +134,8 @@ def test_exactly_three_deviations_is_not_unusual(spark):
 
 def test_moments_stay_exact_over_a_trillion_values(spark):
     size = 10**12
-    equal, one_lower = Sums(*map(F.lit, (size, 23 * size, 529 * size))), Sums(*map(F.lit, (size, 23 * size - 1, 529 * size - 45)))
+    equal = Sums(*map(F.lit, (size, 23 * size, 529 * size)))
+    one_lower = Sums(*map(F.lit, (size, 23 * size - 1, 529 * size - 45)))
     found = spark.range(1).select(equal.moments().deviations, one_lower.moments().deviations).first()
     assert found[0] == 0
     assert found[1] == pytest.approx(1, rel=1e-9)
@@ -142,7 +147,9 @@ def test_exporting_without_a_request_gives_every_profile(spark):
 
 
 def test_a_foreign_log_can_be_brought_to_the_login_schema(spark):
-    foreign = spark.sql("SELECT 1 AS seq, '42' AS account, 5 AS timestamp_unix, 'phone' AS device, 'many' AS failed_attempts")
+    foreign = spark.sql(
+        "SELECT 1 AS seq, '42' AS account, 5 AS timestamp_unix, 'phone' AS device, 'many' AS failed_attempts"
+    )
     sources = {"user_id": "account", "device_hash": F.length("device"), "ip_hash": F.lit(0), "geo_hash": F.lit(0)}
     conformed = to_schema(foreign, schemas.LOGINS, sources)
     assert conformed.schema.simpleString() == schemas.LOGINS.simpleString()

@@ -15,7 +15,7 @@ from tests.compare import assert_rows, column
 from tests.made_up import SIGNING_KEYS, signed_record
 from tests.running import plan_of, table
 
-MEMBERS = '"timestamp_unix":5,"device_hash":18446744073709551615,"ip_hash":0,"geo_hash":4294967295,"failed_attempts":255'
+MEMBERS = f'"timestamp_unix":5,"device_hash":{2**64 - 1},"ip_hash":0,"geo_hash":{2**32 - 1},"failed_attempts":255'
 
 WELL_FORMED = [
     "{%s}",
@@ -27,7 +27,7 @@ WELL_FORMED = [
     '{%s,"trace":[{"user_id":-0,"hop":-0.5e-0}],"agent":"a:\\"1\\" -0 é \\ud800","9":"\\\\"}',
     '{%s,"trace":"' + "x" * 200_000 + '"}',
 ]
-BAD_NUMBERS = ['"7"', '"\\u0037"', '""', '"null"', "-0", "-1", "7.0", "7e0", "1E400", "07", "+7", "true", "[7]", "{}", "NaN"]
+BAD_NUMBERS = r'"7" "\u0037" "" "null" -0 -1 7.0 7e0 1E400 07 +7 true [7] {} NaN'.split()
 MALFORMED = [
     *(f'{{%s,"user_id":{number}}}' for number in [*BAD_NUMBERS, str(2**64), "9" * 50]),
     '{%s,"failed_attempts":256}',
@@ -82,7 +82,9 @@ def test_published_signatures_verify(spark):
 
 def test_only_one_object_of_plain_numbers_is_well_formed(spark):
     payloads = [(shape % MEMBERS).encode() for shape in WELL_FORMED + MALFORMED]
-    payloads += [b"", b"null", b"7", b"{}", payloads[0][:-1] + b',"a":"\xff"}', payloads[0].decode().encode("utf-16-le")]
+    payloads += [
+        b"", b"null", b"7", b"{}", payloads[0][:-1] + b',"a":"\xff"}', payloads[0].decode().encode("utf-16-le")
+    ]
     expected = by_brute_force(payloads)
     assert [row["seq"] for row in expected if row["status"] == "accepted"] == list(range(len(WELL_FORMED)))
     assert_rows(classify(spark, payloads), expected)
@@ -95,7 +97,9 @@ def test_randomly_damaged_payloads_are_read_as_by_a_strict_parser(spark):
         damaged = bytearray(whole)
         for _ in range(chance.choice([1, 1, 2])):
             at = chance.randrange(len(damaged) + 1)
-            damaged[at : at + chance.randrange(3)] = chance.choices(b'"\\{}[],:-+.e019 u\n\0\xc3', k=chance.randrange(3))
+            damaged[at : at + chance.randrange(3)] = chance.choices(
+                b'"\\{}[],:-+.e019 u\n\0\xc3', k=chance.randrange(3)
+            )
         payloads.add(bytes(damaged))
     assert_rows(classify(spark, sorted(payloads)), by_brute_force(sorted(payloads)))
 

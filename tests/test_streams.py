@@ -1,4 +1,4 @@
-"""Streams under rough delivery: copies in later batches, one log ahead of another, and batches repeated after a stop."""
+"""Streams under rough delivery: copies in later batches, one log running ahead, and batches repeated after a stop."""
 
 import random
 import time
@@ -30,7 +30,9 @@ CASES = {
     "count_decisions": ({"session_events": 4000}, "hourly_decisions", "stream_decision_counts"),
     "expire_sessions": ({"session_events": 4000}, "activity_spells", "stream_session_expiry"),
     "upsert_profiles": ({"logins": 1000, "session_events": 7000}, "user_profiles", "stream_profile_upserts"),
-    "track_user_risk": ({"session_events": 2000, "decay_ticks": 9000}, lambda tables: live_user_risk(tables, 0.1), "decay_risk"),
+    "track_user_risk": (
+        {"session_events": 2000, "decay_ticks": 9000}, lambda tables: live_user_risk(tables, 0.1), "decay_risk"
+    ),
     "ingest_signed_logins": ({"signed_records": 4000}, report_outcomes, "stream_signed_ingest"),
     "raise_takeover_alerts": ({"logins": 1000, "session_events": 7000}, "takeover_alerts", "stream_takeover_alerts"),
 }
@@ -56,7 +58,9 @@ def after_rough_delivery(request, spark, awkward, awkward_dir, tmp_path_factory)
             drain(STREAMS[name](Inputs(spark, awkward_dir, landing=f"{folder}/landing"), store, Settings()))
 
         for log, cut in cuts.items():
-            write_table(folder / "landing" / log / "first.parquet", log, [row for row in awkward[log] if row["seq"] <= cut])
+            write_table(
+                folder / "landing" / log / "first.parquet", log, [row for row in awkward[log] if row["seq"] <= cut]
+            )
         restart()
         forget_last_batch(folder)
         for log, cut in cuts.items():
@@ -85,7 +89,10 @@ def test_a_running_stream_takes_up_new_files_and_keeps_its_model_when_one_goes_b
     with running(STREAMS["swap_models"](inputs, store, Settings()), trigger_seconds=0.1) as (query,):
         for number, content in enumerate(uploads):
             (tmp_path / "models/live.isof").write_bytes(content)
-            logs = {"model_loads": [(10 * number + 1, "live")], "logins": [(10 * number + at, 1, MONDAY, 5, 0, 5, 0) for at in (0, 2)]}
+            logs = {
+                "model_loads": [(10 * number + 1, "live")],
+                "logins": [(10 * number + at, 1, MONDAY, 5, 0, 5, 0) for at in (0, 2)],
+            }
             for log, rows in logs.items():
                 write_table(tmp_path / "landing" / log / "_draft", log, rows)
                 Folder(spark, tmp_path / "landing" / log).publish("_draft", f"{number}.parquet")
@@ -143,7 +150,9 @@ def test_drift_starts_a_contest_that_only_a_better_model_wins(spark, tmp_path, l
         ]
 
     labels = [(seq, seq, seq % 20 == 0) for seq in range(0, 1800, 8)]
-    folder = write_tables(tmp_path / "input", model_files=[("old", model_file(live_tree))], model_loads=[(-1, "old")], login_labels=labels)
+    folder = write_tables(
+        tmp_path / "input", model_files=[("old", model_file(live_tree))], model_loads=[(-1, "old")], login_labels=labels
+    )
     store = Store(spark, tmp_path / "store")
     for number, hours in enumerate([range(9, 17), range(0, 5), range(0, 5)]):
         write_table(tmp_path / f"landing/logins/{number}.parquet", "logins", traffic(600 * number, hours))

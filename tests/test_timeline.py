@@ -25,7 +25,10 @@ def log():
     chance = random.Random(1)
     keys = ["hot"] * 8 + ['also "hot"'] * 5 + [None, None, "a", "b", "c", ""]
     values = [None] * 30 + [-3, 1, 8]
-    return [Rec(seq=seq, key=chance.choice(keys), time=chance.randrange(4), value=chance.choice(values)) for seq in range(600)]
+    return [
+        Rec(seq=seq, key=chance.choice(keys), time=chance.randrange(4), value=chance.choice(values))
+        for seq in range(600)
+    ]
 
 
 def delivered(spark, log):
@@ -59,7 +62,9 @@ def test_restarts_begin_new_histories(spark, log, sliced):
 
 def test_lookup_neither_loses_nor_multiplies_rows(spark, log, sliced):
     names = {"hot": "H", "a": "A", "unused": "U"}
-    found = Timeline.of(delivered(spark, log), "key").lookup(spark.createDataFrame(list(names.items()), ["key", "name"]))
+    found = Timeline.of(delivered(spark, log), "key").lookup(
+        spark.createDataFrame(list(names.items()), ["key", "name"])
+    )
     assert_rows(found.rows(), [row(name=names.get(row.key)) for row in log])
 
 
@@ -93,8 +98,9 @@ def test_a_third_of_the_log_never_meets_in_one_task(spark, set_limits, key, seq,
     set_limits(smallInputBytes=0)
     rows = spark.range(size).selectExpr(f"{key} AS key", f"{seq} AS seq", f"{time} AS time")
     timeline = Timeline.of(rows, "key", order=("time", "seq"))
+    numbered = timeline.through(nth=row_count()).rows()
     with configured(spark, {"spark.sql.adaptive.enabled": False}):
-        per_task = timeline.through(nth=row_count()).rows().groupBy(F.spark_partition_id()).agg(F.count("nth")).collect()
+        per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("nth")).collect()
     assert max(count for _, count in per_task) < size / 8 * 1.2
     if seq != "id":
         assert timeline.hot_keys.flooded
