@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from authrisk.functions.search import literal_rows
-from authrisk.runtime import size_limit
+from authrisk.runtime import cached, size_limit
 
 # A number that stands for a row's key, and the number of the slice that a hot row falls in.
 LANE = "_lane"
@@ -68,16 +68,16 @@ def find_hot_keys(places: DataFrame) -> HotKeys | None:
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_PARTITIONS)
 
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
-    counts = places.select(LANE).sample(fraction, seed=0).rollup(LANE).count()
-    estimates = {lane: count / fraction for lane, count in counts.orderBy(F.desc("count")).take(partitions + 1)}
-    fair_share = max(estimates.pop(None, 0) / partitions, least_rows)
-    lanes = [lane for lane, size in estimates.items() if size > fair_share]
-    if not lanes:
-        return None
-
-    fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION / fair_share)
-    sample = places.where(_in_lanes(lanes)).sample(fraction, seed=1)
-    sampled = sample.agg(F.sort_array(F.collect_list(F.struct("*")))).first()[0]
+    with cached(places.sample(fraction, seed=0)) as sample:
+        largest = dict(sample.rollup(LANE).count().orderBy(F.desc("count")).take(partitions + 1))
+        fair_share = max(largest.pop(None, 0) / partitions, least_rows * fraction)
+        lanes = [lane for lane, count in largest.items() if count > fair_share]
+        if not lanes:
+            return None
+        thinning = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION / fair_share)
+        thinned = sample.where(_in_lanes(lanes)).sample(thinning, seed=1)
+        sampled = thinned.agg(F.sort_array(F.collect_list(F.struct("*")))).first()[0]
+
     copies = Counter(sampled)
     cuts = list(copies)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
     flooded = max(copies.values(), default=0) >= _SAMPLES_PER_SLICE

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Executor, Future
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -74,6 +75,15 @@ def listed_values(spark: SparkSession, name: str, values: Iterable[str | int]) -
     return spark.sql(f"SELECT explode(array({', '.join(map(repr, values))})) AS {name}")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while the block runs. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 from itertools import pairwise
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from authrisk.plans.increments import Step, advance, after
-from authrisk.runtime import empty_table, in_background, union_all
+from authrisk.runtime import cached, empty_table, in_background, union_all
 from authrisk.settings import Settings
 from authrisk.sources.folder import Folder
 from authrisk.sources.inputs import Inputs
@@ -40,9 +40,7 @@ def follow(
         # Spark hands over the batch in a throwaway copy of the session, in which adaptive execution may be off and no
         # generated code is cached. A union with an empty table brings it into the job's own session.
         batch = empty_table(inputs.spark, batch.schema).union(batch)
-        with ExitStack() as cleanup:
-            if stateful:
-                cleanup.callback(batch.persist().unpersist)
+        with cached(batch) if stateful else nullcontext():
             logs = {name: batch.where(f"_log = '{name}'").selectExpr(*own) for name, own in columns.items()}
             advance(step, logs, inputs, store, settings)
 
