@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from authrisk.analytics.decisions import decision_log
 from authrisk.functions.rules import BLOCK, RISK_LEVELS
 from authrisk.operators.conform import with_both_ids
+from authrisk.operators.logins import LoginModel, score_logins
 from authrisk.operators.milestones import Milestones
 from authrisk.operators.risk import decayed
+from authrisk.runtime import cut_lineage
 
 
 def risk_levels_by_tick(scored_events: DataFrame, ticks: DataFrame, rate: float) -> DataFrame:
@@ -43,26 +46,24 @@ def risk_levels_by_tick(scored_events: DataFrame, ticks: DataFrame, rate: float)
     return numbered.join(per_tick, "tick", "left").fillna(0, list(levels)).drop("tick")
 
 
-def top_risky_users(decayed_risks: DataFrame, decisions: DataFrame, count: int = 100) -> DataFrame:
-    """The `count` users with the highest `decay_risk`, with their blocked rows in a `decision_log`."""
+def top_risky_users(
+    decayed_risks: DataFrame, logins: DataFrame, model: LoginModel | None, scored_events: DataFrame, count: int = 100
+) -> DataFrame:
+    """The `count` users with the highest `decay_risk`, with how many of all their logins and actions were blocked.
+
+    A login's decision depends on no other user, so only the listed users' logins are scored.
+    """
     riskiest_first = [F.desc("decayed_score"), F.asc("user_id")]
+    rank = F.row_number().over(Window.orderBy(*riskiest_first)).alias("risk_rank")
+    top = cut_lineage(decayed_risks.orderBy(*riskiest_first).limit(count).select("user_id", rank, "decayed_score"))
+    listed = F.broadcast(top.select("user_id"))
     blocks = (
-        decisions.where(F.col("decision") == BLOCK)
+        decision_log(score_logins(logins.join(listed, "user_id"), model=model), scored_events.join(listed, "user_id"))
+        .where(F.col("decision") == BLOCK)
         .groupBy("user_id")
         .agg(
-            F.count_if(F.col("source") == "login").alias("blocked_logins"),
-            F.count_if(F.col("source") == "session").alias("blocked_events"),
-        )
-    )
-    return (
-        decayed_risks.join(blocks, "user_id", "left")
-        .orderBy(*riskiest_first)
-        .limit(count)
-        .select(
-            "user_id",
-            F.row_number().over(Window.orderBy(*riskiest_first)).alias("risk_rank"),
-            "decayed_score",
-            F.zeroifnull("blocked_logins").alias("blocked_logins"),
-            F.zeroifnull("blocked_events").alias("blocked_events"),
+            F.expr("count_if(source = 'login') AS blocked_logins"),
+            F.expr("count_if(source = 'session') AS blocked_events"),
         )
     )
+    return top.join(blocks, "user_id", "left").fillna(0, ["blocked_logins", "blocked_events"])

@@ -12,7 +12,7 @@ from authrisk.functions.profile_records import decode_profile
 from authrisk.operators.conform import RESTORE_CHECK, with_user
 from authrisk.operators.risk import decayed, latest_risk, ticks_since
 from authrisk.operators.timeline import Fold, Timeline, latest, row_count, total
-from authrisk.runtime import empty_table, union_all
+from authrisk.runtime import empty_table, partition_by, union_all
 from authrisk.schemas import BEFORE_LOG, USER_PROFILES
 from authrisk.settings import Settings
 
@@ -45,7 +45,8 @@ def _continued_hour_stats() -> dict[str, Column]:
 
 def _or_blank_profile(rows: DataFrame) -> DataFrame:
     """Fill the profile columns of users who have no profile with zeros and an empty filter."""
-    return rows.fillna(0, _NUMBERS).withColumn("bloom_filter", F.coalesce("bloom_filter", F.lit(bloom.EMPTY_FILTER)))
+    blanks = {name: F.expr(f"coalesce({name}, {USER_PROFILES[name].dataType.simpleString()}(0))") for name in _NUMBERS}
+    return rows.withColumns(blanks | {"bloom_filter": F.coalesce("bloom_filter", F.lit(bloom.EMPTY_FILTER))})
 
 
 def login_hour_stats(logins: DataFrame, timezone: str = "UTC") -> DataFrame:
@@ -105,7 +106,7 @@ def _merge(profiles: DataFrame, summaries: DataFrame, risks: DataFrame | None) -
     entries = union_all(parts)
     # Only one of a user's rows fills each column.
     filled = (F.expr(f"max({name}) AS {name}") for name in entries.columns if name != "user_id")
-    merged = entries.repartition("user_id").groupBy("user_id").agg(*filled).fillna(0, _NUMBERS)
+    merged = _or_blank_profile(partition_by(entries, "user_id").groupBy("user_id").agg(*filled))
     return merged.withColumns({**_continued_hour_stats(), "bloom_filter": _taught_filter()})
 
 

@@ -65,23 +65,19 @@ def decay_risk(risks: DataFrame, ticks: DataFrame, rate: float) -> DataFrame:
     )
 
 
-def risk_periods(
-    scored_events: DataFrame, periods: DataFrame | None = None, sized_by: DataFrame | None = None
-) -> DataFrame:
+def risk_periods(scored_events: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Each user's runs of actions at one risk level, valid from `from_seq` until `to_seq`; the last run is open.
 
     Given the `periods` of an earlier call, the open ones are extended or closed, and returned again.
-    `sized_by` is the unscored log, if that is cheaper to sample than `scored_events`.
     """
-    entries = with_both_ids(scored_events).selectExpr(
-        "user_id", "seq", "risk_level", "1L AS event_count", "score AS peak_score"
-    )
+    entries = with_both_ids(scored_events).selectExpr("user_id", "seq", "1L AS event_count", "score AS peak_score")
     if periods is not None:
-        open_periods = periods.where("to_seq IS NULL").drop("to_seq")
+        open_periods = periods.where("to_seq IS NULL").drop("to_seq", "risk_level")
         entries = entries.unionByName(open_periods.withColumnRenamed("from_seq", "seq"))
 
     timeline = (
-        Timeline.of(entries, "user_id", sized_by=sized_by)
+        Timeline.of(entries, "user_id")
+        .with_columns(risk_level=rules.risk_level(F.col("peak_score")))
         .before(previous_level=latest("risk_level"))
         .with_columns(starts_at=F.expr("if(previous_level = risk_level, NULL, seq)"))
         .before(previous_start=greatest("starts_at"))

@@ -94,14 +94,27 @@ def session_state(events: DataFrame, states: DataFrame | None = None) -> DataFra
     return Timeline.of(entries, "session_id", sized_by=events).aggregate(*_newest_state())
 
 
-def state_after_decisions(scored_events: DataFrame, states: DataFrame | None = None) -> DataFrame:
-    """`session_state` from stored decisions, which hold no copies and so can be added up where they lie."""
-    return _as_states(scored_events, states).groupBy("session_id").agg(*_newest_state())
+def last_actions(scored_events: DataFrame) -> DataFrame:
+    """Each user's last action in each session, with their `event_count` there: all that any later state depends on."""
+    return (
+        with_both_ids(scored_events)
+        .groupBy("session_id", "user_id")
+        .agg(
+            F.expr("count(*) AS event_count"),
+            *(F.expr(f"max_by({name}, seq) AS {name}") for name in ("seq", "timestamp_unix", "rule_score", "score")),
+        )
+    )
+
+
+def state_after(actions: DataFrame, states: DataFrame | None = None) -> DataFrame:
+    """`session_state` from scored actions or their `last_actions`, which hold no copies and so need no sort."""
+    return _as_states(actions, states).groupBy("session_id").agg(*_newest_state())
 
 
-def _as_states(events: DataFrame, states: DataFrame | None) -> DataFrame:
-    entries = with_both_ids(events).selectExpr(
-        "seq", "session_id", "1 AS event_count", "rule_score AS last_score", "timestamp_unix AS last_event_time"
+def _as_states(actions: DataFrame, states: DataFrame | None) -> DataFrame:
+    event_count = "event_count" if "event_count" in actions.columns else "1 AS event_count"
+    entries = with_both_ids(actions).selectExpr(
+        "seq", "session_id", event_count, "rule_score AS last_score", "timestamp_unix AS last_event_time"
     )
     return entries if states is None else entries.unionByName(states.withColumn("seq", F.lit(BEFORE_LOG)))
 

@@ -18,11 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authrisk.operators.hot_keys import LANE, SLICE, HotKeys, find_hot_keys
-from authrisk.runtime import as_column, input_bytes, size_limit, union_all
+from authrisk.runtime import as_column, is_small, partition_by, union_all
 from authrisk.schemas import ARRIVAL_ORDER
 
-_SMALL_TASK_BYTES = 200_000
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -109,18 +107,13 @@ class Timeline:
         rows = rows.withColumn(LANE, lane)
         sized_by = rows if sized_by is None else sized_by
 
-        small = size_limit(rows.sparkSession, "smallInputBytes")
-        hot, hot_keys = None, None
-        if (size := input_bytes(rows)) <= small:
-            # Adaptive execution goes by bytes, and would leave these few but costly rows to one or two cores.
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            rows = rows.repartition(min(1 + size // _SMALL_TASK_BYTES, cores), *group)
-        elif input_bytes(sized_by) > small:
+        hot = hot_keys = None
+        if not is_small(sized_by):
             hot_keys = find_hot_keys(sized_by.withColumn(LANE, lane).select(*group, *order))
         if hot_keys:
-            hot = _arrange(hot_keys.slice(rows), (SLICE, *group), order)
+            hot = _drop_copies(hot_keys.slice(rows), (SLICE, *group), order)
             rows = rows.where(~hot_keys.includes_row())
-        return cls(_arrange(rows, group, order), hot, hot_keys, group, tuple(order))
+        return cls(_drop_copies(partition_by(rows, *group), group, order), hot, hot_keys, group, tuple(order))
 
     def rows(self) -> DataFrame:
         """All rows as a plain DataFrame."""
@@ -215,8 +208,8 @@ def join_earlier(
     return timeline.before(**folds).rows().where("NOT _other").select(*rows.columns, *folds)
 
 
-def _arrange(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Shuffle and sort once; copies are then neighbours, and later windows reuse the arrangement."""
+def _drop_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sorting makes copies neighbours, and all later windows reuse the sort."""
     history = Window.partitionBy(*group).orderBy(*order)
     previous = {f"_previous_{name}": F.lag(name).over(history) for name in order}
     is_copy = " AND ".join(f"`{name}` <=> `_previous_{name}`" for name in order)

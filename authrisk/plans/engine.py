@@ -1,16 +1,26 @@
 """The whole engine over interleaved logs. Between runs, all logs must have been cut at the same `seq`."""
 
+from pyspark.sql import DataFrame
+
 from authrisk.analytics.decisions import as_decisions
-from authrisk.operators.logins import score_logins
+from authrisk.operators.logins import LoginModel, score_logins
 from authrisk.operators.profiles import decode_restores, replay_profiles
-from authrisk.operators.sessions import score_session_events, state_after_decisions
 from authrisk.plans.increments import Increment, Step, advance, touched
-from authrisk.plans.scoring import continue_sessions, login_model
+from authrisk.plans.scoring import continue_sessions, last_new_actions, login_model
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 
 
+def log_decisions(
+    new: Increment, logins: DataFrame, model: LoginModel | None, profiles: DataFrame, restores: DataFrame | None = None
+) -> DataFrame:
+    """Append `logins` and the new actions to `decisions`, carrying `session_states` on; return the scored actions."""
+    scored_logins = score_logins(logins, new.settings, model, touched(profiles, logins, "user_id"), restores)
+    new.run.append("decisions", as_decisions(scored_logins))
+    return continue_sessions(new, lambda rows: new.run.append("decisions", as_decisions(rows)).result(), seeded=True)
+
+
 def replay_engine_decisions(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Append all new logins and actions to one log of `decisions`, honouring model loads and profile restores.
 
@@ -18,21 +28,12 @@ def replay_engine_decisions(inputs: Inputs, store: Store, settings: Settings) ->
     """
 
     def step(new: Increment) -> None:
-        events = new.admit("session_events")
-        sessions = new.state("session_states", events)
-        event_decisions = as_decisions(score_session_events(events, settings, sessions.rows))
-        written = new.run.append("decisions", event_decisions)
-
-        logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
-        profiles = new.state("user_profiles", active=None)
-        model, known = login_model(inputs, settings), touched(profiles.rows, logins, "user_id")
-        new.run.append("decisions", as_decisions(score_logins(logins, settings, model, known, restores)))
         if settings.model_id is None:
             new.run.replace("failed_model_loads", inputs.schedule.failed_loads())
-
-        scored_events, ticks = written.result(), new.logs["decay_ticks"]
-        sessions.save(state_after_decisions(scored_events, sessions.rows))
-        profiles.save(replay_profiles(logins, scored_events, profiles.rows, restores, ticks, settings))
+        logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
+        profiles = new.state("user_profiles", active=None)
+        actions = log_decisions(new, logins, login_model(inputs, settings), profiles.rows, restores)
+        profiles.save(replay_profiles(logins, actions, profiles.rows, restores, new.logs["decay_ticks"], settings))
 
     _catch_up(step, inputs, store, settings)
 
@@ -42,9 +43,9 @@ def replay_engine_profiles(inputs: Inputs, store: Store, settings: Settings) ->
 
     def step(new: Increment) -> None:
         logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
-        scored_events, ticks = continue_sessions(new, seeded=True), new.logs["decay_ticks"]
         profiles = new.state("user_profiles", active=None)
-        profiles.save(replay_profiles(logins, scored_events, profiles.rows, restores, ticks, settings))
+        actions = last_new_actions(new)
+        profiles.save(replay_profiles(logins, actions, profiles.rows, restores, new.logs["decay_ticks"], settings))
 
     _catch_up(step, inputs, store, settings)
 

@@ -11,7 +11,7 @@ from authrisk.operators.conform import ACCEPTED
 from authrisk.operators.logins import score_logins
 from authrisk.plans.increments import Increment, catch_up, touched
 from authrisk.plans.scoring import LOGIN_DECISION, login_model, teach_profiles
-from authrisk.runtime import union_all
+from authrisk.runtime import is_small, partition_by, union_all
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store, Transaction
@@ -39,7 +39,8 @@ def publish_reports(run: Transaction, records: DataFrame, classified: DataFrame)
 def _ingest_reports(new: Increment) -> Future[DataFrame]:
     """`report_ledger` keeps every report's fingerprint, so that later runs recognise replays."""
     records = new.logs["signed_records"]
-    read = signed.read_reports(signed.verify_signatures(records, new.inputs.read("signing_keys")))
+    spread = partition_by(records, "seq") if is_small(records) else records
+    read = signed.read_reports(signed.verify_signatures(spread, new.inputs.read("signing_keys")))
     reports = new.run.append("report_ledger", read).result()
     earlier = touched(new.run.before.get("report_ledger"), reports, "fingerprint")
     originals = signed.first_deliveries(reports if earlier is None else reports.unionByName(earlier))

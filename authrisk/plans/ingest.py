@@ -1,6 +1,5 @@
 """Publishing raw logs: each row once, either in the clean table or in its quarantine."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.functions.clock import utc_day
@@ -23,14 +22,13 @@ def ingest_session_events(inputs: Inputs, store: Store, settings: Settings) -> N
 
 def _ingest(log: str, inputs: Inputs, store: Store) -> None:
     raw, quarantine = inputs.read_checked(log), f"{log}_quarantine"
+    clean, refused = CHECKS[log].accepted(raw).distinct(), CHECKS[log].rejected(raw)
     with store.transaction() as run:
         if log in run.before.tables:
-            raw = _unpublished(raw, union_all(run.before.read(table).select("seq") for table in (log, quarantine)))
-        run.append(log, CHECKS[log].accepted(raw).distinct().withColumn("event_day", utc_day(F.col("timestamp_unix"))))
-        run.append(quarantine, CHECKS[log].rejected(raw))
-
-
-def _unpublished(raw: DataFrame, published: DataFrame) -> DataFrame:
-    """Files may be ingested in any order, so rows are looked up one by one, within the range that `raw` covers."""
-    first, last = raw.agg(F.min("seq"), F.max("seq")).first()
-    return raw.join(published.where(F.col("seq").between(F.lit(first), F.lit(last))), "seq", "left_anti")
+            # Files may be ingested in any order, so rows are looked up one by one, within the range that they cover.
+            first, last = raw.agg(F.min("seq"), F.max("seq")).first()
+            published = union_all(run.before.read(table).select("seq") for table in (log, quarantine))
+            published = published.where(F.col("seq").between(F.lit(first), F.lit(last)))
+            clean, refused = (rows.join(published, "seq", "left_anti") for rows in (clean, refused))
+        run.append(log, clean.withColumn("event_day", utc_day(F.col("timestamp_unix"))))
+        run.append(quarantine, refused)

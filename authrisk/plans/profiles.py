@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame
 from authrisk.functions.profile_records import encode_profile
 from authrisk.operators import profiles as profile_ops
 from authrisk.operators import risk
-from authrisk.operators.conform import with_both_ids
 from authrisk.operators.profiles import PROFILE_COLUMNS
 from authrisk.operators.sessions import score_session_events
 from authrisk.plans.increments import Increment, State, catch_up, touched
-from authrisk.plans.scoring import continue_sessions, whole_log
+from authrisk.plans.scoring import apply_session_events, last_new_actions, whole_log
 from authrisk.runtime import union_all
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
@@ -26,7 +25,7 @@ def build_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
 
 def merged_profiles(new: Increment) -> tuple[State, DataFrame]:
     """The stored profiles, and what they become through the new logins and actions, with their `merge_action`."""
-    logins, scored_events = new.admit("logins"), continue_sessions(new, seeded=True)
+    logins, scored_events = new.admit("logins"), last_new_actions(new)
     profiles = new.state("user_profiles", union_all(new.logs.values()))
     return profiles, profile_ops.build_profiles(logins, scored_events, profiles.rows, new.settings.timezone)
 
@@ -74,9 +73,8 @@ def user_risk_history(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Extend `risk_periods`, the audit trail of each user's risk level, with the actions since the last run."""
 
     def step(new: Increment) -> None:
-        scored = continue_sessions(new, seeded=False)
-        events = with_both_ids(new.logs["session_events"])
-        periods = touched(new.run.before.get("risk_periods"), events, "user_id")
-        new.run.upsert("risk_periods", risk.risk_periods(scored, periods, sized_by=events), ["user_id", "from_seq"])
+        scored = apply_session_events(new, seeded=False)
+        periods = touched(new.run.before.get("risk_periods"), scored, "user_id")
+        new.run.upsert("risk_periods", risk.risk_periods(scored, periods), ["user_id", "from_seq"])
 
     catch_up(step, ["session_events"], inputs, store, settings)

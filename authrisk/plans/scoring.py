@@ -1,5 +1,6 @@
 """Jobs that decide logins and session actions, from scratch or from where the last run stopped."""
 
+from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import replace
 from functools import partial
@@ -12,6 +13,7 @@ from authrisk.operators import sessions as session_ops
 from authrisk.operators.conform import CHECKS
 from authrisk.operators.profiles import PROFILE_COLUMNS, build_profiles
 from authrisk.plans.increments import Increment, catch_up
+from authrisk.runtime import cut_lineage
 from authrisk.schemas import DECISION_COLUMNS
 from authrisk.settings import NO_MODEL, Settings
 from authrisk.sources.inputs import Inputs
@@ -70,22 +72,30 @@ def apply_logins(new: Increment, model: login_ops.LoginModel | None, seeded: boo
     return new.run.append("login_decisions", scored.select(*LOGIN_DECISION))
 
 
-def continue_sessions(new: Increment, seeded: bool) -> DataFrame:
-    """Move `session_states` past the new actions, and return those actions scored."""
+def continue_sessions(new: Increment, keep: Callable[[DataFrame], DataFrame], seeded: bool) -> DataFrame:
+    """Score the new actions and move `session_states` past them, with one sort of the log for both.
+
+    `keep` stores the scored actions, or just their `last_actions`, and returns what it stored. So does this function.
+    """
     events = new.admit("session_events")
     states = new.state("session_states", events, seeded)
-    states.save(session_ops.session_state(events, states.rows))
-    return session_ops.score_session_events(events, new.settings, states.rows)
+    kept = keep(session_ops.score_session_events(events, new.settings, states.rows))
+    states.save(session_ops.state_after(kept, states.rows))
+    return kept
 
 
-def apply_session_events(new: Increment) -> DataFrame:
+def apply_session_events(new: Increment, seeded: bool = True) -> DataFrame:
     """Append the new actions' decisions to `session_decisions` and return them, carrying `session_states` on."""
-    events = new.admit("session_events")
-    states = new.state("session_states", events)
-    scored = session_ops.score_session_events(events, new.settings, states.rows)
-    decisions = new.run.append("session_decisions", scored.select(*SESSION_DECISION)).result()
-    states.save(session_ops.state_after_decisions(decisions, states.rows))
-    return decisions
+
+    def append(scored_events: DataFrame) -> DataFrame:
+        return new.run.append("session_decisions", scored_events.select(*SESSION_DECISION)).result()
+
+    return continue_sessions(new, append, seeded)
+
+
+def last_new_actions(new: Increment, seeded: bool = True) -> DataFrame:
+    """Carry `session_states` on, and return only those scored actions that can set a user's current risk."""
+    return continue_sessions(new, lambda scored: cut_lineage(session_ops.last_actions(scored)), seeded)
 
 
 def resume_login_scoring(inputs: Inputs, store: Store, settings: Settings) -> None:

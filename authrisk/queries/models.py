@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from authrisk.analytics import models, verdicts
-from authrisk.operators.logins import login_features, score_logins
+from authrisk.operators.logins import apply_rules, decide_logins, login_features, login_history, score_logins
 from authrisk.plans import models as model_jobs
 from authrisk.queries.trial import run_job
 from authrisk.runtime import work_folder
-from authrisk.settings import Settings
+from authrisk.settings import Settings, Thresholds
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.model_folder import write_model_folder
 
@@ -20,7 +20,9 @@ def _with_model_folder(spark: SparkSession, data_dir: str) -> Inputs:
 
 
 def _judged_logins(inputs: Inputs) -> DataFrame:
-    return verdicts.attach_verdicts(score_logins(inputs.logins, model=inputs.schedule), inputs.read("login_labels"))
+    """The scored logins that have a verdict. The others make history, but need not go through the forest."""
+    labelled = verdicts.attach_verdicts(apply_rules(login_history(inputs.logins)), inputs.read("login_labels"))
+    return decide_logins(labelled.where("is_attack IS NOT NULL"), Thresholds(), inputs.schedule)
 
 
 def validate_forests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,10 +70,8 @@ def top_risky_users(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     scored_events = score_session_events(inputs.events)
     risks = risk.newest_risk(risk.stored_risk(inputs.read("user_profiles")), risk.latest_risk(scored_events))
-    return user_risk.top_risky_users(
-        risk.decay_risk(risks, inputs.read("decay_ticks"), Settings().decay_rate),
-        decisions.decision_log(score_logins(inputs.logins, model=inputs.schedule), scored_events),
-    )
+    decayed = risk.decay_risk(risks, inputs.read("decay_ticks"), Settings().decay_rate)
+    return user_risk.top_risky_users(decayed, inputs.logins, inputs.schedule, scored_events)
 
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

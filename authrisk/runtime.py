@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_SMALL_TASK_BYTES = 200_000
+
 # Defaults of the `spark.authrisk.*` session settings. They choose between exact methods and never change a result.
 LIMITS = {
     "hotKeyRows": 50_000,
@@ -37,6 +39,19 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(nth).stats().sizeInBytes()) for nth in range(sources.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` come from so little input that a single task could read it."""
+    return input_bytes(rows) <= size_limit(rows.sparkSession, "smallInputBytes")
+
+
+def partition_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle by `columns` ahead of costly work. Adaptive execution would leave a small input to one or two cores."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size > size_limit(spark, "smallInputBytes"):
+        return rows.repartition(*columns)
+    return rows.repartition(min(1 + size // _SMALL_TASK_BYTES, spark.sparkContext.defaultParallelism), *columns)
+
+
 def collect_if_small(table: DataFrame) -> list[Row] | None:
     """All rows of a narrow table, or None if there are too many to send to every task."""
     most = size_limit(table.sparkSession, "broadcastRows")

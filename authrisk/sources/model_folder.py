@@ -18,11 +18,11 @@ def _file_name(model_id: str) -> str:
 
 
 def read_model_folder(spark: SparkSession, path: str) -> DataFrame:
-    """`model_id` and `file_bytes` of every file. Spark skips empty files, so the listing supplies those, as null."""
+    """`model_id` and `file_bytes` of every file. One that is empty, unreadable or gone by now has null bytes."""
     names = Folder(spark, path).file_names()
     listing = {"name": names, "model_id": [unquote(name).removesuffix(SUFFIX) for name in names]}
     listed = spark.createDataFrame(pa.table(listing, pa.schema(dict.fromkeys(listing, pa.string()))))
-    contents = spark.read.format("binaryFile").load(path)
+    contents = spark.read.load(path, "binaryFile", ignoreMissingFiles=True, ignoreCorruptFiles=True)
     contents = contents.select(F.substring_index("path", "/", -1).alias("name"), F.col("content").alias("file_bytes"))
     return listed.join(contents, "name", "left").drop("name")
 

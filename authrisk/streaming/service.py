@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from authrisk.analytics.decisions import decision_log
 from authrisk.functions.clock import period_start
-from authrisk.operators.logins import LoginModel, score_logins
+from authrisk.operators.logins import LoginModel
 from authrisk.operators.profiles import PROFILE_COLUMNS, build_profiles
 from authrisk.operators.risk import decayed
-from authrisk.plans.increments import Increment, touched
-from authrisk.plans.scoring import continue_sessions, login_model
+from authrisk.plans.engine import log_decisions
+from authrisk.plans.increments import Increment
+from authrisk.plans.scoring import login_model
 from authrisk.runtime import union_all
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
@@ -54,7 +54,5 @@ def serve(inputs: Inputs, store: Store, settings: Settings, clock: DataFrame | N
 def _serve_traffic(new: Increment, model: LoginModel | None, profiles: DataFrame) -> DataFrame:
     """Decide the new logins and actions, and return `profiles` after them."""
     logins = new.admit("logins")
-    scored_events = continue_sessions(new, seeded=True)
-    scored_logins = score_logins(logins, new.settings, model, touched(profiles, logins, "user_id"))
-    new.run.append("decisions", decision_log(scored_logins, scored_events))
+    scored_events = log_decisions(new, logins, model, profiles)
     return build_profiles(logins, scored_events, profiles, new.settings.timezone).select(*PROFILE_COLUMNS)

@@ -8,7 +8,7 @@ from authrisk.operators import risk
 from authrisk.operators.sessions import activity_spells
 from authrisk.plans.increments import Increment, touched
 from authrisk.plans.profiles import merged_profiles
-from authrisk.plans.scoring import apply_session_events, continue_sessions
+from authrisk.plans.scoring import apply_session_events, last_new_actions
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Snapshot, Store
@@ -34,7 +34,7 @@ def count_decisions(inputs: Inputs, store: Store, settings: Settings) -> list[Da
     """Keep `hourly_decisions` current for a dashboard; a late action corrects the hour that it belongs to."""
 
     def step(new: Increment) -> None:
-        scored = continue_sessions(new, seeded=False)
+        scored = apply_session_events(new, seeded=False)
         hours = hourly_decision_counts(scored, new.run.before.get("hourly_decisions"))
         new.run.upsert("hourly_decisions", hours, ["hour_start"])
 
@@ -63,7 +63,7 @@ def track_user_risk(inputs: Inputs, store: Store, settings: Settings) -> list[Da
         if "latest_risks" not in new.run.before.tables:
             new.run.replace("latest_risks", risk.stored_risk(inputs.read_optional("user_profiles")))
         new.run.append("decay_ticks", new.logs["decay_ticks"].distinct())
-        latest = risk.latest_risk(continue_sessions(new, seeded=False))
+        latest = risk.latest_risk(last_new_actions(new, seeded=False))
         new.run.upsert("latest_risks", latest.select("user_id", "last_seq", "current_risk_score"), ["user_id"])
 
     return [follow_logs(step, ["session_events", "decay_ticks"], inputs, store, settings)]

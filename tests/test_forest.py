@@ -172,3 +172,9 @@ def test_a_retrained_forest_finds_password_guessing_in_logins_it_has_not_seen(sp
     assert_rows(store.read("trial_decisions").select("seq", "rule_score", "ml_score"), later)
     guessing, clean = ([row.ml_score for row in later if row.failed_attempts in span] for span in (range(5, 256), [0]))
     assert basics.mean(guessing) > basics.mean(clean) + 0.05
+
+
+def test_nothing_is_rescored_without_logins_to_train_on(spark, sample_dir, tmp_path):
+    store = Store(spark, tmp_path)
+    models.retrain_and_rescore(Inputs(spark, sample_dir), store, Settings(train_before=0))
+    assert store.read("trial_decisions").isEmpty()
