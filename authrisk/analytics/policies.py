@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from authrisk.analytics.decisions import OUTCOME_COUNTS, SOURCES
-from authrisk.forest.catalog import Forests
+from authrisk.forest.scoring import Forests
 from authrisk.functions import rules
 from authrisk.functions.search import literal_rows
 from authrisk.operators.configs import check_configs

@@ -15,7 +15,7 @@ from authrisk.settings import Bucket, Settings, Thresholds
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 from authrisk.streaming import alerts, logins, retraining, service, sessions, signed
-from authrisk.streaming.runner import drain, running
+from authrisk.streaming.runner import backfill, drain, running
 
 JOBS = {
     job.__name__: job
@@ -40,6 +40,7 @@ JOBS = {
         profiles.restore_profiles,
         profiles.decay_risk,
         profiles.user_risk_history,
+        models.export_models,
         models.validate_forests,
         models.import_forests,
         models.model_as_of,
@@ -88,7 +89,10 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    queries = STREAMS[args.name](*_job_arguments(spark, args))
+    job, arguments = STREAMS[args.name], _job_arguments(spark, args)
+    if args.backfill:
+        backfill(job, args.backfill, *arguments)
+    queries = job(*arguments)
     if args.until_idle:
         drain(queries)
     else:
@@ -167,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = _job_options()
     stream.add_argument("--landing", required=True, help="folder with a <table>/ for each log, where files arrive")
+    stream.add_argument("--backfill", nargs="+", metavar="LOG", help="first play these logs from the input folder")
     stream.add_argument("--trigger-seconds", type=float, default=10, help="least time between batches")
     stream.add_argument("--until-idle", action="store_true", help="process what has arrived, then stop")
     _offer(command("stream", _run_stream, "run a stream job"), STREAMS, stream)

@@ -1,25 +1,19 @@
-"""A table of model files (`model_id`, `file_bytes`): auditing it, decoding it, and scoring rows with its models."""
+"""Auditing and decoding a table of model files (`model_id`, `file_bytes`)."""
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from authrisk.forest.model_file import VALID, decode
-from authrisk.forest.trees import SAMPLE_ROWS, Trees, average_path_length
-from authrisk.functions.features import FEATURES
-from authrisk.runtime import broadcast_if_small, collect_if_small, cut_lineage, size_limit, union_all
+from authrisk.forest.model_file import decode
+from authrisk.forest.trees import Trees
 
 NODE_SCHEMA = (
     "tree_id int, node_pos int, left_child int, right_child int, feature_index int, threshold float, "
     "path_length float, depth int"
 )
 
-_HAS_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
-
 
 def node_columns(trees: Trees) -> dict[str, pa.Array]:
     """`trees` in `NODE_SCHEMA`. Only leaves have a path length, inner nodes a split, and reachable nodes a depth."""
@@ -35,7 +29,8 @@ def node_columns(trees: Trees) -> dict[str, pa.Array]:
     }
 
 
-def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str, Trees | None]]:
+def decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str, Trees | None]]:
+    """The name, the verdict and, if it is valid, the trees of each file."""
     for batch in batches:
         for model_id, content in zip(batch["model_id"], batch["file_bytes"]):
             yield model_id.as_py(), *decode(content.as_py())
@@ -45,7 +40,7 @@ def validate_forests(files: DataFrame) -> DataFrame:
     """One `verdict` per file, with the `tree_count` and `node_count` of the valid ones."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for model_id, verdict, trees in _decoded(batches):
+        for model_id, verdict, trees in decode_files(batches):
             counts = pa.array([len(trees.roots), len(trees.nodes)] if trees else [None, None], pa.int32())
             columns = {"model_id": [model_id], "verdict": [verdict], "tree_count": counts[:1], "node_count": counts[1:]}
             yield pa.record_batch(columns)
@@ -57,130 +52,8 @@ def import_forests(files: DataFrame) -> DataFrame:
     """One row per node of every valid file: `model_id` and the columns of `NODE_SCHEMA`."""
 
     def list_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for model_id, _, trees in _decoded(batches):
+        for model_id, _, trees in decode_files(batches):
             if trees:
                 yield pa.record_batch({"model_id": pa.repeat(model_id, len(trees.nodes)), **node_columns(trees)})
 
     return files.mapInArrow(list_nodes, f"model_id string, {NODE_SCHEMA}")
-
-
-class Forests:
-    """The valid models among some files, ready to score rows that have a `model_id` and the feature columns.
-
-    Files that fit `spark.authrisk.broadcastModelBytes` together are broadcast, and rows descend all trees at once
-    in NumPy without moving. Larger ones stay a node table, which the rows descend by one join per level.
-
-    Attributes:
-        ids: The names of the valid models, sorted.
-    """
-
-    def __init__(self, files: DataFrame) -> None:
-        spark = files.sparkSession
-        self.files = files
-        sizes = collect_if_small(files.selectExpr("coalesce(length(file_bytes), 0)"))
-        if sizes is not None and sum(size for (size,) in sizes) <= size_limit(spark, "broadcastModelBytes"):
-            nodes = {model_id: trees.nodes for model_id, _, trees in _decoded(files.toArrow().to_batches()) if trees}
-            self._shipped = spark.sparkContext.broadcast(nodes)
-            self.ids = sorted(nodes)
-        else:
-            self._shipped = None
-            valid = validate_forests(files).where(F.col("verdict") == VALID)
-            self.ids = sorted(valid.agg(F.collect_list("model_id")).first()[0])
-
-    def fixed(self, model_id: str | None) -> "FixedModel":
-        """The one model for all logins; no model if `model_id` is not a valid one."""
-        return FixedModel(self, model_id if model_id in self.ids else None)
-
-    def each(self, model_ids: Iterable[str | None]) -> "EachModel":
-        """Several models side by side; None stands for scoring without one."""
-        return EachModel(self, tuple(model_ids))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `ml_score`, which nears 1 for rows that are easy to isolate. It is 0 without a model or a feature."""
-        if self._shipped is None:
-            point = ["model_id", *FEATURES]
-            leaves = self._descend_by_joins(rows.select(point).distinct())
-            rows = rows.join(leaves.groupBy(point).agg(F.avg("path_length").alias("_path")), point, "left")
-        else:
-            rows = rows.withColumn("_path", self._descend_in_place(_mean_path_lengths, pa.float64(), "double"))
-        score = F.pow(F.lit(2.0), -F.col("_path") / average_path_length(SAMPLE_ROWS))
-        return rows.withColumn("ml_score", F.zeroifnull(score).cast("float")).drop("_path")
-
-    def leaves(self, rows: DataFrame) -> DataFrame:
-        """Each row once per tree of its model, with the `tree_id` and `node_pos` of the leaf that it reaches."""
-        if self._shipped is None:
-            return self._descend_by_joins(rows).drop("path_length")
-        positions = self._descend_in_place(_leaf_positions, pa.list_(pa.int32()), "array<int>")
-        return rows.select("*", F.posexplode(positions).alias("tree_id", "node_pos"))
-
-    def _descend_in_place(
-        self, summarise: Callable[[Trees, np.ndarray], pa.Array], arrow_type: pa.DataType, spark_type: str
-    ) -> Column:
-        shipped = self._shipped
-
-        def descend(model_ids: pa.Array, *columns: pa.Array) -> pa.Array:
-            features = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-            models = model_ids.dictionary_encode()
-            model_of_row = models.indices.fill_null(-1).to_numpy()
-            # Results are gathered model by model, after a null for the rows that have none, then put back in order.
-            results, place = [pa.nulls(1, arrow_type)], np.zeros(len(model_ids), np.intp)
-            for number, model_id in enumerate(models.dictionary.to_pylist()):
-                if model_id in shipped.value:
-                    own_rows = np.flatnonzero(model_of_row == number)
-                    place[own_rows] = sum(map(len, results)) + np.arange(len(own_rows))
-                    trees = Trees(shipped.value[model_id])
-                    results += [summarise(trees, leaves) for leaves in trees.leaves(features[own_rows])]
-            return pa.concat_arrays(results).take(place)
-
-        return F.arrow_udf(descend, spark_type)(F.expr(f"if({_HAS_FEATURES}, model_id, NULL)"), *FEATURES)
-
-    def _descend_by_joins(self, rows: DataFrame) -> DataFrame:
-        nodes = cut_lineage(import_forests(self.files).drop("depth"))
-        sizes = nodes.groupBy("model_id").agg(F.max("tree_id").alias("_last_tree"))
-        walks = rows.where(_HAS_FEATURES).join(broadcast_if_small(sizes), "model_id")
-        walks = walks.selectExpr(*rows.columns, "explode(sequence(0, _last_tree)) AS tree_id", "0 AS node_pos")
-        step = f"if(array({', '.join(FEATURES)})[feature_index] < threshold, left_child, right_child) AS node_pos"
-        finished = []
-        while not finished or not walks.isEmpty():
-            at_nodes = cut_lineage(walks.join(nodes, ["model_id", "tree_id", "node_pos"]))
-            finished.append(at_nodes.where("left_child IS NULL").select(*walks.columns, "path_length"))
-            walks = at_nodes.where("left_child IS NOT NULL").selectExpr(*rows.columns, "tree_id", step)
-        return union_all(finished)
-
-
-def _mean_path_lengths(trees: Trees, leaves: np.ndarray) -> pa.Array:
-    return pa.array(trees.nodes["path_length"].astype(np.float64).take(leaves).mean(axis=1))
-
-
-def _leaf_positions(trees: Trees, leaves: np.ndarray) -> pa.Array:
-    offsets = np.arange(0, leaves.size + 1, leaves.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, trees.position.take(leaves.ravel()).astype(np.int32))
-
-
-@dataclass(frozen=True)
-class FixedModel:
-    """One of `forests`, or none, in force from the first login to the last."""
-
-    forests: Forests
-    model_id: str | None
-
-    def assign(self, logins: DataFrame) -> DataFrame:
-        """Add `model_id`."""
-        return logins.withColumn("model_id", F.lit(self.model_id).cast("string"))
-
-    def score(self, logins: DataFrame) -> DataFrame:
-        """Add `model_id` and `ml_score`."""
-        return self.forests.score(self.assign(logins))
-
-
-@dataclass(frozen=True)
-class EachModel:
-    """Several of `forests`, each of which scores every login."""
-
-    forests: Forests
-    model_ids: tuple[str | None, ...]
-
-    def score(self, logins: DataFrame) -> DataFrame:
-        """Repeat every login once per model, with `model_id` and `ml_score`."""
-        model_ids = F.lit(list(self.model_ids)).cast("array<string>")
-        return self.forests.score(logins.withColumn("model_id", F.explode(model_ids)))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authrisk.forest.catalog import FixedModel, Forests, validate_forests
+from authrisk.forest.catalog import validate_forests
+from authrisk.forest.scoring import FixedModel, Forests
 from authrisk.operators.milestones import Milestones
 from authrisk.schemas import BEFORE_LOG
 

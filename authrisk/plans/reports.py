@@ -44,5 +44,5 @@ def policy_replay(inputs: Inputs, store: Store, settings: Settings) -> None:
     configs = inputs.read("engine_configs")
     with store.transaction() as run:
         run.replace("rejected_configs", check_configs(configs).where("threshold_fault IS NOT NULL"))
-        outcomes = policies.policy_replay(inputs.logins, inputs.events, configs, inputs.forests, settings)
+        outcomes = policies.policy_replay(inputs.logins, inputs.events, configs, inputs.forests(configs), settings)
         run.replace("policy_outcomes", outcomes)

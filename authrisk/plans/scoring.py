@@ -35,7 +35,7 @@ def login_model(inputs: Inputs, settings: Settings) -> login_ops.LoginModel | No
     """The model that the settings name, or else whichever the load requests have put in force."""
     if settings.model_id is None:
         return inputs.schedule
-    return None if settings.model_id == NO_MODEL else inputs.forests.fixed(settings.model_id)
+    return None if settings.model_id == NO_MODEL else inputs.model(settings.model_id)
 
 
 def score_logins(inputs: Inputs, store: Store, settings: Settings) -> None:

@@ -6,17 +6,14 @@ from authrisk.analytics import models, verdicts
 from authrisk.operators.logins import apply_rules, decide_logins, login_features, login_history, score_logins
 from authrisk.plans import models as model_jobs
 from authrisk.queries.trial import run_job
-from authrisk.runtime import work_folder
 from authrisk.settings import Settings, Thresholds
 from authrisk.sources.inputs import Inputs
-from authrisk.sources.model_folder import write_model_folder
 
 
 def _with_model_folder(spark: SparkSession, data_dir: str) -> Inputs:
     """The inputs with the uploaded models laid out as they are deployed: a file each."""
-    folder = work_folder(spark)
-    write_model_folder(Inputs(spark, data_dir).read("model_files"), folder)
-    return Inputs(spark, data_dir, models=folder)
+    exported = run_job(model_jobs.export_models, Inputs(spark, data_dir))
+    return Inputs(spark, data_dir, models=f"{exported.root}/models")
 
 
 def _judged_logins(inputs: Inputs) -> DataFrame:
@@ -56,7 +53,7 @@ def explain_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each valid model would change the login decisions that were really made."""
     inputs = Inputs(spark, data_dir)
-    return models.shadow_model_comparison(score_logins(inputs.logins, model=inputs.schedule), inputs.forests)
+    return models.shadow_model_comparison(score_logins(inputs.logins, model=inputs.schedule), inputs.forests())
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

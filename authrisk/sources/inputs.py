@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from authrisk.forest.catalog import Forests
 from authrisk.forest.schedule import ModelSchedule
+from authrisk.forest.scoring import FixedModel, Forests
 from authrisk.operators.conform import EVENT_CHECK, LOGIN_CHECK
-from authrisk.runtime import empty_table
+from authrisk.runtime import empty_table, is_small
 from authrisk.schemas import TABLES
 from authrisk.sources.folder import Folder
 from authrisk.sources.model_folder import read_model_folder
@@ -65,15 +66,20 @@ class Inputs:
         """The session actions that are fit to score."""
         return EVENT_CHECK.accepted(self.read("session_events"))
 
-    @cached_property
-    def forests(self) -> Forests:
-        """The valid models."""
-        return Forests(self.read("model_files"))
-
     @cached_property
     def schedule(self) -> ModelSchedule:
         """The models as the load requests brought them into force."""
-        return ModelSchedule(self.forests, self.read("model_loads"))
+        loads = self.read("model_loads")
+        return ModelSchedule(self.forests(named_in=loads), loads)
+
+    def forests(self, named_in: DataFrame | None = None) -> Forests:
+        """The valid models. Of a large archive, only those with a `model_id` in `named_in` are taken."""
+        files = self.read("model_files")
+        return Forests(files if named_in is None or is_small(files) else files.join(named_in, "model_id", "left_semi"))
+
+    def model(self, model_id: str) -> FixedModel:
+        """One model for all logins. An unknown or invalid one means no model."""
+        return Forests(self.read("model_files").where(F.col("model_id") == model_id)).fixed(model_id)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from authrisk.forest.catalog import Forests
 from authrisk.forest.schedule import ModelSchedule
+from authrisk.forest.scoring import Forests
 from authrisk.plans.guards import throttle
 from authrisk.plans.increments import Increment
 from authrisk.plans.scoring import apply_logins, login_model

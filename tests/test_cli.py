@@ -46,13 +46,15 @@ def test_scoring_by_rules_needs_no_other_table(spark, tmp_path):
     assert column(Store(spark, tmp_path / "store").read("login_decisions"), "rule_score") == pytest.approx([0.35])
 
 
-def test_a_stream_limits_by_any_key(spark, tmp_path):
-    write_table(
-        tmp_path / "landing/logins/one.parquet", "logins", [(seq, 1, MONDAY, seq % 2, 0, 5, 0) for seq in range(4)]
-    )
+def test_a_stream_goes_on_from_a_backfill_and_limits_by_any_key(spark, tmp_path):
+    logins = [(seq, 1, MONDAY, seq % 3, 0, 5, 0) for seq in range(5)]
+    write_table(tmp_path / "logins.parquet", "logins", logins[:2])
     folders = ["--input", str(tmp_path), "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/store"]
-    main(["stream", "limit_rate", *folders, "--until-idle", "--limit-by", "device_hash", "--capacity", "1"])
-    assert column(Store(spark, tmp_path / "store").read("marked_requests"), "allowed") == [True, True, False, False]
+    command = ["stream", "limit_rate", *folders, "--until-idle", "--limit-by", "device_hash", "--capacity", "1"]
+    main([*command, "--backfill", "logins"])
+    write_table(tmp_path / "landing/logins/live.parquet", "logins", logins[2:])
+    main(command)
+    assert column(Store(spark, tmp_path / "store").read("marked_requests"), "allowed") == [True] * 3 + [False] * 2
 
 
 def test_a_query_is_written_as_parquet(spark, tmp_path):

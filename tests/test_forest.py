@@ -12,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from authrisk import Settings
-from authrisk.forest.catalog import Forests, import_forests
+from authrisk.forest.catalog import import_forests
 from authrisk.forest.model_file import decode, encode
+from authrisk.forest.scoring import Forests
 from authrisk.forest.training import draw_samples, forest_file, train_forest
 from authrisk.functions.features import FEATURES
 from authrisk.plans import models
@@ -81,7 +82,10 @@ def test_files_survive_decoding_and_encoding():
     assert encode(decode(content)[1]) == content
 
 
-def test_rows_are_scored_by_their_own_model_or_not_at_all(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_rows_are_scored_by_their_own_model_or_not_at_all(spark, set_limits, monkeypatch, broadcast_bytes):
+    set_limits(broadcastModelBytes=broadcast_bytes)
+    monkeypatch.setattr("authrisk.forest.scoring.BLOCK_ROWS", 1)
     forests = Forests(
         table(spark, "model_files", [("short", model_file([leaf(0)])), ("long", model_file([leaf(1e4)])), ("bad", b"")])
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from authrisk import Bucket, Settings, Thresholds, schemas
 from authrisk.analytics.login_threats import unusual_login_hours
-from authrisk.forest.catalog import Forests
+from authrisk.forest.scoring import Forests
 from authrisk.functions import bloom, clock, rules
 from authrisk.functions.features import unsigned_mod
 from authrisk.functions.moments import Sums
