@@ -39,13 +39,13 @@ def decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str,
 def validate_forests(files: DataFrame) -> DataFrame:
     """One `verdict` per file, with the `tree_count` and `node_count` of the valid ones."""
 
-    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def audit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for model_id, verdict, trees in decode_files(batches):
             counts = pa.array([len(trees.roots), len(trees.nodes)] if trees else [None, None], pa.int32())
             columns = {"model_id": [model_id], "verdict": [verdict], "tree_count": counts[:1], "node_count": counts[1:]}
             yield pa.record_batch(columns)
 
-    return files.mapInArrow(judge, "model_id string, verdict string, tree_count int, node_count int")
+    return files.mapInArrow(audit, "model_id string, verdict string, tree_count int, node_count int")
 
 
 def import_forests(files: DataFrame) -> DataFrame:

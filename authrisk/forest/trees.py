@@ -23,6 +23,9 @@ NO_CHILD = 0xFFFFFFFF
 SAMPLE_ROWS = 256
 EULER_GAMMA = 0.5772156649
 
+# Training stops at the height of a balanced tree. Trees from elsewhere may be far deeper.
+MAX_DEPTH = int(math.log2(SAMPLE_ROWS))
+
 # Rows times trees that descend together: few enough for the working arrays to stay in the processor's cache.
 _WALKS_PER_BLOCK = 49_152
 
@@ -82,7 +85,9 @@ class Trees:
             block = features[start : start + block_rows]
             row_offsets = np.arange(0, block.size, block.shape[1]).repeat(len(self.roots))
             slot = np.tile(2 * self.roots, len(block))
-            for _ in range(height):
+            for level in range(height):
+                if level >= MAX_DEPTH and self.is_leaf[slot >> 1].all():
+                    break
                 slot += pick(block, pick(feature_at, slot) + row_offsets) >= pick(threshold_at, slot)
                 slot = pick(next_slot, slot)
             yield slot.reshape(len(block), -1) >> 1

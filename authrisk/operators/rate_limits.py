@@ -91,7 +91,7 @@ def _spend(batch: pa.RecordBatch, bucket: Bucket, tokens: float) -> tuple[bytear
     capacity = float(np.float32(bucket.capacity))
     refills = (batch["_pause"].to_numpy() * np.float32(bucket.refill_rate)).tolist()
     openings = batch["_opening"].to_numpy(zero_copy_only=False)
-    # Storing a level in the array is what rounds it to 32 bits.
+    # Storing a level in the array is what makes it a 32-bit float.
     allowed, levels = bytearray(len(refills)), array("f", refills)
     for start, end in pairwise([0, *np.flatnonzero(~np.isnan(openings)).tolist(), len(refills)]):
         if not math.isnan(openings[start]):

@@ -1,7 +1,7 @@
 """Applying only what is new in a log. Scheduled runs and stream batches share these steps."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -76,22 +76,44 @@ class Increment:
 Step = Callable[[Increment], object]
 
 
-def advance(step: Step, logs: Mapping[str, DataFrame], inputs: Inputs, store: Store, settings: Settings) -> None:
+def advance(
+    step: Step,
+    logs: Mapping[str, DataFrame],
+    inputs: Inputs,
+    store: Store,
+    settings: Settings,
+    keep_skipped: Collection[str] = (),
+) -> None:
     """Run `step` on the rows of `logs` beyond the last `seq` that `store` has applied from each.
 
     Logs arrive in `seq` order, so a row at or below that mark is a redelivery. This one number is all it takes to
-    ignore late copies, repeated runs and repeated stream batches alike.
+    ignore late copies, repeated runs and repeated stream batches alike. For the logs in `keep_skipped` such rows go
+    to `<log>_skipped`, so that nothing is lost without trace if a sender ever breaks the order.
     """
     with store.transaction() as run:
-        fresh = {name: after(log, run.marks.get(name)) for name, log in logs.items()}
-        numbers = union_all(log.selectExpr(f"seq AS {name}") for name, log in fresh.items())
-        ends = numbers.selectExpr(*(f"max({name}) AS {name}" for name in logs)).first().asDict()
-        run.marks |= {name: run.marks.get(name) if end is None else end for name, end in ends.items()}
+        marks = {name: run.marks.get(name) for name in logs}
+        fresh = {name: after(log, marks[name]) for name, log in logs.items()}
+        skipped = {
+            f"{name}_skipped": logs[name].where(F.col("seq") <= marks[name])
+            for name in keep_skipped
+            if marks[name] is not None
+        }
+        ends = _last_seqs(fresh | skipped)
+        for name in skipped.keys() & ends.keys():
+            run.append(name, skipped[name].distinct())
+        run.marks |= {name: ends.get(name, mark) for name, mark in marks.items()}
         if run.marks != run.before.marks:
             logger.info("advancing %s from %s to %s", store.root, run.before.marks, run.marks)
             step(Increment(run, fresh, inputs, settings))
 
 
+def _last_seqs(logs: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The greatest `seq` of each log that has rows, in one job."""
+    numbers = union_all(log.selectExpr(f"seq AS {name}") for name, log in logs.items())
+    ends = numbers.selectExpr(*(f"max({name})" for name in logs)).first()
+    return {name: end for name, end in zip(logs, ends) if end is not None}
+
+
 def catch_up(step: Step, logs: Sequence[str], inputs: Inputs, store: Store, settings: Settings) -> None:
     """`advance` through the input tables named in `logs`."""
     advance(step, {name: inputs.read_checked(name) for name in logs}, inputs, store, settings)

@@ -16,7 +16,7 @@ def _with_model_folder(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs(spark, data_dir, models=f"{exported.root}/models")
 
 
-def _judged_logins(inputs: Inputs) -> DataFrame:
+def _labelled_logins(inputs: Inputs) -> DataFrame:
     """The scored logins that have a verdict. The others make history, but need not go through the forest."""
     labelled = verdicts.attach_verdicts(apply_rules(login_history(inputs.logins)), inputs.read("login_labels"))
     return decide_logins(labelled.where("is_attack IS NOT NULL"), Thresholds(), inputs.schedule)
@@ -69,12 +69,12 @@ def forest_leaf_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rules, the model and their blend separate attacks from genuine logins, by analysts' verdicts."""
-    return verdicts.detection_quality(_judged_logins(Inputs(spark, data_dir)), ["rule_score", "ml_score", "score"])
+    return verdicts.detection_quality(_labelled_logins(Inputs(spark, data_dir)), ["rule_score", "ml_score", "score"])
 
 
 def calibrate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thresholds that stop at most 1, 5, 10 and 25 percent of genuine logins, and the attacks that they catch."""
-    return verdicts.calibrate_thresholds(_judged_logins(Inputs(spark, data_dir)), [1, 5, 10, 25])
+    return verdicts.calibrate_thresholds(_labelled_logins(Inputs(spark, data_dir)), [1, 5, 10, 25])
 
 
 def train_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:

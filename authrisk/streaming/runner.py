@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from authrisk.plans.increments import Step, advance, after
 from authrisk.runtime import cached, empty_table, in_background, union_all
+from authrisk.schemas import TABLES
 from authrisk.settings import Settings
 from authrisk.sources.folder import Folder
 from authrisk.sources.inputs import Inputs
@@ -42,7 +43,7 @@ def follow(
         batch = empty_table(inputs.spark, batch.schema).union(batch)
         with cached(batch) if stateful else nullcontext():
             logs = {name: batch.where(f"_log = '{name}'").selectExpr(*own) for name, own in columns.items()}
-            advance(step, logs, inputs, store, settings)
+            advance(step, logs, inputs, store, settings, keep_skipped=logs.keys() & TABLES.keys())
 
     merged = union_all(stream.withColumn("_log", F.lit(name)) for name, stream in streams.items())
     checkpoint = f"{store.root}/_checkpoints/{'-'.join(streams)}"

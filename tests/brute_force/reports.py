@@ -251,13 +251,13 @@ class Reports(Engine):
                         depth=depths.get(at), login_count=len(reached[at]), user_count=len(users_of(reached[at]))
                     )
 
-    def judged(self):
+    def labelled(self):
         reviews = sorted(self.table("login_labels"), key=lambda row: row.label_id)
         verdicts = {row.login_seq: row.is_attack for row in reviews if row.is_attack is not None}
         return [row(is_attack=verdicts.get(row.seq)) for row in self.score_logins()]
 
     def detection_quality(self):
-        classes = grouped(self.judged(), "is_attack")
+        classes = grouped(self.labelled(), "is_attack")
         for name in ("rule_score", "ml_score", "score"):
             wins = (
                 (np.sign(attack[name] - genuine[name]) + 1) / 2
@@ -266,7 +266,7 @@ class Reports(Engine):
             yield Rec(scorer=name, attacks=len(classes[True]), genuine=len(classes[False]), auc=mean(wins))
 
     def calibrate_thresholds(self):
-        classes = grouped(self.judged(), "is_attack")
+        classes = grouped(self.labelled(), "is_attack")
 
         def stopped(is_attack, permille):
             return sum(row.score >= f32(permille / 1000) for row in classes[is_attack])
@@ -283,7 +283,7 @@ class Reports(Engine):
 
     def best_attack_probabilities(self, train_before):
         """The later logins' probabilities at the exact optimum, found by Newton's method."""
-        rows = self.judged()
+        rows = self.labelled()
         inputs = np.array([[1, *(row[name] for name in basics.FACTORS), row.ml_score] for row in rows], float)
         taught = [row.timestamp_unix < train_before and row.is_attack is not None for row in rows]
         x, y = inputs[taught], np.array([bool(row.is_attack) for row in rows])[taught]

@@ -67,7 +67,7 @@ _NUMBER = st.sampled_from([0.25, 0.5, 0.75, 3.0, 9.0, -1.0, 0.0, math.inf])
     st.lists(st.tuples(st.integers(0, 3), _INDEX, _INDEX, st.integers(0, 6), _NUMBER, _NUMBER), max_size=8),
     st.integers(1, 2),
 )
-def test_any_nodes_are_judged_and_walked_as_by_brute_force(nodes, tree_count):
+def test_any_nodes_are_validated_and_walked_as_by_brute_force(nodes, tree_count):
     body = b"".join(struct.pack("<4I2f", *node) for node in nodes)
     content = struct.pack("<4s5I8x", b"ISOF", 1, tree_count, 6, 32, zlib.crc32(body)) + body
     (verdict, trees), (wanted, plain_trees) = decode(content), basics.read_forest(content)
@@ -77,6 +77,14 @@ def test_any_nodes_are_judged_and_walked_as_by_brute_force(nodes, tree_count):
         assert trees.position[leaves[0]].tolist() == [basics.leaf_of(tree, [0.5] * 6) for tree in plain_trees]
 
 
+def test_a_very_deep_tree_is_walked_to_its_end():
+    # Each inner node sends low values on down the chain, and the others to the leaf beside it.
+    chain = [node for at in range(0, 400, 2) for node in (split(at + 2, at + 1, 0, 1 - at / 400), leaf(at))]
+    _, trees = decode(model_file([*chain, leaf(400)], STUMP))
+    (leaves,) = trees.leaves(np.array([[value] * 6 for value in (1, 0.5, 0)], np.float32))
+    assert trees.nodes["path_length"][leaves].tolist() == [[0, 2], [200, 2], [400, 1]]
+
+
 def test_files_survive_decoding_and_encoding():
     content = model_file(*(random_tree(random.Random(seed), 4) for seed in range(5)))
     assert encode(decode(content)[1]) == content

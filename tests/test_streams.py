@@ -165,3 +165,12 @@ def test_drift_starts_a_contest_that_only_a_better_model_wins(spark, tmp_path, l
     assert shifted.challenger_auc > 0.9
     last_model = shifted.challenger_id if promoted else "old"
     assert column(store.read("login_decisions"), "model_id") == ["old"] * 1200 + [last_model] * 600
+
+
+def test_a_row_that_breaks_the_arrival_order_is_set_aside(spark, tmp_path):
+    inputs, store = Inputs(spark, str(tmp_path), landing=f"{tmp_path}/landing"), Store(spark, tmp_path / "store")
+    for seq in (5, 3):
+        write_table(tmp_path / f"landing/logins/{seq}.parquet", "logins", [(seq, 1, MONDAY, 5, 0, 5, 0)])
+        drain(STREAMS["limit_rate"](inputs, store, Settings()))
+    assert column(store.read("marked_requests"), "seq") == [5]
+    assert column(store.read("logins_skipped"), "seq") == [3]
