@@ -172,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = _job_options()
     stream.add_argument("--landing", required=True, help="folder with a <table>/ for each log, where files arrive")
     stream.add_argument("--backfill", nargs="+", metavar="LOG", help="first play these logs from the input folder")
+    stream.add_argument("--state-partitions", type=int, help="parts of Spark's state store, fixed at the first start")
     stream.add_argument("--trigger-seconds", type=float, default=10, help="least time between batches")
     stream.add_argument("--until-idle", action="store_true", help="process what has arrived, then stop")
     _offer(command("stream", _run_stream, "run a stream job"), STREAMS, stream)

@@ -31,7 +31,7 @@ def verify_signatures(inputs: Inputs, store: Store, settings: Settings) -> None:
 def publish_reports(run: Transaction, records: DataFrame, classified: DataFrame) -> Future[DataFrame]:
     """Append accepted reports to `logins`, and the other records to `signed_records_quarantine` with their status."""
     is_accepted = F.col("status") == ACCEPTED
-    refused = records.join(classified.where(~is_accepted).select("seq", "status"), "seq").distinct()
+    refused = records.dropDuplicates(["seq"]).join(classified.where(~is_accepted).select("seq", "status"), "seq")
     run.append("signed_records_quarantine", refused)
     return run.append("logins", classified.where(is_accepted).select(*schemas.LOGINS.names))
 

@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from authrisk.runtime import work_folder
+from authrisk.runtime import input_bytes, work_folder
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Snapshot, Store
 from authrisk.streaming.runner import StreamJob, backfill
 
+_BYTES_PER_STATE_PARTITION = 2**21
+
 
 def run_job(
     job: Callable[[Inputs, Store, Settings], None], inputs: Inputs, settings: Settings = Settings()
@@ -24,8 +26,11 @@ def run_job(
 def run_stream(job: StreamJob, spark: SparkSession, data_dir: str, logs: Sequence[str]) -> Snapshot:
     """The tables of a stream job after the stored `logs` have been played to it in several batches."""
     folder = work_folder(spark)
-    store = Store(spark, f"{folder}/store")
-    backfill(job, logs, Inputs(spark, data_dir, landing=f"{folder}/landing"), store, Settings())
+    inputs, store = Inputs(spark, data_dir, landing=f"{folder}/landing"), Store(spark, f"{folder}/store")
+    # Every state partition costs files in every batch, and this stream's whole input is known in advance.
+    needed = 1 + sum(input_bytes(inputs.read(log)) for log in logs) // _BYTES_PER_STATE_PARTITION
+    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    backfill(job, logs, inputs, store, Settings(state_partitions=partitions))
     return store.snapshot()
 
 

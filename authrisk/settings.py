@@ -55,6 +55,7 @@ class Settings:
         seed: Fixes the samples and splits of model training.
         train_before: The epoch second that parts the logins to learn from and those to try the result on.
         drift_limit: The feature drift above which the login stream trains a new model.
+        state_partitions: How many parts a stream's state has, for good; by default one per shuffle partition.
     """
 
     thresholds: Thresholds = Thresholds()
@@ -68,6 +69,7 @@ class Settings:
     seed: int = 0
     train_before: int | None = None
     drift_limit: float = 0.1
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         check_decay_rate(self.decay_rate)

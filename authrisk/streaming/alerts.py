@@ -1,7 +1,6 @@
 """Live takeover alerts from the login and session streams."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from authrisk.analytics.takeovers import new_device_logins, takeover_alerts
 from authrisk.operators.conform import EVENT_CHECK
@@ -11,10 +10,10 @@ from authrisk.settings import Settings
 from authrisk.sources.folder import Folder
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
-from authrisk.streaming.runner import follow_logs
+from authrisk.streaming.runner import Stream, follow_logs
 
 
-def raise_takeover_alerts(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
+def raise_takeover_alerts(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Append to `takeover_alerts` whenever a sensitive action closely follows a login from a new device.
 
     The first query picks out those logins, in a store of its own. The second joins them with the actions in Spark's
@@ -43,8 +42,7 @@ def raise_takeover_alerts(inputs: Inputs, store: Store, settings: Settings) -> l
         .parquet(Folder(store.spark, novelty.root).make("new_device_logins"))
     )
     alerts = takeover_alerts(new_logins, EVENT_CHECK.accepted(inputs.stream("session_events")))
-    checkpoint = f"{store.root}/_checkpoints/alerts"
     return [
         follow_logs(pick_new_devices, ["logins"], inputs, novelty, settings),
-        alerts.writeStream.foreachBatch(append_alerts).option("checkpointLocation", checkpoint),
+        Stream("alerts", alerts, append_alerts, store, settings),
     ]

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from authrisk.forest.schedule import ModelSchedule
 from authrisk.forest.scoring import Forests
@@ -15,16 +14,16 @@ from authrisk.runtime import cut_lineage
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
-from authrisk.streaming.runner import follow_logs
+from authrisk.streaming.runner import Stream, follow_logs
 
 
-def score_logins(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
+def score_logins(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Append logins to `login_decisions` as they arrive, from the stored profiles and one model throughout."""
     model = inputs.schedule.current() if settings.model_id is None else login_model(inputs, settings)
     return [follow_logs(partial(apply_logins, model=model, seeded=True), ["logins"], inputs, store, settings)]
 
 
-def swap_models(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
+def swap_models(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Append logins to `login_decisions` while taking up load requests; failed ones go to `failed_model_loads`.
 
     A request must not arrive after a login with a greater `seq`. Profiles start empty and outlive every swap.
@@ -67,7 +66,7 @@ def _with_plain_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("model_id", F.expr("substring(model_id, instr(model_id, ':') + 1)"))
 
 
-def limit_rate(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
+def limit_rate(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Append logins to `marked_requests` as allowed or throttled, by a bucket per address or other key."""
     key = settings.limit_by or "ip_hash"
 

@@ -4,12 +4,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from authrisk.plans.increments import Step, advance, after
 from authrisk.runtime import cached, empty_table, in_background, union_all
@@ -19,7 +21,38 @@ from authrisk.sources.folder import Folder
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 
-StreamJob = Callable[[Inputs, Store, Settings], list[DataStreamWriter]]
+_starting = Lock()
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A streaming query that hands every micro-batch of `rows` to `apply_batch`, and can be started many times."""
+
+    name: str
+    rows: DataFrame
+    apply_batch: Callable[[DataFrame, int], None]
+    store: Store
+    settings: Settings
+    output_mode: str = "append"
+
+    def start(self, **trigger: bool | str) -> StreamingQuery:
+        """Start the query, or resume it from its checkpoint in the store's folder."""
+        writer = self.rows.writeStream.foreachBatch(self.apply_batch).outputMode(self.output_mode).trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
+        if self.settings.state_partitions is None:
+            return writer.start()
+        # A query takes the number of its state partitions from the session at its start, and from nowhere else.
+        conf, setting = self.rows.sparkSession.conf, "spark.sql.shuffle.partitions"
+        with _starting:
+            usual = conf.get(setting)
+            conf.set(setting, self.settings.state_partitions)
+            try:
+                return writer.start()
+            finally:
+                conf.set(setting, usual)
+
+
+StreamJob = Callable[[Inputs, Store, Settings], list[Stream]]
 
 
 def follow(
@@ -29,7 +62,7 @@ def follow(
     store: Store,
     settings: Settings,
     stateful: bool = False,
-) -> DataStreamWriter:
+) -> Stream:
     """A query that applies `step` to every micro-batch of `streams`, each of which must arrive in `seq` order.
 
     A batch is one commit of the store, progress included, so a batch that Spark repeats after a stop changes nothing.
@@ -46,28 +79,27 @@ def follow(
             advance(step, logs, inputs, store, settings, keep_skipped=logs.keys() & TABLES.keys())
 
     merged = union_all(stream.withColumn("_log", F.lit(name)) for name, stream in streams.items())
-    checkpoint = f"{store.root}/_checkpoints/{'-'.join(streams)}"
-    return merged.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    return Stream("-".join(streams), merged, apply_batch, store, settings, "update" if stateful else "append")
 
 
-def follow_logs(step: Step, logs: Sequence[str], inputs: Inputs, store: Store, settings: Settings) -> DataStreamWriter:
+def follow_logs(step: Step, logs: Sequence[str], inputs: Inputs, store: Store, settings: Settings) -> Stream:
     """`follow` the landing folders of the named logs."""
     return follow(step, {name: inputs.stream(name) for name in logs}, inputs, store, settings)
 
 
-def drain(queries: Sequence[DataStreamWriter]) -> None:
+def drain(queries: Sequence[Stream]) -> None:
     """Process what has arrived, then stop."""
     for query in queries:
-        query.trigger(availableNow=True).start().awaitTermination()
+        query.start(availableNow=True).awaitTermination()
 
 
 @contextmanager
-def running(queries: Sequence[DataStreamWriter], trigger_seconds: float) -> Iterator[list[StreamingQuery]]:
+def running(queries: Sequence[Stream], trigger_seconds: float) -> Iterator[list[StreamingQuery]]:
     """Keep the queries going, with a batch every `trigger_seconds` at most, until the block ends."""
     started = []
     try:
         for query in queries:
-            started.append(query.trigger(processingTime=f"{trigger_seconds} seconds").start())
+            started.append(query.start(processingTime=f"{trigger_seconds} seconds"))
         yield started
     finally:
         for query in started:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from authrisk.functions.clock import period_start
 from authrisk.operators.logins import LoginModel
@@ -15,7 +14,7 @@ from authrisk.runtime import union_all
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
-from authrisk.streaming.runner import follow
+from authrisk.streaming.runner import Stream, follow
 
 TRAFFIC = ("logins", "session_events")
 
@@ -25,7 +24,7 @@ def wall_clock(spark: SparkSession) -> DataFrame:
     return spark.readStream.format("rate").option("numPartitions", 1).load()
 
 
-def serve(inputs: Inputs, store: Store, settings: Settings, clock: DataFrame | None = None) -> list[DataStreamWriter]:
+def serve(inputs: Inputs, store: Store, settings: Settings, clock: DataFrame | None = None) -> list[Stream]:
     """Append all traffic to `decisions`; at every tick, fade all risk and save `user_profiles` whole, even when idle.
 
     Ticks fall on multiples of the tick interval. Those that fell while the service was down are applied when it

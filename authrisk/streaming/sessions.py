@@ -1,7 +1,6 @@
 """Streams over the session log. No action is ever dropped for being late, so none of them has a watermark."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from authrisk.analytics.decisions import hourly_decision_counts
 from authrisk.operators import risk
@@ -12,15 +11,15 @@ from authrisk.plans.scoring import apply_session_events, last_new_actions
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Snapshot, Store
-from authrisk.streaming.runner import follow_logs
+from authrisk.streaming.runner import Stream, follow_logs
 
 
-def score_session_events(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
+def score_session_events(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Append actions to `session_decisions` as they arrive, continuing from the stored sessions."""
     return [follow_logs(apply_session_events, ["session_events"], inputs, store, settings)]
 
 
-def upsert_profiles(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
+def upsert_profiles(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Keep `user_profiles` current from the login and session streams, either of which may run ahead."""
 
     def step(new: Increment) -> None:
@@ -30,7 +29,7 @@ def upsert_profiles(inputs: Inputs, store: Store, settings: Settings) -> list[Da
     return [follow_logs(step, ["logins", "session_events"], inputs, store, settings)]
 
 
-def count_decisions(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
+def count_decisions(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Keep `hourly_decisions` current for a dashboard; a late action corrects the hour that it belongs to."""
 
     def step(new: Increment) -> None:
@@ -41,7 +40,7 @@ def count_decisions(inputs: Inputs, store: Store, settings: Settings) -> list[Da
     return [follow_logs(step, ["session_events"], inputs, store, settings)]
 
 
-def expire_sessions(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
+def expire_sessions(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Keep `activity_spells` current: sessions cut at long pauses, with velocity starting afresh after each."""
 
     def step(new: Increment) -> None:
@@ -53,7 +52,7 @@ def expire_sessions(inputs: Inputs, store: Store, settings: Settings) -> list[Da
     return [follow_logs(step, ["session_events"], inputs, store, settings)]
 
 
-def track_user_risk(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
+def track_user_risk(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Keep `latest_risks` and `decay_ticks`, from which `live_user_risk` gives everyone's decayed risk.
 
     Decay is applied on reading. A tick therefore rewrites no user, and either stream may run ahead of the other.

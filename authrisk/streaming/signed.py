@@ -1,7 +1,5 @@
 """Verifying and decoding signed login reports as they arrive."""
 
-from pyspark.sql.streaming import DataStreamWriter
-
 from authrisk.operators import signed
 from authrisk.plans.guards import publish_reports
 from authrisk.plans.increments import Increment
@@ -9,10 +7,10 @@ from authrisk.runtime import cut_lineage
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
-from authrisk.streaming.runner import follow
+from authrisk.streaming.runner import Stream, follow
 
 
-def ingest_signed_logins(inputs: Inputs, store: Store, settings: Settings) -> list[DataStreamWriter]:
+def ingest_signed_logins(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Append accepted reports to `logins`, and forged, replayed and malformed ones to `signed_records_quarantine`.
 
     Spark's state store remembers the first `seq` of every valid report for good, since a replay may come at any
@@ -27,4 +25,4 @@ def ingest_signed_logins(inputs: Inputs, store: Store, settings: Settings) -> li
         publish_reports(new.run, records.drop("status"), cut_lineage(classified))
 
     streams = {"signed_records": verified, "originals": originals.select("seq")}
-    return [follow(step, streams, inputs, store, settings, stateful=True).outputMode("update")]
+    return [follow(step, streams, inputs, store, settings, stateful=True)]
