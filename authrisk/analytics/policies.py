@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authrisk.analytics.decisions import OUTCOME_COUNTS, SOURCES
@@ -22,12 +22,14 @@ from authrisk.settings import Bucket, Settings
 NEGLIGIBLE_RISK = 1e-30
 
 
-def _listed(configs: DataFrame) -> list[Row]:
-    """Candidate settings multiply the work, so a table too long to have been written by hand is refused."""
+def _under_each(rows: DataFrame, configs: DataFrame) -> DataFrame:
+    """Every row once per candidate configuration: in place if those are few, else shard by shard."""
     listed = collect_if_small(configs)
-    if listed is None:
-        raise ValueError("too many candidate configurations; raise spark.authrisk.broadcastRows to try them all")
-    return listed
+    if listed is not None:
+        return rows.select("*", F.inline(literal_rows(listed, configs.schema)))
+    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_shard = configs.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS _shard")
+    return rows.selectExpr("*", f"pmod(hash(*), {shards}) AS _shard").join(per_shard, "_shard").drop("_shard")
 
 
 def policy_replay(
@@ -44,22 +46,24 @@ def policy_replay(
         "score_threshold_mfa",
         "score_threshold_block",
     )
-    listed = _listed(sound)
-    under_each_model = forests.each({config.loaded_id for config in listed})
+    model_ids = [model_id for (model_id,) in sound.select("loaded_id").distinct().collect()]
+    scored_logins = score_logins(logins, settings, forests.each(model_ids))
+    # Actions have few distinct scores, so they are counted before they are tried under each configuration.
+    event_scores = score_session_events(events).groupBy("score").count()
     scores = union_all(
         [
-            score_logins(logins, settings, under_each_model).selectExpr("'login' AS source", "model_id", "score"),
-            score_session_events(events).selectExpr("'session' AS source", "score"),
-            listed_values(logins.sparkSession, "source", SOURCES),
+            scored_logins.selectExpr("'login' AS source", "model_id", "score", "1L AS count"),
+            event_scores.selectExpr("'session' AS source", "score", "count"),
+            listed_values(logins.sparkSession, "source", SOURCES).selectExpr("source", "0L AS count"),
         ]
     )
-    score = F.col("score")
-    decision = rules.decide_between(score, F.col("score_threshold_mfa"), F.col("score_threshold_block"))
+    decision = rules.decide_between(F.col("score"), F.col("score_threshold_mfa"), F.col("score_threshold_block"))
+    counts = {name: F.when(decision == value, F.col("count")).otherwise(0) for name, value in OUTCOME_COUNTS.items()}
     return (
-        scores.select("*", F.inline(literal_rows(listed, sound.schema)))
-        .where("source = 'session' OR score IS NULL OR model_id <=> loaded_id")
+        _under_each(scores, sound)
+        .where("source = 'session' OR count = 0 OR model_id <=> loaded_id")
         .groupBy("config_id", "source", F.isnotnull("loaded_id").alias("model_loaded"))
-        .agg(*(F.count(F.when(decision == value, score)).alias(name) for name, value in OUTCOME_COUNTS.items()))
+        .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
     )
 
 
@@ -68,7 +72,7 @@ def clock_decay_by_config(risks: DataFrame, configs: DataFrame, moment: int) ->
     sound = check_configs(configs).where("decay_fault IS NULL").select("config_id", "decay_rate", "tick_interval_sec")
     ticks = F.expr(f"greatest({int(moment)}L DIV tick_interval_sec - last_event_time DIV tick_interval_sec, 0)")
     score = F.col("current_risk_score") * F.pow(rules.float32(1) - F.col("decay_rate"), ticks)
-    return risks.select("*", F.inline(literal_rows(_listed(sound), sound.schema))).select(
+    return _under_each(risks, sound).select(
         "config_id",
         "user_id",
         ticks.alias("ticks"),

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from authrisk.functions.profile_records import RECORD_BYTES
 from authrisk.functions.rules import event_type_name
 from authrisk.runtime import as_column
+from authrisk.schemas import LOGINS, SESSION_EVENTS
 
 ACCEPTED = "accepted"
 
@@ -87,6 +88,16 @@ RESTORE_CHECK = LogCheck(
 CHECKS = {"logins": LOGIN_CHECK, "session_events": EVENT_CHECK, "profile_restores": RESTORE_CHECK}
 
 
+def login_events(log: DataFrame, columns: Mapping[str, Column | str] | None = None) -> DataFrame:
+    """The logins in a table or stream of any shape that are fit to score. `columns` is as in `to_schema`."""
+    return LOGIN_CHECK.accepted(to_schema(log, LOGINS, columns))
+
+
+def session_events(log: DataFrame, columns: Mapping[str, Column | str] | None = None) -> DataFrame:
+    """The actions in a table or stream of any shape that are fit to score. `columns` is as in `to_schema`."""
+    return EVENT_CHECK.accepted(to_schema(log, SESSION_EVENTS, columns))
+
+
 def once(log: DataFrame, *columns: Column | str) -> DataFrame:
     """`seq` and the given columns, without redelivered copies. Naming the columns keeps the shuffle narrow."""
     return log.select("seq", *columns).distinct()

@@ -21,6 +21,8 @@ from authrisk.operators.hot_keys import LANE, SLICE, HotKeys, find_hot_keys
 from authrisk.runtime import as_column, is_small, partition_by, union_all
 from authrisk.schemas import ARRIVAL_ORDER
 
+_RESTARTS = "_restarts"
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -117,7 +119,7 @@ class Timeline:
 
     def rows(self) -> DataFrame:
         """All rows as a plain DataFrame."""
-        return union_all(part.drop(LANE, SLICE, "_restarts") for part in (self.ordinary, self.hot) if part is not None)
+        return union_all(part.drop(LANE, SLICE, _RESTARTS) for part in (self.ordinary, self.hot) if part is not None)
 
     def aggregate(self, *columns: Column, by: Sequence[Column | str] = ()) -> DataFrame:
         """One row per history, or per history and `by`. Only the partial results of hot keys are shuffled again."""
@@ -145,8 +147,8 @@ class Timeline:
 
     def restart_at(self, condition: Column) -> "Timeline":
         """Begin a new history at every row that meets `condition`."""
-        numbered = self.through(_restarts=total(F.when(condition, 1).otherwise(0)))
-        return replace(numbered, group=(*self.group, "_restarts"))
+        numbered = self.through(**{_RESTARTS: total(F.when(condition, 1).otherwise(0))})
+        return replace(numbered, group=(*self.group, _RESTARTS))
 
     def lookup(self, table: DataFrame) -> "Timeline":
         """Left-join a table that has at most one row per key, without shuffling the log again."""

@@ -86,9 +86,17 @@ def test_empty_tables(name, on_nothing, empty_dir, brute_force):
 
 @pytest.mark.parametrize(
     "name",
-    ["score_logins", "model_as_of", "forest_leaf_coverage", "decay_risk", "risk_levels_by_tick", "verify_signatures"],
+    [
+        "score_logins",
+        "model_as_of",
+        "forest_leaf_coverage",
+        "decay_risk",
+        "risk_levels_by_tick",
+        "verify_signatures",
+        "clock_decay_by_config",
+    ],
 )
-def test_models_ticks_and_keys_too_large_to_broadcast(name, without_broadcasts, awkward_dir, brute_force):
+def test_side_tables_too_large_to_broadcast(name, without_broadcasts, awkward_dir, brute_force):
     assert_rows(without_broadcasts[name].result(), getattr(brute_force(awkward_dir), name)())
 
 

@@ -9,7 +9,7 @@ from authrisk.forest.scoring import Forests
 from authrisk.functions import bloom, clock, rules
 from authrisk.functions.features import unsigned_mod
 from authrisk.functions.moments import Sums
-from authrisk.operators.conform import EVENT_CHECK, to_schema
+from authrisk.operators.conform import login_events, session_events, to_schema
 from authrisk.operators.logins import login_history, score_logins
 from authrisk.operators.profiles import build_profiles, export_profiles, running_login_stats
 from authrisk.operators.sessions import score_session_events
@@ -121,7 +121,7 @@ def test_session_velocity(spark):
         (11, 2, 99, 0.1),
     ]
     rows = [(seq, session, 1, code, time) for seq, (session, time, code, _) in enumerate(cases)]
-    scored = score_session_events(EVENT_CHECK.accepted(table(spark, "session_events", rows)))
+    scored = score_session_events(session_events(table(spark, "session_events", rows)))
     assert column(scored, "score") == pytest.approx([score for *_, score in cases], abs=1e-6)
 
 
@@ -154,6 +154,8 @@ def test_a_foreign_log_can_be_brought_to_the_login_schema(spark):
     conformed = to_schema(foreign, schemas.LOGINS, sources)
     assert conformed.schema.simpleString() == schemas.LOGINS.simpleString()
     assert tuple(conformed.first()) == (1, 42, 5, 5, 0, 0, None)
+    assert login_events(foreign, sources).isEmpty()
+    assert login_events(foreign, sources | {"failed_attempts": F.lit(0)}).count() == 1
 
 
 @pytest.mark.parametrize(
