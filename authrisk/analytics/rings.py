@@ -7,7 +7,7 @@ from authrisk.functions.rules import BLOCK
 from authrisk.operators.conform import with_user
 from authrisk.operators.graph import connected_components, nearest_origins
 from authrisk.operators.timeline import Timeline
-from authrisk.runtime import cut_lineage
+from authrisk.runtime import write_aside
 
 # A device with more users than this is a public one, such as a kiosk or a stock fingerprint, and links nobody.
 MOST_PRIVATE_USERS = 20
@@ -33,7 +33,7 @@ def device_links(logins: DataFrame, most_users: int = MOST_PRIVATE_USERS) -> Dat
 
 def shared_device_rings(logins: DataFrame) -> DataFrame:
     """Every linked user with their ring: its smallest user, and how many users and devices it has."""
-    links = cut_lineage(connected_components(device_links(logins)))
+    links = write_aside(connected_components(device_links(logins)))
     rings = links.groupBy("component").agg(
         F.min("node").alias("ring_id"),
         F.count_distinct("node").alias("ring_size"),

@@ -1,7 +1,7 @@
 """Connectivity among accounts that share things.
 
 A graph is a table of distinct links (`node`, `hub`): nodes on the same hub are neighbours. Pairs of neighbours are
-never listed. Every pass is checkpointed, so plans stay short and a lost executor costs at most one pass.
+never listed. Every pass is written out, so plans stay short and a lost executor costs at most one pass.
 
 Every pass also shrinks the graph. Once a count shows that no more than `spark.authrisk.taskGraphLinks` links are left,
 one task finishes that remainder, so the tail of a long chain does not cost a Spark job per link.
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authrisk.runtime import cut_lineage, size_limit, union_all
+from authrisk.runtime import size_limit, union_all, write_aside
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,16 +25,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     few_links = size_limit(links.sparkSession, "taskGraphLinks")
     anchors = links.groupBy("hub").agg(F.min("node").alias("component"))
-    labelled = cut_lineage(links.join(anchors, "hub"))
+    labelled = write_aside(links.join(anchors, "hub"))
     edges = labelled.where("node <> component").selectExpr("node AS a", "component AS b")
 
     merges = []
     while not merges or edges.count() > few_links:
         candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, new)")
         rank = F.xxhash64(F.lit(len(merges)), "new")
-        merges.append(cut_lineage(candidates.groupBy("old").agg(F.min_by("new", rank).alias("new"))))
+        merges.append(write_aside(candidates.groupBy("old").agg(F.min_by("new", rank).alias("new"))))
         merged = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1]).where("a <> b")
-        edges = cut_lineage(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = write_aside(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     # Later merges are ever smaller, so they are composed from the last to the first.
     composed = edges.groupBy().applyInPandas(_merge_remainder, "old long, new long")
@@ -55,14 +55,14 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     that it has crossed.
     """
     few_links = size_limit(links.sparkSession, "taskGraphLinks")
-    frontier = cut_lineage(origins.selectExpr("node", "node AS origin"))
+    frontier = write_aside(origins.selectExpr("node", "node AS origin"))
     layers = [frontier]
     while len(layers) == 1 or links.count() > few_links:
         if frontier.isEmpty():
             return _with_hops(layers)
         crossed = links.join(frontier, "node").groupBy("hub").agg(F.min("origin").alias("origin"))
-        onward = cut_lineage(links.join(frontier, "node", "left_anti").join(crossed, "hub", "left"))
-        frontier = onward.where("origin IS NOT NULL").groupBy("node").agg(F.min("origin").alias("origin"))
+        onward = write_aside(links.join(frontier, "node", "left_anti").join(crossed, "hub", "left"))
+        frontier = write_aside(onward.where("origin IS NOT NULL").groupBy("node").agg(F.min("origin").alias("origin")))
         links = onward.where("origin IS NULL").select("node", "hub")
         layers.append(frontier)
 

@@ -121,3 +121,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_aside(rows: DataFrame) -> DataFrame:
+    """`cut_lineage` for loops, through a Parquet table, which has its true size.
+
+    A checkpoint keeps the size that the planner guessed. Joins multiply those guesses, so after some passes of a loop
+    they have millions of digits, and planning stalls.
+    """
+    path = work_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ import pytest
 
 from authrisk.analytics.rings import device_links
 from authrisk.operators.graph import connected_components, nearest_origins
+from authrisk.runtime import input_bytes
 from tests.brute_force.basics import grouped
 from tests.compare import assert_rows
 
@@ -26,8 +27,9 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark, set_limits, task_
     set_limits(taskGraphLinks=task_links)
     line = random.Random(0).sample(range(-100, 100), 200)
     star = [(2**63 - 1, node) for node in range(1000, 1100)]
-    found = connected_components(links_of(spark, chain(line) + star + [(500, 501, 502)])).collect()
-    components = [{link.node for link in links} for links in grouped(found, "component").values()]
+    found = connected_components(links_of(spark, chain(line) + star + [(500, 501, 502)]))
+    assert input_bytes(found) < 2**20, "size estimates should not compound from pass to pass"
+    components = [{link.node for link in links} for links in grouped(found.collect(), "component").values()]
     assert sorted(components, key=len) == [{500, 501, 502}, {2**63 - 1, *range(1000, 1100)}, set(line)]
 
 
