@@ -19,9 +19,8 @@ class ModelSchedule:
     def __init__(self, forests: Forests, loads: DataFrame) -> None:
         succeeds = F.equal_null(F.col("model_id").isin(forests.ids), F.lit(True))
         self.forests = forests
-        self.successes = loads.where(succeeds).select("seq", "model_id")
         self._failures = loads.where(~succeeds)
-        self._swaps = Milestones(self.successes)
+        self._swaps = Milestones(loads.where(succeeds).select("seq", "model_id"))
 
     def assign(self, logins: DataFrame) -> DataFrame:
         """Add the `model_id` in force at each row's `seq`, and the `load_seq` that brought it in."""

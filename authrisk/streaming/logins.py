@@ -43,25 +43,33 @@ class _BatchModels:
     """
 
     def __init__(self, new: Increment) -> None:
-        own_name = F.expr("concat(seq, ':', model_id)")
-        requests, earlier = new.logs["model_loads"].distinct(), new.run.before.get("live_models")
-        copies = requests.join(new.inputs.read("model_files"), "model_id").withColumn("model_id", own_name)
-        loads = requests.withColumn("model_id", own_name)
-        if earlier is not None:
-            copies, loads = copies.unionByName(earlier), loads.unionByName(earlier.drop("file_bytes"))
-        copies = cut_lineage(copies)
-        self._schedule = ModelSchedule(Forests(copies), loads)
-
-        new.run.append("failed_model_loads", _with_plain_name(self._schedule.failed_loads()))
-        valid = copies.where(F.col("model_id").isin(self._schedule.forests.ids))
-        in_force = valid.where(F.col("seq") < F.lit(new.run.marks["logins"])).agg(F.max("seq")).scalar()
-        new.run.replace("live_models", valid.where(F.coalesce(F.col("seq") >= in_force, F.lit(True))))
+        earlier = new.run.before.get("live_models")
+        if earlier is None or new.has_rows("model_loads"):
+            self._schedule = _take_up_requests(new, earlier)
+        else:
+            self._schedule = ModelSchedule(Forests(earlier), earlier)
 
     def score(self, logins: DataFrame) -> DataFrame:
         """Add `model_id` and `ml_score`."""
         return _with_plain_name(self._schedule.score(logins))
 
 
+def _take_up_requests(new: Increment, earlier: DataFrame | None) -> ModelSchedule:
+    own_name, requests = F.expr("concat(seq, ':', model_id)"), new.logs["model_loads"].distinct()
+    copies = requests.join(new.inputs.read("model_files"), "model_id").withColumn("model_id", own_name)
+    loads = requests.withColumn("model_id", own_name)
+    if earlier is not None:
+        copies, loads = copies.unionByName(earlier), loads.unionByName(earlier.drop("file_bytes"))
+    copies = cut_lineage(copies)
+    schedule = ModelSchedule(Forests(copies), loads)
+
+    new.run.append("failed_model_loads", _with_plain_name(schedule.failed_loads()))
+    valid = copies.where(F.col("model_id").isin(schedule.forests.ids))
+    in_force = valid.where(F.col("seq") < F.lit(new.run.marks["logins"])).agg(F.max("seq")).scalar()
+    new.run.replace("live_models", valid.where(F.coalesce(F.col("seq") >= in_force, F.lit(True))))
+    return schedule
+
+
 def _with_plain_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("model_id", F.expr("substring(model_id, instr(model_id, ':') + 1)"))
 
