@@ -50,7 +50,7 @@ def _is_safe_to_walk(trees: Trees) -> bool:
         and (inner["feature_index"] < len(FEATURES)).all()
         and np.isfinite(inner["threshold"]).all()
         and np.isfinite(leaves["path_length"]).all()
-        and trees.height() is not None
+        and not trees.has_cycle()
     )
 
 

@@ -49,15 +49,15 @@ class Trees:
         # A leaf is its own child, so walks of unequal length can advance in step.
         self.children = np.where(self.is_leaf[:, None], index[:, None], stored)
 
-    def height(self) -> int | None:
-        """The most links on any path, found by peeling off nodes without a parent; None if links form a cycle."""
+    def has_cycle(self) -> bool:
+        """Whether any links, reachable or not, are left after peeling off nodes without a parent again and again."""
         parents = np.bincount(self.children[~self.is_leaf].ravel(), minlength=len(self.nodes))
-        layer, layers = np.flatnonzero(parents == 0), 0
+        layer = np.flatnonzero(parents == 0)
         while len(layer):
             below, links = np.unique(self.children[layer[~self.is_leaf[layer]]], return_counts=True)
             parents[below] -= links
-            layer, layers = below[parents[below] == 0], layers + 1
-        return None if parents.any() else layers - 1
+            layer = below[parents[below] == 0]
+        return bool(parents.any())
 
     def depths(self) -> np.ndarray:
         """The least number of links from the root to each node, or -1 if it cannot be reached."""
@@ -77,7 +77,7 @@ class Trees:
         # Every node has two slots, one per outcome of its split, so adding the outcome selects the child.
         feature_at = np.where(self.is_leaf, 0, self.nodes["feature_index"]).astype(np.intp).repeat(2)
         threshold_at = self.nodes["threshold"].repeat(2)
-        next_slot, height = 2 * self.children.ravel(), self.height()
+        next_slot = 2 * self.children.ravel()
         # All indexes are in range; "wrap" is merely NumPy's fastest way to look them up.
         pick = partial(np.take, mode="wrap")
         block_rows = max(1, _WALKS_PER_BLOCK // len(self.roots))
@@ -85,7 +85,7 @@ class Trees:
             block = features[start : start + block_rows]
             row_offsets = np.arange(0, block.size, block.shape[1]).repeat(len(self.roots))
             slot = np.tile(2 * self.roots, len(block))
-            for level in range(height):
+            for level in range(len(self.nodes)):
                 if level >= MAX_DEPTH and self.is_leaf[slot >> 1].all():
                     break
                 slot += pick(block, pick(feature_at, slot) + row_offsets) >= pick(threshold_at, slot)

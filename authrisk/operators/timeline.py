@@ -152,7 +152,8 @@ class Timeline:
 
     def lookup(self, table: DataFrame) -> "Timeline":
         """Left-join a table that has at most one row per key, without shuffling the log again."""
-        table = table.withColumn(LANE, F.xxhash64(*self.group[1:]))
+        key = (F.col(name).cast(self.ordinary.schema[name].dataType) for name in self.group[1:])
+        table = table.withColumn(LANE, F.xxhash64(*key))
         ordinary = self.ordinary.join(table, list(self.group), "left")
         if self.hot is None:
             return replace(self, ordinary=ordinary)

@@ -68,6 +68,11 @@ def test_lookup_neither_loses_nor_multiplies_rows(spark, log, sliced):
     assert_rows(found.rows(), [row(name=names.get(row.key)) for row in log])
 
 
+def test_lookup_matches_keys_of_a_narrower_type(spark):
+    timeline = Timeline.of(spark.sql("SELECT 1L AS seq, 7L AS key"), "key")
+    assert timeline.lookup(spark.sql("SELECT 7 AS key, 'found' AS name")).rows().first().name == "found"
+
+
 def test_as_of_join_ignores_a_row_at_the_same_place(spark):
     rows = spark.sql("FROM VALUES (1, 5), (1, 6), (2, 7) AS rows(key, seq)")
     others = spark.sql("FROM VALUES (1, 2, 'old'), (1, 5, 'new') AS others(key, seq, name)")
