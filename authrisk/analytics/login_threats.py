@@ -68,14 +68,11 @@ def unusual_login_hours(
     )
 
 
-def blocked_device_retries(scored_logins: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Devices that were blocked on first sight and later got further, since a blocked login teaches the profile too.
-
-    `sized_by` is the unscored log, if that is cheaper to sample than `scored_logins`.
-    """
+def blocked_device_retries(scored_logins: DataFrame) -> DataFrame:
+    """Devices that were blocked on first sight and later got further, since a blocked login teaches the filter."""
     got_further = F.col("decision") != BLOCK
     attempts = scored_logins.select("user_id", "device_hash", "seq", "timestamp_unix", "decision")
-    histories = Timeline.of(attempts, "user_id", "device_hash", sized_by=sized_by).before(
+    histories = Timeline.of(attempts, "user_id", "device_hash").before(
         got_further_before=greatest(got_further),
         blocks_before=row_count(),
         blocked_seq=earliest("seq"),
@@ -96,16 +93,15 @@ def blocked_device_retries(scored_logins: DataFrame, sized_by: DataFrame | None
     )
 
 
-def challenge_streaks(scored_logins: DataFrame, sized_by: DataFrame | None = None, least_logins: int = 5) -> DataFrame:
+def challenge_streaks(scored_logins: DataFrame, least_logins: int = 5) -> DataFrame:
     """Unbroken runs of a user's logins that were all challenged or blocked.
 
     Either someone is wearing the user down with second-factor prompts, or the settings are locking them out.
-    `sized_by` is the unscored log, if that is cheaper to sample than `scored_logins`.
     """
     attempts = with_user(scored_logins).select("user_id", "seq", "decision", "device_hash")
     is_allowed = F.col("decision") == ALLOW
     streaks = (
-        Timeline.of(attempts, "user_id", sized_by=sized_by)
+        Timeline.of(attempts, "user_id")
         .through(allowed_seq=greatest(F.when(is_allowed, F.col("seq"))))
         .where(~is_allowed)
         .aggregate(

@@ -9,6 +9,7 @@ from authrisk.functions.rules import BLOCK, decide
 from authrisk.operators.conform import with_both_ids, with_user
 from authrisk.operators.sessions import risk_velocity
 from authrisk.operators.timeline import Timeline, join_earlier, latest, row_count, total
+from authrisk.runtime import reusable
 from authrisk.settings import Thresholds
 
 
@@ -32,11 +33,8 @@ def session_risk_summary(scored_events: DataFrame, thresholds: Thresholds = Thre
     )
 
 
-def session_login_context(events: DataFrame, scored_logins: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Each session's first action, with the last login of its user that arrived before it, if any.
-
-    `sized_by` is both unscored logs together, if those are cheaper to sample.
-    """
+def session_login_context(events: DataFrame, scored_logins: DataFrame) -> DataFrame:
+    """Each session's first action, with the last login of its user that arrived before it, if any."""
     openings = (
         with_both_ids(events)
         .groupBy("session_id")
@@ -49,7 +47,7 @@ def session_login_context(events: DataFrame, scored_logins: DataFrame, sized_by:
     logins = with_user(scored_logins).selectExpr(
         "user_id", "seq", "struct(seq, decision, known_device, timestamp_unix) AS login"
     )
-    return join_earlier(openings, logins, "user_id", sized_by=sized_by, login=latest("login")).selectExpr(
+    return join_earlier(reusable(openings), logins, "user_id", login=latest("login")).selectExpr(
         "session_id",
         "user_id",
         "seq AS first_seq",
@@ -131,7 +129,7 @@ def session_bytes_outliers(events: DataFrame, least_history: int = 5, sigmas: in
     """Sessions that move more than `sigmas` standard deviations above the user's earlier sessions."""
     volume = F.col("total_bytes")
     history = Sums(F.col("history_count"), F.col("history_total"), F.col("history_squares"))
-    compared = Timeline.of(_session_volumes(events), "user_id", sized_by=events).before(
+    compared = Timeline.of(reusable(_session_volumes(events)), "user_id").before(
         history_count=row_count(), history_total=total(volume.cast(WIDE)), history_squares=total("squared_bytes")
     )
     return (

@@ -68,7 +68,7 @@ def takeover_sequences(new_logins: DataFrame, events: DataFrame, within_seconds:
     )
     newest_first = ("age", "is_reading", "tie_break")
     read = (
-        Timeline.of(union_all([actions, readings]), "user_id", order=newest_first, sized_by=actions)
+        Timeline.of(union_all([actions, readings]), "user_id", order=newest_first)
         .through(exports=total(F.expr("int(exported IS NOT NULL)")), bytes=total(F.zeroifnull("exported")))
         .through(change=latest(F.expr("if(change_seq IS NULL, NULL, struct(change_seq, exports, bytes))")))
         .where("is_reading")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from authrisk.analytics.decisions import decision_log
 from authrisk.functions.rules import BLOCK, RISK_LEVELS
-from authrisk.operators.conform import with_both_ids
+from authrisk.operators.conform import with_both_ids, with_user
 from authrisk.operators.logins import LoginModel, score_logins
 from authrisk.operators.milestones import Milestones
 from authrisk.operators.risk import decayed
@@ -46,24 +45,34 @@ def risk_levels_by_tick(scored_events: DataFrame, ticks: DataFrame, rate: float)
     return numbered.join(per_tick, "tick", "left").fillna(0, list(levels)).drop("tick")
 
 
+def action_totals(scored_events: DataFrame) -> DataFrame:
+    """In one pass, each user's `blocked_events` and, unless all their actions failed closed, their latest risk."""
+    sets_risk = F.when(F.isnotnull("session_id"), F.col("seq"))
+    return (
+        with_user(scored_events)
+        .groupBy("user_id")
+        .agg(
+            F.max(sets_risk).alias("last_seq"),
+            F.max_by("score", sets_risk).alias("current_risk_score"),
+            F.count_if(F.col("decision") == BLOCK).alias("blocked_events"),
+        )
+    )
+
+
 def top_risky_users(
-    decayed_risks: DataFrame, logins: DataFrame, model: LoginModel | None, scored_events: DataFrame, count: int = 100
+    decayed_risks: DataFrame, totals: DataFrame, logins: DataFrame, model: LoginModel | None, count: int = 100
 ) -> DataFrame:
-    """The `count` users with the highest `decay_risk`, with how many of all their logins and actions were blocked.
+    """The `count` users with the highest `decay_risk`, with their blocked logins and, from `action_totals`, actions.
 
     A login's decision depends on no other user, so only the listed users' logins are scored.
     """
     riskiest_first = [F.desc("decayed_score"), F.asc("user_id")]
     rank = F.row_number().over(Window.orderBy(*riskiest_first)).alias("risk_rank")
     top = cut_lineage(decayed_risks.orderBy(*riskiest_first).limit(count).select("user_id", rank, "decayed_score"))
-    listed = F.broadcast(top.select("user_id"))
-    blocks = (
-        decision_log(score_logins(logins.join(listed, "user_id"), model=model), scored_events.join(listed, "user_id"))
-        .where(F.col("decision") == BLOCK)
-        .groupBy("user_id")
-        .agg(
-            F.expr("count_if(source = 'login') AS blocked_logins"),
-            F.expr("count_if(source = 'session') AS blocked_events"),
-        )
+    scored_logins = score_logins(logins.join(F.broadcast(top), "user_id", "left_semi"), model=model)
+    blocked = scored_logins.groupBy("user_id").agg(F.count_if(F.col("decision") == BLOCK).alias("blocked_logins"))
+    return (
+        top.join(blocked, "user_id", "left")
+        .join(totals.select("user_id", "blocked_events"), "user_id", "left")
+        .fillna(0, ["blocked_logins", "blocked_events"])
     )
-    return top.join(blocks, "user_id", "left").fillna(0, ["blocked_logins", "blocked_events"])

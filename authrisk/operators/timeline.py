@@ -95,11 +95,11 @@ class Timeline:
         """Arrange `rows`, keeping one of any that agree in key and order.
 
         Args:
-            rows: The log. Rows that agree in key and order must be exact copies.
+            rows: The log, which is scanned several times. Rows that agree in key and order must be exact copies.
             key: Whose history a row belongs to. In a log ordered by `seq`, a row with a null key is a history of
                 its own, so such rows share no state and spread over all tasks.
             order: Columns without nulls that order each history.
-            sized_by: A table that is cheaper to scan than `rows` and is spread alike over key and order.
+            sized_by: The part of `rows` to sample, if the rest cannot make a key hot, as stored state cannot.
         """
         group = (LANE, *key)
         lane = F.xxhash64(*key)
@@ -194,20 +194,14 @@ class Timeline:
 
 
 def join_earlier(
-    rows: DataFrame,
-    others: DataFrame,
-    key: str,
-    order: Sequence[str] = ARRIVAL_ORDER,
-    sized_by: DataFrame | None = None,
-    **folds: Fold,
+    rows: DataFrame, others: DataFrame, key: str, order: Sequence[str] = ARRIVAL_ORDER, **folds: Fold
 ) -> DataFrame:
     """An as-of join: give `rows` the folds over the strictly earlier `others` of the same key.
 
     The folds must read columns that only `others` has. Other arguments are as in `Timeline.of`.
     """
     both = union_all([rows.withColumn("_other", F.lit(False)), others.withColumn("_other", F.lit(True))])
-    sized_by = None if sized_by is None else sized_by.withColumn("_other", F.lit(False))
-    timeline = Timeline.of(both, key, order=(*order, "_other"), sized_by=sized_by)
+    timeline = Timeline.of(both, key, order=(*order, "_other"))
     return timeline.before(**folds).rows().where("NOT _other").select(*rows.columns, *folds)
 
 

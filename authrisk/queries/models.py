@@ -6,6 +6,7 @@ from authrisk.analytics import models, verdicts
 from authrisk.operators.logins import apply_rules, decide_logins, login_features, login_history, score_logins
 from authrisk.plans import models as model_jobs
 from authrisk.queries.trial import run_job
+from authrisk.runtime import reusable
 from authrisk.settings import Settings, Thresholds
 from authrisk.sources.inputs import Inputs
 
@@ -47,7 +48,7 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feature makes the current model find each anomalous login so."""
     inputs = Inputs(spark, data_dir)
-    return models.explain_model_scores(login_features(inputs.logins), inputs.schedule.current())
+    return models.explain_model_scores(reusable(login_features(inputs.logins)), inputs.schedule.current())
 
 
 def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from authrisk.operators.logins import score_logins
 from authrisk.operators.sessions import score_session_events
 from authrisk.plans import reports
 from authrisk.queries.trial import run_job
+from authrisk.runtime import cut_lineage
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 
@@ -68,10 +69,10 @@ def risk_levels_by_tick(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risky_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 users with the highest decayed risk, with their blocked logins and actions."""
     inputs = Inputs(spark, data_dir)
-    scored_events = score_session_events(inputs.events)
-    risks = risk.newest_risk(risk.stored_risk(inputs.read("user_profiles")), risk.latest_risk(scored_events))
+    totals = cut_lineage(user_risk.action_totals(score_session_events(inputs.events)))
+    risks = risk.newest_risk(risk.stored_risk(inputs.read("user_profiles")), totals.where("last_seq IS NOT NULL"))
     decayed = risk.decay_risk(risks, inputs.read("decay_ticks"), Settings().decay_rate)
-    return user_risk.top_risky_users(decayed, inputs.logins, inputs.schedule, scored_events)
+    return user_risk.top_risky_users(decayed, totals, inputs.logins, inputs.schedule)
 
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from authrisk.analytics import login_threats, rings, session_threats, takeovers
 from authrisk.operators.logins import score_logins
 from authrisk.operators.sessions import score_session_events
-from authrisk.runtime import union_all
+from authrisk.runtime import reusable
 from authrisk.sources.inputs import Inputs
 
 
+def _login_decisions(inputs: Inputs, *columns: str) -> DataFrame:
+    return reusable(score_logins(inputs.logins, model=inputs.schedule).select("seq", "user_id", "decision", *columns))
+
+
 def session_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's extent, volume and worst outcome, and whether it went on after a block."""
     return session_threats.session_risk_summary(score_session_events(Inputs(spark, data_dir).events))
@@ -17,26 +21,25 @@ def session_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_login_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The login before each session, which shows sessions opened after a block or from a new device."""
     inputs = Inputs(spark, data_dir)
-    scored = score_logins(inputs.logins, model=inputs.schedule)
-    return session_threats.session_login_context(inputs.events, scored, union_all([inputs.logins, inputs.events]))
+    decisions = _login_decisions(inputs, "timestamp_unix", "known_device")
+    return session_threats.session_login_context(inputs.events, decisions)
 
 
 def takeover_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins from a new device that a password change and then a data export followed within the hour."""
     inputs = Inputs(spark, data_dir)
-    return takeovers.takeover_sequences(takeovers.new_device_logins(inputs.logins), inputs.events)
+    return takeovers.takeover_sequences(reusable(takeovers.new_device_logins(inputs.logins)), inputs.events)
 
 
 def blocked_device_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices that were blocked on first sight and got further by trying again."""
-    inputs = Inputs(spark, data_dir)
-    return login_threats.blocked_device_retries(score_logins(inputs.logins, model=inputs.schedule), inputs.logins)
+    decisions = _login_decisions(Inputs(spark, data_dir), "timestamp_unix", "device_hash")
+    return login_threats.blocked_device_retries(decisions)
 
 
 def challenge_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five or more logins of a user in a row that were all stopped: prompt bombing, or a lock-out."""
-    inputs = Inputs(spark, data_dir)
-    return login_threats.challenge_streaks(score_logins(inputs.logins, model=inputs.schedule), inputs.logins)
+    return login_threats.challenge_streaks(_login_decisions(Inputs(spark, data_dir), "device_hash"))
 
 
 def password_spray_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,8 @@ def write_aside(rows: DataFrame) -> DataFrame:
     path = work_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Costly rows in a form that is cheap to scan several times, as a `Timeline` does with all but small input."""
+    return rows if is_small(rows) else write_aside(rows)
