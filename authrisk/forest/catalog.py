@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from authrisk.forest.model_file import decode
 from authrisk.forest.trees import Trees
+from authrisk.runtime import collect_if_small, size_limit
 
 NODE_SCHEMA = (
     "tree_id int, node_pos int, left_child int, right_child int, feature_index int, threshold float, "
@@ -36,6 +37,12 @@ def decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str,
             yield model_id.as_py(), *decode(content.as_py())
 
 
+def fits_in_memory(files: DataFrame) -> bool:
+    """Whether all the files together stay within `spark.authrisk.broadcastModelBytes`."""
+    sizes = collect_if_small(files.selectExpr("coalesce(length(file_bytes), 0)"))
+    return sizes is not None and sum(size for (size,) in sizes) <= size_limit(files.sparkSession, "broadcastModelBytes")
+
+
 def validate_forests(files: DataFrame) -> DataFrame:
     """One `verdict` per file, with the `tree_count` and `node_count` of the valid ones."""
 

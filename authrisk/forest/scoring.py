@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructField, StructType
 
-from authrisk.forest.catalog import decode_files, validate_forests
+from authrisk.forest.catalog import decode_files, fits_in_memory, validate_forests
 from authrisk.forest.model_file import VALID
 from authrisk.forest.trees import SAMPLE_ROWS, Trees, average_path_length
 from authrisk.functions.features import FEATURES
-from authrisk.runtime import broadcast_if_small, collect_if_small, cut_lineage, size_limit, union_all
+from authrisk.runtime import broadcast_if_small, cut_lineage, union_all
 
 # About this many rows meet one copy of their model, where models are too large to broadcast.
 BLOCK_ROWS = 250_000
@@ -68,12 +68,10 @@ class Forests:
     """
 
     def __init__(self, files: DataFrame) -> None:
-        spark = files.sparkSession
         self.files = files = files.select("model_id", "file_bytes")
-        sizes = collect_if_small(files.selectExpr("coalesce(length(file_bytes), 0)"))
-        if sizes is not None and sum(size for (size,) in sizes) <= size_limit(spark, "broadcastModelBytes"):
+        if fits_in_memory(files):
             nodes = _valid_nodes(files.toArrow())
-            self._shipped = spark.sparkContext.broadcast(nodes)
+            self._shipped = files.sparkSession.sparkContext.broadcast(nodes)
             self.ids = sorted(nodes)
         else:
             self._shipped = None

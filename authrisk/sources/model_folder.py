@@ -1,12 +1,17 @@
 """Models as a folder with one binary file each, named `<model_id>.isof`."""
 
 import re
+import uuid
+from collections.abc import Iterable
+from functools import partial
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from authrisk.forest.catalog import fits_in_memory
 from authrisk.sources.folder import Folder
 
 SUFFIX = ".isof"
@@ -41,7 +46,31 @@ def write_model(spark: SparkSession, path: str, model_id: str, content: bytes) -
 
 
 def write_model_folder(files: DataFrame, path: str) -> None:
-    """Lay a table of model files out as a folder, one partition at a time. Missing content gives an empty file."""
-    Folder(files.sparkSession, path).make()
-    for row in files.toLocalIterator():
-        write_model(files.sparkSession, path, row.model_id, bytes(row.file_bytes or b""))
+    """`write_model` for a whole table of model files. Missing content gives an empty file.
+
+    Spark has no sink for binary files. A few are written from here, and a large archive by the tasks that read it,
+    which must then be able to reach the folder through PyArrow.
+    """
+    folder = Folder(files.sparkSession, path)
+    folder.make()
+    files = files.selectExpr("model_id", "coalesce(file_bytes, X'') AS file_bytes")
+    if fits_in_memory(files):
+        for model_id, content in files.collect():
+            write_model(folder.spark, path, model_id, bytes(content))
+    else:
+        files.foreachPartition(partial(_write_in_task, re.sub("^s3a:", "s3:", folder.uri())))
+
+
+def _write_in_task(uri: str, files: Iterable[Row]) -> None:
+    """A retried task finds its earlier files whole, and leaves them."""
+    storage, folder = FileSystem.from_uri(uri)
+    for model_id, content in files:
+        target, draft = f"{folder}/{_file_name(model_id)}", f"{folder}/.{uuid.uuid4().hex}.draft"
+        if storage.get_file_info(target).is_file:
+            with storage.open_input_file(target) as published:
+                if published.readall() != content:
+                    raise FileExistsError(target)
+        else:
+            with storage.open_output_stream(draft) as stream:
+                stream.write(content)
+            storage.move(draft, target)

@@ -55,6 +55,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
+        if name not in self.tables:
+            raise LookupError(f"{self.root} has no table {name!r} at version {self.version}")
         table = self.tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table.schema))
         base, *later = (f"{self.root}/{name}/{part}" for part in table.parts)

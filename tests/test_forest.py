@@ -106,11 +106,14 @@ def test_rows_are_scored_by_their_own_model_or_not_at_all(spark, set_limits, mon
     assert column(scored, "ml_score") == [0, 1, 0, 0, 0, 1]
 
 
-def test_any_model_name_survives_a_folder(spark, tmp_path):
+@pytest.mark.parametrize("bytes_in_memory", [2**20, 0])
+def test_any_model_name_survives_being_exported_twice(spark, tmp_path, set_limits, bytes_in_memory):
+    set_limits(broadcastModelBytes=bytes_in_memory)
     names = ["plain", "", "_hidden", ".dot", "a/b c+d%20é", "x.isof", "../out", "[glob]*"]
     files = [{"model_id": name, "file_bytes": name.encode() + b"!"} for name in names]
-    write_model_folder(table(spark, "model_files", [*files, ("empty", b"")]), f"{tmp_path}/models")
-    assert_rows(read_model_folder(spark, f"{tmp_path}/models"), [*files, {"model_id": "empty", "file_bytes": None}])
+    for _ in range(2):
+        write_model_folder(table(spark, "model_files", [*files, ("empty", b"")]), f"{tmp_path}/my models")
+    assert_rows(read_model_folder(spark, f"{tmp_path}/my models"), [*files, {"model_id": "empty", "file_bytes": None}])
 
 
 def test_a_published_model_is_never_replaced(spark, tmp_path):
