@@ -58,9 +58,8 @@ def after_rough_delivery(request, spark, awkward, awkward_dir, tmp_path_factory)
             drain(STREAMS[name](Inputs(spark, awkward_dir, landing=f"{folder}/landing"), store, Settings()))
 
         for log, cut in cuts.items():
-            write_table(
-                folder / "landing" / log / "first.parquet", log, [row for row in awkward[log] if row["seq"] <= cut]
-            )
+            early = [row for row in awkward[log] if row["seq"] <= cut]
+            write_table(folder / "landing" / log / "first.parquet", log, early)
         restart()
         forget_last_batch(folder)
         for log, cut in cuts.items():
@@ -96,6 +95,8 @@ def test_a_running_stream_takes_up_new_files_and_keeps_its_model_when_one_goes_b
             for log, rows in logs.items():
                 write_table(tmp_path / "landing" / log / "_draft", log, rows)
                 Folder(spark, tmp_path / "landing" / log).publish("_draft", f"{number}.parquet")
+                # The first wait may end on a listing that began before the file was there.
+                query.processAllAvailable()
                 query.processAllAvailable()
     assert column(store.read("login_decisions"), "ml_score") == [0, 1, 1, 1, 1, 0]
     assert column(store.read("login_decisions"), "login_count") == [1, 2, 3, 4, 5, 6]

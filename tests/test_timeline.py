@@ -101,7 +101,7 @@ def test_milestones_count_strictly_earlier_ones_once(spark, set_limits, most_lis
 def test_a_third_of_the_log_never_meets_in_one_task(spark, set_limits, key, seq, time):
     size = 300_000
     set_limits(smallInputBytes=0)
-    rows = spark.range(size).selectExpr(f"{key} AS key", f"{seq} AS seq", f"{time} AS time")
+    rows = spark.range(0, size, numPartitions=4).selectExpr(f"{key} AS key", f"{seq} AS seq", f"{time} AS time")
     timeline = Timeline.of(rows, "key", order=("time", "seq"))
     numbered = timeline.through(nth=row_count()).rows()
     with configured(spark, {"spark.sql.adaptive.enabled": False}):
