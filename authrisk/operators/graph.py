@@ -1,110 +1,69 @@
-"""Connectivity among accounts that share things.
+"""Connectivity among things that share something, such as accounts on one device.
 
 A graph is a table of distinct links (`node`, `hub`): nodes on the same hub are neighbours. Pairs of neighbours are
 never listed. Every pass is written out, so plans stay short and a lost executor costs at most one pass.
-
-Every pass also shrinks the graph. Once a count shows that no more than `spark.authrisk.taskGraphLinks` links are left,
-one task finishes that remainder, so the tail of a long chain does not cost a Spark job per link.
 """
 
-from collections import defaultdict, deque
-from collections.abc import Hashable, Iterable, Iterator
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authrisk.runtime import size_limit, union_all, write_aside
+from authrisk.operators.skew import salted_join
+from authrisk.runtime import cached, work_folder, write_aside, write_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`links` with a `component` label that connected nodes share.
 
-    Each pass merges every node into the lowest-ranked of itself and its neighbours, under a fresh pseudo-random
-    ranking, so even a long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
+    Each pass merges every node into the lowest-ranked of itself and its neighbours, until no edge is left. Passes take
+    turns to rank by id, which folds a star at once, and by a fresh pseudo-random order, under which even a long chain
+    takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
     """
-    few_links = size_limit(links.sparkSession, "taskGraphLinks")
+    links = write_aside(links)
     anchors = links.groupBy("hub").agg(F.min("node").alias("component"))
-    labelled = write_aside(links.join(anchors, "hub"))
+    labelled = write_aside(salted_join(links, anchors, ["hub"], by=F.xxhash64("node")))
     edges = labelled.where("node <> component").selectExpr("node AS a", "component AS b")
 
     merges = []
-    while not merges or edges.count() > few_links:
+    while not edges.isEmpty():
         candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, new)")
-        rank = F.xxhash64(F.lit(len(merges)), "new")
+        rank = F.xxhash64(F.lit(len(merges)), "new") if len(merges) % 2 else F.col("new")
         merges.append(write_aside(candidates.groupBy("old").agg(F.min_by("new", rank).alias("new"))))
         merged = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1]).where("a <> b")
         edges = write_aside(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     # Later merges are ever smaller, so they are composed from the last to the first.
-    composed = edges.groupBy().applyInPandas(_merge_remainder, "old long, new long")
-    for merge in reversed(merges):
-        composed = _rename(merge, "new", composed)
-    return _rename(labelled, "component", composed)
+    while len(merges) > 1:
+        later = merges.pop()
+        merges[-1] = write_aside(_rename(merges[-1], "new", later))
+    return _rename(labelled, "component", merges[0]) if merges else labelled
 
 
 def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    renamed = rows.join(merge.selectExpr(f"old AS {column}", "new AS _renamed"), column, "left")
+    names = merge.selectExpr(f"old AS {column}", "new AS _renamed")
+    renamed = salted_join(rows, names, [column], by=F.xxhash64(*rows.columns), how="left")
     return renamed.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Every `node` that is connected to one of the distinct `origins`, with the least `hops` and that `origin`.
 
-    Of origins that are equally near, the smallest is named. The search spreads one hop per pass, and drops the hubs
-    that it has crossed.
+    Of origins that are equally near, the smallest is named. The links are stored and partitioned once, and only the
+    frontier moves, by one hop per pass. A neighbour of the frontier is either new or in one of the last two layers, so
+    no pass reads the older ones.
     """
-    few_links = size_limit(links.sparkSession, "taskGraphLinks")
-    frontier = write_aside(origins.selectExpr("node", "node AS origin"))
-    layers = [frontier]
-    while len(layers) == 1 or links.count() > few_links:
-        if frontier.isEmpty():
-            return _with_hops(layers)
-        crossed = links.join(frontier, "node").groupBy("hub").agg(F.min("origin").alias("origin"))
-        onward = write_aside(links.join(frontier, "node", "left_anti").join(crossed, "hub", "left"))
-        frontier = write_aside(onward.where("origin IS NOT NULL").groupBy("node").agg(F.min("origin").alias("origin")))
-        links = onward.where("origin IS NULL").select("node", "hub")
-        layers.append(frontier)
-
-    remainder = links.join(frontier, "node", "left").selectExpr(
-        "node", "hub", "origin IS NOT NULL AS is_start", "coalesce(origin, 0) AS origin"
-    )
-    further = remainder.groupBy().applyInPandas(_search_remainder, "node long, origin long, hops int")
-    return _with_hops(layers).unionByName(further.withColumn("hops", F.col("hops") + len(layers) - 1))
-
-
-def _with_hops(layers: list[DataFrame]) -> DataFrame:
-    return union_all(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
-
-
-def _merge_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    neighbours = _adjacency(zip(edges["a"], edges["b"]))
-    found = [(node, start) for start in list(neighbours) for node, _, _ in _spread(neighbours, {start: start})]
-    return pd.DataFrame(found, columns=["old", "new"])
-
-
-def _search_remainder(links: pd.DataFrame) -> pd.DataFrame:
-    """Hubs are searched as vertices of their own, so a hop between nodes takes two steps."""
-    neighbours = _adjacency((node, ("hub", hub)) for node, hub in zip(links["node"], links["hub"]))
-    starts = links[links["is_start"]].sort_values("origin")
-    reached = _spread(neighbours, dict(zip(starts["node"], starts["origin"])))
-    found = [(node, origin, steps // 2) for node, origin, steps in reached if steps and steps % 2 == 0]
-    return pd.DataFrame(found, columns=["node", "origin", "hops"])
-
-
-def _adjacency(edges: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, list[Hashable]]:
-    neighbours = defaultdict(list)
-    for one, other in edges:
-        neighbours[one].append(other)
-        neighbours[other].append(one)
-    return neighbours
-
-
-def _spread(neighbours: dict[Hashable, list[Hashable]], labels: dict[int, int]) -> Iterator[tuple[Hashable, int, int]]:
-    """(vertex, label, steps) breadth first, using up `neighbours`. The label that is listed first wins every tie."""
-    queue = deque((start, label, 0) for start, label in labels.items())
-    while queue:
-        vertex, label, steps = queue.popleft()
-        if vertex in neighbours:
-            queue.extend((other, label, steps + 1) for other in neighbours.pop(vertex))
-            yield vertex, label, steps
+    folder = work_folder(links.sparkSession)
+    layer = origins.selectExpr("node", "node AS origin", "0 AS hops")
+    layers = links.sparkSession.read.schema(layer.schema).option("recursiveFileLookup", True)
+    links = write_aside(links)
+    with cached(links.repartition("node")) as by_node, cached(links.repartition("hub")) as by_hub:
+        for hops in count():
+            if not write_counted(layer, f"{folder}/{hops}"):
+                return layers.parquet(folder)
+            recent = layers.parquet(*{f"{folder}/{hops}", f"{folder}/{max(hops - 1, 0)}"})
+            frontier = layers.parquet(f"{folder}/{hops}")
+            crossed = by_node.join(frontier, "node").groupBy("hub", "hops").agg(F.min("origin").alias("origin"))
+            reached = by_hub.join(crossed, "hub").selectExpr("node", "origin", "hops + 1 AS hops").unionByName(recent)
+            nearest = reached.groupBy("node").agg(F.min("origin").alias("origin"), F.min("hops").alias("hops"))
+            layer = nearest.where(F.col("hops") > hops)

@@ -1,6 +1,5 @@
 """Size limits, the shared scratch folder and other dealings with the Spark session."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Executor, Future
@@ -8,8 +7,8 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import SparkFiles, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +23,6 @@ LIMITS = {
     "broadcastRows": 100_000,
     "broadcastModelBytes": 64 * 2**20,
     "wholeStateBytes": 16 * 2**20,
-    "taskGraphLinks": 200_000,
 }
 
 
@@ -100,13 +98,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The scratch folder that every executor can reach. Only a local session may leave it unset."""
+    """The scratch folder that every executor can reach.
+
+    Only a local session may leave it unset. It then works in Spark's own folder, which Spark clears when it stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="authrisk-")
+        folder = f"{SparkFiles.getRootDirectory()}/scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -134,6 +135,13 @@ def write_aside(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write a new Parquet table, and return its number of rows without reading it again."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    return written.get["rows"]
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Costly rows in a form that is cheap to scan several times, as a `Timeline` does with all but small input."""
     return rows if is_small(rows) else write_aside(rows)

@@ -8,8 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from authrisk.schemas import TABLES
 
-# Limits under which the made-up traffic has hot keys, state too large to rewrite, and graphs too large for a task.
-AS_IF_LARGE = {"smallInputBytes": 0, "hotKeyRows": 20, "wholeStateBytes": 0, "taskGraphLinks": 0}
+# Limits under which the made-up traffic has hot keys, and state too large to rewrite.
+AS_IF_LARGE = {"smallInputBytes": 0, "hotKeyRows": 20, "wholeStateBytes": 0}
 
 
 @contextmanager

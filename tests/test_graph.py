@@ -10,6 +10,7 @@ from authrisk.operators.graph import connected_components, nearest_origins
 from authrisk.runtime import input_bytes
 from tests.brute_force.basics import grouped
 from tests.compare import assert_rows
+from tests.running import AS_IF_LARGE
 
 
 def links_of(spark, hubs):
@@ -22,9 +23,9 @@ def chain(nodes):
     return list(zip(nodes, nodes[1:]))
 
 
-@pytest.mark.parametrize("task_links", [0, 40, 10_000])
-def test_a_long_chain_and_a_star_are_one_component_each(spark, set_limits, task_links):
-    set_limits(taskGraphLinks=task_links)
+@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE])
+def test_a_long_chain_and_a_star_are_one_component_each(spark, set_limits, limits):
+    set_limits(**limits)
     line = random.Random(0).sample(range(-100, 100), 200)
     star = [(2**63 - 1, node) for node in range(1000, 1100)]
     found = connected_components(links_of(spark, chain(line) + star + [(500, 501, 502)]))
@@ -33,9 +34,9 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark, set_limits, task_
     assert sorted(components, key=len) == [{500, 501, 502}, {2**63 - 1, *range(1000, 1100)}, set(line)]
 
 
-@pytest.mark.parametrize("task_links, length", [(0, 9), (6, 9), (10_000, 501)])
-def test_the_nearest_origin_wins_and_the_smaller_on_a_tie(spark, set_limits, task_links, length):
-    set_limits(taskGraphLinks=task_links)
+@pytest.mark.parametrize("limits, length", [({}, 9), (AS_IF_LARGE, 9), ({}, 501)])
+def test_the_nearest_origin_wins_and_the_smaller_on_a_tie(spark, set_limits, limits, length):
+    set_limits(**limits)
     line = [2**63 - 1, *range(length - 2), -(2**63) + 1]
     origins = spark.createDataFrame(pa.table({"node": [line[0], line[-1], 9000]}))
     expected = [{"node": 9000, "hops": 0, "origin": 9000}]
