@@ -32,14 +32,13 @@ def decision_log(scored_logins: DataFrame, scored_events: DataFrame) -> DataFram
 
 
 def daily_decision_report(decisions: DataFrame) -> DataFrame:
-    """Totals of a `decision_log` per day of the sender's clock, source, decision and level, with their `last_seq`."""
+    """Totals of a `decision_log` per day of the sender's clock, source, decision and level."""
     day = utc_day(F.col("timestamp_unix")).alias("event_day")
     return decisions.groupBy(day, "source", "decision", "risk_level").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("user_count"),
         F.avg("score").alias("mean_score"),
         F.max("score").alias("max_score"),
-        F.max("seq").alias("last_seq"),
     )
 
 

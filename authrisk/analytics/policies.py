@@ -47,12 +47,12 @@ def policy_replay(
         "score_threshold_block",
     )
     model_ids = [model_id for (model_id,) in sound.select("loaded_id").distinct().collect()]
-    scored_logins = score_logins(logins, settings, forests.each(model_ids))
-    # Actions have few distinct scores, so they are counted before they are tried under each configuration.
+    # Scores are 32-bit floats, so they are counted before they are tried under each configuration.
+    login_scores = score_logins(logins, settings, forests.each(model_ids)).groupBy("model_id", "score").count()
     event_scores = score_session_events(events).groupBy("score").count()
     scores = union_all(
         [
-            scored_logins.selectExpr("'login' AS source", "model_id", "score", "1L AS count"),
+            login_scores.selectExpr("'login' AS source", "model_id", "score", "count"),
             event_scores.selectExpr("'session' AS source", "score", "count"),
             listed_values(logins.sparkSession, "source", SOURCES).selectExpr("source", "0L AS count"),
         ]

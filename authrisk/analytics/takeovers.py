@@ -17,8 +17,12 @@ def new_device_logins(logins: DataFrame, profiles: DataFrame | None = None) -> D
 
     Each of them sets a new bit in the filter, so no user has more than 2048.
     """
-    flagged = login_history(with_user(logins), profiles).where("NOT known_device")
-    return flagged.selectExpr("seq AS login_seq", "user_id", "timestamp_unix AS login_time")
+    return from_new_devices(login_history(with_user(logins), profiles))
+
+
+def from_new_devices(history: DataFrame) -> DataFrame:
+    """`new_device_logins` among logins that already have `known_device`."""
+    return history.where("NOT known_device").selectExpr("seq AS login_seq", "user_id", "timestamp_unix AS login_time")
 
 
 def takeover_alerts(new_logins: DataFrame, events: DataFrame, within_seconds: int = 15 * MINUTE) -> DataFrame:

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from itertools import cycle
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,7 @@ JOBS = {
         guards.verify_signatures,
         guards.ingest_signed_logins,
         guards.rate_limit,
+        guards.resume_rate_limit,
         guards.guarded_login_scoring,
         scoring.score_logins,
         scoring.score_logins_without_model,
@@ -32,11 +34,14 @@ JOBS = {
         scoring.resume_login_scoring,
         scoring.resume_session_scoring,
         scoring.update_session_states,
+        scoring.resume_recent_events,
         engine.replay_engine_decisions,
         engine.replay_engine_profiles,
         profiles.build_profiles,
         profiles.update_profiles,
         profiles.export_profiles,
+        profiles.export_profiles_as_of,
+        profiles.repair_poisoned_profiles,
         profiles.restore_profiles,
         profiles.decay_risk,
         profiles.user_risk_history,
@@ -49,6 +54,7 @@ JOBS = {
         models.fit_score_weights,
         reports.daily_decision_report,
         reports.policy_replay,
+        reports.correlate_incidents,
     )
 }
 
@@ -66,6 +72,7 @@ STREAMS = {
         signed.ingest_signed_logins,
         alerts.raise_takeover_alerts,
         retraining.retrain_and_promote,
+        service.run_engine,
         service.serve,
     )
 }
@@ -96,8 +103,10 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.until_idle:
         drain(queries)
     else:
-        with running(queries, args.trigger_seconds):
-            spark.streams.awaitAnyTermination()
+        with running(queries, args.trigger_seconds) as started:
+            for query in cycle(started):
+                if query.awaitTermination(1):
+                    break
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,7 +132,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _job_arguments(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store, Settings]:
-    inputs, settings = Inputs(spark, args.input, args.models, args.landing), args.settings
+    inputs, settings = Inputs(spark, args.input, args.models, args.landing, args.requests), args.settings
     if args.config is not None:
         settings = settings_from_config(inputs.read("engine_configs"), args.config, settings)
     return inputs, Store(spark, args.output), settings
@@ -141,6 +150,7 @@ def _job_options() -> argparse.ArgumentParser:
     option("--input", required=True, help="folder with a <table>.parquet for each input")
     option("--output", required=True, help="this job's store; a later run carries on from it")
     option("--models", help="folder of model files, in place of the model_files table")
+    option("--requests", help="Parquet table of the users to export: user_id, and optionally request_seq")
     option("--config", help="take model, thresholds and decay from this row of engine_configs")
     option("--model-id", help="one model for all logins, in place of the model_loads history; '' for none")
     option("--mfa", type=float, default=usual.thresholds.mfa, help="score from which a second factor is needed")
@@ -155,6 +165,9 @@ def _job_options() -> argparse.ArgumentParser:
     option("--seed", type=int, default=usual.seed, help="fixes the samples and splits of training")
     option("--train-before", type=int, help="epoch second that parts training logins from trial logins")
     option("--drift-limit", type=float, default=usual.drift_limit, help="feature drift that calls for a new model")
+    option("--least-logins", type=int, default=usual.least_logins, help="logins to gather before measuring drift")
+    option("--least-verdicts", type=int, default=usual.least_verdicts, help="verdicts of each kind to judge a model by")
+    option("--incident-gap-seconds", type=int, default=usual.incident_gap_seconds, help="pause that ends an incident")
     return parser
 
 

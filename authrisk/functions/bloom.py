@@ -56,6 +56,19 @@ def word_mask(bit: Column) -> Column:
     return F.call_function("shiftleft", F.expr("1L"), F.pmod(bit, 64).bitwiseXOR(56).cast("int"))
 
 
+@cache
+def login_bit_columns() -> dict[str, Column]:
+    """The word and the mask of each of `login_bits`, as the columns that `login_words` reads."""
+    parts = {"index": word_index, "mask": word_mask}
+    return {f"_{name}_{nth}": part(bit) for nth, bit in enumerate(login_bits()) for name, part in parts.items()}
+
+
+def login_words() -> list[Column]:
+    """Every word of a filter that holds just one login."""
+    masks = [f"if(_index_{nth} = {{0}}, _mask_{nth}, 0L)" for nth in range(len(login_bits()))]
+    return [F.expr(" | ".join(masks).format(index)) for index in range(FILTER_BITS // 64)]
+
+
 def with_words(seen: Column, words: Column) -> Column:
     """The filter with more bits set, given as an array of (`index`, `mask`) structs. Either may be null."""
 

@@ -5,6 +5,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from authrisk.functions.unsigned import magnitude
+
 HASH_RANGE = 1000
 
 # The features in model order. Each is a whole number divided by the scale given here, and is not clamped.
@@ -28,7 +30,7 @@ def unsigned_mod(value: Column, modulus: int) -> Column:
 
 def _numerators() -> list[Column]:
     hashes = [unsigned_mod(F.col(name), HASH_RANGE) for name in ("device_hash", "geo_hash", "ip_hash")]
-    return [F.col("local_hour"), F.col("failed_attempts"), *hashes, F.col("login_count")]
+    return [F.col("local_hour"), F.col("failed_attempts"), *hashes, magnitude(F.col("login_count"))]
 
 
 @cache

@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from authrisk.functions.unsigned import magnitude, wrapping_add
+
 WIDE = "decimal(38, 0)"
 
 _CLOSE_CALL = 1e-3
@@ -22,14 +24,16 @@ class Moments(NamedTuple):
     deviations: Column
 
     def merge(self, later: "Moments") -> "Moments":
-        """The moments of both samples together (Chan, Golub and LeVeque, 1979). `later` may be all null."""
-        size = self.size + later.size
-        shift = later.mean - self.mean
-        share = F.try_divide(later.size, size)
+        """The moments of both samples together (Chan, Golub and LeVeque, 1979). `later` may be all null.
+
+        This sample's size is an unsigned 64-bit number, and the joint size wraps round as one.
+        """
+        shift, own_size = later.mean - self.mean, magnitude(self.size)
+        share = F.try_divide(later.size, own_size + later.size)
         return Moments(
-            F.coalesce(size, self.size),
+            F.coalesce(wrapping_add(self.size, later.size), self.size),
             F.coalesce(self.mean + shift * share, self.mean),
-            F.coalesce(self.deviations + later.deviations + shift * shift * self.size * share, self.deviations),
+            F.coalesce(self.deviations + later.deviations + shift * shift * own_size * share, self.deviations),
         )
 
 

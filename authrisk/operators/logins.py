@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from authrisk.functions import bloom, rules
 from authrisk.functions.clock import local_hour
 from authrisk.functions.features import FEATURES, feature_columns
+from authrisk.functions.unsigned import wrapping_add
 from authrisk.operators.conform import with_user
 from authrisk.operators.hot_keys import SLICE
 from authrisk.operators.timeline import Timeline, latest, row_count, total
@@ -34,8 +35,8 @@ def login_history(
     """Add what the user's profile said when each login arrived.
 
     `known_device` and `known_location` ask the filter as strictly earlier logins left it, false positives included;
-    blocked logins teach it too. `login_count` includes the login itself. A login without a user is new on both
-    counts and has no count.
+    blocked logins teach it too. `login_count` includes the login itself, and is an unsigned 64-bit number. A login
+    without a user is new on both counts and has no count.
 
     Args:
         logins: Accepted logins.
@@ -43,25 +44,35 @@ def login_history(
         restores: Profiles with a `seq`, each of which replaces its user's profile on arrival.
         order: The order in which each user's logins are taken.
     """
-    if profiles is None and restores is None:
-        timeline = Timeline.of(logins, "user_id", order=order).through(login_count=row_count())
-        bits = bloom.login_bits()
+    folds = {"_earlier": row_count(), "_last_device": latest("device_hash"), "_last_location": latest("geo_hash")}
+    if seeded := profiles is not None or restores is not None:
+        timeline = _with_saved_profiles(logins, profiles, restores, order)
+        folds |= {"_filter": latest("_filter"), "_saved_count": latest("_saved_count")}
+        timeline = timeline.before(**folds | {"_earlier": total(F.expr("int(NOT _saved)"))}).where("NOT _saved")
     else:
-        timeline = _after_saved_profiles(logins, profiles, restores, order)
-        bits = _bits_not_saved()
+        timeline = Timeline.of(logins, "user_id", order=order).before(**folds)
 
     def flag_novelty(rows: DataFrame) -> DataFrame:
-        first_setters = _first_setters(rows, timeline.group, bits)
+        first_setters = _first_setters(rows.fillna(0, ["_earlier"]), timeline.group, _possibly_new_bits(seeded))
         return first_setters.groupBy(*(name for name in first_setters.columns if name != "_bit")).agg(*_known_flags())
 
-    login_count = F.expr("if(user_id IS NULL, NULL, login_count) AS login_count")
+    login_count = F.col("_earlier") + 1
+    if seeded:
+        login_count = wrapping_add(F.zeroifnull("_saved_count"), login_count)
+    login_count = F.when(F.isnotnull("user_id"), login_count).alias("login_count")
     flagged = timeline.transform(flag_novelty).rows()
     return flagged.select(*logins.columns, "known_device", "known_location", login_count)
 
 
 @cache
-def _bits_not_saved() -> list[Column]:
-    return [F.when(~bloom.has_bit(F.col("_filter"), bit), bit) for bit in bloom.login_bits()]
+def _possibly_new_bits(seeded: bool) -> Column:
+    """A null, and the login's bits but for those of a saved filter and of a hash that the login before it had too."""
+    bits = bloom.login_bits()
+    if seeded:
+        bits = [F.when(~bloom.has_bit(F.col("_filter"), bit), bit) for bit in bits]
+    of_device = F.when(F.expr("device_hash <=> _last_device"), F.array()).otherwise(F.array(*bits[:3]))
+    of_location = F.when(F.expr("geo_hash <=> _last_location"), F.array()).otherwise(F.array(*bits[3:]))
+    return F.concat(F.array(F.lit(None)), of_device, of_location)
 
 
 @cache
@@ -70,12 +81,12 @@ def _known_flags() -> list[Column]:
     return [(F.count_if(F.col("_bit").isin(bits)) == 0).alias(flag) for flag, bits in own_bits.items()]
 
 
-def _after_saved_profiles(
+def _with_saved_profiles(
     logins: DataFrame, profiles: DataFrame | None, restores: DataFrame | None, order: Sequence[str]
 ) -> Timeline:
-    """Logins with `login_count` and the `_filter` of the last saved profile, which joins the log as a row."""
-    saved = ("user_id", *order, "true AS _saved", "login_count", "bloom_filter AS _filter")
-    entries = logins.selectExpr("*", "false AS _saved", "1L AS login_count")
+    """The logins, in histories that each begin with a `_saved` row of the profile's `_saved_count` and `_filter`."""
+    saved = ("user_id", *order, "true AS _saved", "login_count AS _saved_count", "bloom_filter AS _filter")
+    entries = logins.selectExpr("*", "false AS _saved")
     if restores is not None:
         entries = union_all([entries, restores.selectExpr(*saved)])
     sized_by = entries
@@ -83,22 +94,20 @@ def _after_saved_profiles(
         entries = union_all([entries, profiles.withColumns(dict.fromkeys(order, F.lit(BEFORE_LOG))).selectExpr(*saved)])
 
     timeline = Timeline.of(entries, "user_id", order=(*order, "_saved"), sized_by=sized_by)
-    if restores is not None:
-        timeline = timeline.restart_at(F.col("_saved"))
-    return timeline.through(login_count=total("login_count"), _filter=latest("_filter")).where("NOT _saved")
+    return timeline if restores is None else timeline.restart_at(F.col("_saved"))
 
 
-def _first_setters(logins: DataFrame, history: Sequence[str], bits: list[Column]) -> DataFrame:
+def _first_setters(logins: DataFrame, history: Sequence[str], bits: Column) -> DataFrame:
     """Every login once with a null `_bit`, and once more for each of `bits` that it is the first to set.
 
     A hash is new exactly if its login is the first to set one of its bits. That turns the running filter into a
     minimum per bit, which Spark aggregates where the rows lie and which has at most 2048 groups per user.
     """
-    carried = logins.drop(*history, SLICE, "_saved", "_filter").columns
-    claims = logins.select(*history, *carried, F.explode(F.array(F.lit(None), *bits)).alias("_bit"))
-    keep_apart = F.when(F.isnull("_bit"), F.col("login_count")).alias("_own_row")
+    carried = logins.drop(*history, SLICE, "_saved", "_filter", "_last_device", "_last_location").columns
+    claims = logins.select(*history, *carried, F.explode(bits).alias("_bit"))
+    keep_apart = F.when(F.isnull("_bit"), F.col("_earlier")).alias("_own_row")
     firsts = claims.groupBy(*history, "_bit", keep_apart).agg(
-        *(F.expr(f"min_by(`{name}`, login_count) AS `{name}`") for name in carried)
+        *(F.expr(f"min_by(`{name}`, _earlier) AS `{name}`") for name in carried)
     )
     return firsts.drop("_own_row")
 

@@ -9,9 +9,10 @@ from authrisk.functions import bloom
 from authrisk.functions.clock import local_hour
 from authrisk.functions.moments import Moments, Sums
 from authrisk.functions.profile_records import decode_profile
+from authrisk.functions.unsigned import is_below, wrapping_add
 from authrisk.operators.conform import RESTORE_CHECK, with_user
-from authrisk.operators.risk import decayed, latest_risk, ticks_since
-from authrisk.operators.timeline import Fold, Timeline, latest, row_count, total
+from authrisk.operators.risk import faded, latest_risk, ticks_since
+from authrisk.operators.timeline import Fold, Timeline, latest, total
 from authrisk.runtime import empty_table, partition_by, union_all
 from authrisk.schemas import BEFORE_LOG, USER_PROFILES
 from authrisk.settings import Settings
@@ -24,8 +25,8 @@ _HOUR_SUMS = ("hour_count", "hour_total", "hour_squares")
 
 
 def hour_folds(hour: Column) -> dict[str, Fold]:
-    """The running sums that `hour_sums` reads."""
-    return dict(zip(_HOUR_SUMS, (row_count(), total(hour), total(hour * hour))))
+    """The running sums that `hour_sums` reads. Rows without an hour do not count."""
+    return dict(zip(_HOUR_SUMS, (total(F.when(hour.isNotNull(), 1)), total(hour), total(hour * hour))))
 
 
 def hour_sums() -> Sums:
@@ -106,8 +107,12 @@ def _merge(profiles: DataFrame, summaries: DataFrame, risks: DataFrame | None) -
     entries = union_all(parts)
     # Only one of a user's rows fills each column.
     filled = (F.expr(f"max({name}) AS {name}") for name in entries.columns if name != "user_id")
-    merged = _or_blank_profile(partition_by(entries, "user_id").groupBy("user_id").agg(*filled))
-    return merged.withColumns({**_continued_hour_stats(), "bloom_filter": _taught_filter()})
+    return after_logins(partition_by(entries, "user_id").groupBy("user_id").agg(*filled))
+
+
+def after_logins(rows: DataFrame) -> DataFrame:
+    """Move each row's profile, a blank one if it is null, past the logins in its `hour_sums` and filter `words`."""
+    return _or_blank_profile(rows).withColumns({**_continued_hour_stats(), "bloom_filter": _taught_filter()})
 
 
 def build_profiles(
@@ -143,23 +148,24 @@ def replay_profiles(
 
     A restore wipes out everything before it, so each user starts from their last one and takes only what follows.
     """
-    last_restores = restores.groupBy("user_id").agg(F.max("seq").alias("restore_seq"))
-    counted_logins = (
-        Timeline.of(with_user(logins), "user_id")
-        .lookup(last_restores)
-        .where("restore_seq IS NULL OR seq > restore_seq")
-    )
     merged = _merge(
         restore_profiles(profiles, restores),
-        _summarise_logins(counted_logins, settings.timezone),
+        _summarise_logins(since_last_restore(logins, restores), settings.timezone),
         latest_risk(scored_events),
     )
     risk = F.expr("if(last_seq IS NULL OR last_seq <= restore_seq, current_risk_score, new_risk)")
     aged = ticks_since(merged, ticks, F.greatest("last_seq", "restore_seq"))
-    aged = aged.withColumn("current_risk_score", decayed(risk, settings.decay_rate, F.col("ticks")).cast("float"))
+    aged = aged.withColumn("current_risk_score", faded(risk, settings.decay_rate, F.col("ticks")))
     return aged.select(*PROFILE_COLUMNS)
 
 
+def since_last_restore(logins: DataFrame, restores: DataFrame) -> Timeline:
+    """The logins that have a user, and that no restore of their profile has wiped out."""
+    last_restores = restores.groupBy("user_id").agg(F.max("seq").alias("restore_seq"))
+    timeline = Timeline.of(with_user(logins), "user_id").lookup(last_restores)
+    return timeline.where("restore_seq IS NULL OR seq > restore_seq")
+
+
 def decode_restores(requests: DataFrame) -> DataFrame:
     """The `seq` and the profile of every restore request that holds a whole record."""
     profile = decode_profile(F.col("profile_bytes")).alias("profile")
@@ -184,16 +190,16 @@ def audit_restores(requests: DataFrame, profiles: DataFrame, logins: DataFrame)
     restores = decode_restores(requests).selectExpr("user_id", "seq", "true AS is_saved", "login_count")
     counted = with_user(logins).selectExpr("user_id", "seq", "false AS is_saved")
     stored = profiles.select("user_id", F.lit(BEFORE_LOG).alias("seq"), F.lit(True).alias("is_saved"), "login_count")
-    # A saved count minus the logins so far stays valid until the next saved count.
+    logins_since = F.col("logins") - F.zeroifnull("logins_then")
     applied = (
         Timeline.of(union_all([restores, counted, stored]), "user_id", order=("seq", "is_saved"))
         .through(logins=total(F.expr("int(NOT is_saved)")))
-        .before(offset=latest(F.expr("login_count - logins")))
+        .before(count_then=latest("login_count"), logins_then=latest(F.expr("if(is_saved, logins, NULL)")))
         .rows()
         .where(F.col("is_saved") & (F.col("seq") > BEFORE_LOG))
-        .selectExpr("seq", "true AS applied", "user_id", "coalesce(offset, 0) + logins AS count_before", "login_count")
-        .withColumnRenamed("login_count", "count_after")
-        .withColumn("rolled_back", F.expr("count_after < count_before"))
+        .withColumn("count_before", wrapping_add(F.zeroifnull("count_then"), logins_since))
+        .selectExpr("seq", "true AS applied", "user_id", "count_before", "login_count AS count_after")
+        .withColumn("rolled_back", is_below(F.col("count_after"), F.col("count_before")))
     )
     return union_all([applied, RESTORE_CHECK.rejected(requests).selectExpr("seq", "false AS applied")])
 

@@ -1,39 +1,34 @@
 """Token-bucket rate limits, one bucket per key.
 
 Whether a request spends a token depends on every denial before it, so no window can express a bucket: Spark sorts
-each key's requests and works out the pauses, and a small loop spends the tokens.
+each key's requests and works out the pauses, and NumPy steps all keys of a batch together.
 
-A hot key's slices cannot start until they know the level that the slice before leaves. But a bucket soon forgets
-where it started, because it fills up or runs dry. So all slices are first tried at once from a few likely levels,
-then from the levels that their predecessors ended on, until the true levels can be chained from first to last.
-Only levels that were really computed are chained, so the outcome is exactly that of one sequential pass.
+A hot key's slices cannot start until they know the level that the slice before leaves. So each is tried from many
+levels at once, and the outcomes are chained from the first slice to the last. Where the chain reaches a level that was
+not tried, it goes on by prediction, and the next pass tries the predicted levels. A flood remembers only a fraction of
+a token and its rounding errors, which repeat with a short period, so a few passes settle any number of slices.
+Only levels that were really computed are used in the end, so the outcome is exactly that of one sequential pass.
 """
 
 import math
-from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
-from itertools import groupby, pairwise
+from dataclasses import asdict, replace
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FloatType, StructType
 
+from authrisk.functions.tokens import FINEST_GRAIN, Trial, predict, spend
 from authrisk.operators.hot_keys import SLICE
 from authrisk.operators.timeline import Timeline, latest
-from authrisk.runtime import cut_lineage, union_all
+from authrisk.runtime import union_all, work_folder
 from authrisk.schemas import BEFORE_LOG
 from authrisk.settings import Bucket
 
-# Fractions of a token that a slice is first tried with. They cover every rate that is a multiple of 1/32.
-_TRIAL_PHASES = 32
-
-# Passes that try all unsettled slices. If the buckets still have not forgotten, slices are run one after another.
-_PARALLEL_PASSES = 6
-
 # One bucket's passage through one slice, as (slice, position of the bucket in the list).
 Leg = tuple[int, int]
 
@@ -41,16 +36,17 @@ Leg = tuple[int, int]
 def rate_limit(requests: DataFrame, key: str, bucket: Bucket, levels: DataFrame | None = None) -> DataFrame:
     """Add `allowed` and `tokens_after` to the requests that have a `key`.
 
-    Buckets start full, or from the `levels` that `bucket_levels` saved. Time is the request's own `timestamp_unix`,
-    so a late request takes tokens away, even below zero. The arithmetic is that of 32-bit floats.
+    Buckets start full, or from `levels` like those of `bucket_levels`, even if these exceed the capacity. Time is the
+    request's own `timestamp_unix`, so a late request takes tokens away, even below zero. The arithmetic is that of
+    32-bit floats.
     """
     marked = spend_tokens(request_timeline(requests, key, levels), [bucket]).rows()
     return marked.select(*requests.columns, F.expr("allowed_0 AS allowed"), F.expr("tokens_0 AS tokens_after"))
 
 
 def bucket_levels(marked: DataFrame, key: str) -> DataFrame:
-    """Each bucket as the rows of `rate_limit` left it."""
-    return marked.groupBy(key).agg(
+    """Each bucket as the rows of `rate_limit` left it: its `key`, `tokens` and `last_refill`."""
+    return marked.groupBy(F.col(key).alias("key")).agg(
         F.max_by("tokens_after", "seq").alias("tokens"), F.max_by("timestamp_unix", "seq").alias("last_refill")
     )
 
@@ -60,7 +56,7 @@ def request_timeline(requests: DataFrame, key: str, levels: DataFrame | None = N
     entries = requests.where(F.isnotnull(key)).withColumn("_saved", F.expr("float(NULL)"))
     sized_by = entries
     if levels is not None:
-        saved = levels.select(key, F.col("tokens").alias("_saved"), F.col("last_refill").alias("timestamp_unix"))
+        saved = levels.selectExpr(f"key AS `{key}`", "tokens AS _saved", "last_refill AS timestamp_unix")
         entries = union_all([entries, saved.withColumn("seq", F.lit(BEFORE_LOG))])
 
     is_first = F.coalesce("_last_seq", F.lit(BEFORE_LOG)) == BEFORE_LOG
@@ -70,7 +66,7 @@ def request_timeline(requests: DataFrame, key: str, levels: DataFrame | None = N
         .where("_saved IS NULL")
         .with_columns(
             _pause=F.expr("float(timestamp_unix - coalesce(_last_time, 0))"),
-            _opening=F.when(is_first, F.coalesce("_opening", F.lit(math.inf))),
+            _opening=F.when(is_first, F.coalesce("_opening", F.lit(math.inf).cast("float"))),
         )
         .transform(lambda rows: rows.drop("_saved", "_last_seq", "_last_time"))
     )
@@ -81,29 +77,18 @@ def spend_tokens(requests: Timeline, buckets: Sequence[Bucket]) -> Timeline:
     ordinary = _mark(requests.ordinary.sortWithinPartitions(*requests.group, *requests.order), buckets, {})
     if requests.hot is None:
         return replace(requests, ordinary=ordinary)
-    hot = cut_lineage(requests.hot.sortWithinPartitions(SLICE, *requests.group, *requests.order))
-    levels = _settle_levels(hot, buckets, len(requests.hot_keys.cuts) + 1)
-    return replace(requests, ordinary=ordinary, hot=_mark(hot, buckets, levels))
-
-
-def _spend(batch: pa.RecordBatch, bucket: Bucket, tokens: float) -> tuple[bytearray, array]:
-    """Whether each request of a sorted batch is allowed, and the level after it, starting from `tokens`."""
-    capacity = float(np.float32(bucket.capacity))
-    refills = (batch["_pause"].to_numpy() * np.float32(bucket.refill_rate)).tolist()
-    openings = batch["_opening"].to_numpy(zero_copy_only=False)
-    # Storing a level in the array is what makes it a 32-bit float.
-    allowed, levels = bytearray(len(refills)), array("f", refills)
-    for start, end in pairwise([0, *np.flatnonzero(~np.isnan(openings)).tolist(), len(refills)]):
-        if not math.isnan(openings[start]):
-            tokens = min(float(openings[start]), capacity)
-        for row in range(start, end):
-            tokens += refills[row]
-            levels[row] = tokens if tokens < capacity else capacity
-            if levels[row] >= 1.0:
-                levels[row] -= 1.0
-                allowed[row] = 1
-            tokens = levels[row]
-    return allowed, levels
+    # With a folder for each slice, a pass reads only the slices that it tries.
+    path = work_folder(ordinary.sparkSession)
+    requests.hot.write.parquet(path, partitionBy=SLICE)
+    hot = ordinary.sparkSession.read.schema(requests.hot.schema).parquet(path)
+    order = [SLICE, *requests.group, *requests.order]
+    levels = _settle_levels(hot, order, buckets, len(requests.hot_keys.cuts) + 1)
+    in_order = hot.repartitionById(requests.hot_keys.partitions, SLICE).sortWithinPartitions(*order)
+    return replace(requests, ordinary=ordinary, hot=_mark(in_order, buckets, levels))
+
+
+def _steps(requests: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [requests[name].to_numpy(zero_copy_only=False) for name in ("_pause", "_opening")]
 
 
 def _by_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, Iterable[pa.RecordBatch]]]:
@@ -133,53 +118,49 @@ def _mark(requests: DataFrame, buckets: Sequence[Bucket], slice_levels: dict[Leg
             for batch in pieces:
                 columns = batch.drop_columns(["_pause", "_opening"]).columns
                 for index, bucket in enumerate(buckets):
-                    allowed, levels = _spend(batch, bucket, tokens[index])
+                    allowed, levels = spend(*_steps(batch), bucket, tokens[index])
                     tokens[index] = levels[-1]
-                    columns += [np.frombuffer(allowed, np.bool_), np.frombuffer(levels, np.float32)]
+                    columns += [allowed, levels]
                 yield pa.record_batch(columns, names=schema.names)
 
     return requests.mapInArrow(mark, schema)
 
 
-def _try_levels(hot: DataFrame, buckets: Sequence[Bucket], trials: dict[Leg, set[float]]) -> list[Row]:
-    """(slice, bucket, starting level, final level) for every trial. Trials that have met are run as one."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, pieces in _by_slice(batches):
-            now = {(index, start): start for index in range(len(buckets)) for start in trials.get((number, index), ())}
-            for batch in pieces:
-                distinct = {(index, level) for (index, _), level in now.items()}
-                after = {(index, level): _spend(batch, buckets[index], level)[1][-1] for index, level in distinct}
-                now = {(index, start): after[index, level] for (index, start), level in now.items()}
-            results = [(number, index, start, end) for (index, start), end in now.items()]
-            yield pa.record_batch(list(map(list, zip(*results))), names=["slice", "bucket", "start", "end"])
-
-    wanted = hot.where(f"{SLICE} IN ({', '.join({str(number) for number, _ in trials})})")
-    wanted = wanted.select(SLICE, "_pause", "_opening")
-    return wanted.mapInArrow(run, "slice long, bucket long, start double, end double").collect()
-
-
-def _settle_levels(hot: DataFrame, buckets: Sequence[Bucket], slice_count: int) -> dict[Leg, float]:
-    """The true level of every bucket at the start of every slice. What is collected is a few numbers per slice."""
-    phases = [{step * float(bucket.refill_rate) % 1 for step in range(_TRIAL_PHASES)} for bucket in buckets]
-    trials = {(number, index): phases[index] for number in range(slice_count) for index in range(len(buckets))}
-    outcomes: dict[Leg, dict[float, float]] = defaultdict(dict)
-    settled: dict[Leg, float] = {}
-    passes = 0
-    while trials:
-        for number, index, start, end in _try_levels(hot, buckets, trials):
-            outcomes[number, index][start] = end
-        passes, trials = passes + 1, {}
+def _try_levels(
+    hot: DataFrame, buckets: Sequence[Bucket], wanted: dict[Leg, tuple[float, float]], order: Sequence[str]
+) -> dict[Leg, Trial]:
+    """Run a trial of each wanted leg, from its lowest level and over its period."""
+
+    def run(requests: pa.Table) -> pa.Table:
+        number, steps = requests[SLICE][0].as_py(), _steps(requests.sort_by([(name, "ascending") for name in order]))
+        legs = wanted.keys() & {(number, index) for index in range(len(buckets))}
+        tried = {leg: Trial.run(*steps, buckets[leg[1]], *wanted[leg]) for leg in legs}
+        return pa.Table.from_pylist([{"leg": leg, **asdict(trial)} for leg, trial in tried.items()])
+
+    slices = hot.where(f"{SLICE} IN ({', '.join({str(number) for number, _ in wanted})})")
+    schema = "leg array<long>, lowest double, period double, ends array<float>, grain double"
+    trials = slices.select(*order, "_pause", "_opening").groupBy(SLICE).applyInArrow(run, schema).toArrow()
+    columns = (column.to_numpy() for column in trials.columns)
+    return {tuple(leg.tolist()): Trial(*fields) for leg, *fields in zip(*columns)}
+
+
+def _settle_levels(
+    hot: DataFrame, order: Sequence[str], buckets: Sequence[Bucket], slice_count: int
+) -> dict[Leg, float]:
+    """The true level of every bucket at the start of every slice. Each pass collects half a kilobyte per leg."""
+    wanted = dict.fromkeys(product(range(slice_count), range(len(buckets))), (0.0, FINEST_GRAIN))
+    trials: dict[Leg, list[Trial]] = defaultdict(list)
+    levels: dict[Leg, float] = {}
+    while wanted:
+        for leg, trial in _try_levels(hot, buckets, wanted, order).items():
+            trials[leg].append(trial)
+        wanted = {}
         for index in range(len(buckets)):
             # The first slice begins with a key's first request, which brings its own level, so any level is true.
-            level, likely = 0.0, set()
-            for leg, following in pairwise(sorted(leg for leg in outcomes if leg[1] == index)):
-                known = outcomes[leg]
-                if level in known:
-                    settled[following] = known[level]
-                elif level is not None:
-                    trials[leg] = {level}
-                elif passes < _PARALLEL_PASSES and likely - known.keys():
-                    trials[leg] = likely - known.keys()
-                level, likely = known.get(level), set(known.values())
-    return settled
+            level = 0.0
+            for leg, following in pairwise(sorted(leg for leg in trials if leg[1] == index)):
+                levels[following], is_certain = predict(trials[leg], level)
+                if not is_certain:
+                    wanted[leg] = level, trials[leg][-1].grain
+                level = levels[following]
+    return levels

@@ -1,5 +1,8 @@
 """A user's current risk: set by their latest session action, and fading with every decay tick."""
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from authrisk.runtime import union_all
 from authrisk.schemas import BEFORE_LOG
 from authrisk.settings import check_decay_rate
 
+# Twice the number of halvings from the largest 32-bit float to zero.
+_FLOAT_OCTAVES = 2 * 278
+
 
 def latest_risk(scored_events: DataFrame) -> DataFrame:
     """Each user's last arrived action in any session, whose score overwrites all earlier ones."""
@@ -43,6 +49,15 @@ def decayed(score: Column, rate: float, ticks: Column) -> Column:
     return score * F.pow(F.lit(1.0 - check_decay_rate(rate)), ticks)
 
 
+def faded(score: Column, rate: float, ticks: Column) -> Column:
+    """A stored risk after `ticks` ticks, rounded to 32 bits at each, so that it never matters when it is saved."""
+    factor = float(np.float32(1) - np.float32(check_decay_rate(rate)))
+    # After so many ticks even the largest float has reached the value at which it stays.
+    most_ticks = 0 if factor == 1 else 1 if factor == 0 else math.ceil(_FLOAT_OCTAVES / -math.log2(factor))
+    factors = F.array_repeat(rules.float32(factor), F.least(ticks, F.lit(most_ticks)).cast("int"))
+    return F.aggregate(factors, score, lambda risk, each: risk * each)
+
+
 def ticks_since(users: DataFrame, ticks: DataFrame, since: Column) -> DataFrame:
     """Add `ticks` to one row per user: how many distinct ticks arrived after `since`, or at all if it is null."""
     # Inverting the bits reverses the order, so the later ticks become the earlier milestones.

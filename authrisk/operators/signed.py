@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from authrisk.functions import payloads, signatures
 from authrisk.operators.conform import ACCEPTED, once
-from authrisk.runtime import broadcast_if_small, union_all
+from authrisk.runtime import collect_if_small, union_all
 
 VALID = "valid"
 
+_SALTS = 256
+
 
 def verify_signatures(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Add `status`: unknown_key, incomplete, valid or mismatch. Works on streams, and keeps redelivered copies."""
@@ -25,7 +27,13 @@ def verify_signatures(records: DataFrame, keys: DataFrame) -> DataFrame:
         .when(F.col("signature") == expected, VALID)
         .otherwise("mismatch")
     )
-    return records.join(broadcast_if_small(padded), "key_id", "left").select(*records.columns, status.alias("status"))
+    if collect_if_small(padded.select()) is not None:
+        keyed = records.join(F.broadcast(padded), "key_id", "left")
+    else:
+        # One gateway may sign most of the log, and a stream cannot be counted first, so every key is dealt out.
+        copies = padded.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        keyed = records.withColumn("_salt", F.pmod(F.hash("seq"), _SALTS)).join(copies, ["key_id", "_salt"], "left")
+    return keyed.select(*records.columns, status.alias("status"))
 
 
 def fingerprint() -> Column:

@@ -9,6 +9,7 @@ from authrisk.runtime import is_small, write_aside
 
 _MOST_SALTED_KEYS = 4096
 _ROWS_PER_SALT = 128
+_BITMAP_WORD_BITS = 18
 
 
 def salted_join(
@@ -49,6 +50,16 @@ def salted_join(
     return salted(rows, F.pmod(by, salts)).join(salted(table, every_salt), [*on, "_salt"], how).drop("_salt")
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` is in `wanted`, and a few others, without a shuffle. An exact join can then be small.
+
+    What is broadcast is a bitmap of at most 2^18 words of 64 bits. If more keys are wanted, more others pass.
+    """
+    word, bit = f"xxhash64({key}) >>> {64 - _BITMAP_WORD_BITS}", f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"({word}) = _word AND (_bits & {bit}) <> 0"), "left_semi")
+
+
 def with_offsets(rows: DataFrame, value: Column, group: Sequence[str], block: str, order: Sequence[str]) -> DataFrame:
     """Add `offset`: the sum of `value` over the earlier rows of the same group.
 

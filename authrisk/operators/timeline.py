@@ -5,7 +5,8 @@ A plain window would send all rows of a service account through one task. A `Tim
 
 * Ordinary keys are shuffled once and scanned by a window.
 * Hot keys, those with more rows than a fair share of one shuffle partition, are cut into consecutive slices. Each
-  slice is scanned on its own and is then combined with a summary of the slices before it.
+  slice is scanned on its own and is then combined with a summary of the slices before it. The sliced rows are stored
+  once in the shared folder, so however many scans follow, none goes back to the log.
 
 A sample decides which keys are hot and where they are cut. It only places rows: every row is processed, and the
 result is the same wherever the cuts fall. Input so small that a single task reads it is not sampled at all.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authrisk.operators.hot_keys import LANE, SLICE, HotKeys, find_hot_keys
-from authrisk.runtime import as_column, is_small, partition_by, union_all
+from authrisk.runtime import as_column, is_small, partition_by, union_all, write_aside
 from authrisk.schemas import ARRIVAL_ORDER
 
 _RESTARTS = "_restarts"
@@ -56,6 +57,13 @@ def greatest(value: Column | str) -> Fold:
     return Fold(value, F.max, lambda name, _: F.max(name), F.greatest)
 
 
+def any_bits(value: Column | str) -> Fold:
+    """The bitwise or."""
+    return Fold(
+        value, F.bit_or, lambda name, _: F.bit_or(name), lambda old, new: F.coalesce(old.bitwiseOR(new), old, new)
+    )
+
+
 def earliest(value: Column | str) -> Fold:
     """The first value."""
     return Fold(value, lambda name: F.first(name, ignorenulls=True), F.min_by, F.coalesce)
@@ -72,7 +80,7 @@ class Timeline:
 
     Attributes:
         ordinary: The rows of ordinary keys, partitioned by `group`.
-        hot: The rows of hot keys, if there are any, partitioned by `SLICE`, which numbers their slices in order.
+        hot: The rows of hot keys, if there are any, with the `SLICE` that numbers their slices in order.
         hot_keys: Which keys those are.
         group: The columns that identify one history, `LANE` first.
         order: The columns that order a history.
@@ -95,7 +103,7 @@ class Timeline:
         """Arrange `rows`, keeping one of any that agree in key and order.
 
         Args:
-            rows: The log, which is scanned several times. Rows that agree in key and order must be exact copies.
+            rows: The log, which is scanned up to three times. Rows that agree in key and order must be exact copies.
             key: Whose history a row belongs to. In a log ordered by `seq`, a row with a null key is a history of
                 its own, so such rows share no state and spread over all tasks.
             order: Columns without nulls that order each history.
@@ -113,7 +121,7 @@ class Timeline:
         if not is_small(sized_by):
             hot_keys = find_hot_keys(sized_by.withColumn(LANE, lane).select(*group, *order))
         if hot_keys:
-            hot = _drop_copies(hot_keys.slice(rows), (SLICE, *group), order)
+            hot = write_aside(_drop_copies(hot_keys.slice(rows), (SLICE, *group), order))
             rows = rows.where(~hot_keys.includes_row())
         return cls(_drop_copies(partition_by(rows, *group), group, order), hot, hot_keys, group, tuple(order))
 

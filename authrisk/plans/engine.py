@@ -1,19 +1,29 @@
 """The whole engine over interleaved logs. Between runs, all logs must have been cut at the same `seq`."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from authrisk.analytics.decisions import as_decisions
 from authrisk.operators.logins import LoginModel, score_logins
 from authrisk.operators.profiles import decode_restores, replay_profiles
-from authrisk.plans.increments import Increment, Step, advance, touched
+from authrisk.operators.risk import faded
+from authrisk.plans.increments import Increment, catch_up, touched
 from authrisk.plans.scoring import continue_sessions, last_new_actions, login_model
+from authrisk.runtime import empty_table, union_all
+from authrisk.schemas import TABLES
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 
+TRAFFIC = ("logins", "session_events")
 
-def log_decisions(
-    new: Increment, logins: DataFrame, model: LoginModel | None, profiles: DataFrame, restores: DataFrame | None = None
+# A deployment that has never restored a profile or ticked need not have these logs.
+UPKEEP = ("profile_restores", "decay_ticks")
+LOGS = TRAFFIC + UPKEEP
+
+
+def _log_decisions(
+    new: Increment, logins: DataFrame, model: LoginModel | None, profiles: DataFrame, restores: DataFrame
 ) -> DataFrame:
     """Append `logins` and the new actions to `decisions`, carrying `session_states` on; return the scored actions."""
     scored_logins = score_logins(logins, new.settings, model, touched(profiles, logins, "user_id"), restores)
@@ -21,6 +31,23 @@ def log_decisions(
     return continue_sessions(new, lambda rows: new.run.append("decisions", as_decisions(rows)).result(), seeded=True)
 
 
+def apply_all(new: Increment, model: LoginModel | None, clock_ticks: int = 0) -> None:
+    """Append the new logins and actions to `decisions`, and move all state past them and the new restores and ticks.
+
+    `clock_ticks` take the place of a log of ticks. They fade all risk before anything else is applied.
+    """
+    logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
+    users = union_all(log.select("user_id") for log in (logins, new.logs["session_events"], restores))
+    state = new.state("user_profiles", None if clock_ticks or new.has_rows("decay_ticks") else users)
+    risk = faded(F.col("current_risk_score"), new.settings.decay_rate, F.lit(clock_ticks))
+    profiles = state.rows.withColumn("current_risk_score", risk)
+    if any(map(new.has_rows, LOGS)) or new.run.before.version == 0:
+        actions = _log_decisions(new, logins, model, profiles, restores)
+        ticks = new.logs.get("decay_ticks", empty_table(new.inputs.spark, TABLES["decay_ticks"]))
+        profiles = replay_profiles(logins, actions, profiles, restores, ticks, new.settings)
+    state.save(profiles)
+
+
 def replay_engine_decisions(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Append all new logins and actions to one log of `decisions`, honouring model loads and profile restores.
 
@@ -30,12 +57,9 @@ def replay_engine_decisions(inputs: Inputs, store: Store, settings: Settings) ->
     def step(new: Increment) -> None:
         if settings.model_id is None:
             new.run.replace("failed_model_loads", inputs.schedule.failed_loads())
-        logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
-        profiles = new.state("user_profiles", active=None)
-        actions = log_decisions(new, logins, login_model(inputs, settings), profiles.rows, restores)
-        profiles.save(replay_profiles(logins, actions, profiles.rows, restores, new.logs["decay_ticks"], settings))
+        apply_all(new, login_model(inputs, settings))
 
-    _catch_up(step, inputs, store, settings)
+    catch_up(step, TRAFFIC, inputs, store, settings, optional=UPKEEP)
 
 
 def replay_engine_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
@@ -47,11 +71,4 @@ def replay_engine_profiles(inputs: Inputs, store: Store, settings: Settings) ->
         actions = last_new_actions(new)
         profiles.save(replay_profiles(logins, actions, profiles.rows, restores, new.logs["decay_ticks"], settings))
 
-    _catch_up(step, inputs, store, settings)
-
-
-def _catch_up(step: Step, inputs: Inputs, store: Store, settings: Settings) -> None:
-    """A deployment that has never restored a profile or ticked need not have those logs."""
-    logs = {name: inputs.read_checked(name) for name in ("logins", "session_events")}
-    logs |= {name: inputs.read_optional(name) for name in ("profile_restores", "decay_ticks")}
-    advance(step, logs, inputs, store, settings)
+    catch_up(step, TRAFFIC, inputs, store, settings, optional=UPKEEP)

@@ -9,9 +9,10 @@ from authrisk import schemas
 from authrisk.operators import rate_limits, signed
 from authrisk.operators.conform import ACCEPTED
 from authrisk.operators.logins import score_logins
+from authrisk.operators.skew import maybe_among
 from authrisk.plans.increments import Increment, catch_up, touched
 from authrisk.plans.scoring import LOGIN_DECISION, login_model, teach_profiles
-from authrisk.runtime import is_small, partition_by, union_all
+from authrisk.runtime import cut_lineage, is_small, partition_by, union_all
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store, Transaction
@@ -21,19 +22,23 @@ THROTTLED = "THROTTLED"
 
 def verify_signatures(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Part the signed log into `valid_records` and `invalid_records`, each row with its `status`."""
-    verified = signed.verify_signatures(inputs.read_checked("signed_records"), inputs.read("signing_keys"))
-    is_valid = F.col("status") == signed.VALID
+    records = inputs.read_checked("signed_records")
+    verified = signed.verify_signatures(records, inputs.read("signing_keys"))
     with store.transaction() as run:
-        run.replace("valid_records", verified.where(is_valid).distinct())
-        run.replace("invalid_records", verified.where(~is_valid).distinct())
+        # Records are hashed once, to find the invalid ones. The valid ones are then simply all others.
+        invalid = run.replace("invalid_records", verified.where(F.col("status") != signed.VALID).distinct()).result()
+        valid = records.dropDuplicates(["seq"]).join(invalid, "seq", "left_anti")
+        run.replace("valid_records", valid.withColumn("status", F.lit(signed.VALID)))
 
 
 def publish_reports(run: Transaction, records: DataFrame, classified: DataFrame) -> Future[DataFrame]:
     """Append accepted reports to `logins`, and the other records to `signed_records_quarantine` with their status."""
-    is_accepted = F.col("status") == ACCEPTED
-    refused = records.dropDuplicates(["seq"]).join(classified.where(~is_accepted).select("seq", "status"), "seq")
-    run.append("signed_records_quarantine", refused)
-    return run.append("logins", classified.where(is_accepted).select(*schemas.LOGINS.names))
+    is_accepted, classified = F.col("status") == ACCEPTED, cut_lineage(classified)
+    logins = run.append("logins", classified.where(is_accepted).select(*schemas.LOGINS.names))
+    refused = classified.where(~is_accepted).select("seq", "status")
+    suspects = maybe_among(records, refused, "seq").dropDuplicates(["seq"])
+    run.append("signed_records_quarantine", suspects.join(refused, "seq"))
+    return logins
 
 
 def _ingest_reports(new: Increment) -> Future[DataFrame]:
@@ -52,25 +57,32 @@ def ingest_signed_logins(inputs: Inputs, store: Store, settings: Settings) -> No
     catch_up(_ingest_reports, ["signed_records"], inputs, store, settings)
 
 
-def throttle(new: Increment, requests: DataFrame, key: str) -> DataFrame:
+def throttle(new: Increment, requests: DataFrame, key: str, seeded: bool = False) -> DataFrame:
     """Append `requests` to `marked_requests` and return them so marked, carrying `token_buckets` on."""
-    levels = touched(new.run.before.get("token_buckets"), requests, key)
-    limited = rate_limits.rate_limit(requests, key, new.settings.bucket, levels)
+    buckets = new.state("token_buckets", requests.select(F.col(key).alias("key")), seeded)
+    limited = rate_limits.rate_limit(requests, key, new.settings.bucket, buckets.rows)
     marked = new.run.append("marked_requests", limited).result()
-    new.run.upsert("token_buckets", rate_limits.bucket_levels(marked, key), [key])
+    levels = rate_limits.bucket_levels(marked, key)
+    buckets.save(levels if buckets.rows is None else levels.unionByName(buckets.rows.join(levels, "key", "left_anti")))
     return marked
 
 
-def rate_limit(inputs: Inputs, store: Store, settings: Settings) -> None:
+def rate_limit(inputs: Inputs, store: Store, settings: Settings, seeded: bool = False) -> None:
     """Mark new session actions as allowed or throttled in `marked_requests`, by a bucket per user or other key."""
     key = settings.limit_by or "user_id"
 
     def step(new: Increment) -> None:
-        throttle(new, new.admit("session_events").select("seq", key, "timestamp_unix"), key)
+        requests = new.admit("session_events").select("seq", F.col(key).cast("long"), "timestamp_unix")
+        throttle(new, requests, key, seeded)
 
     catch_up(step, ["session_events"], inputs, store, settings)
 
 
+def resume_rate_limit(inputs: Inputs, store: Store, settings: Settings) -> None:
+    """As `rate_limit`, but the first run starts from the `token_buckets` that were stored before the log began."""
+    rate_limit(inputs, store, settings, seeded=True)
+
+
 def guarded_login_scoring(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Verify new signed reports, throttle them by address and score the rest, into `guarded_decisions`.
 

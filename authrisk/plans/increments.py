@@ -1,7 +1,7 @@
 """Applying only what is new in a log. Scheduled runs and stream batches share these steps."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.operators.conform import CHECKS
-from authrisk.runtime import input_bytes, size_limit, union_all
-from authrisk.schemas import TABLES
+from authrisk.runtime import empty_table, input_bytes, size_limit, union_all
+from authrisk.schemas import STATE_KEYS, TABLES
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
 
+OUT_OF_ORDER = "out_of_order"
+
 
 @dataclass(frozen=True)
 class State:
@@ -47,7 +49,7 @@ class Increment:
 
     def has_rows(self, log: str) -> bool:
         """Whether anything is new in a log."""
-        return self.run.marks[log] != self.run.before.marks.get(log)
+        return self.run.marks.get(log) != self.run.before.marks.get(log)
 
     def admit(self, log: str) -> DataFrame:
         """The new rows of a log that pass its check. The others go to `<log>_quarantine`."""
@@ -55,14 +57,14 @@ class Increment:
         return CHECKS[log].accepted(self.logs[log])
 
     def state(self, table: str, active: DataFrame | None, seeded: bool = True) -> State:
-        """`user_profiles` or `session_states` as the last run left it.
+        """A table of state as the last run left it.
 
         Args:
-            table: Which of the two.
+            table: One of `STATE_KEYS`.
             active: Rows that name every key which the step may change; None if it may change all.
             seeded: Whether the first run starts from the table in the inputs, rather than from nothing.
         """
-        key, stored = TABLES[table].names[0], self.run.before.get(table)
+        key, stored = STATE_KEYS[table], self.run.before.get(table)
         if stored is None and seeded:
             stored = self.inputs.read_optional(table)
         rows = stored if active is None else touched(stored, active, key)
@@ -76,47 +78,57 @@ class Increment:
 Step = Callable[[Increment], object]
 
 
-def advance(
-    step: Step,
-    logs: Mapping[str, DataFrame],
-    inputs: Inputs,
-    store: Store,
-    settings: Settings,
-    keep_skipped: Collection[str] = (),
-) -> None:
-    """Run `step` on the rows of `logs` beyond the last `seq` that `store` has applied from each.
+def advance(step: Step, logs: Mapping[str, DataFrame], inputs: Inputs, run: Transaction, settings: Settings) -> None:
+    """Run `step` on the rows of `logs` beyond the last `seq` that the store has applied from each.
 
-    Logs arrive in `seq` order, so a row at or below that mark is a redelivery. This one number is all it takes to
-    ignore late copies, repeated runs and repeated stream batches alike. For the logs in `keep_skipped` such rows go
-    to `<log>_skipped`, so that nothing is lost without trace if a sender ever breaks the order.
+    A row at or below that mark cannot be applied, since later rows have been decided without it. The store's table
+    `<log>_seen` tells the two kinds apart. A row that it has is a redelivery, or part of a repeated run or batch, and
+    is ignored. Any other goes to `<log>_quarantine` as `out_of_order`, once.
     """
-    with store.transaction() as run:
-        marks = {name: run.marks.get(name) for name in logs}
-        fresh = {name: after(log, marks[name]) for name, log in logs.items()}
-        skipped = {
-            f"{name}_skipped": logs[name].where(F.col("seq") <= marks[name])
-            for name in keep_skipped
-            if marks[name] is not None
-        }
-        ends = _last_seqs(fresh | skipped)
-        for name in skipped.keys() & ends.keys():
-            run.append(name, skipped[name].distinct())
-        run.marks |= {name: ends.get(name, mark) for name, mark in marks.items()}
-        if run.marks != run.before.marks:
-            logger.info("advancing %s from %s to %s", store.root, run.before.marks, run.marks)
-            step(Increment(run, fresh, inputs, settings))
-
-
-def _last_seqs(logs: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The greatest `seq` of each log that has rows, in one job."""
+    marks = {name: run.marks.get(name) for name in logs}
+    run.marks |= marks
+    for name, (first, last) in _seq_ranges(logs).items():
+        run.marks[name] = last if marks[name] is None else max(last, marks[name])
+        if name in TABLES:
+            run.append(f"{name}_seen", after(logs[name], marks[name]).select("seq"))
+            if marks[name] is not None and first <= marks[name]:
+                _quarantine_unseen(run, name, logs[name], first, marks[name])
+    if run.marks != run.before.marks:
+        logger.info("advancing %s from %s to %s", run.before.root, run.before.marks, run.marks)
+        step(Increment(run, {name: after(log, marks[name]) for name, log in logs.items()}, inputs, settings))
+
+
+def _seq_ranges(logs: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """The least and the greatest `seq` of each log that has rows, in one job."""
     numbers = union_all(log.selectExpr(f"seq AS {name}") for name, log in logs.items())
-    ends = numbers.selectExpr(*(f"max({name})" for name in logs)).first()
-    return {name: end for name, end in zip(logs, ends) if end is not None}
+    ranges = numbers.selectExpr(*(f"struct(min({name}), max({name}))" for name in logs)).first()
+    return {name: (first, last) for name, (first, last) in zip(logs, ranges) if last is not None}
+
+
+def _quarantine_unseen(run: Transaction, name: str, log: DataFrame, first: int, mark: int) -> None:
+    behind = F.col("seq").between(first, mark)
+    unseen = log.where(behind).join(run.before.read(f"{name}_seen").where(behind), "seq", "left_anti").distinct()
+    if name in CHECKS:
+        unseen = CHECKS[name].enrich(unseen)
+    refused = run.append(f"{name}_quarantine", unseen.withColumn("status", F.lit(OUT_OF_ORDER))).result()
+    if count := refused.count():
+        logger.warning("%d rows of %s came after seq %d was applied, and are quarantined", count, name, mark)
+        run.append(f"{name}_seen", refused.select("seq"))
 
 
-def catch_up(step: Step, logs: Sequence[str], inputs: Inputs, store: Store, settings: Settings) -> None:
-    """`advance` through the input tables named in `logs`."""
-    advance(step, {name: inputs.read_checked(name) for name in logs}, inputs, store, settings)
+def catch_up(
+    step: Step, logs: Sequence[str], inputs: Inputs, store: Store, settings: Settings, optional: Sequence[str] = ()
+) -> None:
+    """`advance` through the input tables `logs`, and those of the `optional` ones that exist.
+
+    The store's table `<log>_files` lists the files that earlier runs have consumed, so a run reads only the others.
+    """
+    with store.transaction() as run:
+        rows = {name: empty_table(inputs.spark, TABLES[name]) for name in optional}
+        for name in (*logs, *filter(inputs.has, optional)):
+            rows[name], files = inputs.read_new(name, run.before.get(f"{name}_files"))
+            run.append(f"{name}_files", files)
+        advance(step, rows, inputs, run, settings)
 
 
 def after(log: DataFrame, mark: int | None) -> DataFrame:

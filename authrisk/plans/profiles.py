@@ -1,15 +1,20 @@
 """Jobs that maintain the profile table and each user's risk."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from authrisk.analytics.verdicts import attach_verdicts
 from authrisk.functions.profile_records import encode_profile
 from authrisk.operators import profiles as profile_ops
 from authrisk.operators import risk
+from authrisk.operators.profile_history import ProfileHistory
 from authrisk.operators.profiles import PROFILE_COLUMNS
 from authrisk.operators.sessions import score_session_events
+from authrisk.operators.skew import with_sorted_offsets
 from authrisk.plans.increments import Increment, State, catch_up, touched
 from authrisk.plans.scoring import apply_session_events, last_new_actions, whole_log
-from authrisk.runtime import union_all
+from authrisk.runtime import union_all, write_aside
+from authrisk.schemas import LOGS
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
@@ -31,23 +36,69 @@ def merged_profiles(new: Increment) -> tuple[State, DataFrame]:
 
 
 def update_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
-    """Merge new logins and actions into `user_profiles`; `merged_profiles` shows what the last run did to whom."""
+    """Merge new logins and actions into `user_profiles`; `merged_profiles` has those that the last run changed."""
 
     def step(new: Increment) -> None:
         profiles, merged = merged_profiles(new)
-        profiles.save(new.run.replace("merged_profiles", merged).result().select(*PROFILE_COLUMNS))
+        changed = new.run.replace("merged_profiles", merged.where("merge_action <> 'kept'")).result()
+        profiles.save(changed.drop("merge_action").unionByName(profiles.rows.join(changed, "user_id", "left_anti")))
 
     catch_up(step, ["logins", "session_events"], inputs, store, settings)
 
 
 def export_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
-    """Write the stored profiles of the users in the login log to `user_profiles`, and packed to `profile_records`."""
-    exported = profile_ops.export_profiles(inputs.read_checked("user_profiles"), inputs.logins)
+    """Write the stored profiles of the requested users to `user_profiles`, and packed to `profile_records`.
+
+    Without requests, the users are those of the login log.
+    """
+    requests = inputs.export_requests()
+    users = inputs.logins if requests is None else requests
+    exported = profile_ops.export_profiles(inputs.read_checked("user_profiles"), users)
     with store.transaction() as run:
         run.replace("user_profiles", exported.select(*PROFILE_COLUMNS))
         run.replace("profile_records", exported.select("user_id", "is_stored", encode_profile().alias("profile_bytes")))
 
 
+def _profile_history(inputs: Inputs, settings: Settings) -> ProfileHistory:
+    actions = score_session_events(inputs.events, settings, inputs.read_optional("session_states"))
+    restores = profile_ops.decode_restores(inputs.read_optional("profile_restores"))
+    profiles, ticks = inputs.read_optional("user_profiles"), inputs.read_optional("decay_ticks")
+    return ProfileHistory(inputs.logins, actions, profiles, restores, ticks, settings)
+
+
+def _confirmed_attacks(inputs: Inputs) -> DataFrame:
+    attacks = attach_verdicts(inputs.logins, inputs.read("login_labels")).where("is_attack")
+    return write_aside(attacks.drop("is_attack"))
+
+
+def export_profiles_as_of(inputs: Inputs, store: Store, settings: Settings) -> None:
+    """Write each requested profile, as it was just before its `request_seq`, to `profiles_as_of`, packed and not.
+
+    Without requests, every confirmed attack asks for its victim's profile as it found it.
+    """
+    requests = inputs.export_requests()
+    if requests is None:
+        requests = _confirmed_attacks(inputs).withColumnRenamed("seq", "request_seq")
+    profiles = _profile_history(inputs, settings).as_of(requests)
+    with store.transaction() as run:
+        run.replace("profiles_as_of", profiles.withColumn("profile_bytes", encode_profile()))
+
+
+def repair_poisoned_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
+    """Write to `repaired_profiles` what victims' profiles would be without the confirmed attacks on them.
+
+    `profile_restores` gets a request that puts each in place, numbered on from the end of the logs.
+    """
+    history = _profile_history(inputs, settings)
+    logs = (inputs.read(name).select("seq") for name in LOGS if inputs.has(name))
+    last_seq = union_all(logs).agg(F.max("seq")).first()[0] or 0
+    with store.transaction() as run:
+        repaired = run.replace("repaired_profiles", history.without(_confirmed_attacks(inputs))).result()
+        numbered = with_sorted_offsets(repaired, F.lit(1), ["user_id"])
+        seq = (F.col("offset") + last_seq + 1).alias("seq")
+        run.replace("profile_restores", numbered.select(seq, encode_profile().alias("profile_bytes")))
+
+
 def restore_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Apply new restore requests to `user_profiles`; `restored_users` tells which request each user last got."""
 

@@ -1,14 +1,18 @@
 """Jobs that publish reports."""
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authrisk.analytics import decisions, policies
+from authrisk.analytics import decisions, incidents, policies
 from authrisk.functions.clock import utc_day
 from authrisk.operators.configs import check_configs
 from authrisk.operators.logins import score_logins
 from authrisk.operators.sessions import score_session_events
-from authrisk.plans.scoring import login_model
+from authrisk.plans.increments import Increment, catch_up
+from authrisk.plans.scoring import LOGIN_DECISION, continue_sessions, login_model, teach_profiles
+from authrisk.runtime import union_all, write_aside
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
@@ -20,23 +24,38 @@ def all_decisions(inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
     return decisions.decision_log(scored_logins, score_session_events(inputs.events, settings))
 
 
-def refresh_daily_report(log: DataFrame, store: Store) -> None:
-    """Bring `daily_decisions` up to date with a growing `decision_log`, redoing only the days that have new rows."""
-    with store.transaction() as run:
-        report = run.before.get("daily_decisions")
-        if report is not None:
-            reported = report.groupBy("source").agg(F.max("last_seq").alias("last_seq"))
-            day = utc_day(F.col("timestamp_unix"))
-            # There are two sources, and 32-bit timestamps span fewer than 50,000 days.
-            new_rows = log.join(F.broadcast(reported), "source", "left").where("last_seq IS NULL OR seq > last_seq")
-            days = new_rows.select(day.alias("touched_day")).distinct()
-            log = log.join(F.broadcast(days), day == F.col("touched_day"), "left_semi")
-        run.upsert("daily_decisions", decisions.daily_decision_report(log), ["event_day"])
+def daily_decision_report(inputs: Inputs, store: Store, settings: Settings) -> None:
+    """Publish daily totals of decisions and risk levels in `daily_decisions`; late rows revise their own day.
 
+    Only new rows are scored. They join the earlier `decisions`, which are kept by day, and only their days are read.
+    """
 
-def daily_decision_report(inputs: Inputs, store: Store, settings: Settings) -> None:
-    """Publish daily totals of decisions and risk levels in `daily_decisions`; late rows revise their own day."""
-    refresh_daily_report(all_decisions(inputs, settings), store)
+    def step(new: Increment) -> None:
+        def append(scored: DataFrame) -> Future[DataFrame]:
+            dated = decisions.as_decisions(scored).withColumn("event_day", utc_day(F.col("timestamp_unix")))
+            return new.run.append("decisions", dated.hint("rebalance", "event_day"), partition_by=["event_day"])
+
+        logins = new.admit("logins")
+        profiles = teach_profiles(new, logins, seeded=False)
+        new_logins = append(score_logins(logins, settings, login_model(inputs, settings), profiles))
+        new_actions = continue_sessions(new, lambda scored: append(scored).result(), seeded=False)
+        # 32-bit timestamps span fewer than 50,000 days.
+        days = new_actions.unionByName(new_logins.result()).agg(F.collect_set("event_day")).first()[0]
+        parts = [new_logins.result(), new_actions]
+        if (earlier := new.run.before.get("decisions")) is not None:
+            parts.append(earlier.where(F.col("event_day").isin(days)))
+        new.run.upsert("daily_decisions", decisions.daily_decision_report(union_all(parts)), ["event_day"])
+
+    catch_up(step, ["logins", "session_events"], inputs, store, settings)
+
+
+def correlate_incidents(inputs: Inputs, store: Store, settings: Settings) -> None:
+    """Replace `incidents` with one case per user and spell of alerts, and `incident_alerts` with the alerts of each."""
+    scored_logins = score_logins(inputs.logins, settings, login_model(inputs, settings)).select(*LOGIN_DECISION)
+    alerts = write_aside(incidents.raise_alerts(write_aside(scored_logins), inputs.events, settings.timezone))
+    with store.transaction() as run:
+        assigned = run.replace("incident_alerts", incidents.assign_incidents(alerts, settings.incident_gap_seconds))
+        run.replace("incidents", incidents.summarise_incidents(assigned.result()))
 
 
 def policy_replay(inputs: Inputs, store: Store, settings: Settings) -> None:

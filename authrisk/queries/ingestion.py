@@ -9,6 +9,7 @@ from authrisk.operators.conform import ACCEPTED
 from authrisk.plans import guards, ingest
 from authrisk.queries.trial import run_job
 from authrisk.runtime import union_all
+from authrisk.settings import Bucket, Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Snapshot
 
@@ -64,3 +65,9 @@ def rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session action as allowed or throttled by its user's token bucket."""
     marked = run_job(guards.rate_limit, Inputs(spark, data_dir)).read("marked_requests")
     return marked.select("seq", "user_id", "allowed", "tokens_after")
+
+
+def resume_rate_limit(spark: SparkSession, data_dir: str, bucket: Bucket = Bucket(3, 0.1)) -> DataFrame:
+    """Each session action as allowed or throttled, going on from its user's stored token bucket."""
+    marked = run_job(guards.resume_rate_limit, Inputs(spark, data_dir), Settings(bucket=bucket)).read("marked_requests")
+    return marked.select("seq", "user_id", "allowed", "tokens_after")

@@ -43,6 +43,21 @@ def export_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("user_id", "is_stored", lower_hex("profile_bytes").alias("record_hex"))
 
 
+def export_profiles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The victim's profile as the engine held it just before each confirmed attack."""
+    exported = run_job(profile_jobs.export_profiles_as_of, Inputs(spark, data_dir)).read("profiles_as_of")
+    filter_text = lower_hex("bloom_filter").alias("bloom_hex")
+    return exported.select("user_id", "request_seq", "has_profile", *_NUMBERS, filter_text)
+
+
+def repair_poisoned_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each victim's profile without the confirmed attacks, and how many attacking devices it would still know."""
+    repaired = run_job(profile_jobs.repair_poisoned_profiles, Inputs(spark, data_dir)).read("repaired_profiles")
+    profile = (*HOUR_STATS, "current_risk_score", lower_hex("bloom_filter").alias("bloom_hex"))
+    traces = ("bits_cleared", "attack_devices", "devices_still_known")
+    return repaired.select("user_id", "attacks_removed", *profile, *traces)
+
+
 def restore_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles after all restore requests, each with the request that it now comes from, if any."""
     tables = run_job(profile_jobs.restore_profiles, Inputs(spark, data_dir))

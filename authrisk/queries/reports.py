@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authrisk.analytics import decisions, policies, traffic, user_risk
+from authrisk.analytics import capacity, decisions, policies, traffic, user_risk
 from authrisk.operators import risk
 from authrisk.operators.conform import CHECKS
 from authrisk.operators.logins import score_logins
@@ -16,7 +16,7 @@ from authrisk.sources.inputs import Inputs
 
 def daily_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of decisions and risk levels, for logins and for session actions."""
-    return run_job(reports.daily_decision_report, Inputs(spark, data_dir)).read("daily_decisions").drop("last_seq")
+    return run_job(reports.daily_decision_report, Inputs(spark, data_dir)).read("daily_decisions")
 
 
 def explain_login_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +106,9 @@ def filter_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each user's filter has become, and how likely it is to accept a stranger's device."""
     inputs = Inputs(spark, data_dir)
     return traffic.filter_saturation(inputs.logins, inputs.read("user_profiles"))
+
+
+def state_capacity_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who would be refused, and what it would cost, if an online scorer had from 256 to 16 million slots for state."""
+    inputs, slot_counts = Inputs(spark, data_dir), [4**power for power in range(4, 13)]
+    return capacity.state_capacity_sizing(inputs.logins, score_session_events(inputs.events), slot_counts)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from authrisk.operators import sessions
-from authrisk.operators.conform import with_both_ids
+from authrisk.operators.conform import EVENT_CHECK, with_both_ids
 from authrisk.plans import scoring
 from authrisk.queries.trial import run_job
 from authrisk.schemas import DECISION_COLUMNS
@@ -38,7 +38,17 @@ def final_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 16 arrivals of every session."""
-    return sessions.recent_events(Inputs(spark, data_dir).events).select(
+    return _by_recency(Inputs(spark, data_dir).events)
+
+
+def resume_recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 16 arrivals of every session, the actions stored before the log began included."""
+    stored = run_job(scoring.resume_recent_events, Inputs(spark, data_dir)).read("stored_actions")
+    return _by_recency(EVENT_CHECK.enrich(stored))
+
+
+def _by_recency(events: DataFrame) -> DataFrame:
+    return sessions.recent_events(events).select(
         "session_id", "recency", "seq", "user_id", "event_type", "timestamp_unix", "bytes_transferred", "endpoint_hash"
     )
 

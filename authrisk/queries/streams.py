@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authrisk.operators.configs import check_configs, settings_from_config
+from authrisk.plans.engine import TRAFFIC
 from authrisk.queries.ingestion import report_outcomes
 from authrisk.queries.logins import HISTORY_COLUMNS
 from authrisk.queries.profiles import readable_profiles
@@ -78,6 +79,11 @@ def stream_takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read("takeover_alerts")
 
 
+def stream_engine_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All decisions of the live service, which takes model loads, profile restores and ticks while it runs."""
+    return run_stream(service.run_engine, spark, data_dir, service.LOGS).read("decisions").drop("timestamp_unix")
+
+
 def stream_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of the live model: the drift found, how a challenger fared, and whether it was promoted."""
     return run_stream(retraining.retrain_and_promote, spark, data_dir, ["logins"]).read("model_checks")
@@ -87,7 +93,8 @@ def stream_wall_clock_decay(spark: SparkSession, data_dir: str, tick_seconds: in
     """Everyone's risk once the service has taken all traffic, and in the first snapshot that the clock alone caused.
 
     The service runs on the real clock with the thresholds and decay rate of the first sound configuration, and with
-    `tick_seconds` in place of its interval of hours. How many `idle_ticks` fall depends on the speed of the cluster.
+    `tick_seconds` in place of its interval of hours. Every row names that `config_id`, its `configured_seconds` and the
+    `tick_seconds` used. How many `idle_ticks` fall depends on the speed of the cluster.
     """
     folder = work_folder(spark)
     inputs, store = Inputs(spark, data_dir, landing=f"{folder}/landing"), Store(spark, f"{folder}/store")
@@ -95,9 +102,14 @@ def stream_wall_clock_decay(spark: SparkSession, data_dir: str, tick_seconds: in
     sound = check_configs(configs).where("threshold_fault IS NULL AND decay_fault IS NULL")
     config_id = sound.agg(F.min("config_id")).first()[0]
     settings = Settings() if config_id is None else settings_from_config(configs, config_id)
+    used = {
+        "config_id": F.lit(config_id).cast("string"),
+        "configured_seconds": F.lit(settings.tick_seconds).cast("long"),
+        "tick_seconds": F.lit(tick_seconds).cast("long"),
+    }
     settings = replace(settings, model_id=NO_MODEL, tick_seconds=tick_seconds)
 
-    for log in service.TRAFFIC:
+    for log in TRAFFIC:
         inputs.read(log).write.parquet(f"{inputs.landing}/{log}/backfill")
     with running(service.serve(inputs, store, settings), trigger_seconds=0.5) as (query,):
         while not store.snapshot().marks.get("ticks_applied"):
@@ -112,4 +124,4 @@ def stream_wall_clock_decay(spark: SparkSession, data_dir: str, tick_seconds: in
         F.lit(idle.marks["ticks_applied"]).cast("long").alias("idle_ticks"),
         F.col("current_risk_score").alias("decayed_score"),
     )
-    return before.join(faded, "user_id")
+    return before.join(faded, "user_id").withColumns(used)

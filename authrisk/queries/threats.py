@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from authrisk.analytics import login_threats, rings, session_threats, takeovers
 from authrisk.operators.logins import score_logins
 from authrisk.operators.sessions import score_session_events
+from authrisk.plans import reports
+from authrisk.queries.trial import run_job
 from authrisk.runtime import reusable
 from authrisk.sources.inputs import Inputs
 
@@ -86,3 +88,8 @@ def blocked_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared devices away each account is from one that had a login blocked."""
     inputs = Inputs(spark, data_dir)
     return rings.blocked_user_reach(inputs.logins, score_logins(inputs.logins, model=inputs.schedule))
+
+
+def correlate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocked logins and the findings of four detectors, merged into one incident per user until an hour is quiet."""
+    return run_job(reports.correlate_incidents, Inputs(spark, data_dir)).read("incidents")

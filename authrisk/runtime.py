@@ -1,7 +1,7 @@
 """Size limits, the shared scratch folder and other dealings with the Spark session."""
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Executor, Future
 from contextlib import contextmanager
 from functools import reduce
@@ -135,10 +135,10 @@ def write_aside(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
+def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write a new Parquet table, and return its number of rows without reading it again."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=list(partition_by) or None)
     return written.get["rows"]
 
 

@@ -77,6 +77,8 @@ TABLES = {
     "session_events": SESSION_EVENTS,
     "user_profiles": USER_PROFILES,
     "session_states": SESSION_STATES,
+    "stored_actions": SESSION_EVENTS,
+    "token_buckets": _table(key=LongType(), tokens=FloatType(), last_refill=LongType()),
     "engine_configs": ENGINE_CONFIGS,
     "signed_records": _table(seq=LongType(), key_id=StringType(), payload=BinaryType(), signature=BinaryType()),
     "signing_keys": _table(key_id=StringType(), key_bytes=BinaryType()),
@@ -89,11 +91,26 @@ TABLES = {
     ),
 }
 
+# The tables whose rows share one count of `seq`.
+LOGS = ("logins", "session_events", "signed_records", "profile_restores", "model_loads", "decay_ticks")
+
+# The column by which each table of stored state is looked up.
+STATE_KEYS = {
+    "user_profiles": "user_id",
+    "session_states": "session_id",
+    "stored_actions": "session_id",
+    "token_buckets": "key",
+}
+
+# Users whose profiles a caller wants, each as of just before a `seq`, or else after the logs end.
+EXPORT_REQUESTS = _table(user_id=LongType(), request_seq=LongType())
+
 # What scoring adds to a login or a session action.
 DECISION_COLUMNS = ("decision", "risk_level", "score", "reason_code", "ml_score", "rule_score")
 
-# The place in the order of state that was stored before a log began.
+# The places in the order before a log began, where stored state belongs, and after it ends.
 BEFORE_LOG = -(2**63)
+AFTER_LOG = 2**63 - 1
 
 # The two orders in which a history can be scored.
 ARRIVAL_ORDER = ("seq",)

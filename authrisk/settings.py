@@ -55,6 +55,9 @@ class Settings:
         seed: Fixes the samples and splits of model training.
         train_before: The epoch second that parts the logins to learn from and those to try the result on.
         drift_limit: The feature drift above which the login stream trains a new model.
+        least_logins: How many logins that stream gathers before it measures drift; fewer would show it by chance.
+        least_verdicts: How many verdicts of attack, and of genuine, it takes to decide between two models.
+        incident_gap_seconds: The pause in a user's alerts after which a new incident starts.
         state_partitions: How many parts a stream's state has, for good; by default one per shuffle partition.
     """
 
@@ -69,12 +72,17 @@ class Settings:
     seed: int = 0
     train_before: int | None = None
     drift_limit: float = 0.1
+    least_logins: int = 250
+    least_verdicts: int = 5
+    incident_gap_seconds: int = 3600
     state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         check_decay_rate(self.decay_rate)
         if self.tick_seconds <= 0:
             raise ValueError(f"the tick interval must be positive, got {self.tick_seconds}")
+        if min(self.least_logins, self.least_verdicts) < 1:
+            raise ValueError("a check of the model needs at least one login, and one verdict of each kind")
         if self.seed < 0:
             raise ValueError(f"the seed must not be negative, got {self.seed}")
         try:

@@ -10,10 +10,14 @@ from authrisk.forest.schedule import ModelSchedule
 from authrisk.forest.scoring import FixedModel, Forests
 from authrisk.operators.conform import EVENT_CHECK, LOGIN_CHECK
 from authrisk.runtime import empty_table, is_small
-from authrisk.schemas import TABLES
+from authrisk.schemas import EXPORT_REQUESTS, TABLES
+from authrisk.sources.columns import require_columns, stream_with_columns
 from authrisk.sources.folder import Folder
 from authrisk.sources.model_folder import read_model_folder
 
+# A file that is written again under its old name counts as a new one.
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -23,12 +27,14 @@ class Inputs:
         folder: Holds a Parquet file or folder `<table>.parquet` for each table of `authrisk.schemas` that is needed.
         models: A folder of model files, to use in place of the `model_files` table.
         landing: For streams: holds a folder `<table>/` for each log, into which Parquet files arrive in `seq` order.
+        requests: For exports: a Parquet table of the users wanted, with `user_id` and optionally `request_seq`.
     """
 
     spark: SparkSession
     folder: str
     models: str | None = None
     landing: str | None = None
+    requests: str | None = None
 
     def read(self, table: str) -> DataFrame:
         """A table as it is. Spark would read an absent column as nulls; `read_checked` refuses it."""
@@ -37,24 +43,44 @@ class Inputs:
         return self.spark.read.schema(TABLES[table]).parquet(self._path(table))
 
     def read_checked(self, table: str) -> DataFrame:
-        """`read`, after making sure that the files have every declared column."""
-        present = self.spark.read.parquet(self._path(table)).columns
-        if absent := [name for name in TABLES[table].names if name not in present]:
-            raise ValueError(f"{self._path(table)} lacks the columns {', '.join(absent)}")
+        """`read`, after making sure that every file has every declared column."""
+        require_columns(self.spark.read, self._path(table), TABLES[table])
         return self.read(table)
 
     def read_optional(self, table: str) -> DataFrame:
-        """A table that a new deployment may not have yet, in which case it reads as empty."""
-        if Folder(self.spark, self.folder).exists(f"{table}.parquet"):
-            return self.read(table)
-        return empty_table(self.spark, TABLES[table])
+        """`read_checked` for a table that a new deployment may not have yet, in which case it reads as empty."""
+        return self.read_checked(table) if self.has(table) else empty_table(self.spark, TABLES[table])
+
+    def has(self, table: str) -> bool:
+        """Whether the folder has a table."""
+        return Folder(self.spark, self.folder).exists(f"{table}.parquet")
+
+    def read_new(self, table: str, consumed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that are not among those `consumed`, checked, and the `file_id` of each such file.
+
+        No other file is opened. The ids of the new files pass through the driver, which lists all files in any case.
+        """
+        listing = self.spark.read.format("binaryFile").load(self._path(table)).selectExpr(f"{_FILE_ID} AS file_id")
+        if consumed is None:
+            return self.read_checked(table), listing
+        ids = ", ".join(f"{file_id}L" for (file_id,) in listing.join(consumed, "file_id", "left_anti").collect())
+        is_new = F.expr(f"{_FILE_ID} IN ({ids})" if ids else "false")
+        require_columns(self.spark.read, self._path(table), TABLES[table], is_new)
+        return self.read(table).where(is_new), listing.where(is_new)
+
+    def export_requests(self) -> DataFrame | None:
+        """The caller's `requests`, if there are any."""
+        if self.requests is None:
+            return None
+        require_columns(self.spark.read, self.requests, EXPORT_REQUESTS[:1])
+        return self.spark.read.schema(EXPORT_REQUESTS).parquet(self.requests)
 
     def stream(self, table: str) -> DataFrame:
-        """A log as a stream of the files that arrive in its landing folder."""
+        """A log as a stream of the files that arrive in its landing folder. A file that lacks a column stops it."""
         if self.landing is None:
             raise ValueError("a stream needs a landing folder")
         path = Folder(self.spark, self.landing).make(table)
-        return self.spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True).parquet(path)
+        return stream_with_columns(self.spark.readStream.option("recursiveFileLookup", True), path, TABLES[table])
 
     @cached_property
     def logins(self) -> DataFrame:

@@ -3,7 +3,7 @@
 A run writes new part folders under `<root>/<table>/` and then adds one small file to `<root>/_commits/`, which lists
 the parts of every table and how far each log has been applied. Readers go by the last commit, so they never see
 half a run, and a run that stops early leaves only unlisted folders. Nothing is overwritten or removed, so earlier
-versions stay readable. One job writes to a store at a time.
+versions stay readable. Parts without rows are not listed. One job writes to a store at a time.
 """
 
 import json
@@ -12,13 +12,13 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from authrisk.runtime import in_background, union_all
+from authrisk.runtime import empty_table, in_background, union_all, write_counted
 from authrisk.sources.folder import Folder
 
 # An upsert writes only the changed rows until a table has this many parts; then it writes the table whole.
@@ -58,7 +58,11 @@ class Snapshot:
         if name not in self.tables:
             raise LookupError(f"{self.root} has no table {name!r} at version {self.version}")
         table = self.tables[name]
-        reader = self.spark.read.schema(StructType.fromJson(table.schema))
+        schema = StructType.fromJson(table.schema)
+        if not table.parts:
+            return empty_table(self.spark, schema)
+        # Each part is the root of its own partition folders, if it has any.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
         base, *later = (f"{self.root}/{name}/{part}" for part in table.parts)
         if not (table.key and later):
             return reader.parquet(base, *later)
@@ -85,14 +89,15 @@ class Transaction:
         self.tables = dict(before.tables)
         self.writes: list[Future[DataFrame]] = []
         self._pool = pool
+        self._empty_parts: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Make `rows` the whole table."""
         return self._write(name, rows, kept=[], key=[])
 
-    def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        """Add `rows` to the table."""
-        return self._write(name, rows, kept=self._parts(name), key=[])
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Future[DataFrame]:
+        """Add `rows` to the table. Readers that filter on the columns `partition_by` open only the files they need."""
+        return self._write(name, rows, kept=self._parts(name), key=[], partition_by=partition_by)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows of every `key` that occurs in `rows`, and keep the others. Keys are never null."""
@@ -101,16 +106,26 @@ class Transaction:
             rows, kept = rows.unionByName(self.before.read(name).join(rows, list(key), "left_anti")), []
         self._write(name, rows, kept, list(key))
 
+    def listing(self) -> dict[str, Table]:
+        """The tables as the commit will list them, once all writes have ended."""
+        return {
+            name: replace(table, parts=[part for part in table.parts if part not in self._empty_parts])
+            for name, table in self.tables.items()
+        }
+
     def _parts(self, name: str) -> list[str]:
         return self.tables[name].parts if name in self.tables else []
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str], key: list[str]) -> Future[DataFrame]:
+    def _write(
+        self, name: str, rows: DataFrame, kept: list[str], key: list[str], partition_by: Sequence[str] = ()
+    ) -> Future[DataFrame]:
         part = f"{self.before.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.before.root}/{name}/{part}"
         self.tables[name] = Table(rows.schema.jsonValue(), [*kept, part], key)
 
         def write() -> DataFrame:
-            rows.write.parquet(path)
+            if not write_counted(rows, path, partition_by):
+                self._empty_parts.add(part)
             return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
         self.writes.append(in_background(self._pool, rows.sparkSession, write))
@@ -144,8 +159,8 @@ class Store:
             yield run
         for write in run.writes:
             write.result()
-        if run.writes or run.marks != run.before.marks:
-            commit = {"marks": run.marks, "tables": {name: asdict(table) for name, table in run.tables.items()}}
+        if run.listing() != run.before.tables or run.marks != run.before.marks:
+            commit = {"marks": run.marks, "tables": {name: asdict(table) for name, table in run.listing().items()}}
             self._commits.add(_commit_file(run.before.version + 1), json.dumps(commit).encode())
 
     def compact(self) -> None:

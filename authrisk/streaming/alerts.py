@@ -1,5 +1,8 @@
 """Live takeover alerts from the login and session streams."""
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from authrisk.analytics.takeovers import new_device_logins, takeover_alerts
@@ -12,21 +15,34 @@ from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 from authrisk.streaming.runner import Stream, follow_logs
 
+_NEW_LOGINS = "login_seq long, user_id long, login_time long"
+
 
 def raise_takeover_alerts(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Append to `takeover_alerts` whenever a sensitive action closely follows a login from a new device.
 
-    The first query picks out those logins, in a store of its own. The second joins them with the actions in Spark's
-    state store, whichever side comes first and however late. It may read a login twice, from a batch that the first
-    query had to repeat, and drops the copy.
+    The first query picks out those logins, in a store of its own, and hands on each batch of them once it is
+    committed. The second joins them with the actions in Spark's state store, whichever side comes first and however
+    late.
     """
-    novelty = Store(store.spark, f"{store.root}/novelty")
+    novelty, handover = Store(store.spark, f"{store.root}/novelty"), Folder(store.spark, f"{store.root}/handover")
 
     def pick_new_devices(new: Increment) -> None:
         logins = new.admit("logins")
         profiles = teach_profiles(new, logins, seeded=False)
         new.run.append("new_device_logins", new_device_logins(logins, profiles))
 
+    picking = follow_logs(pick_new_devices, ["logins"], inputs, novelty, settings)
+
+    def pick_and_hand_on(batch: DataFrame, batch_id: int) -> None:
+        picking.apply_batch(batch, batch_id)
+        for part in novelty.snapshot().tables["new_device_logins"].parts[-1:]:
+            if not handover.exists(f"committed/{part}"):
+                draft = f"drafts/{uuid.uuid4().hex}"
+                logins = store.spark.read.schema(_NEW_LOGINS).parquet(f"{novelty.root}/new_device_logins/{part}")
+                logins.write.parquet(f"{handover.path}/{draft}")
+                handover.publish(draft, f"committed/{part}")
+
     def append_alerts(alerts: DataFrame, batch_id: int) -> None:
         with store.transaction() as run:
             if batch_id > run.marks.get("batch_id", -1):
@@ -36,13 +52,7 @@ def raise_takeover_alerts(inputs: Inputs, store: Store, settings: Settings) -> l
                 # The alerts are already stored, but Spark saves the state of the join only if the batch is computed.
                 alerts.count()
 
-    new_logins = (
-        store.spark.readStream.schema("login_seq long, user_id long, login_time long")
-        .option("recursiveFileLookup", True)
-        .parquet(Folder(store.spark, novelty.root).make("new_device_logins"))
-    )
-    alerts = takeover_alerts(new_logins, EVENT_CHECK.accepted(inputs.stream("session_events")))
-    return [
-        follow_logs(pick_new_devices, ["logins"], inputs, novelty, settings),
-        Stream("alerts", alerts, append_alerts, store, settings),
-    ]
+    reader = store.spark.readStream.schema(_NEW_LOGINS).option("recursiveFileLookup", True)
+    actions = EVENT_CHECK.accepted(inputs.stream("session_events"))
+    alerts = takeover_alerts(reader.parquet(handover.make("committed")), actions)
+    return [replace(picking, apply_batch=pick_and_hand_on), Stream("alerts", alerts, append_alerts, store, settings)]

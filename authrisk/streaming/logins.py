@@ -2,18 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from authrisk.forest.schedule import ModelSchedule
-from authrisk.forest.scoring import Forests
 from authrisk.plans.guards import throttle
 from authrisk.plans.increments import Increment
 from authrisk.plans.scoring import apply_logins, login_model
-from authrisk.runtime import cut_lineage
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
+from authrisk.streaming.models import LiveModels
 from authrisk.streaming.runner import Stream, follow_logs
 
 
@@ -30,50 +25,11 @@ def swap_models(inputs: Inputs, store: Store, settings: Settings) -> list[Stream
     """
 
     def step(new: Increment) -> None:
-        apply_logins(new, _BatchModels(new), seeded=False)
+        apply_logins(new, LiveModels(new), seeded=False)
 
     return [follow_logs(step, ["logins", "model_loads"], inputs, store, settings)]
 
 
-class _BatchModels:
-    """The models of one batch: those that it asks for, and earlier ones that logins may still need.
-
-    A request copies its file to `live_models`, under a name that includes the request's `seq`. The file may then be
-    damaged or replaced, even across a restart, without any effect until it is requested again.
-    """
-
-    def __init__(self, new: Increment) -> None:
-        earlier = new.run.before.get("live_models")
-        if earlier is None or new.has_rows("model_loads"):
-            self._schedule = _take_up_requests(new, earlier)
-        else:
-            self._schedule = ModelSchedule(Forests(earlier), earlier)
-
-    def score(self, logins: DataFrame) -> DataFrame:
-        """Add `model_id` and `ml_score`."""
-        return _with_plain_name(self._schedule.score(logins))
-
-
-def _take_up_requests(new: Increment, earlier: DataFrame | None) -> ModelSchedule:
-    own_name, requests = F.expr("concat(seq, ':', model_id)"), new.logs["model_loads"].distinct()
-    copies = requests.join(new.inputs.read("model_files"), "model_id").withColumn("model_id", own_name)
-    loads = requests.withColumn("model_id", own_name)
-    if earlier is not None:
-        copies, loads = copies.unionByName(earlier), loads.unionByName(earlier.drop("file_bytes"))
-    copies = cut_lineage(copies)
-    schedule = ModelSchedule(Forests(copies), loads)
-
-    new.run.append("failed_model_loads", _with_plain_name(schedule.failed_loads()))
-    valid = copies.where(F.col("model_id").isin(schedule.forests.ids))
-    in_force = valid.where(F.col("seq") < F.lit(new.run.marks["logins"])).agg(F.max("seq")).scalar()
-    new.run.replace("live_models", valid.where(F.coalesce(F.col("seq") >= in_force, F.lit(True))))
-    return schedule
-
-
-def _with_plain_name(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("model_id", F.expr("substring(model_id, instr(model_id, ':') + 1)"))
-
-
 def limit_rate(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Append logins to `marked_requests` as allowed or throttled, by a bucket per address or other key."""
     key = settings.limit_by or "ip_hash"

@@ -3,11 +3,10 @@
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from authrisk.plans.increments import Step, advance, after
 from authrisk.runtime import cached, empty_table, in_background, union_all
-from authrisk.schemas import TABLES
 from authrisk.settings import Settings
 from authrisk.sources.folder import Folder
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 
-_starting = Lock()
-
 
 @dataclass(frozen=True)
 class Stream:
@@ -37,19 +33,25 @@ class Stream:
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint in the store's folder."""
-        writer = self.rows.writeStream.foreachBatch(self.apply_batch).outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
-        if self.settings.state_partitions is None:
-            return writer.start()
-        # A query takes the number of its state partitions from the session at its start, and from nowhere else.
-        conf, setting = self.rows.sparkSession.conf, "spark.sql.shuffle.partitions"
-        with _starting:
-            usual = conf.get(setting)
-            conf.set(setting, self.settings.state_partitions)
-            try:
-                return writer.start()
-            finally:
-                conf.set(setting, usual)
+        rows = self.rows
+        if self.settings.state_partitions is not None:
+            # A query takes the number of its state partitions from its session at the start, and from nowhere else.
+            rows = _in_own_session(rows, {"spark.sql.shuffle.partitions": str(self.settings.state_partitions)})
+        writer = rows.writeStream.foreachBatch(self.apply_batch).outputMode(self.output_mode).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}").start()
+
+
+def _in_own_session(rows: DataFrame, changes: Mapping[str, str]) -> DataFrame:
+    """`rows` in a copy of their session with some settings changed, which no other thread will see."""
+    shared, own = rows.sparkSession, rows.sparkSession.newSession()
+    for name, value in {**shared.conf.getAll, **changes}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
 
 
 StreamJob = Callable[[Inputs, Store, Settings], list[Stream]]
@@ -66,7 +68,7 @@ def follow(
     """A query that applies `step` to every micro-batch of `streams`, each of which must arrive in `seq` order.
 
     A batch is one commit of the store, progress included, so a batch that Spark repeats after a stop changes nothing.
-    If the streams are `stateful`, each batch is cached, so that reading it several times updates their state once.
+    Each batch is cached, so its files are read once, and `stateful` streams update their state once.
     """
     columns = {name: stream.columns for name, stream in streams.items()}
 
@@ -74,9 +76,9 @@ def follow(
         # Spark hands over the batch in a throwaway copy of the session, in which adaptive execution may be off and no
         # generated code is cached. A union with an empty table brings it into the job's own session.
         batch = empty_table(inputs.spark, batch.schema).union(batch)
-        with cached(batch) if stateful else nullcontext():
+        with cached(batch), store.transaction() as run:
             logs = {name: batch.where(f"_log = '{name}'").selectExpr(*own) for name, own in columns.items()}
-            advance(step, logs, inputs, store, settings, keep_skipped=logs.keys() & TABLES.keys())
+            advance(step, logs, inputs, run, settings)
 
     merged = union_all(stream.withColumn("_log", F.lit(name)) for name, stream in streams.items())
     return Stream("-".join(streams), merged, apply_batch, store, settings, "update" if stateful else "append")
@@ -113,7 +115,7 @@ def backfill(
 
     The job is stopped after each delivery and resumed from its checkpoint, so it can go on live afterwards.
     """
-    tables = {name: inputs.read(name) for name in logs}
+    tables = {name: inputs.read_checked(name) for name in logs}
     shares = [batch / batches for batch in range(1, batches + 1)]
     ends = union_all(table.select("seq") for table in tables.values()).agg(F.percentile_approx("seq", shares, 100))
     ranges = list(pairwise([None, *(ends.first()[0] or [])[:-1], None]))

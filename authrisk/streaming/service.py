@@ -1,22 +1,33 @@
-"""The engine as an always-on service, in which the wall clock drives decay."""
+"""The whole engine as an always-on service, which takes model loads, profile restores and decay ticks as it runs.
+
+All logs share one order, so a row must not arrive in a later batch than a row of another log with a greater `seq`. If
+it does, it takes effect only from that batch on.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authrisk.functions.clock import period_start
 from authrisk.operators.logins import LoginModel
-from authrisk.operators.profiles import PROFILE_COLUMNS, build_profiles
-from authrisk.operators.risk import decayed
-from authrisk.plans.engine import log_decisions
+from authrisk.plans import engine
 from authrisk.plans.increments import Increment
 from authrisk.plans.scoring import login_model
-from authrisk.runtime import union_all
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
-from authrisk.streaming.runner import Stream, follow
+from authrisk.streaming.models import LiveModels
+from authrisk.streaming.runner import Stream, follow, follow_logs
+
+LOGS = (*engine.LOGS, "model_loads")
+
 
-TRAFFIC = ("logins", "session_events")
+def run_engine(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
+    """Append all traffic to `decisions` and keep `user_profiles`, as loads, restores and ticks arrive in their logs.
+
+    Each of those takes effect exactly at its `seq`, so neither batches nor restarts change the result. The service
+    starts from the stored profiles and sessions, and without a model unless the settings name one for good.
+    """
+    return [follow_logs(lambda new: engine.apply_all(new, _model(new)), LOGS, inputs, store, settings)]
 
 
 def wall_clock(spark: SparkSession) -> DataFrame:
@@ -25,33 +36,27 @@ def wall_clock(spark: SparkSession) -> DataFrame:
 
 
 def serve(inputs: Inputs, store: Store, settings: Settings, clock: DataFrame | None = None) -> list[Stream]:
-    """Append all traffic to `decisions`; at every tick, fade all risk and save `user_profiles` whole, even when idle.
+    """As `run_engine`, but ticks come from the clock: each fades all risk and saves `user_profiles`, even when idle.
 
     Ticks fall on multiples of the tick interval. Those that fell while the service was down are applied when it
-    returns, and the store's mark `ticks_applied` counts them all. `clock` may stand in for the `wall_clock`.
+    returns, and the store's mark `ticks_applied` counts them all. The service starts with the model that the stored
+    load requests have put in force. `clock` may stand in for the `wall_clock`.
     """
-    model = login_model(inputs, settings)
 
     def step(new: Increment) -> None:
         run, last_tick = new.run, new.run.before.marks.get("clock")
         ticks = 0 if last_tick is None else (run.marks["clock"] - last_tick) // settings.tick_seconds
         run.marks["ticks_applied"] = run.marks.get("ticks_applied", 0) + ticks
-        has_traffic = any(map(new.has_rows, TRAFFIC))
-        if ticks or has_traffic or run.before.version == 0:
-            profiles = new.state("user_profiles", None if ticks else union_all(new.logs[name] for name in TRAFFIC))
-            risk = decayed(F.col("current_risk_score"), settings.decay_rate, F.lit(ticks)).cast("float")
-            faded = profiles.rows.withColumn("current_risk_score", risk)
-            profiles.save(_serve_traffic(new, model, faded) if has_traffic else faded)
+        if ticks or any(map(new.has_rows, LOGS)) or run.before.version == 0:
+            engine.apply_all(new, _model(new, stored_loads), ticks)
 
+    stored_loads = inputs.read_optional("model_loads")
     # As a log, the clock moves only when a tick falls, so the seconds in between cause no work.
     last_tick_time = period_start(F.unix_seconds("timestamp"), settings.tick_seconds).alias("seq")
-    streams = {name: inputs.stream(name) for name in TRAFFIC}
+    streams = {name: inputs.stream(name) for name in LOGS if name != "decay_ticks"}
     streams["clock"] = (wall_clock(inputs.spark) if clock is None else clock).select(last_tick_time)
     return [follow(step, streams, inputs, store, settings)]
 
 
-def _serve_traffic(new: Increment, model: LoginModel | None, profiles: DataFrame) -> DataFrame:
-    """Decide the new logins and actions, and return `profiles` after them."""
-    logins = new.admit("logins")
-    scored_events = log_decisions(new, logins, model, profiles)
-    return build_profiles(logins, scored_events, profiles, new.settings.timezone).select(*PROFILE_COLUMNS)
+def _model(new: Increment, initial_loads: DataFrame | None = None) -> LoginModel | None:
+    return LiveModels(new, initial_loads) if new.settings.model_id is None else login_model(new.inputs, new.settings)

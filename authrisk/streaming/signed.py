@@ -3,7 +3,6 @@
 from authrisk.operators import signed
 from authrisk.plans.guards import publish_reports
 from authrisk.plans.increments import Increment
-from authrisk.runtime import cut_lineage
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
@@ -22,7 +21,7 @@ def ingest_signed_logins(inputs: Inputs, store: Store, settings: Settings) -> li
     def step(new: Increment) -> None:
         records = new.logs["signed_records"]
         classified = signed.classify_reports(signed.read_reports(records), new.logs["originals"])
-        publish_reports(new.run, records.drop("status"), cut_lineage(classified))
+        publish_reports(new.run, records.drop("status"), classified)
 
     streams = {"signed_records": verified, "originals": originals.select("seq")}
     return [follow(step, streams, inputs, store, settings, stateful=True)]

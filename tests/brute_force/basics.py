@@ -73,6 +73,10 @@ def exact_moments(values):
     return Fraction(total, size), sum(value * value for value in values) - Fraction(total * total, size)
 
 
+def signed(number):
+    return (number + 2**63) % 2**64 - 2**63
+
+
 def bits_of(value):
     unsigned = value % 2**64
     return {unsigned % 2048, unsigned // 2048 % 2048, unsigned * 2654435761 % 2048}
@@ -115,7 +119,7 @@ def with_rules(login, zone="UTC"):
 def exact_features(login):
     hashes = [Fraction(login[name] % 2**64 % 1000, 1000) for name in ("device_hash", "geo_hash", "ip_hash")]
     hour = Fraction(hour_of(login.timestamp_unix), 23)
-    return [hour, Fraction(login.failed_attempts, 10), *hashes, Fraction(login.login_count, 100)]
+    return [hour, Fraction(login.failed_attempts, 10), *hashes, Fraction(login.login_count % 2**64, 100)]
 
 
 def read_forest(content):
@@ -163,9 +167,9 @@ def anomaly_score(trees, point):
     return f32(2 ** (-length / (2 * (math.log(255) + 0.5772156649) - 2 * 255 / 256)))
 
 
-def throttled(requests, key, capacity=3, rate=0.125):
+def throttled(requests, key, capacity=3, rate=0.125, stored=()):
     """The requests that have a key, in their given order, with `allowed` and `tokens_after`."""
-    buckets, marked = {}, []
+    buckets, marked = {row.key: (f32(row.tokens), row.last_refill) for row in stored}, []
     for request in requests:
         if request[key] is not None:
             tokens, then = buckets.get(request[key], (f32(capacity), 0))

@@ -107,6 +107,9 @@ class Engine:
     def rate_limit(self):
         return basics.throttled(self.events, "user_id")
 
+    def resume_rate_limit(self):
+        return basics.throttled(self.events, "user_id", 3, 0.1, self.table("token_buckets"))
+
     def stream_rate_limit(self):
         return basics.throttled(self.logins, "ip_hash")
 
@@ -163,7 +166,7 @@ class Engine:
         for row in sorted((row(kind=kind) for kind, rows in kinds.items() for row in rows), key=order):
             if row.kind == "tick":
                 for profile in profiles.values():
-                    profile["current_risk_score"] = float(profile.current_risk_score) * 0.9
+                    profile["current_risk_score"] = f32(profile.current_risk_score) * f32(0.9)
                 continue
             profile = profiles.get(row.user_id) or basics.blank_profile(row.user_id)
             if row.kind == "restore":
@@ -173,10 +176,10 @@ class Engine:
                 profile = profile(current_risk_score=row.score)
             else:
                 seen, device, place = filter_bits(profile.bloom_filter), bits_of(row.device_hash), bits_of(row.geo_hash)
-                hour, count = hour_of(row.timestamp_unix), profile.login_count + 1
+                hour, count = hour_of(row.timestamp_unix), profile.login_count % 2**64 + 1
                 average = profile.login_hour_mean + (hour - profile.login_hour_mean) / count
                 spread = profile.login_hour_variance + (hour - profile.login_hour_mean) * (hour - average)
-                stats = {"login_count": count, "login_hour_mean": average, "login_hour_variance": spread}
+                stats = {"login_count": basics.signed(count), "login_hour_mean": average, "login_hour_variance": spread}
                 profile = profile(bloom_filter=filter_bytes(seen | device | place), **stats)
                 history.append(
                     self._with_history(row(known_device=device <= seen, known_location=place <= seen, **stats))
@@ -256,6 +259,43 @@ class Engine:
         ticks, stored = self.table("decay_ticks"), self.table("user_profiles")
         return self.play(self.logins, self.resumed_actions, self.restores, ticks, stored)[1]
 
+    @cached_property
+    def by_user(self):
+        logs = (self.logins, self.resumed_actions, self.restores, self.table("user_profiles"))
+        return [grouped(log, "user_id") for log in logs]
+
+    def profile_from(self, user_id, counts):
+        """A user's profile after only the rows for which `counts` holds, or None."""
+        *logs, stored = (rows[user_id] for rows in self.by_user)
+        profiles = self.play(*(filter(counts, log) for log in (*logs, self.table("decay_ticks"))), stored)[1]
+        return profiles[0] if profiles else None
+
+    @cached_property
+    def attacks(self):
+        reviews = sorted(self.table("login_labels"), key=lambda row: row.label_id)
+        verdicts = {row.login_seq: row.is_attack for row in reviews if row.is_attack is not None}
+        return [row for row in self.logins if row.user_id is not None and verdicts.get(row.seq)]
+
+    def export_profiles_as_of(self):
+        for attack in self.attacks:
+            profile = self.profile_from(attack.user_id, lambda row: row.seq < attack.seq)
+            blank = readable(basics.blank_profile(attack.user_id))
+            yield (profile or blank)(request_seq=attack.seq, has_profile=profile is not None)
+
+    def repair_poisoned_profiles(self):
+        wiped_until = {row.user_id: row.seq for row in self.restores}
+        counted = (row for row in self.attacks if row.seq > wiped_until.get(row.user_id, -(2**63)))
+        for user_id, attacks in grouped(counted, "user_id").items():
+            live, blank = self.profile_from(user_id, bool), readable(basics.blank_profile(user_id))
+            repaired = self.profile_from(user_id, lambda row: row not in attacks) or blank
+            bits, devices = filter_bits(repaired.bloom_filter), {row.device_hash for row in attacks}
+            yield repaired(
+                attacks_removed=len(attacks),
+                bits_cleared=len(filter_bits(live.bloom_filter) - bits),
+                attack_devices=len(devices),
+                devices_still_known=sum(bits_of(device) <= bits for device in devices),
+            )
+
     @cached_property
     def replayed(self):
         return grouped(self.play(self.logins, restores=self.restores, stored=self.table("user_profiles"))[0], "kind")
@@ -267,7 +307,8 @@ class Engine:
         applied = {row.seq: row for row in self.replayed["restore"]}
         for request in self.table("profile_restores"):
             if row := applied.get(request.seq):
-                yield row(applied=True, count_after=row.login_count, rolled_back=row.login_count < row.count_before)
+                rolled_back = row.login_count % 2**64 < row.count_before % 2**64
+                yield row(applied=True, count_after=row.login_count, rolled_back=rolled_back)
             else:
                 yield request(applied=False, user_id=None, count_before=None, count_after=None, rolled_back=None)
 
@@ -344,10 +385,14 @@ class Engine:
         blank = Rec(event_count=0, last_score=0.0, last_event_time=0)
         return [row(**states.get(row.session_id, blank), has_state=row.session_id in states) for row in self.events]
 
-    def recent_events(self):
-        for rows in grouped(self.risk_velocity(), "session_id").values():
+    def recent_events(self, stored=()):
+        for rows in grouped([*stored, *self.risk_velocity()], "session_id").values():
             yield from (row(recency=nth) for nth, row in enumerate(reversed(rows[-16:]), 1))
 
+    def resume_recent_events(self):
+        names, stored = dict(enumerate(basics.TYPES)), self.table("stored_actions")
+        return self.recent_events(row(event_type=names.get(row.event_code, "OTHER")) for row in stored)
+
     def stream_session_expiry(self):
         for session_id, rows in grouped(self.risk_velocity(), "session_id").items():
             spells, newest = [], None
@@ -394,6 +439,7 @@ class Engine:
 
     stream_session_events = resume_session_scoring
     stream_model_swap = score_logins
+    stream_engine_decisions = replay_engine_decisions
     stream_user_risk = decay_risk
     stream_profile_upserts = update_profiles
     stream_signed_ingest = ingest_signed_logins

@@ -165,13 +165,36 @@ class Reports(Engine):
 
     def explain_model_scores(self):
         scored = self.forest_score()
-        medians = np.median(np.minimum([row.point for row in scored], 10), axis=0).astype(f32) if scored else []
+        medians = np.median([row.point for row in scored], axis=0).astype(f32) if scored else []
         for row in filter(lambda row: row.ml_score >= f32(0.6), scored):
             points = ([*row.point[:at], float(median), *row.point[at + 1 :]] for at, median in enumerate(medians))
             scores = (basics.anomaly_score(self.forests[row.model_id], point) for point in points)
             score_without, main_feature = min(zip(scores, basics.FEATURES))
             yield row(main_feature=main_feature, score_without=score_without)
 
+    def state_capacity_sizing(self, slot_counts=tuple(4**power for power in range(4, 13))):
+        requests = sorted(self.login_features() + self.risk_velocity(), key=lambda row: row.seq)
+        for slots in slot_counts:
+            held, refused, losses = {"user_id": set(), "session_id": set()}, {}, Counter()
+            for row in requests:
+                ids = [(key, row[key]) for key in held if key in row]
+                for key, value in ids:
+                    if len(held[key]) < slots:
+                        held[key].add(value)
+                    elif value not in held[key]:
+                        refused.setdefault((key, value), row.seq)
+                if any(each in refused for each in ids):
+                    losses[row.get("decision", "login")] += 1
+            yield Rec(
+                slots=slots,
+                users_refused=sum(key == "user_id" for key, _ in refused),
+                sessions_refused=sum(key == "session_id" for key, _ in refused),
+                logins_unprofiled=losses.pop("login", 0),
+                events_failed_closed=losses.total(),
+                needless_blocks=losses.total() - losses["BLOCK"],
+                first_refusal_seq=min(refused.values(), default=None),
+            )
+
     def late_arrival_report(self):
         for source, log, key in [
             ("login", self.login_features(), "user_id"), ("session", self.risk_velocity(), "session_id")

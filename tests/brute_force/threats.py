@@ -203,3 +203,28 @@ class Threats(Engine):
             for user_id, hops in self._distances(origin, devices).items():
                 nearest[user_id] = min(nearest.get(user_id, (hops, origin)), (hops, origin))
         return [Rec(user_id=user_id, hops=hops, origin_user_id=origin) for user_id, (hops, origin) in nearest.items()]
+
+    def correlate_incidents(self):
+        logins = {row.seq: row for row in self.logins if row.user_id is not None}
+        on_logins = {
+            "blocked": [row.seq for row in self.score_logins() if row.decision == "BLOCK" and row.seq in logins],
+            "hour": [row.seq for row in self.unusual_login_hours()],
+            "location": [row.seq for row in self.rapid_location_changes()],
+            "takeover": [row.login_seq for row in self.takeover_sequences()],
+        }
+        alerts = [logins[seq](kind=kind) for kind, found in on_logins.items() for seq in found]
+        alerts += [row(kind="guessing") for row in self.failed_auth_bursts()]
+        for user_id, rows in grouped(sorted(alerts, key=by_clock), "user_id").items():
+            incidents = []
+            for row in rows:
+                if not incidents or row.timestamp_unix > incidents[-1][-1].timestamp_unix + 3600:
+                    incidents.append([])
+                incidents[-1].append(row)
+            for incident in incidents:
+                yield Rec(
+                    user_id=user_id,
+                    start_time=incident[0].timestamp_unix,
+                    end_time=incident[-1].timestamp_unix,
+                    alert_count=len(incident),
+                    kinds=",".join(sorted({row.kind for row in incident})),
+                )

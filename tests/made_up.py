@@ -189,6 +189,14 @@ class AwkwardTraffic:
             "session_states": [
                 (key, self.pick(0, 1, 16), self.pick(0.0, 0.1), self.pick(0, MONDAY + 35_999)) for key in sessions
             ],
+            "stored_actions": [
+                (-100 - nth, self.pick(BUSY_SESSION, 0, 6, self.pick(*sessions)), 100, nth % 9 - 1, MONDAY, None, 5)
+                for nth in range(120)
+            ],
+            "token_buckets": [
+                (user, self.pick(0.9999999, 2.0, 5000.0, -40.5), self.pick(0, MONDAY + 35_999, MONDAY + 80_000))
+                for user in [BUSY_USER, 998, *self.users[1:]]
+            ],
             "login_labels": [*labels, (-1, 10**9, True)],
             "model_files": list(models.items()),
             "signing_keys": [*SIGNING_KEYS.items(), ("destroyed", None), ("unused", b"made-up spare")],

@@ -1,16 +1,21 @@
 """Batch jobs: a log that comes in instalments, is run twice or is interrupted gives what one clean run gives."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from authrisk import Settings
+from authrisk import Bucket, Settings
+from authrisk.analytics.capacity import state_capacity_sizing
 from authrisk.cli import JOBS
 from authrisk.functions.profile_records import decode_profile
+from authrisk.operators.sessions import score_session_events
+from authrisk.queries.index import all_queries
 from authrisk.sources.folder import Folder
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
+from tests.brute_force.basics import blank_profile, signed
 from tests.compare import assert_rows, column
-from tests.made_up import MONDAY, leaf, model_file, write_tables
+from tests.made_up import MONDAY, leaf, model_file, profile_record, split, write_table, write_tables
 from tests.running import lowered, run_selected
 
 # For each job that carries on from its store: its tables, and the brute-force result that each must equal.
@@ -27,6 +32,9 @@ INCREMENTAL = {
         ],
     },
     "rate_limit": {"marked_requests": lambda truth: truth.rate_limit()},
+    "resume_rate_limit": {"marked_requests": lambda truth: truth.resume_rate_limit()},
+    "resume_recent_events": {"stored_actions": lambda truth: truth.resume_recent_events()},
+    "correlate_incidents": {"incidents": lambda truth: truth.correlate_incidents()},
     "guarded_login_scoring": {"guarded_decisions": lambda truth: truth.guarded_login_scoring()},
     "score_logins": {"login_decisions": lambda truth: truth.score_logins()},
     "resume_login_scoring": {"login_decisions": lambda truth: truth.resume_login_scoring()},
@@ -58,8 +66,9 @@ def in_instalments(request, spark, awkward, awkward_dir, tmp_path_factory):
 
     def run(name):
         store = Store(spark, root / name)
+        settings = Settings(bucket=Bucket(3, 0.1)) if name == "resume_rate_limit" else Settings()
         for folder in (first_half, awkward_dir, awkward_dir):
-            JOBS[name](Inputs(spark, folder), store, Settings())
+            JOBS[name](Inputs(spark, folder), store, settings)
         return store
 
     with lowered(spark, wholeStateBytes=0):
@@ -75,10 +84,7 @@ def test_instalments_and_a_rerun_equal_one_run(name, in_instalments, awkward_dir
 @pytest.mark.parametrize("name", ["replay_engine_profiles", "replay_engine_decisions"])
 def test_no_tick_or_restore_is_applied_twice(name, in_instalments, awkward_dir, brute_force):
     profiles = in_instalments[name].result().read("user_profiles")
-    expected = brute_force(awkward_dir).replay_engine_profiles()
-    assert_rows(profiles.drop("current_risk_score"), expected)
-    # Every snapshot stores the decayed risk as a 32-bit float, so the extra snapshot may move its last bit.
-    assert_rows(profiles.selectExpr("user_id", "double(current_risk_score) AS current_risk_score"), expected, 2**-23)
+    assert_rows(profiles, brute_force(awkward_dir).replay_engine_profiles())
 
 
 def test_an_interrupted_run_leaves_the_old_snapshot_and_counts_nothing(spark, tmp_path, monkeypatch):
@@ -114,6 +120,95 @@ def test_a_log_without_a_declared_column_is_refused(spark, awkward_dir, tmp_path
         JOBS["ingest_logins"](Inputs(spark, str(tmp_path)), Store(spark, tmp_path / "store"), Settings())
 
 
+@pytest.mark.parametrize("log", ["logins", "session_events"])
+@pytest.mark.parametrize("incomplete", ["a", "z"])
+def test_any_one_file_without_a_column_is_refused(spark, awkward_dir, tmp_path, log, incomplete):
+    rows, folder = pq.read_table(f"{awkward_dir}/{log}.parquet"), tmp_path / f"{log}.parquet"
+    folder.mkdir()
+    pq.write_table(rows, folder / "m.parquet")
+    pq.write_table(rows.drop_columns("user_id"), folder / f"{incomplete}.parquet")
+    with pytest.raises(ValueError, match=f"{incomplete}.parquet lacks the columns user_id"):
+        JOBS[f"ingest_{log}"](Inputs(spark, str(tmp_path)), Store(spark, tmp_path / "store"), Settings())
+
+
+def test_a_new_row_behind_the_mark_is_quarantined_once_and_a_copy_is_ignored(spark, tmp_path):
+    inputs, store = Inputs(spark, str(tmp_path)), Store(spark, tmp_path / "store")
+    for name, numbers in enumerate([[1, 9], [5, 5, 9, 12], [5]]):
+        events = [(seq, 1, 1, 5, MONDAY) for seq in numbers]
+        write_table(tmp_path / f"session_events.parquet/{name}.parquet", "session_events", events)
+        unread, _ = inputs.read_new("session_events", store.snapshot().get("session_events_files"))
+        assert column(unread, "seq") == numbers
+        JOBS["resume_session_scoring"](inputs, store, Settings())
+    assert column(store.read("session_decisions"), "seq") == [1, 9, 12]
+    refused = store.read("session_events_quarantine").select("seq", "event_type", "status")
+    assert refused.collect() == [(5, "DATA_EXPORT", "out_of_order")]
+    JOBS["resume_session_scoring"](inputs, store, Settings())
+    assert store.snapshot().version == 3
+
+
+@pytest.mark.parametrize("whole_state_bytes", [0, 2**30])
+def test_the_changed_profiles_do_not_depend_on_the_size_of_the_store(
+    spark, set_limits, awkward_dir, brute_force, tmp_path, whole_state_bytes
+):
+    set_limits(wholeStateBytes=whole_state_bytes)
+    JOBS["update_profiles"](Inputs(spark, awkward_dir), Store(spark, tmp_path), Settings())
+    changed = [row for row in brute_force(awkward_dir).update_profiles() if row.merge_action != "kept"]
+    assert_rows(Store(spark, tmp_path).read("merged_profiles"), changed)
+
+
+@pytest.mark.parametrize("query", ["replay_engine_decisions", "replay_engine_profiles", "audit_profile_restores"])
+def test_a_restored_login_count_may_be_any_unsigned_number(spark, tmp_path, brute_force, query):
+    counts = [2**63 - 1, 2**63, 2**64 - 1]
+    restores = [(user, profile_record(blank_profile(user)(login_count=signed(n)))) for user, n in enumerate(counts * 2)]
+    folder = write_tables(
+        tmp_path,
+        profile_restores=restores + [(100 + seq, record) for seq, record in restores[:3]],
+        logins=[(seq, seq % 6, MONDAY + 3600, 5, 0, 5, 0) for seq in range(10, 16)],
+        model_files=[("by count", model_file([split(1, 2, 5, 1e9), leaf(1), leaf(9)]))],
+        model_loads=[(-1, "by count")],
+    )
+    assert_rows(all_queries()[query](spark, folder), getattr(brute_force(folder), query)())
+
+
+def test_features_are_explained_against_their_true_median_however_large(spark, tmp_path, brute_force):
+    folder = write_tables(
+        tmp_path,
+        logins=[(seq, 1, MONDAY, 5, 0, 5, 0) for seq in range(5000)],
+        model_files=[("by count", model_file([split(1, 2, 5, 15), leaf(1), leaf(12)]))],
+        model_loads=[(-1, "by count")],
+    )
+    explained = all_queries()["explain_model_scores"](spark, folder).toArrow()
+    assert_rows(explained, brute_force(folder).explain_model_scores())
+    assert explained["main_feature"].to_pylist() == ["f_count"] * 1499
+
+
+def test_small_scorers_refuse_ids_in_order_of_arrival(spark, awkward_dir, brute_force):
+    inputs, slot_counts = Inputs(spark, awkward_dir), (1, 4, 30, 200)
+    found = state_capacity_sizing(inputs.logins, score_session_events(inputs.events), slot_counts)
+    assert_rows(found, brute_force(awkward_dir).state_capacity_sizing(slot_counts))
+
+
+def test_exports_take_the_users_that_the_caller_names(spark, awkward_dir, brute_force, tmp_path):
+    requests = {"user_id": [100, 100, 100, 424242], "request_seq": [None, 4000, 4000, None]}
+    pq.write_table(pa.table(requests), tmp_path / "requests")
+    inputs, store = Inputs(spark, awkward_dir, requests=f"{tmp_path}/requests"), Store(spark, tmp_path / "store")
+    for job in ("export_profiles", "export_profiles_as_of"):
+        JOBS[job](inputs, store, Settings())
+    assert column(store.read("profile_records"), "is_stored", by="user_id") == [True, False]
+    truth = brute_force(awkward_dir)
+    at_the_end, midway = truth.profile_from(100, bool), truth.profile_from(100, lambda row: row.seq < 4000)
+    records = store.read("profiles_as_of").select(decode_profile("profile_bytes").alias("profile"))
+    assert_rows(records.select("profile.*"), [at_the_end, midway, blank_profile(424242)])
+
+
+def test_repairs_can_be_applied_as_restores(spark, awkward_dir, brute_force, tmp_path):
+    repairs, store = Store(spark, tmp_path / "repairs"), Store(spark, tmp_path / "store")
+    JOBS["repair_poisoned_profiles"](Inputs(spark, awkward_dir), repairs, Settings())
+    repairs.read("profile_restores").write.parquet(f"{tmp_path}/profile_restores.parquet")
+    JOBS["restore_profiles"](Inputs(spark, str(tmp_path)), store, Settings())
+    assert_rows(store.read("user_profiles"), brute_force(awkward_dir).repair_poisoned_profiles())
+
+
 def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
     store = Store(spark, tmp_path / "store")
     events = [(seq, 1, 1, 1, MONDAY + day * 86400) for seq, day in enumerate([0, 1, 0])]
@@ -123,6 +218,8 @@ def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
     assert column(store.read("daily_decisions"), "row_count", by="event_day") == [2, 1]
     last_part = store.snapshot().tables["daily_decisions"].parts[-1]
     assert pq.read_table(tmp_path / "store/daily_decisions" / last_part)["row_count"].to_pylist() == [2]
+    scored = [tmp_path / "store/decisions" / part for part in store.snapshot().tables["decisions"].parts]
+    assert [len(list(part.glob("event_day=*"))) for part in scored] == [2, 1]
 
 
 def test_importing_a_model_again_replaces_its_nodes_only(spark, tmp_path):

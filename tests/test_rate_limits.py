@@ -1,11 +1,15 @@
 """Token buckets, whose sliced evaluation must equal one sequential pass to the bit."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from authrisk import Bucket
+from authrisk.functions.tokens import spend
 from authrisk.operators import rate_limits
 from tests.brute_force.basics import Rec, throttled
 from tests.compare import assert_rows
@@ -35,14 +39,33 @@ def test_a_late_request_takes_tokens_away(spark):
     assert [row.tokens_after for row in marked] == [1, 0, 0, 0.5, 0, -2, 0, 1]
 
 
-def test_a_flood_is_settled_in_a_few_parallel_passes(spark, set_limits, monkeypatch):
+@pytest.mark.parametrize("rate, most_passes", [(0.125, 3), (0.1, 7)])
+def test_a_flood_is_settled_in_a_few_parallel_passes(spark, set_limits, monkeypatch, rate, most_passes):
     set_limits(**AS_IF_LARGE)
     passes, try_levels = [], rate_limits._try_levels
     monkeypatch.setattr(rate_limits, "_try_levels", lambda *trial: passes.append(len(trial[2])) or try_levels(*trial))
     requests = flood([0, 1, 1, 2])
-    assert_rows(limited(spark, requests, Bucket()), throttled(requests, "user_id"))
+    assert_rows(limited(spark, requests, Bucket(3, rate)), throttled(requests, "user_id", 3, rate))
     assert passes[0] > 20, "the flood should be cut into many slices"
-    assert len(passes) <= 3
+    assert len(passes) <= most_passes
+
+
+@given(
+    st.lists(st.tuples(st.integers(0, 12), st.sampled_from([0, 1, *range(MONDAY, MONDAY + 180, 3)])), min_size=30),
+    st.sampled_from([Bucket(3, 0.1), Bucket(3, 0.125), Bucket(0.5, 3), Bucket(2**25, 0.3), Bucket(7, 0)]),
+    st.floats(-1e6, 1e6, width=32),
+)
+def test_stepping_all_keys_together_equals_taking_one_request_at_a_time(arrivals, bucket, stored_tokens):
+    requests = [Rec(key=key, timestamp_unix=time) for key, time in sorted(arrivals, key=lambda arrival: arrival[0])]
+    pauses, openings = [], []
+    for before, request in pairwise([Rec(key=None), *requests]):
+        is_first = before.key != request.key
+        pauses.append(request.timestamp_unix - (0 if is_first else before.timestamp_unix))
+        openings.append(np.nan if not is_first else stored_tokens if request.key == 1 else np.inf)
+    allowed, levels = spend(np.float32(pauses), np.float32(openings), bucket, 0)
+    stored = [Rec(key=1, tokens=stored_tokens, last_refill=0)]
+    expected = throttled(requests, "key", bucket.capacity, bucket.refill_rate, stored)
+    assert list(zip(allowed, levels)) == [(row.allowed, row.tokens_after) for row in expected]
 
 
 @pytest.mark.parametrize("bucket", [Bucket(2.7, 0.1), Bucket(1000, 0), Bucket(0.5, 3)])

@@ -1,9 +1,14 @@
 """Streams under rough delivery: copies in later batches, one log running ahead, and batches repeated after a stop."""
 
+import math
 import random
 import time
+from datetime import UTC, datetime
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from authrisk import Settings
 from authrisk.cli import STREAMS
@@ -14,7 +19,7 @@ from authrisk.sources.folder import Folder
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 from authrisk.streaming.runner import drain, running
-from authrisk.streaming.service import serve
+from authrisk.streaming.service import LOGS, serve
 from authrisk.streaming.sessions import live_user_risk
 from tests.brute_force.basics import blank_profile
 from tests.compare import assert_rows, column
@@ -35,6 +40,7 @@ CASES = {
     ),
     "ingest_signed_logins": ({"signed_records": 4000}, report_outcomes, "stream_signed_ingest"),
     "raise_takeover_alerts": ({"logins": 1000, "session_events": 7000}, "takeover_alerts", "stream_takeover_alerts"),
+    "run_engine": (dict.fromkeys(LOGS, 4000), "decisions", "replay_engine_decisions"),
 }
 
 
@@ -79,6 +85,14 @@ def test_delivery_does_not_change_the_result(name, after_rough_delivery, awkward
     assert_rows(result(tables) if callable(result) else tables.read(result), getattr(brute_force(awkward_dir), truth)())
 
 
+@pytest.mark.parametrize("name", ["run_engine"])
+def test_the_service_ends_with_the_profiles_of_a_replay(name, after_rough_delivery, awkward_dir, brute_force):
+    tables, truth = after_rough_delivery[name].result(), brute_force(awkward_dir)
+    assert_rows(tables.read("user_profiles"), truth.replay_engine_profiles())
+    failed = [load.seq for load in truth.table("model_loads") if load.model_id not in truth.forests]
+    assert column(tables.read("failed_model_loads"), "seq") == failed
+
+
 def test_a_running_stream_takes_up_new_files_and_keeps_its_model_when_one_goes_bad(spark, tmp_path):
     (tmp_path / "models").mkdir()
     inputs = Inputs(spark, str(tmp_path), models=f"{tmp_path}/models", landing=f"{tmp_path}/landing")
@@ -129,36 +143,40 @@ def test_the_wall_clock_alone_causes_a_decayed_snapshot(spark, awkward, brute_fo
     ticks = found.first().idle_ticks
     assert 1 <= ticks <= time.time() - started + 1
     profiles = brute_force(awkward_dir).update_profiles()
-    risks = (row(start_score=row.current_risk_score, idle_ticks=ticks) for row in profiles)
-    assert_rows(found, [row(decayed_score=float(row.start_score) * 0.75**ticks) for row in risks])
+    used = {"config_id": "only", "configured_seconds": 3600, "tick_seconds": 1}
+    risks = (row(start_score=row.current_risk_score, idle_ticks=ticks, **used) for row in profiles)
+    factors = [np.float32(0.75)] * ticks
+    assert_rows(found, [row(decayed_score=math.prod(factors, start=np.float32(row.start_score))) for row in risks])
 
 
-@pytest.mark.parametrize(
+either_model = pytest.mark.parametrize(
     "live_tree, promoted",
     [
         pytest.param([leaf(8)], True, id="a blind model is replaced"),
         pytest.param([split(1, 2, 1, 0.5), leaf(12), leaf(1)], False, id="a perfect model stays"),
     ],
 )
-def test_drift_starts_a_contest_that_only_a_better_model_wins(spark, tmp_path, live_tree, promoted):
-    chance = random.Random(0)
 
-    def traffic(start, hours):
-        """Made-up logins, of which every twentieth is password guessing."""
-        return [
-            (seq, seq, MONDAY + chance.choice(hours) * 3600, *chance.choices(range(1000), k=3), 0 if seq % 20 else 9)
-            for seq in range(start, start + 600)
+
+def retrained(spark, folder, live_tree, labels, days, settings=Settings()):
+    """The store after 600 made-up logins a day, first by day and then by night. Every twentieth guesses passwords."""
+    chance, store = random.Random(0), Store(spark, folder / "store")
+    tables = {"model_files": [("old", model_file(live_tree))], "model_loads": [(-1, "old")], "login_labels": labels}
+    inputs = Inputs(spark, write_tables(folder / "input", **tables), landing=f"{folder}/landing")
+    for day in range(days):
+        times = [MONDAY + day * 86400 + hour * 3600 for hour in (range(0, 5) if day else range(9, 17))]
+        logins = [
+            (seq, seq, chance.choice(times), *chance.choices(range(1000), k=3), 0 if seq % 20 else 9)
+            for seq in range(600 * day, 600 * day + 600)
         ]
+        write_table(folder / f"landing/logins/{day}.parquet", "logins", logins)
+        drain(STREAMS["retrain_and_promote"](inputs, store, settings))
+    return store
 
-    labels = [(seq, seq, seq % 20 == 0) for seq in range(0, 1800, 8)]
-    folder = write_tables(
-        tmp_path / "input", model_files=[("old", model_file(live_tree))], model_loads=[(-1, "old")], login_labels=labels
-    )
-    store = Store(spark, tmp_path / "store")
-    for number, hours in enumerate([range(9, 17), range(0, 5), range(0, 5)]):
-        write_table(tmp_path / f"landing/logins/{number}.parquet", "logins", traffic(600 * number, hours))
-        drain(STREAMS["retrain_and_promote"](Inputs(spark, folder, landing=f"{tmp_path}/landing"), store, Settings()))
 
+@either_model
+def test_drift_starts_a_contest_that_only_a_better_model_wins(spark, tmp_path, live_tree, promoted):
+    store = retrained(spark, tmp_path, live_tree, [(seq, seq, seq % 20 == 0) for seq in range(0, 1800, 8)], days=3)
     steady, shifted, settled = sorted(store.read("model_checks").collect())
     assert steady.challenger_id is None and settled.challenger_id is None
     assert shifted.drift > 1 > 0.1 > settled.drift
@@ -168,10 +186,57 @@ def test_drift_starts_a_contest_that_only_a_better_model_wins(spark, tmp_path, l
     assert column(store.read("login_decisions"), "model_id") == ["old"] * 1200 + [last_model] * 600
 
 
-def test_a_row_that_breaks_the_arrival_order_is_set_aside(spark, tmp_path):
+@either_model
+def test_a_challenger_waits_for_verdicts_that_come_a_day_late(spark, tmp_path, live_tree, promoted):
+    next_midnights = {seq: MONDAY + (seq // 600 + 1) * 86400 for seq in range(0, 2400, 8)}
+    labels = [(seq, seq, seq % 20 == 0, datetime.fromtimestamp(time, UTC)) for seq, time in next_midnights.items()]
+    store = retrained(spark, tmp_path, live_tree, labels, days=4)
+    _, waiting, decided, settled = sorted(store.read("model_checks").collect())
+    assert (waiting.outcome, waiting.reason, waiting.attacks, waiting.genuine) == ("deferred", "too_few_verdicts", 0, 0)
+    assert (decided.challenger_id, decided.attacks, decided.promoted) == (waiting.challenger_id, 15, promoted)
+    assert decided.drift > 1 > 0.1 > settled.drift
+    last_model = decided.challenger_id if promoted else "old"
+    assert column(store.read("login_decisions"), "model_id") == ["old"] * 1800 + [last_model] * 600
+
+
+def test_a_check_that_lacks_logins_says_so_and_is_made_up_later(spark, tmp_path):
+    checks = retrained(spark, tmp_path, [leaf(8)], [], 2, Settings(least_logins=1000)).read("model_checks")
+    found = sorted(checks.select("login_count", "outcome", "reason").collect())
+    assert found == [(600, "deferred", "too_few_logins"), (1200, "steady", None)]
+
+
+def test_a_row_that_breaks_the_arrival_order_is_quarantined_and_a_copy_is_ignored(spark, tmp_path):
+    inputs, store = Inputs(spark, str(tmp_path), landing=f"{tmp_path}/landing"), Store(spark, tmp_path / "store")
+    for name, numbers in enumerate([[1, 9], [5, 9, 12]]):
+        logins = [(seq, 1, MONDAY, 5, 0, 5, 0) for seq in numbers]
+        write_table(tmp_path / f"landing/logins/{name}.parquet", "logins", logins)
+        drain(STREAMS["limit_rate"](inputs, store, Settings()))
+    forget_last_batch(tmp_path)
+    drain(STREAMS["limit_rate"](inputs, store, Settings()))
+    assert column(store.read("marked_requests"), "seq") == [1, 9, 12]
+    assert store.read("logins_quarantine").select("seq", "status").collect() == [(5, "out_of_order")]
+
+
+def test_a_file_without_a_column_stops_the_stream(spark, awkward_dir, tmp_path):
     inputs, store = Inputs(spark, str(tmp_path), landing=f"{tmp_path}/landing"), Store(spark, tmp_path / "store")
-    for seq in (5, 3):
-        write_table(tmp_path / f"landing/logins/{seq}.parquet", "logins", [(seq, 1, MONDAY, 5, 0, 5, 0)])
+    write_table(tmp_path / "landing/logins/complete.parquet", "logins", [(1, 1, MONDAY, 5, 0, 5, 0)])
+    incomplete = pq.read_table(f"{awkward_dir}/logins.parquet").drop_columns("user_id")
+    pq.write_table(incomplete, tmp_path / "landing/logins/other.parquet")
+    with pytest.raises(StreamingQueryException, match="other.parquet lacks the columns user_id"):
         drain(STREAMS["limit_rate"](inputs, store, Settings()))
-    assert column(store.read("marked_requests"), "seq") == [5]
-    assert column(store.read("logins_skipped"), "seq") == [3]
+    assert store.snapshot().version == 0
+
+
+def test_alerts_come_from_committed_logins_only_and_leave_the_session_alone(spark, tmp_path, monkeypatch):
+    inputs, store = Inputs(spark, str(tmp_path), landing=f"{tmp_path}/landing"), Store(spark, tmp_path / "store")
+    write_table(tmp_path / "landing/logins/0.parquet", "logins", [(1, 1, MONDAY, 5, 0, 5, 0)])
+    write_table(tmp_path / "landing/session_events/0.parquet", "session_events", [(2, 1, 1, 5, MONDAY)])
+    never_committed = spark.sql(f"SELECT 0L AS login_seq, 1L AS user_id, {MONDAY}L AS login_time")
+    never_committed.write.parquet(f"{store.root}/novelty/new_device_logins/00000001-interrupted")
+    changed, change = [], type(spark.conf).set
+    monkeypatch.setattr(type(spark.conf), "set", lambda conf, *entry: changed.append(conf) or change(conf, *entry))
+
+    drain(STREAMS["raise_takeover_alerts"](inputs, store, Settings(state_partitions=2)))
+    assert column(store.read("takeover_alerts"), "login_seq", by="event_seq") == [1]
+    assert len(list(tmp_path.glob("store/_checkpoints/alerts/state/0/[0-9]*"))) == 2
+    assert changed and spark.conf not in changed
