@@ -2,7 +2,7 @@
 
 The operators take a table of documents with an integer `doc_id` and a `text`. They share these rules:
 
-* A null text is an empty text.
+* A null text is an empty text. Where characters matter, bytes that are not UTF-8 count as U+FFFD.
 * A document is an id together with a text. Rows that repeat both are the same document, and all get its result. Rows
   with one id and different texts are different documents. A null id is an id like any other, and the lowest.
 * Other columns never matter, whatever their names. Operators that filter or rewrite documents pass them through.

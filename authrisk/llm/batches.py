@@ -16,7 +16,7 @@ _CODE_POINT_BITS = 21
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], most_bytes: int = 2**18) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that, apart from its last `text`, none holds `most_bytes`. Arrays made from one then stay small."""
+    """Cut batches so that, apart from its last `text`, none holds `most_bytes`. That bounds the arrays made."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 64
         firsts = run_starts((np.cumsum(sizes) - sizes) // most_bytes)

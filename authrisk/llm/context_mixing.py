@@ -128,9 +128,8 @@ class ContextMixer:
             part = slice(first, first + _WINDOWS_PER_STEP)
             bits = Bits.of(windows[part], len(self.counts))
             made = self._predict(bits, leave_one_out=True)
-            mixed_error, refined_error = (
-                occurrences[part, None] * (bits.values - 1 / (1 + np.exp(-logit))) for logit in (made.mixed, made.refined)
-            )
+            chances = (1 / (1 + np.exp(-logit)) for logit in (made.mixed, made.refined))
+            mixed_error, refined_error = (occurrences[part, None] * (bits.values - chance) for chance in chances)
             gates, knots = made.gates.ravel(), made.knots.ravel()
             slopes = [np.bincount(gates, (mixed_error * each).ravel(), _GATES) for each in (*made.inputs, 1)]
             _step(self.weights, weight_energy, np.array(slopes), _MIXER_RATE)

@@ -119,6 +119,7 @@ def find_leaks(
         found = [aligner.align(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in pairs]
         return pa.array(found, pa.struct({"score": pa.int64(), "start": pa.int64(), "end": pa.int64()}))
 
+    # The alignment is marked as nondeterministic only so that the filter on its score does not compute it again.
     size = F.size("item_words")
     skipped = F.greatest(F.col("first_hit") - _REACH * size, F.lit(0))
     near_hits = F.slice("words", skipped + 1, F.col("last_hit") + _REACH * size - skipped)
@@ -221,7 +222,7 @@ def _seeds(items: DataFrame, corpus: DataFrame, seeding: Seeding) -> DataFrame:
 
 
 def _passages(corpus: DataFrame, wanted: Broadcast, seeding: Seeding, reach: int) -> DataFrame:
-    """The stretches within `reach` words of a possible seed, merged where they meet, and each `seed` and where it is."""
+    """The stretches within `reach` words of a possible seed, merged where they meet, with their seeds."""
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 DOC = "doc struct<id: long, version: long>"
 
 
+def sound_text() -> Column:
+    """A row's text: empty for a null, and with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
 def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """The `doc` key and non-null `text` of every row, and `more` columns."""
-    text = F.coalesce("text", F.lit(""))
+    """The `doc` key and the `sound_text` of every row, and `more` columns."""
+    text = sound_text()
     key = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("version"))
     return docs.select(key.alias("doc"), text.alias("text"), *more)
 

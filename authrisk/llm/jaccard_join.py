@@ -120,7 +120,8 @@ def _with_leaders(nodes: DataFrame, trees: int, depth: int) -> DataFrame:
 
 def _tiles(nodes: DataFrame, block_texts: int) -> DataFrame:
     """Add the `tiles` that each node is in: its `block` under each leader, paired with every block under that one."""
-    members = nodes.select("node", "shingles", F.explode(F.array_distinct("leaders")).alias("leader")).where("leader >= 0")
+    leader = F.explode(F.array_remove(F.array_distinct("leaders"), -1))
+    members = nodes.select("node", "shingles", leader.alias("leader"))
     weight = F.greatest(F.col("shingles") / _SHINGLES_PER_TEXT, F.lit(1))
     sizes = members.groupBy("leader").agg(F.least(F.ceil(F.sum(weight) / block_texts), F.count("*")).alias("blocks"))
     tiles = (
@@ -135,7 +136,7 @@ def _tiles(nodes: DataFrame, block_texts: int) -> DataFrame:
 
 
 def _verified_tile(tile: pa.Table, forest: Forest) -> pa.Table:
-    """Each linked node of a tile, with the documents that it `links` to there and the lowest node that it connects to."""
+    """Each linked node of a tile, how many documents it `links` to there, and as `hub` the lowest node it reaches."""
     blocks, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "count"))
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
     leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), forest.trees)
@@ -156,8 +157,8 @@ def _verified_tile(tile: pa.Table, forest: Forest) -> pa.Table:
     close[np.ix_(left, right)] = similarity
     close = np.maximum(close, close.T)
     linked = close >= forest.threshold
-    columns = {"node": nodes, "hub": _lowest_connected(linked, nodes), "links": linked @ copies, "similarity": close.max(1)}
-    return pa.table(columns).filter(linked.any(axis=1))
+    columns = [nodes, _lowest_connected(linked, nodes), linked @ copies, close.max(axis=1)]
+    return pa.table(columns, ["node", "hub", "links", "similarity"]).filter(linked.any(axis=1))
 
 
 def _lowest_connected(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.llm.batches import by_text_size, folded, is_letter
+from authrisk.llm.documents import sound_text
 
 UNDETERMINED = "und"
 
@@ -92,7 +93,7 @@ def fit_language_model(
     The model has 4 bytes for each feature and language, whatever the size of the corpus. As it is sent to every
     executor, more than `most_languages` labels are refused before anything is counted.
     """
-    examples = labelled.select("text", "lang").dropna()
+    examples = labelled.dropna(subset=["text", "lang"]).select(sound_text().alias("text"), "lang")
     documents = dict(examples.groupBy("lang").count().take(most_languages + 1))
     if len(documents) > most_languages:
         raise ValueError(f"there are more than {most_languages} languages")
@@ -146,4 +147,4 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
         batches = by_text_size([pa.record_batch([texts], ["text"])])
         return pa.concat_arrays([shared.value.predict(batch["text"]) for batch in batches])
 
-    return predict(F.coalesce("text", F.lit("")))
+    return predict(sound_text())

@@ -22,13 +22,15 @@ _ROW_BITS = 64 - WINDOW_BITS
 _WINDOWS_PER_PASS = 2**14
 
 
-def fit_context_mixer(training: DataFrame, table_bits: int = TABLE_BITS, shard_windows: int = SHARD_WINDOWS) -> ContextMixer:
+def fit_context_mixer(
+    training: DataFrame, table_bits: int = TABLE_BITS, shard_windows: int = SHARD_WINDOWS
+) -> ContextMixer:
     """Learn a model from every byte of every text of `training`.
 
     The corpus is reduced to its distinct windows and their counts. Those fill the predictors' table of 2^`table_bits`
-    slots, whose 8 bytes each are all that is ever collected or broadcast. The mixer then learns online from all windows,
-    in shards of about `shard_windows`, and the shards' parameters are averaged (McDonald, Hall and Mann, 2010). Shards
-    and their order follow from hashes, so the model does not depend on how the input is partitioned.
+    slots, whose 8 bytes each are all that is ever collected or broadcast. The mixer then learns online from all
+    windows, in shards of about `shard_windows`, and the shards' parameters are averaged (McDonald, Hall and Mann,
+    2010). Shards and their order follow from hashes, so the model does not depend on how the input is partitioned.
     """
 
     def count_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

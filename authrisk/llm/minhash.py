@@ -90,9 +90,8 @@ class Forest:
 
         paths = whole.view(">i8").astype(np.int64).ravel()
         listed = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * self.trees, paths)
-        return pa.StructArray.from_arrays(
-            [sizes, high, low, listed, probe_depth.astype(np.int32)], ["shingles", "high", "low", "paths", "probe_depth"]
-        )
+        fields = [sizes, high, low, listed, probe_depth.astype(np.int32)]
+        return pa.StructArray.from_arrays(fields, ["shingles", "high", "low", "paths", "probe_depth"])
 
     def search_depth(self, probe_depths: Mapping[int, int]) -> int:
         """How long a prefix two texts must share in some tree to be compared, given the number of probes by depth.

@@ -119,7 +119,9 @@ def _with_targets(sources: DataFrame, weights: DataFrame, recipe: Recipe) -> Dat
     while True:
         runs_out = supply <= F.col("weight") * level
         words, supplied, free_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(runs_out, supply).otherwise(0)), F.sum(F.when(~runs_out, F.col("weight")))
+            F.sum("source_size"),
+            F.sum(F.when(runs_out, supply).otherwise(0)),
+            F.sum(F.when(~runs_out, F.col("weight"))),
         ).first()
         if not free_weight or (raised := (recipe.share * words - supplied) / free_weight) <= level:
             break

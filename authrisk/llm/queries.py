@@ -102,3 +102,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+QUERIES = (
+    language_model_scores,
+    benchmark_contamination,
+    archived_pages,
+    deduplicated_lines,
+    near_duplicate_classes,
+    exact_duplicate_groups,
+    source_mix,
+    document_languages,
+    deduplicated_passages,
+    secret_findings,
+)

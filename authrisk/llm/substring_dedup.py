@@ -102,7 +102,7 @@ def dedup_substrings(docs: DataFrame, units: Units = Units(), least_words: int =
         .join(removals, "doc", "left")
         .select(
             doc_id(),
-            _cut_out(F.col("row.text"), removed).alias("text"),
+            _cut_out(F.make_valid_utf8("row.text"), removed).alias("text"),
             F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"),
             removed.alias("removed"),
         )

@@ -42,7 +42,8 @@ def unigram_scores(
     counted = keyed(training).select("text").mapInArrow(count_tokens, "token string, seen long")
     vocabulary = write_aside(counted.groupBy("token").agg(F.sum("seen").alias("seen")))
     total, kinds = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    frequent = docs.sparkSession.sparkContext.broadcast(_commonest(vocabulary, frequent_words).toArrow().combine_chunks())
+    commonest = _commonest(vocabulary, frequent_words).toArrow().combine_chunks()
+    frequent = docs.sparkSession.sparkContext.broadcast(commonest)
 
     # A token's gain is how much more it adds than an unknown one does.
     def score_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +66,9 @@ def unigram_scores(
 
     partial = keyed(docs).mapInArrow(score_frequent, _PARTIAL)
     partial = write_aside(partial.withColumn("row", F.monotonically_increasing_id()))
+    rare_tokens = partial.select("row", F.explode("rare").alias("token"))
     rest = (
-        salted_join(partial.select("row", F.explode("rare").alias("token")), vocabulary, ["token"], by=F.xxhash64("row"))
+        salted_join(rare_tokens, vocabulary, ["token"], by=F.xxhash64("row"))
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("seen") / smoothing + 1)).alias("rare_gain"))
     )
@@ -101,4 +103,5 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     pieces = split.flatten()
     filled = pc.not_equal(pieces, "")
     rows = np.repeat(np.arange(len(texts)), split.value_lengths())[filled.to_numpy(zero_copy_only=False)]
-    return pa.concat_arrays([pieces.filter(filled), pa.repeat(_END, len(texts))]), np.append(rows, np.arange(len(texts)))
+    tokens = pa.concat_arrays([pieces.filter(filled), pa.repeat(_END, len(texts))])
+    return tokens, np.append(rows, np.arange(len(texts)))

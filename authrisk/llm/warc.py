@@ -219,7 +219,7 @@ def _locate(bundles: str, name: str) -> tuple[pafs.FileSystem, str]:
 
 
 def _split_records(content: bytes) -> pa.RecordBatch:
-    """The WARC header, HTTP header and payload of consecutive records. Only their stated lengths tell where they end."""
+    """The WARC header, HTTP header and payload of consecutive records, cut by their stated lengths."""
     records, start = [], 0
     while start < len(content):
         block = content.index(_BLANK_LINE, start) + len(_BLANK_LINE)

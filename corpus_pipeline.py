@@ -26,7 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the later occurrences of any three lines, and the documents that this empties. `n_chars` is counted anew."""
+    """Remove later occurrences of any three lines, and the documents that this empties. `n_chars` is counted anew."""
     return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder, and read again by the next stage."""
+    """Apply all stages to `documents`. Each result is written to the shared folder, and read back for the next."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = write_aside(stage(spark, docs, sf_dir))
