@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authrisk.operators.skew import salted_join
+from authrisk.operators.skew import maybe_among, salted_join
 from authrisk.runtime import write_aside
 
 # What must agree before two entries of a run merge: the digest, and two witnesses that do not depend on it.
@@ -24,13 +24,14 @@ def exact_duplicates(
     normalise: Callable[[Column], Column] = lambda text: text,
     digest: Callable[[Column], Column] = sha256,
     rounds: int = 3,
+    compare_texts: bool = True,
 ) -> DataFrame:
     """For every row: `doc_id`, the `keep_id` that stays for its text, `group_size`, `kept` and the text's `digest`.
 
     Each partition sorts its digests into a run, and the partitions are dealt to the 2^`rounds` leaves of a binomial
     tree. In round k, each node whose number has bit k set sends its run to the node without that bit, which merges all
     the runs it gets. At every level, entries of one digest become one entry with the best id, but only after their
-    length and an independent checksum have verified the match. Texts are read once and never shuffled.
+    length and an independent checksum have verified the match.
 
     A node is spread over tasks by digest, so not even the root passes through one task, and a text with a billion
     copies is a single entry of each run.
@@ -44,20 +45,18 @@ def exact_duplicates(
         normalise: What to do to texts before they are compared.
         digest: The digest of a normalised text.
         rounds: The height of the merge tree, at least 1.
+        compare_texts: Whether to confirm the groups byte for byte in the end, and raise `ValueError` if two different
+            texts agree in digest, length and checksum. It takes a second scan, but shuffles only the texts of groups.
     """
     if rounds < 1:
         raise ValueError("the merge tree needs at least one round")
     best = {"smallest": F.min, "largest": F.max}[keep]
     text = normalise(F.coalesce("text", F.lit("")))
-    entries = write_aside(
-        docs.select(
-            "doc_id",
-            digest(text).alias("digest"),
-            F.octet_length(text).alias("n_bytes"),
-            F.xxhash64(text).alias("checksum"),
-            (F.spark_partition_id() % 2**rounds).alias("node"),
-        )
+    witnessed = docs.select(
+        "doc_id", text.alias("text"), F.octet_length(text).alias("n_bytes"), F.xxhash64(text).alias("checksum")
     )
+    digested = {"digest": digest(F.col("text"))}
+    entries = write_aside(witnessed.withColumns(digested | {"node": F.spark_partition_id() % 2**rounds}).drop("text"))
 
     # The id is ranked inside a struct. That puts null ids last, and makes Spark merge by sorting, not in a hash table.
     named = F.isnull("doc_id") if keep == "smallest" else F.isnotnull("doc_id")
@@ -66,6 +65,10 @@ def exact_duplicates(
         receiver = F.col("node").bitwiseAND(~(1 << level)).alias("node")
         runs = runs.groupBy(receiver, *_IDENTITY).agg(best("keeper").alias("keeper"), F.sum("count").alias("count"))
     groups = write_aside(runs.where("count > 1").select(*_IDENTITY, F.col("keeper.doc_id").alias("keep_id"), "count"))
+    if compare_texts:
+        texts = maybe_among(witnessed.drop("doc_id"), groups, "checksum").distinct().withColumns(digested)
+        if collisions := texts.groupBy(*_IDENTITY).count().where("count > 1").count():
+            raise ValueError(f"{collisions} groups hold different texts with the same digest, length and checksum")
 
     members = salted_join(entries, groups, _IDENTITY, by=F.xxhash64("doc_id"), how="left", sizes=groups)
     keep_id = F.coalesce("keep_id", "doc_id")

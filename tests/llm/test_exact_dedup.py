@@ -28,3 +28,9 @@ def test_texts_whose_digests_collide_stay_apart(spark):
     rows = ROWS[len(ODD_ROWS) :]
     found = exact_duplicates(frame(spark, rows), normalise=F.lower, digest=lambda _: F.lit(b"always the same"))
     assert_same(found.drop("digest"), (row[:-1] for row in expected_groups(rows, min, str.lower)))
+
+
+def test_comparing_the_texts_catches_what_every_hash_has_missed(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
+    with pytest.raises(ValueError, match="1 groups hold different texts"):
+        exact_duplicates(frame(spark, [(1, "ab"), (2, "cd")]), digest=lambda _: F.lit(b"always the same"))
