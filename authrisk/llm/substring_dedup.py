@@ -6,18 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authrisk.llm.batches import GOLDEN, Words, by_text_size, is_letter_or_digit, mix, places_in
-from authrisk.llm.documents import DOC, doc_id, keyed, packed
+from authrisk.llm.documents import DOC, doc_id, keyed
 
 LINES = r"\n"
 PARAGRAPHS = r"\n\s*\n"
 
-_UNITS = f"{DOC}, high long, low long, first_word int, words int, start int, end int, shadowed boolean"
+_UNITS = f"{DOC}, high long, low long, first_word int, words int"
+_RESULT = "doc_id long, text string, removed_chars long, removed array<struct<start: int, end: int>>"
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class Units:
 
 
 def repeated_spans(docs: DataFrame, units: Units = Units(), least_words: int = 20) -> DataFrame:
-    """The stretches of text to remove: `doc`, `start` and `end` in code points of the original, and their `words`.
+    """The stretches of text to remove: `doc`, and the numbers of their `first_word` and of the `end_word` after them.
 
     Units are grouped over the whole corpus by a 128-bit digest, and ranked by `doc_id` and offset. The earliest of each
     group stays. The others go wherever they follow each other for `least_words` words, which spares short phrases that
@@ -62,24 +62,20 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), least_words: int = 2
     def hash_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_hashed_units(batch, units) for batch in by_text_size(batches))
 
-    # A unit that is shadowed by an earlier one in its own batch needs no ranking, so it may go to any task. However
-    # frequent a unit is, its group thus has only one row for each batch.
-    anywhere = F.when(F.col("shadowed"), F.hash("doc", "start"))
-    rank = F.rank().over(Window.partitionBy("high", "low", anywhere).orderBy("doc", "start"))
-    later = keyed(docs).mapInArrow(hash_units, _UNITS).withColumn("rank", rank).where("shadowed OR rank > 1")
+    # A unit that repeats an earlier one of its own batch needs no ranking, so it has no digest and may go to any task.
+    # However frequent a unit is, its group thus has only one row for each batch.
+    anywhere = F.xxhash64("doc", "first_word")
+    hashed = keyed(docs).mapInArrow(hash_units, _UNITS).withColumn("high", F.coalesce("high", anywhere))
+    rank = F.rank().over(Window.partitionBy("high", "low").orderBy("doc", "first_word"))
+    later = hashed.withColumn("rank", rank).where("low IS NULL OR rank > 1")
 
-    in_text = Window.partitionBy("doc").orderBy("first_word")
-    follows = F.col("first_word") <= F.lag(F.col("first_word") + F.col("words")).over(in_text)
+    in_text, end_word = Window.partitionBy("doc").orderBy("first_word"), F.col("first_word") + F.col("words")
     return (
-        later.withColumn("opens", F.when(follows, 0).otherwise(1))
+        later.withColumn("opens", F.when(F.col("first_word") <= F.lag(end_word).over(in_text), 0).otherwise(1))
         .withColumn("span", F.sum("opens").over(in_text))
         .groupBy("doc", "span")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            (F.max(F.col("first_word") + F.col("words")) - F.min("first_word")).alias("words"),
-        )
-        .where(F.col("words") >= least_words)
+        .agg(F.min("first_word").alias("first_word"), F.max(end_word).alias("end_word"))
+        .where(F.col("end_word") - F.col("first_word") >= least_words)
         .drop("span")
     )
 
@@ -92,43 +88,31 @@ def dedup_substrings(docs: DataFrame, units: Units = Units(), least_words: int =
     all get the same result.
     """
     spans = repeated_spans(docs, units, least_words).groupBy("doc")
-    removals = spans.agg(
-        F.sum(F.col("end") - F.col("start")).alias("removed_chars"),
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"),
-    )
-    removed = F.coalesce("removed", F.array())
-    return (
-        packed(docs.select("doc_id", "text"))
-        .join(removals, "doc", "left")
-        .select(
-            doc_id(),
-            _cut_out(F.make_valid_utf8("row.text"), removed).alias("text"),
-            F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"),
-            removed.alias("removed"),
-        )
-    )
+    by_text = spans.agg(F.flatten(F.sort_array(F.collect_list(F.array("first_word", "end_word")))).alias("cuts"))
+    rows = keyed(docs, F.isnull("text").alias("absent")).join(by_text, "doc", "left")
+    return rows.select(doc_id(), "text", "absent", "cuts").mapInArrow(_cut_out, _RESULT)
 
 
 def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     batch = _in_rank_order(batch)
     words = Words.of(batch["text"], is_letter_or_digit)
     firsts = units.first_words(batch["text"], words)
-    sizes = np.diff(firsts, append=len(words.hashes))
-    rows = words.rows[firsts]
-
+    sizes, rows = np.diff(firsts, append=len(words.hashes)), words.rows[firsts]
     placed = mix(words.hashes + places_in(sizes).view(np.uint64) * GOLDEN)
     high, low = (np.add.reduceat(half, firsts).view(np.int64) for half in (placed, mix(placed)))
-    starts = np.where(firsts == words.bounds[rows], 0, words.starts[firsts])
-    text_ends = pc.utf8_length(batch["text"]).to_numpy()[rows]
-    ends = np.where(firsts + sizes == words.bounds[rows + 1], text_ends, np.roll(starts, -1))
 
     ranked = np.argsort(high, kind="stable")
-    shadowed = np.zeros(len(firsts), bool)
-    shadowed[ranked[1:]] = (np.diff(high[ranked]) == 0) & (np.diff(low[ranked]) == 0)
-
-    numbers = (firsts - words.bounds[rows], sizes, starts, ends)
-    columns = [batch["doc"].take(rows), high, low, *(column.astype(np.int32) for column in numbers), shadowed]
-    return pa.record_batch(columns, ["doc", "high", "low", "first_word", "words", "start", "end", "shadowed"])
+    repeats = np.zeros(len(firsts), bool)
+    repeats[ranked[1:]] = (np.diff(high[ranked]) == 0) & (np.diff(low[ranked]) == 0)
+    return pa.record_batch(
+        {
+            "doc": batch["doc"].take(rows),
+            "high": pa.array(high, mask=repeats),
+            "low": pa.array(low, mask=repeats),
+            "first_word": (firsts - words.bounds[rows]).astype(np.int32),
+            "words": sizes.astype(np.int32),
+        }
+    )
 
 
 def _in_rank_order(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -137,16 +121,23 @@ def _in_rank_order(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.take([rows[key] for key in sorted(rows)])
 
 
-def _cut_out(text: Column, spans: Column) -> Column:
-    """A text without its sorted spans. Spark's `substring` would walk a long text from its start for every span."""
-
-    def remainder(whole: str | None, cuts: list[dict]) -> str | None:
-        kept = zip([0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None])
-        return "".join(whole[start:end] for start, end in kept) if cuts else whole
-
-    @F.arrow_udf("string")
-    def remainders(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        one_at_a_time = map(remainder, (each.as_py() for each in texts), cuts.to_pylist())
-        return pa.array(one_at_a_time, pa.string(), size=len(texts))
-
-    return remainders(text, spans)
+def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each text's `cuts`, the words at which its spans begin and end, into offsets, and remove the spans."""
+    for batch in by_text_size(batches):
+        texts, cuts = batch["text"].to_pylist(), batch["cuts"].to_pylist()
+        touched, removed = np.flatnonzero(batch["cuts"].is_valid()), [[] for _ in texts]
+        words = Words.of(batch["text"].take(touched), is_letter_or_digit) if len(touched) else None
+        for nth, row in enumerate(touched):
+            starts = words.starts[words.bounds[nth] + 1 : words.bounds[nth + 1]]
+            offsets = np.concatenate([[0], starts, [len(texts[row])]])[cuts[row]].tolist()
+            removed[row] = list(zip(offsets[::2], offsets[1::2]))
+            kept = zip([0, *offsets[1::2]], [*offsets[::2], None])
+            texts[row] = "".join(texts[row][start:end] for start, end in kept)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "text": pa.array(texts, pa.string(), mask=batch["absent"].to_numpy(zero_copy_only=False)),
+                "removed_chars": [sum(end - start for start, end in spans) for spans in removed],
+                "removed": pa.array(removed, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
+            }
+        )
