@@ -19,6 +19,9 @@ from authrisk.runtime import broadcast_if_small, cut_lineage, union_all
 # About this many rows meet one copy of their model, where models are too large to broadcast.
 BLOCK_ROWS = 250_000
 
+# The names of the valid models become part of query plans.
+MOST_MODELS = 100_000
+
 _HAS_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
 _USABLE_MODEL = f"if({_HAS_FEATURES}, model_id, NULL)"
 
@@ -76,7 +79,9 @@ class Forests:
         else:
             self._shipped = None
             valid = validate_forests(files).where(F.col("verdict") == VALID)
-            self.ids = sorted(valid.agg(F.collect_list("model_id")).first()[0])
+            self.ids = sorted(row.model_id for row in valid.select("model_id").take(MOST_MODELS + 1))
+            if len(self.ids) > MOST_MODELS:
+                raise ValueError(f"one job cannot use more than {MOST_MODELS} valid models")
 
     def fixed(self, model_id: str | None) -> "FixedModel":
         """The one model for all logins; no model if `model_id` is not a valid one."""

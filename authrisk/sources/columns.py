@@ -1,8 +1,8 @@
 """Making sure that every file of a table has every declared column.
 
 Spark reads a column that a file lacks as nulls, unless the column has a default value. So each is given a *marker* as
-its default: a random value from the far end of its type, drawn anew for every read. Rows that show a marker come from a
-file without that column. This works in tasks on any file system, and complete files are skipped by their statistics.
+its default: a random value from the far end of its type, drawn anew in every process. Rows that show a marker come from
+a file without that column. This works in tasks on any file system, and complete files are skipped by their statistics.
 A binary column cannot take a default in the vectorised reader, which then fails on the file by itself.
 """
 
@@ -15,6 +15,17 @@ from pyspark.sql.types import StructField, StructType
 
 _DEFAULT = "EXISTS_DEFAULT"
 
+_DRAW = secrets.randbelow(2**30)
+_MARKERS = {
+    "bigint": f"{_DRAW - 2**63 + 1}L",
+    "int": f"{_DRAW - 2**31 + 1}",
+    "double": f"-1.{_DRAW}e300D",
+    "float": f"-1.{_DRAW}e38F",
+    "string": f"'~{secrets.token_hex(8)}'",
+    "binary": f"X'FFFF{secrets.token_hex(8)}'",
+    "timestamp": f"TIMESTAMP '{9000 + _DRAW % 999}-01-01 00:00:00.{_DRAW % 10**6:06d}Z'",
+}
+
 
 def require_columns(reader: DataFrameReader, path: str, schema: StructType, files: Column | str = "true") -> None:
     """Raise `ValueError` if a Parquet file under `path` that meets the condition `files` lacks a column of `schema`."""
@@ -33,17 +44,7 @@ def stream_with_columns(reader: DataStreamReader, path: str, schema: StructType)
 
 
 def _with_markers(schema: StructType) -> StructType:
-    draw = secrets.randbelow(2**30)
-    markers = {
-        "bigint": f"{draw - 2**63 + 1}L",
-        "int": f"{draw - 2**31 + 1}",
-        "double": f"-1.{draw}e300D",
-        "float": f"-1.{draw}e38F",
-        "string": f"'~{secrets.token_hex(8)}'",
-        "binary": f"X'FFFF{secrets.token_hex(8)}'",
-        "timestamp": f"TIMESTAMP '{9000 + draw % 999}-01-01 00:00:00.{draw % 10**6:06d}Z'",
-    }
-    defaults = ({_DEFAULT: markers[field.dataType.simpleString()]} for field in schema)
+    defaults = ({_DEFAULT: _MARKERS[field.dataType.simpleString()]} for field in schema)
     return StructType([StructField(field.name, field.dataType, True, each) for field, each in zip(schema, defaults)])
 
 

@@ -58,7 +58,7 @@ class Inputs:
     def read_new(self, table: str, consumed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """The rows of the files that are not among those `consumed`, checked, and the `file_id` of each such file.
 
-        No other file is opened. The ids of the new files pass through the driver, which lists all files in any case.
+        No other file is opened. The ids of the new files are collected, as Spark collects the paths of all in any case.
         """
         listing = self.spark.read.format("binaryFile").load(self._path(table)).selectExpr(f"{_FILE_ID} AS file_id")
         if consumed is None:

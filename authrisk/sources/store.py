@@ -32,6 +32,7 @@ class Table:
     schema: dict
     parts: list[str]
     key: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -91,9 +92,9 @@ class Transaction:
         self._pool = pool
         self._empty_parts: set[str] = set()
 
-    def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Future[DataFrame]:
         """Make `rows` the whole table."""
-        return self._write(name, rows, kept=[], key=[])
+        return self._write(name, rows, kept=[], key=[], partition_by=partition_by)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Future[DataFrame]:
         """Add `rows` to the table. Readers that filter on the columns `partition_by` open only the files they need."""
@@ -121,7 +122,7 @@ class Transaction:
     ) -> Future[DataFrame]:
         part = f"{self.before.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.before.root}/{name}/{part}"
-        self.tables[name] = Table(rows.schema.jsonValue(), [*kept, part], key)
+        self.tables[name] = Table(rows.schema.jsonValue(), [*kept, part], key, list(partition_by))
 
         def write() -> DataFrame:
             if not write_counted(rows, path, partition_by):
@@ -168,7 +169,7 @@ class Store:
         with self.transaction() as run:
             for name, table in run.before.tables.items():
                 if len(table.parts) > 1:
-                    run.replace(name, run.before.read(name))
+                    run.replace(name, run.before.read(name), table.partition_by)
 
     def _last_version(self) -> int:
         """Versions have no gaps, so the last is found by bisection, without listing a long history."""

@@ -55,4 +55,5 @@ def raise_takeover_alerts(inputs: Inputs, store: Store, settings: Settings) -> l
     reader = store.spark.readStream.schema(_NEW_LOGINS).option("recursiveFileLookup", True)
     actions = EVENT_CHECK.accepted(inputs.stream("session_events"))
     alerts = takeover_alerts(reader.parquet(handover.make("committed")), actions)
-    return [replace(picking, apply_batch=pick_and_hand_on), Stream("alerts", alerts, append_alerts, store, settings)]
+    joining = Stream("alerts", alerts, append_alerts, store, settings.state_partitions)
+    return [replace(picking, apply_batch=pick_and_hand_on), joining]

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -28,15 +28,15 @@ class Stream:
     rows: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
     store: Store
-    settings: Settings
+    state_partitions: int | None = None
     output_mode: str = "append"
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint in the store's folder."""
         rows = self.rows
-        if self.settings.state_partitions is not None:
+        if self.state_partitions is not None:
             # A query takes the number of its state partitions from its session at the start, and from nowhere else.
-            rows = _in_own_session(rows, {"spark.sql.shuffle.partitions": str(self.settings.state_partitions)})
+            rows = _in_own_session(rows, {"spark.sql.shuffle.partitions": str(self.state_partitions)})
         writer = rows.writeStream.foreachBatch(self.apply_batch).outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}").start()
 
@@ -81,7 +81,8 @@ def follow(
             advance(step, logs, inputs, run, settings)
 
     merged = union_all(stream.withColumn("_log", F.lit(name)) for name, stream in streams.items())
-    return Stream("-".join(streams), merged, apply_batch, store, settings, "update" if stateful else "append")
+    stream = Stream("-".join(streams), merged, apply_batch, store)
+    return replace(stream, state_partitions=settings.state_partitions, output_mode="update") if stateful else stream
 
 
 def follow_logs(step: Step, logs: Sequence[str], inputs: Inputs, store: Store, settings: Settings) -> Stream:
