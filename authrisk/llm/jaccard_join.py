@@ -3,9 +3,11 @@
 1. Documents with the same set of shingles become one node, so copies cost nothing further.
 2. The matched prefix is shortened until the target recall is reached. Nodes under the same prefix of some tree are
    candidates, and the lowest of them is their leader in that tree.
-3. A node's text goes once to each of its distinct leaders, however many trees they share. Large neighbourhoods are cut
-   into blocks, and each two blocks make a tile that any task can take.
-4. A tile computes exact similarities as a matrix. It counts a pair only if its leader is theirs in the first tree in
+3. Where a leader has a crowd, the texts very close to its consensus form a clique. Jaccard distance is a metric, so
+   they are all linked, and need not be compared with each other.
+4. A node's text goes once to each of its distinct leaders, however many trees they share. Large neighbourhoods are cut
+   into blocks, and each two blocks that are not of one clique make a tile, which any task can take.
+5. A tile computes exact similarities as a matrix. It counts a pair only if its leader is theirs in the first tree in
    which they meet, so every pair counts once. It returns a row for each node, never for each pair.
 """
 
@@ -13,32 +15,33 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authrisk.llm.batches import by_text_size
 from authrisk.llm.documents import DOC, doc_id, keyed, packed
-from authrisk.llm.minhash import FULL_DEPTH, Forest, jaccard_matrix, shingle_sets
+from authrisk.llm.minhash import FULL_DEPTH, Forest, consensus, jaccard_matrix, shingle_sets
 from authrisk.operators.graph import connected_components
-from authrisk.operators.skew import salted_join
+from authrisk.operators.skew import maybe_among, salted_join
 from authrisk.runtime import write_aside
 
 BLOCK_TEXTS = 512
 
 _SHINGLES_PER_TEXT = 1024
+_CONSENSUS_TEXTS = 9
 _DIGEST = ("high", "low")
 _SIGNATURES = f"{DOC}, shingles long, high long, low long, paths array<long>, probe_depth int"
 
 
 def jaccard_join(docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
-    """For every row: `doc_id`, `class_id`, `n_links`, the `similarity` of its closest link, and whether it is `kept`.
+    """For every row: `doc_id`, `class_id`, `n_links`, and whether it is `kept`.
 
     Two documents are linked if the Jaccard similarity of their shingles is at least the forest's threshold. `n_links`
     counts the other documents that one is linked to, copies included. A class is all that links connect, and is named
     by its lowest `doc_id`, which is the one that is kept. No link is false, and none is left out for lack of room.
 
     Null, empty and blank texts are copies of each other. A text shorter than a shingle is linked only to the same
-    words. Repeated rows are one document, and all get its result. Without links, `similarity` is 0.
+    words. Repeated rows are one document, and all get its result.
 
     Args:
         docs: The documents.
@@ -47,7 +50,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), block_texts: int =
     """
     classes = _classes(docs, forest, block_texts)
     kept = F.col("doc") == F.col("class")
-    return classes.select(doc_id(), F.col("class.id").alias("class_id"), "n_links", "similarity", kept.alias("kept"))
+    return classes.select(doc_id(), F.col("class.id").alias("class_id"), "n_links", kept.alias("kept"))
 
 
 def remove_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -74,17 +77,19 @@ def _classes(docs: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _verified_tile(tile, forest)
 
-    verified = write_aside(
-        keyed(docs)
-        .join(_tiles(_with_leaders(nodes, forest.trees, depth), block_texts), "doc")
-        .dropDuplicates(["doc"])
+    candidates = _with_leaders(nodes, forest.trees, depth)
+    texts = write_aside(maybe_among(keyed(docs), candidates, "doc").dropDuplicates(["doc"]).join(candidates, "doc"))
+    cliques = _cliques(texts, forest, block_texts)
+    in_tiles = (
+        texts.join(_tiles(candidates.join(cliques.drop("links"), "node", "left"), block_texts), "node")
         .select("node", "count", "leaders", "text", F.inline("tiles"))
         .groupBy("leader", "left", "right")
-        .applyInArrow(verify, "node long, hub long, links long, similarity double")
+        .applyInArrow(verify, "node long, hub long, links long")
     )
+    verified = write_aside(in_tiles.unionByName(cliques.withColumnRenamed("clique", "hub")))
 
     components = connected_components(verified.select("node", "hub").distinct()).select("node", "component").distinct()
-    links = verified.groupBy("node").agg(F.sum("links").alias("links"), F.max("similarity").alias("similarity"))
+    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = write_aside(
         nodes.join(links.join(components, "node"), "node", "left")
         .where("count > 1 OR links > 0")
@@ -94,13 +99,12 @@ def _classes(docs: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
             "count",
             F.coalesce("component", "node").alias("component"),
             (F.col("count") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            F.when(F.col("count") > 1, 1.0).otherwise(F.col("similarity")).alias("similarity"),
         )
     )
     lowest = grouped.groupBy("component").agg(F.min("doc").alias("class"))
     named = salted_join(grouped.drop("doc"), lowest, ["component"], by=F.col("high"))
     members = salted_join(signed.select("doc", *_DIGEST), named, _DIGEST, F.xxhash64("doc"), "left", sizes=grouped)
-    return members.withColumn("class", F.coalesce("class", "doc")).fillna(0, ["n_links", "similarity"])
+    return members.withColumn("class", F.coalesce("class", "doc")).fillna(0, ["n_links"])
 
 
 def _with_leaders(nodes: DataFrame, trees: int, depth: int) -> DataFrame:
@@ -118,47 +122,101 @@ def _with_leaders(nodes: DataFrame, trees: int, depth: int) -> DataFrame:
     return write_aside(nodes.join(by_tree, "node").select("node", "doc", "count", "shingles", leaders.alias("leaders")))
 
 
+def _memberships(nodes: DataFrame) -> DataFrame:
+    """Each node once for each of its distinct leaders."""
+    return nodes.withColumn("leader", F.explode(F.array_remove(F.array_distinct("leaders"), -1))).drop("count")
+
+
+def _cliques(texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
+    """Each `node` that is in a `clique`, a negative number, and how many documents it `links` to in it.
+
+    A node is tried only in its largest crowd. The consensus is drawn from a few members; any would give exact results.
+    """
+    members = _memberships(texts).select("node", "leader")
+    crowds = write_aside(members.groupBy("leader").count().where(F.col("count") > block_texts))
+    if crowds.isEmpty():
+        return members.selectExpr("node", "leader AS clique", "0L AS links").limit(0)
+    in_crowds = salted_join(members, crowds, ["leader"], by=F.xxhash64("node"), sizes=crowds).groupBy("node")
+    largest = in_crowds.agg(F.bitwise_not(F.max(F.struct("count", "leader"))["leader"]).alias("clique"))
+    crowded = write_aside(texts.select("node", F.col("count").alias("copies"), "text").join(largest, "node"))
+
+    def centre(few: pa.Table) -> pa.Table:
+        shingles = consensus(shingle_sets(few["text"].combine_chunks(), forest.shingle_words))
+        return pa.table({"clique": few["clique"][:1], "centre": [shingles.tobytes()]})
+
+    def keep_close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches):
+            centres = (np.frombuffer(each, np.uint64) for each in batch["centre"].to_pylist())
+            close = list(map(forest.is_within_half, shingle_sets(batch["text"], forest.shingle_words), centres))
+            yield batch.select(["node", "clique", "copies"]).filter(close)
+
+    drawn = F.row_number().over(Window.partitionBy("clique").orderBy(F.xxhash64("node")))
+    few = crowded.withColumn("drawn", drawn).where(F.col("drawn") <= _CONSENSUS_TEXTS)
+    centres = few.groupBy("clique").applyInArrow(centre, "clique long, centre binary")
+    sizes = crowded.groupBy("clique").count()
+    with_centres = salted_join(crowded, centres, ["clique"], by=F.xxhash64("node"), sizes=sizes)
+    close = write_aside(with_centres.mapInArrow(keep_close, "node long, clique long, copies long"))
+    totals = write_aside(close.groupBy("clique").agg(F.count("*").alias("count"), F.sum("copies").alias("documents")))
+    with_totals = salted_join(close, totals.where("count > 1"), ["clique"], by=F.xxhash64("node"), sizes=totals)
+    return write_aside(with_totals.selectExpr("node", "clique", "documents - copies AS links"))
+
+
 def _tiles(nodes: DataFrame, block_texts: int) -> DataFrame:
-    """Add the `tiles` that each node is in: its `block` under each leader, paired with every block under that one."""
-    leader = F.explode(F.array_remove(F.array_distinct("leaders"), -1))
-    members = nodes.select("node", "shingles", leader.alias("leader"))
+    """The `tiles` that each `node` is in.
+
+    Under each leader, the blocks of its largest clique are numbered after the `loose` ones, and meet only those.
+    """
+
+    def blocks(weight: Column, count: Column) -> Column:
+        return F.least(F.greatest(F.ceil(weight / block_texts), F.lit(1)), count)
+
     weight = F.greatest(F.col("shingles") / _SHINGLES_PER_TEXT, F.lit(1))
-    sizes = members.groupBy("leader").agg(F.least(F.ceil(F.sum(weight) / block_texts), F.count("*")).alias("blocks"))
-    tiles = (
-        salted_join(members, sizes, ["leader"], by=F.xxhash64("node"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = _memberships(nodes).select("node", "clique", "leader", weight.alias("weight"))
+    parts = members.groupBy("leader", "clique").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+    core = F.max(F.when(F.isnotnull("clique"), F.struct("count", "clique", "weight")))
+    core_weight, core_count = F.zeroifnull(core["weight"]), F.zeroifnull(core["count"])
+    sizes = write_aside(
+        parts.groupBy("leader").agg(
+            F.sum("count").alias("count"),
+            core["clique"].alias("core"),
+            blocks(core_weight, core_count).alias("tight"),
+            blocks(F.sum("weight") - core_weight, F.sum("count") - core_count).alias("loose"),
+        )
+    )
+    in_core, draw, loose = F.col("clique") == F.col("core"), F.xxhash64("node"), F.col("loose")
+    partners = F.when(in_core, loose).otherwise(loose + F.col("tight"))
+    tile = F.struct("leader", F.coalesce("clique", "node").alias("clique"), "block", "left", "right")
+    return (
+        salted_join(members, sizes, ["leader"], by=draw, sizes=sizes)
+        .withColumn("block", F.when(in_core, loose + F.pmod(draw, "tight")).otherwise(F.pmod(draw, loose)))
+        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .groupBy("node")
-        .agg(F.collect_list(F.struct("leader", "block", "left", "right")).alias("tiles"))
+        .agg(F.collect_list(tile).alias("tiles"))
     )
-    return nodes.join(tiles, "node")
 
 
 def _verified_tile(tile: pa.Table, forest: Forest) -> pa.Table:
     """Each linked node of a tile, how many documents it `links` to there, and as `hub` the lowest node it reaches."""
-    blocks, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "count"))
+    blocks, nodes, cliques, copies = (tile[name].to_numpy() for name in ("block", "node", "clique", "count"))
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
     leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), forest.trees)
     leader = tile["leader"][0].as_py()
 
-    unmet = (blocks[left, None] < blocks[right]) | (left[:, None] < right)
+    unmet = ((blocks[left, None] < blocks[right]) | (left[:, None] < right)) & (cliques[left, None] != cliques[right])
     owned = np.zeros_like(unmet)
     for in_tree in leaders.T[(leaders >= 0).any(axis=0)]:
         meet = (in_tree[left, None] == in_tree[right]) & (in_tree[right] >= 0)
         owned |= unmet & meet & (in_tree[right] == leader)
         unmet &= ~meet
 
-    similarity = np.zeros(owned.shape)
+    linked = np.zeros((len(tile), len(tile)), bool)
     if owned.any():
         sets = shingle_sets(tile["text"].combine_chunks(), forest.shingle_words)
-        similarity = jaccard_matrix(sets, left, right) * owned
-    close = np.zeros((len(tile), len(tile)))
-    close[np.ix_(left, right)] = similarity
-    close = np.maximum(close, close.T)
-    linked = close >= forest.threshold
-    columns = [nodes, _lowest_connected(linked, nodes), linked @ copies, close.max(axis=1)]
-    return pa.table(columns, ["node", "hub", "links", "similarity"]).filter(linked.any(axis=1))
+        linked[np.ix_(left, right)] = owned & (jaccard_matrix(sets, left, right) >= forest.threshold)
+        linked |= linked.T
+    verdicts = pa.table({"node": nodes, "hub": _lowest_connected(linked, nodes), "links": linked @ copies})
+    return verdicts.filter(linked.any(axis=1))
 
 
 def _lowest_connected(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:

@@ -29,6 +29,12 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def consensus(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets have."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
 def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact Jaccard similarity of each of the sets numbered in `left` with each other one in `right`.
 
@@ -106,6 +112,11 @@ class Forest:
                 return depth
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.target_recall}")
 
+    def is_within_half(self, shingles: np.ndarray, centre: np.ndarray) -> bool:
+        """Whether a set is within half the threshold's distance of `centre`. Any two such sets are linked."""
+        common = len(np.intersect1d(shingles, centre, assume_unique=True))
+        return 2 * common > (1 + self.threshold) * (len(shingles) + len(centre) - common)
+
     def _path_bytes(self, minima: np.ndarray) -> np.ndarray:
         digits = mix(np.ascontiguousarray(minima, np.uint64)) >> 56
         return digits.astype(np.uint8).reshape(len(minima), self.trees, FULL_DEPTH)

@@ -1,10 +1,12 @@
 """The similarity join against comparing every pair."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
+from authrisk.llm import jaccard_join as join_module
 from authrisk.llm.jaccard_join import jaccard_join, remove_near_duplicates
 from authrisk.llm.minhash import Forest
 from tests.llm.corpus import ODD_ROWS, assert_same, edited, frame, in_rank_order, prose, sample_rows
@@ -25,18 +27,17 @@ def expected_classes(rows):
     for row in documents:
         words = (row[1] or "").lower().split()
         shingles[row] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
-    links, classes = {row: [] for row in documents}, {row: {row} for row in documents}
+    links, classes = Counter(), {row: {row} for row in documents}
     for one, other in combinations(documents, 2):
         common = len(shingles[one] & shingles[other])
         either = len(shingles[one]) + len(shingles[other]) - common
         if 5 * common >= 4 * either:
-            links[one].append(common / either)
-            links[other].append(common / either)
+            links.update([one, other])
             if classes[one] is not classes[other]:
                 classes |= dict.fromkeys(merged := classes[one] | classes[other], merged)
     for row in rows:
         lowest = in_rank_order(classes[row])[0]
-        yield row[0], lowest[0], len(links[row]), max(links[row], default=0.0), row == lowest
+        yield row[0], lowest[0], links[row], row == lowest
 
 
 @pytest.mark.parametrize("block_texts, limits", [(512, {}), (16, AS_IF_LARGE)])
@@ -46,6 +47,15 @@ def test_every_link_counts_once_however_the_groups_are_cut(spark, set_limits, sa
     assert_same(jaccard_join(frame(spark, rows), block_texts=block_texts), expected_classes(rows))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    plans, plan_tiles = [], join_module._tiles
+    monkeypatch.setattr(join_module, "_tiles", lambda *arguments: plans.append(plan_tiles(*arguments)) or plans[0])
+    base = prose("template", 200)
+    rows = [(number, edited(base, [number % 200], f"own{number}x")) for number in range(3000)]
+    assert_same(jaccard_join(frame(spark, rows)), [(number, 0, 2999, number == 0) for number in range(3000)])
+    assert plans[0].isEmpty()
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text = prose("kept", 100)
     docs = frame(spark, [(3, edited(text, [50])), (2, text), (2, text), (5, "other"), (7, None), (8, "")])
