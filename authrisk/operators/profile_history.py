@@ -19,8 +19,9 @@ from authrisk.operators.profiles import (
     since_last_restore,
 )
 from authrisk.operators.risk import faded
+from authrisk.operators.skew import maybe_among
 from authrisk.operators.timeline import Timeline, any_bits, greatest, latest
-from authrisk.runtime import broadcast_if_small, union_all, write_aside
+from authrisk.runtime import union_all, write_aside
 from authrisk.schemas import AFTER_LOG, BEFORE_LOG
 from authrisk.settings import Settings
 
@@ -108,7 +109,6 @@ class ProfileHistory:
         return repaired.join(counts, "user_id").join(bits, "user_id")
 
     def _of(self, rows: DataFrame) -> list[DataFrame]:
-        """The logins, actions, stored profiles and restores of just the users in `rows`."""
-        users = broadcast_if_small(write_aside(rows.select("user_id").distinct()))
+        """The logins, actions, stored profiles and restores of the users in `rows`, and of a few others."""
         logs = (self.logins, self.scored_events, self.profiles, self.restores)
-        return [log.join(users, "user_id", "left_semi") for log in logs]
+        return [maybe_among(with_user(log), rows, "user_id") for log in logs]

@@ -22,7 +22,7 @@ def salted_join(
     Args:
         rows: The side in which a key may be hot.
         table: The other side. Its rows of a hot key are repeated for each task that the key is dealt to.
-        on: The key columns.
+        on: The key columns, which must have the same types on both sides.
         by: A hash that tells the rows of one key apart.
         how: "inner" or "left".
         sizes: The keys with their `count` of `rows`, if known. Otherwise all but small input is counted first.
@@ -56,7 +56,8 @@ def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     What is broadcast is a bitmap of at most 2^18 words of 64 bits. If more keys are wanted, more others pass.
     """
     word, bit = f"xxhash64({key}) >>> {64 - _BITMAP_WORD_BITS}", f"shiftleft(1L, int(xxhash64({key}) & 63))"
-    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     return rows.join(F.broadcast(bitmap), F.expr(f"({word}) = _word AND (_bits & {bit}) <> 0"), "left_semi")
 
 

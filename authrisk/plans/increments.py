@@ -107,7 +107,8 @@ def _seq_ranges(logs: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
 
 def _quarantine_unseen(run: Transaction, name: str, log: DataFrame, first: int, mark: int) -> None:
     behind = F.col("seq").between(first, mark)
-    unseen = log.where(behind).join(run.before.read(f"{name}_seen").where(behind), "seq", "left_anti").distinct()
+    seen = run.before.read(f"{name}_seen").where(behind)
+    unseen = log.where(behind).dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
     if name in CHECKS:
         unseen = CHECKS[name].enrich(unseen)
     refused = run.append(f"{name}_quarantine", unseen.withColumn("status", F.lit(OUT_OF_ORDER))).result()
