@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.operators.skew import salted_join
-from authrisk.runtime import cached, work_folder, write_aside, write_counted
+from authrisk.runtime import cached, work_folder, write_aside
+from authrisk.sources.folder import Folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     links = write_aside(links)
     with cached(links.repartition("node")) as by_node, cached(links.repartition("hub")) as by_hub:
         for hops in count():
-            if not write_counted(layer, f"{folder}/{hops}"):
+            layer.write.parquet(f"{folder}/{hops}")
+            if not Folder(links.sparkSession, f"{folder}/{hops}").has_rows():
                 return layers.parquet(folder)
             recent = layers.parquet(*{f"{folder}/{hops}", f"{folder}/{max(hops - 1, 0)}"})
             frontier = layers.parquet(f"{folder}/{hops}")

@@ -8,11 +8,13 @@ A binary column cannot take a default in the vectorised reader, which then fails
 
 import secrets
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
+from authrisk.sources.folder import Folder
+
 _DEFAULT = "EXISTS_DEFAULT"
 
 _DRAW = secrets.randbelow(2**30)
@@ -27,10 +29,17 @@ _MARKERS = {
 }
 
 
-def require_columns(reader: DataFrameReader, path: str, schema: StructType, files: Column | str = "true") -> None:
+def require_columns(spark: SparkSession, path: str, schema: StructType, files: Column | str = "true") -> None:
     """Raise `ValueError` if a Parquet file under `path` that meets the condition `files` lacks a column of `schema`."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if parent and (folder := Folder(spark, parent)).is_file(name):
+        # A table of one file needs no job.
+        present, _ = folder.parquet_footer(name)
+        if absent := [column for column in schema.names if column not in present]:
+            raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+        return
     marked = _with_markers(schema)
-    incomplete = reader.schema(marked).parquet(path).where(files).where(_shows_marker(*marked))
+    incomplete = spark.read.schema(marked).parquet(path).where(files).where(_shows_marker(*marked))
     if complaint := incomplete.select(_complaint(marked).alias("text")).orderBy("text").first():
         raise ValueError(complaint.text)
 

@@ -6,6 +6,8 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_MOST_ENTRIES_WHEN_EMPTY = 6
+
 
 class Folder:
     """A folder in which files are added but never replaced or removed."""
@@ -24,6 +26,10 @@ class Folder:
         """Whether the folder has a file or subfolder `name`."""
         return self._files.exists(self._child(name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether the folder has a file `name`."""
+        return self._files.isFile(self._child(name))
+
     def file_names(self) -> list[str]:
         """The files directly in the folder, except those that Spark treats as hidden."""
         entries = self._files.listStatus(self._hadoop_path(self.path))
@@ -40,6 +46,23 @@ class Folder:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes())
 
+    def parquet_footer(self, name: str) -> tuple[list[str], int]:
+        """The columns and the number of rows of a flat Parquet file, without a Spark job."""
+        parquet = "org.apache.parquet.hadoop"
+        open_file = getattr(self.spark._jvm, f"{parquet}.util.HadoopInputFile").fromPath
+        file = open_file(self._child(name), self._files.getConf())
+        with closing(getattr(self.spark._jvm, f"{parquet}.ParquetFileReader").open(file)) as reader:
+            fields = reader.getFileMetaData().getSchema().getFields().toArray()
+            return [field.getName() for field in fields], reader.getRecordCount()
+
+    def has_rows(self) -> bool:
+        """Whether the Parquet table that Spark has just written here has any. An empty one is a file and some marks."""
+        entries = self._files.listStatus(self._hadoop_path(self.path))
+        if len(entries) > _MOST_ENTRIES_WHEN_EMPTY:
+            return True
+        named = ((entry, entry.getPath().getName()) for entry in entries)
+        return any(entry.isDirectory() or self.parquet_footer(name)[1] for entry, name in named if name[0] not in "._")
+
     def add(self, name: str, content: bytes) -> None:
         """Write a new file, which readers see either whole or not at all."""
         draft = f".{uuid.uuid4().hex}.draft"

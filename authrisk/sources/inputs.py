@@ -44,7 +44,7 @@ class Inputs:
 
     def read_checked(self, table: str) -> DataFrame:
         """`read`, after making sure that every file has every declared column."""
-        require_columns(self.spark.read, self._path(table), TABLES[table])
+        require_columns(self.spark, self._path(table), TABLES[table])
         return self.read(table)
 
     def read_optional(self, table: str) -> DataFrame:
@@ -65,14 +65,14 @@ class Inputs:
             return self.read_checked(table), listing
         ids = ", ".join(f"{file_id}L" for (file_id,) in listing.join(consumed, "file_id", "left_anti").collect())
         is_new = F.expr(f"{_FILE_ID} IN ({ids})" if ids else "false")
-        require_columns(self.spark.read, self._path(table), TABLES[table], is_new)
+        require_columns(self.spark, self._path(table), TABLES[table], is_new)
         return self.read(table).where(is_new), listing.where(is_new)
 
     def export_requests(self) -> DataFrame | None:
         """The caller's `requests`, if there are any."""
         if self.requests is None:
             return None
-        require_columns(self.spark.read, self.requests, EXPORT_REQUESTS[:1])
+        require_columns(self.spark, self.requests, EXPORT_REQUESTS[:1])
         return self.spark.read.schema(EXPORT_REQUESTS).parquet(self.requests)
 
     def stream(self, table: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from authrisk.runtime import empty_table, in_background, union_all, write_counted
+from authrisk.runtime import empty_table, in_background, union_all
 from authrisk.sources.folder import Folder
 
 # An upsert writes only the changed rows until a table has this many parts; then it writes the table whole.
@@ -125,7 +125,8 @@ class Transaction:
         self.tables[name] = Table(rows.schema.jsonValue(), [*kept, part], key, list(partition_by))
 
         def write() -> DataFrame:
-            if not write_counted(rows, path, partition_by):
+            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+            if not Folder(rows.sparkSession, path).has_rows():
                 self._empty_parts.add(part)
             return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
