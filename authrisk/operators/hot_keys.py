@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from authrisk.functions.search import literal_rows
-from authrisk.runtime import cached, size_limit
+from authrisk.runtime import cached, size_limit, write_aside
 
 # A number that stands for a row's key, and the number of the slice that a hot row falls in.
 LANE = "_lane"
@@ -47,7 +47,7 @@ class HotKeys:
         return _in_lanes(self.lanes)
 
     def slice(self, log: DataFrame) -> DataFrame:
-        """The hot rows of `log` with their `SLICE`, dealt out to tasks slice by slice."""
+        """The hot rows of `log` with their `SLICE`, stored once and dealt out to tasks slice by slice."""
         rows = log.where(self.includes_row())
         if self.flooded:
             # No cut can part copies of one row, but `distinct` drops them before they are shuffled.
@@ -58,7 +58,7 @@ class HotKeys:
         for level in reversed(range(len(self.cuts).bit_length())):
             pivots = literal_rows(self.cuts[2**level - 1 :: 2 ** (level + 1)], self.place)
             rows = rows.withColumn(SLICE, 2 * found + F.when(F.get(pivots, found) < place, 1).otherwise(0))
-        return rows.repartitionById(self.partitions, SLICE)
+        return write_aside(rows).repartitionById(self.partitions, SLICE)
 
 
 def find_hot_keys(places: DataFrame) -> HotKeys | None:
