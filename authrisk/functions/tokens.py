@@ -16,9 +16,9 @@ from authrisk.settings import Bucket
 # With fewer runs than this left, a NumPy step costs more than it saves.
 _LEAST_RUNS = 8
 
-LADDER_STEPS = 64
+LADDER_STEPS = 256
 
-# The `grain` of a bucket that stays between 0 and 1.
+# What the fine ladder spans before a `grain` is known.
 FINEST_GRAIN = 2.0**-22
 
 
@@ -80,8 +80,8 @@ class Trial:
         lowest: The level at which both ladders begin. The coarse one spans a whole token in `LADDER_STEPS` steps.
         period: What the fine one spans.
         ends: The level after the last request, for each level of the coarse and then of the fine ladder.
-        grain: Twice the coarsest rounding on the way from `lowest`. Shifting the first level by a multiple of it shifts
-            all later ones alike, for as long as no request is decided differently.
+        grain: Four times the coarsest rounding on the way from `lowest`. Shifting the first level by a multiple of it
+            shifts all later ones alike, for as long as no request is decided differently.
     """
 
     lowest: float
@@ -101,7 +101,7 @@ class Trial:
                 ends[:] = levels[-1]
                 break
             ends -= ends >= 1
-        return cls(lowest, period, ends, 2 * float(np.spacing(np.abs(levels).max() + np.float32(1))))
+        return cls(lowest, period, ends, 4 * float(np.spacing(np.abs(levels).max() + np.float32(1))))
 
     def guesses(self, level: float) -> Iterator[tuple[tuple[bool, float], float]]:
         """How poorly each ladder fits `level`, after shifts by whole tokens and periods, and what it suggests."""
@@ -119,7 +119,7 @@ def predict(trials: list[Trial], level: float) -> tuple[float, bool]:
     for trial in trials:
         for end in trial.ends[_ladders(trial.lowest, trial.period) == level]:
             return float(end), True
-    _, best = min((guess for trial in reversed(trials) for guess in trial.guesses(level)), key=itemgetter(0))
+    _, best = min(trials[-1].guesses(level), key=itemgetter(0))
     return float(np.float32(best)), False
 
 

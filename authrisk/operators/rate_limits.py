@@ -147,7 +147,7 @@ def _try_levels(
 def _settle_levels(
     hot: DataFrame, order: Sequence[str], buckets: Sequence[Bucket], slice_count: int
 ) -> dict[Leg, float]:
-    """The true level of every bucket at the start of every slice. Each pass collects half a kilobyte per leg."""
+    """The true level of every bucket at the start of every slice. Each pass collects two kilobytes per leg."""
     wanted = dict.fromkeys(product(range(slice_count), range(len(buckets))), (0.0, FINEST_GRAIN))
     trials: dict[Leg, list[Trial]] = defaultdict(list)
     levels: dict[Leg, float] = {}
