@@ -24,6 +24,19 @@ def by_text_size(batches: Iterable[pa.RecordBatch], most_bytes: int = 2**18) ->
             yield batch.slice(first, end - first)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
+    """Join consecutive batches until they have `least_rows`. The last table may have fewer, but none is empty."""
+    waiting, rows = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= least_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit numbers."""
     values = values ^ (values >> 30)

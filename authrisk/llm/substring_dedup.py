@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from authrisk.llm.batches import GOLDEN, Words, by_text_size, is_letter_or_digit, mix, places_in
+from authrisk.llm.batches import GOLDEN, Words, by_text_size, gathered, is_letter_or_digit, mix, places_in
 from authrisk.llm.documents import DOC, doc_id, keyed
 
 LINES = r"\n"
 PARAGRAPHS = r"\n\s*\n"
 
+# How many units a task ranks among themselves before any is shuffled. They take 40 bytes each.
+_RUN_UNITS = 2**20
+
 _UNITS = f"{DOC}, high long, low long, first_word int, words int"
 _RESULT = "doc_id long, text string, removed_chars long, removed array<struct<start: int, end: int>>"
 
@@ -58,14 +62,11 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), least_words: int = 2
     group stays. The others go wherever they follow each other for `least_words` words, which spares short phrases that
     recur by chance. With the defaults, every later copy of a passage of over 50 words is found.
     """
-
-    def hash_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_hashed_units(batch, units) for batch in by_text_size(batches))
-
-    # A unit that repeats an earlier one of its own batch needs no ranking, so it has no digest and may go to any task.
-    # However frequent a unit is, its group thus has only one row for each batch.
+    # A unit that has lost to an earlier one of its own task needs no ranking, so it has no digest and may go anywhere.
+    # However frequent a unit is, its group thus has only one row for each run of a task.
     anywhere = F.xxhash64("doc", "first_word")
-    hashed = keyed(docs).mapInArrow(hash_units, _UNITS).withColumn("high", F.coalesce("high", anywhere))
+    hashed = keyed(docs).mapInArrow(partial(_locally_ranked, units=units), _UNITS)
+    hashed = hashed.withColumn("high", F.coalesce("high", anywhere))
     rank = F.rank().over(Window.partitionBy("high", "low").orderBy("doc", "first_word"))
     later = hashed.withColumn("rank", rank).where("low IS NULL OR rank > 1")
 
@@ -93,34 +94,36 @@ def dedup_substrings(docs: DataFrame, units: Units = Units(), least_words: int =
     return rows.select(doc_id(), "text", "absent", "cuts").mapInArrow(_cut_out, _RESULT)
 
 
+def _locally_ranked(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+    """A task's units. In each run, only the earliest of equal ones keeps its digest, and repeated rows count once."""
+    for run in gathered((_hashed_units(batch, units) for batch in by_text_size(batches)), _RUN_UNITS):
+        ids, versions, high, low, firsts, sizes = run.flatten().columns
+        keys = [key.to_numpy() for key in (high, low, ids.is_valid(), ids.fill_null(0), versions, firsts)]
+        order = np.lexsort(keys[::-1])
+        as_before = np.zeros((len(keys), len(run)), bool)
+        as_before[:, order[1:]] = [np.diff(key[order]) == 0 for key in keys]
+        lost, repeated_row = as_before[:2].all(axis=0), as_before.all(axis=0)
+        digest = (pa.array(half, mask=lost) for half in keys[:2])
+        yield from pa.table([run["doc"], *digest, firsts, sizes], run.column_names).filter(~repeated_row).to_batches()
+
+
 def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    batch = _in_rank_order(batch)
     words = Words.of(batch["text"], is_letter_or_digit)
     firsts = units.first_words(batch["text"], words)
     sizes, rows = np.diff(firsts, append=len(words.hashes)), words.rows[firsts]
     placed = mix(words.hashes + places_in(sizes).view(np.uint64) * GOLDEN)
     high, low = (np.add.reduceat(half, firsts).view(np.int64) for half in (placed, mix(placed)))
-
-    ranked = np.argsort(high, kind="stable")
-    repeats = np.zeros(len(firsts), bool)
-    repeats[ranked[1:]] = (np.diff(high[ranked]) == 0) & (np.diff(low[ranked]) == 0)
     return pa.record_batch(
         {
             "doc": batch["doc"].take(rows),
-            "high": pa.array(high, mask=repeats),
-            "low": pa.array(low, mask=repeats),
+            "high": high,
+            "low": low,
             "first_word": (firsts - words.bounds[rows]).astype(np.int32),
             "words": sizes.astype(np.int32),
         }
     )
 
 
-def _in_rank_order(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for each document, ordered as Spark orders their keys."""
-    rows = {(doc["id"] is not None, doc["id"], doc["version"]): row for row, doc in enumerate(batch["doc"].to_pylist())}
-    return batch.take([rows[key] for key in sorted(rows)])
-
-
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each text's `cuts`, the words at which its spans begin and end, into offsets, and remove the spans."""
     for batch in by_text_size(batches):

@@ -3,8 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from authrisk.llm import substring_dedup
 from authrisk.llm.substring_dedup import LINES, PARAGRAPHS, Units, dedup_substrings
 from tests.llm.corpus import ODD_ROWS, assert_same, frame, in_rank_order, prose
 
@@ -38,6 +40,16 @@ def test_whole_units_keep_their_earliest_occurrence_whatever_their_case_and_punc
     assert_same(found, expected_removals(rows, separator))
 
 
+@pytest.mark.parametrize("run_units, contenders", [(2**20, [None]), (2000, [1001, None])])
+def test_a_line_of_every_document_is_ranked_once_for_each_run(monkeypatch, run_units, contenders):
+    monkeypatch.setattr(substring_dedup, "_RUN_UNITS", run_units)
+    ids = [*range(3000, -3, -1), None, None]
+    texts = pa.table({"doc": [{"id": each, "version": 7} for each in ids], "text": ["Share this!"] * len(ids)})
+    units = pa.Table.from_batches(substring_dedup._locally_ranked(texts.to_batches(100), Units())).to_pylist()
+    assert [unit["doc"]["id"] for unit in units] == ids[:-1]
+    assert [unit["doc"]["id"] for unit in units if unit["high"] is not None] == contenders
+
+
 def test_every_passage_of_over_fifty_words_is_found_even_inside_a_line(spark):
     def with_passage(number):
         return f"{prose(f'before {number}', number % 37 + 1)} {prose(number // 3, 51)} {prose(f'after {number}', 30)}"
