@@ -9,13 +9,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authrisk.llm.batches import Words, by_text_size, is_letter_or_digit
+from authrisk.llm.batches import Words, bounds_of, by_text_size, is_letter_or_digit, places_in, run_starts
 from authrisk.llm.documents import DOC, doc_id, keyed, without
 from authrisk.operators.skew import salted_join
 from authrisk.runtime import write_aside
 
 _FILTER_WORDS = 2**20
 _START_BITS = 32
+_ROW_CELLS = 2**14
 
 # An alignment may run this many item lengths to either side of its seeds.
 _REACH = 2
@@ -71,21 +72,44 @@ class Aligner:
         wanted = F.greatest(F.least(item_words * self.share, F.lit(self.enough_words)), F.lit(self.least_words))
         return self.match * F.least(wanted, item_words)
 
-    def align(self, item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-        """The best Smith-Waterman score, and the start and end of its stretch of the passage.
-
-        Only one row of the matrix is held. Each cell has its score in the high bits and its start in the low ones, so
-        no traceback is needed. Gaps along a row are a running maximum once the row is tilted by the gap penalty.
+    def align(self, items: pa.Array, passages: pa.Array) -> pa.Array:
+        """For each item and its passage: the best Smith-Waterman `score`, and the `start` and `end` of its stretch."""
+        order = np.argsort(-items.value_lengths().to_numpy(), kind="stable")
+        cells_before = bounds_of(passages.value_lengths().to_numpy()[order] + 1)[:-1]
+        found = np.zeros((3, len(order)), np.int64)
+        for pairs in np.split(order, run_starts(cells_before // _ROW_CELLS))[1:]:
+            found[:, pairs] = self._side_by_side(items.take(pairs), passages.take(pairs))
+        return pa.StructArray.from_arrays(list(found), ["score", "start", "end"])
+
+    def _side_by_side(self, items: pa.Array, passages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Fill the matrices of many pairs together, a row at a time. The longest items must come first.
+
+        Each cell has its score in the high bits and its start in the low ones, so no traceback is needed. Gaps along a
+        row are a running maximum once the row is tilted by the gap penalty. From one passage to the next, the tilt
+        rises by more than any score, so no gap leads across.
         """
-        fresh = np.arange(len(passage) + 1)
+        lengths, widths = items.value_lengths().to_numpy(), passages.value_lengths().to_numpy() + 1
+        item_words, item_starts = items.flatten().to_numpy(), bounds_of(lengths)
+        fresh, bounds = places_in(widths), bounds_of(widths)
+        words, edges = np.zeros(len(fresh), item_words.dtype), bounds[:-1]
+        words[fresh > 0] = passages.flatten().to_numpy()
+
         match, mismatch, gap = (value << _START_BITS for value in (self.match, self.mismatch, self.gap))
-        row, best, tilt = fresh.copy(), fresh.copy(), fresh * gap
-        for word in item:
-            row[1:] = np.maximum(row[:-1] + np.where(passage == word, match, -mismatch), row[1:] - gap)
-            row = np.maximum.accumulate(np.maximum(row, fresh) + tilt) - tilt
-            np.maximum(best, row, out=best)
-        end = int(np.argmax(best >> _START_BITS))
-        return *divmod(int(best[end]), 1 << _START_BITS), end
+        tilt = np.arange(len(fresh)) * gap + np.repeat(edges, widths) * match
+        row, best = fresh.copy(), fresh.copy()
+        for step in range(lengths[0]):
+            unfinished = np.count_nonzero(lengths > step)
+            pairs, cells = slice(unfinished), slice(bounds[unfinished])
+            row, equal = row[cells], words[cells] == np.repeat(item_words[item_starts[pairs] + step], widths[pairs])
+            row[1:] = np.maximum(row[:-1] + np.where(equal[1:], match, -mismatch), row[1:] - gap)
+            row[edges[pairs]] = 0
+            row = np.maximum.accumulate(np.maximum(row, fresh[cells]) + tilt[cells]) - tilt[cells]
+            np.maximum(best[cells], row, out=best[cells])
+
+        scores, starts = np.divmod(best, 1 << _START_BITS)
+        highest = np.maximum.reduceat(scores, edges)
+        ends = np.minimum.reduceat(np.where(scores == np.repeat(highest, widths), fresh, len(fresh)), edges)
+        return highest, starts[edges + ends], ends
 
 
 def find_leaks(
@@ -113,19 +137,14 @@ def find_leaks(
     )
     with_items = salted_join(candidates, items.select("item", "item_words"), ["item"], by=F.xxhash64("passage"))
 
-    @F.arrow_udf("score long, start long, end long")
-    def align(item_words: pa.Array, passage_words: pa.Array) -> pa.Array:
-        pairs = zip(item_words, passage_words)
-        found = [aligner.align(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in pairs]
-        return pa.array(found, pa.struct({"score": pa.int64(), "start": pa.int64(), "end": pa.int64()}))
-
     # The alignment is marked as nondeterministic only so that the filter on its score does not compute it again.
+    align = F.arrow_udf(aligner.align, "score long, start long, end long").asNondeterministic()
     size = F.size("item_words")
     skipped = F.greatest(F.col("first_hit") - _REACH * size, F.lit(0))
     near_hits = F.slice("words", skipped + 1, F.col("last_hit") + _REACH * size - skipped)
     return (
         with_items.join(passages.drop("seed", "at"), "passage")
-        .withColumn("aligned", align.asNondeterministic()("item_words", near_hits))
+        .withColumn("aligned", align("item_words", near_hits))
         .where(F.col("aligned.score") >= aligner.needed_score(size))
         .select(
             "doc",

@@ -1,8 +1,8 @@
 """Planted benchmark items, and the alignment against the textbook matrix."""
 
-import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from authrisk.llm.decontamination import Aligner, flag_contaminated, remove_contaminated
@@ -28,10 +28,14 @@ def around(text, seed=0):
     return f"{prose(f'before {seed}', 100)} {text} {prose(f'after {seed}', 300)}"
 
 
-@given(st.lists(st.integers(0, 3), max_size=12), st.lists(st.integers(0, 3), max_size=25))
-def test_alignment_finds_the_best_score_and_a_stretch_that_has_it(item, passage):
-    score, start, end = Aligner().align(np.array(item), np.array(passage))
-    assert score == smith_waterman(item, passage) == smith_waterman(item, passage[start:end])
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=12), st.lists(st.integers(0, 3), max_size=25))))
+@example([([1] * 12, [1] * 12), ([2] * 12, [3]), ([], [0]), ([0], []), ([1, 2], [0] * 20_000 + [1, 2]), ([3], [3])])
+def test_alignment_finds_the_best_score_of_each_pair_and_a_stretch_that_has_it(pairs):
+    items, passages = (pa.array([pair[side] for pair in pairs], pa.list_(pa.int32())) for side in (0, 1))
+    for (item, passage), found in zip(pairs, Aligner().align(items, passages).to_pylist(), strict=True):
+        stretch = passage[found["start"] : found["end"]]
+        assert found["score"] == smith_waterman(item, passage) == smith_waterman(item, stretch)
 
 
 @pytest.mark.parametrize("limits", [{}, AS_IF_LARGE])
