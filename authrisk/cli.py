@@ -132,7 +132,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _job_arguments(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store, Settings]:
-    inputs, settings = Inputs(spark, args.input, args.models, args.landing, args.requests), args.settings
+    inputs = Inputs(spark, args.input, args.models, args.landing, args.requests, args.batch_bytes)
+    settings = args.settings
     if args.config is not None:
         settings = settings_from_config(inputs.read("engine_configs"), args.config, settings)
     return inputs, Store(spark, args.output), settings
@@ -145,7 +146,7 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 def _job_options() -> argparse.ArgumentParser:
     parser, usual = argparse.ArgumentParser(add_help=False), Settings()
-    parser.set_defaults(landing=None)
+    parser.set_defaults(landing=None, batch_bytes=None)
     option = parser.add_argument
     option("--input", required=True, help="folder with a <table>.parquet for each input")
     option("--output", required=True, help="this job's store; a later run carries on from it")
@@ -185,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = _job_options()
     stream.add_argument("--landing", required=True, help="folder with a <table>/ for each log, where files arrive")
     stream.add_argument("--backfill", nargs="+", metavar="LOG", help="first play these logs from the input folder")
+    stream.add_argument("--batch-bytes", type=int, help="take a backlog of one log in batches of about this size")
     stream.add_argument("--state-partitions", type=int, help="parts of Spark's state store, fixed at the first start")
     stream.add_argument("--trigger-seconds", type=float, default=10, help="least time between batches")
     stream.add_argument("--until-idle", action="store_true", help="process what has arrived, then stop")

@@ -28,6 +28,9 @@ class Inputs:
         models: A folder of model files, to use in place of the `model_files` table.
         landing: For streams: holds a folder `<table>/` for each log, into which Parquet files arrive in `seq` order.
         requests: For exports: a Parquet table of the users wanted, with `user_id` and optionally `request_seq`.
+        batch_bytes: For streams of one log: work off a backlog in batches of about this size, oldest file first.
+            Any two files may then be parted, so each must follow the one written before it in `seq`. Rows that do not
+            are quarantined as `out_of_order`. By default a batch takes all that has arrived.
     """
 
     spark: SparkSession
@@ -35,6 +38,7 @@ class Inputs:
     models: str | None = None
     landing: str | None = None
     requests: str | None = None
+    batch_bytes: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """A table as it is. Spark would read an absent column as nulls; `read_checked` refuses it."""
@@ -80,7 +84,10 @@ class Inputs:
         if self.landing is None:
             raise ValueError("a stream needs a landing folder")
         path = Folder(self.spark, self.landing).make(table)
-        return stream_with_columns(self.spark.readStream.option("recursiveFileLookup", True), path, TABLES[table])
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if self.batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
+        return stream_with_columns(reader, path, TABLES[table])
 
     @cached_property
     def logins(self) -> DataFrame:

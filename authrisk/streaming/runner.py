@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from authrisk.plans.increments import Step, advance, after
 from authrisk.runtime import cached, empty_table, in_background, union_all
+from authrisk.schemas import TABLES
 from authrisk.settings import Settings
 from authrisk.sources.folder import Folder
 from authrisk.sources.inputs import Inputs
@@ -70,6 +71,8 @@ def follow(
     A batch is one commit of the store, progress included, so a batch that Spark repeats after a stop changes nothing.
     Each batch is cached, so its files are read once, and `stateful` streams update their state once.
     """
+    if inputs.batch_bytes is not None and len(streams.keys() & TABLES.keys()) > 1:
+        raise ValueError("batch_bytes would cut each log at another seq, so it suits only a stream of one log")
     columns = {name: stream.columns for name, stream in streams.items()}
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """Streams under rough delivery: copies in later batches, one log running ahead, and batches repeated after a stop."""
 
 import math
+import os
 import random
 import time
 from datetime import UTC, datetime
@@ -93,6 +94,21 @@ def test_the_service_ends_with_the_profiles_of_a_replay(name, after_rough_delive
     assert column(tables.read("failed_model_loads"), "seq") == failed
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, awkward, awkward_dir, brute_force):
+    for age, rows in enumerate([range(4000, 2**63), range(-(2**63), 4000)]):
+        path = tmp_path / "landing/session_events" / f"{age}.parquet"
+        write_table(path, "session_events", [row for row in awkward["session_events"] if row["seq"] in rows])
+        os.utime(path, (MONDAY - age, MONDAY - age))
+    inputs = Inputs(spark, awkward_dir, landing=f"{tmp_path}/landing", batch_bytes=1)
+    store = Store(spark, tmp_path / "store")
+    drain(STREAMS["score_session_events"](inputs, store, Settings()))
+    assert len(list(tmp_path.glob("store/_checkpoints/*/commits/[0-9]*"))) == 2
+    assert_rows(store.read("session_decisions"), brute_force(awkward_dir).stream_session_events())
+    assert STREAMS["ingest_signed_logins"](inputs, store, Settings()), "two branches of one log may be limited"
+    with pytest.raises(ValueError, match="one log"):
+        STREAMS["run_engine"](inputs, store, Settings())
+
+
 def test_a_running_stream_takes_up_new_files_and_keeps_its_model_when_one_goes_bad(spark, tmp_path):
     (tmp_path / "models").mkdir()
     inputs = Inputs(spark, str(tmp_path), models=f"{tmp_path}/models", landing=f"{tmp_path}/landing")
