@@ -68,14 +68,15 @@ def find_hot_keys(places: DataFrame) -> HotKeys | None:
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_PARTITIONS)
 
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
-    with cached(places.sample(fraction, seed=0)) as sample:
+    # PySpark ignores a named seed unless the fraction is named too.
+    with cached(places.sample(fraction=fraction, seed=0)) as sample:
         largest = dict(sample.rollup(LANE).count().orderBy(F.desc("count")).take(partitions + 1))
         fair_share = max(largest.pop(None, 0) / partitions, least_rows * fraction)
         lanes = [lane for lane, count in largest.items() if count > fair_share]
         if not lanes:
             return None
         thinning = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION / fair_share)
-        thinned = sample.where(_in_lanes(lanes)).sample(thinning, seed=1)
+        thinned = sample.where(_in_lanes(lanes)).sample(fraction=thinning, seed=1)
         sampled = thinned.agg(F.sort_array(F.collect_list(F.struct("*")))).first()[0]
 
     copies = Counter(sampled)

@@ -109,3 +109,10 @@ def test_a_third_of_the_log_never_meets_in_one_task(spark, set_limits, key, seq,
     assert max(count for _, count in per_task) < size / 8 * 1.2
     if seq != "id":
         assert timeline.hot_keys.flooded
+
+
+def test_a_rerun_cuts_a_hot_key_at_the_same_places(spark, set_limits):
+    set_limits(smallInputBytes=0, hotKeyRows=1000)
+    log = spark.range(20_000).selectExpr("id AS seq", "1L AS user_id")
+    first, second = (Timeline.of(log, "user_id").hot_keys.cuts for _ in range(2))
+    assert len(first) > 8 and first == second
