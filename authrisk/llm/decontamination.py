@@ -1,4 +1,4 @@
-"""Finding copies of benchmark items in training text: rare n-gram seeds, then Smith-Waterman alignment."""
+"""Finding copies of benchmark items in training text: n-gram seeds, then Smith-Waterman alignment."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -27,17 +27,14 @@ class Seeding:
     """Which n-grams of an item lead to an alignment wherever they occur.
 
     Attributes:
-        short: N-grams of this many words survive heavy editing. They are seeds if they are rare in the corpus.
-        rare_count: Rare is at most so many occurrences,
-        rare_rate: plus so many for each word of the corpus.
-        long: N-grams of this many words are seeds however often they occur, so no item can hide by being copied widely.
+        short: N-grams of this many words survive heavy editing. They are seeds however often they occur in the corpus,
+            so no item can hide by being copied widely.
+        long: N-grams of this many words are seeds too.
         most_items: An n-gram of more items than this is a template, such as "which of the following is". It is a seed
             only for items that have no n-gram of that length which is less shared.
     """
 
     short: int = 3
-    rare_count: int = 50
-    rare_rate: float = 1e-7
     long: int = 5
     most_items: int = 10
 
@@ -118,16 +115,16 @@ def find_leaks(
     """Every passage that copies a `benchmark` item: `doc`, `item_id`, `score`, `similarity`, `start_word`, `end_word`.
 
     Words are lower-cased runs of letters and digits. `similarity` is the score over that of an unedited copy. The
-    corpus is read twice, to count the items' short n-grams and to cut out the passages around seeds, and only those
-    passages are shuffled. The benchmark may have any size: all that is broadcast is a filter of 8 MiB, whose false
-    positives the join removes.
+    corpus is read once, to cut out the passages around seeds. Only those are shuffled, and equal ones are aligned once.
+    The benchmark may have any size: all that is broadcast is a filter of 8 MiB, whose false positives the join removes.
 
     Items with a null text or fewer words than a long seed match nothing. Repeated items count once.
     """
     items = write_aside(_items(benchmark, seeding))
-    seeds = write_aside(_seeds(items, keyed(docs), seeding))
+    seeds = write_aside(_seeds(items, seeding))
     reach = _REACH * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)
-    passages = write_aside(_passages(keyed(docs), _filter_of(seeds), seeding, reach))
+    occurrences = write_aside(_passages(keyed(docs), _filter_of(seeds), seeding, reach))
+    passages = write_aside(occurrences.drop("doc", "offset").dropDuplicates(["passage"]))
 
     hits = passages.select("passage", F.inline(F.arrays_zip("seed", "at")))
     candidates = write_aside(
@@ -142,19 +139,28 @@ def find_leaks(
     size = F.size("item_words")
     skipped = F.greatest(F.col("first_hit") - _REACH * size, F.lit(0))
     near_hits = F.slice("words", skipped + 1, F.col("last_hit") + _REACH * size - skipped)
-    return (
+    copies = write_aside(
         with_items.join(passages.drop("seed", "at"), "passage")
         .withColumn("aligned", align("item_words", near_hits))
         .where(F.col("aligned.score") >= aligner.needed_score(size))
         .select(
-            "doc",
+            "passage",
             F.col("item.id").alias("item_id"),
             "aligned.score",
             (F.col("aligned.score") / (aligner.match * size)).alias("similarity"),
-            (F.col("offset") + skipped + F.col("aligned.start")).alias("start_word"),
-            (F.col("offset") + skipped + F.col("aligned.end")).alias("end_word"),
+            (skipped + F.col("aligned.start")).alias("start"),
+            (skipped + F.col("aligned.end")).alias("end"),
         )
     )
+    places = occurrences.select("passage", "doc", "offset")
+    return salted_join(places, copies, ["passage"], by=F.xxhash64("doc", "offset")).select(
+        "doc",
+        "item_id",
+        "score",
+        "similarity",
+        (F.col("offset") + F.col("start")).alias("start_word"),
+        (F.col("offset") + F.col("end")).alias("end_word"),
+    )
 
 
 def flag_contaminated(
@@ -207,33 +213,17 @@ def _items(benchmark: DataFrame, seeding: Seeding) -> DataFrame:
     return items.where(F.size("long") > 0).withColumnRenamed("doc", "item")
 
 
-def _seeds(items: DataFrame, corpus: DataFrame, seeding: Seeding) -> DataFrame:
+def _seeds(items: DataFrame, seeding: Seeding) -> DataFrame:
     """The pairs of `seed` and `item` that `seeding` selects."""
     short, long = (
         items.select("item", F.explode(F.array_distinct(size)).alias("seed"), F.lit(size).alias("size"))
         for size in ("short", "long")
     )
-    wanted = _filter_of(short)
-
-    def count_hits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
-            words = Words.of(batch["text"], is_letter_or_digit)
-            _, hashes = seeding.ngrams(words, seeding.short)
-            seeds, counts = np.unique(hashes[_passes(wanted.value, hashes)], return_counts=True)
-            yield pa.record_batch([seeds, counts], ["seed", "count"])
-            yield pa.record_batch([pa.nulls(1, pa.int64()), [len(words.hashes)]], ["seed", "count"])
-
-    # The row without a seed counts all words of the corpus.
-    counted = corpus.mapInArrow(count_hits, "seed long, count long")
-    occurrences = write_aside(counted.groupBy("seed").agg(F.sum("count").alias("count")))
-    corpus_words = occurrences.where("seed IS NULL").agg(F.sum("count")).first()[0] or 0
-    common = occurrences.where(F.col("count") > seeding.rare_count + seeding.rare_rate * corpus_words)
-
     ngrams = short.unionByName(long)
     sharing = ngrams.groupBy("seed").count()
     least_shared = F.min("count").over(Window.partitionBy("item", "size"))
     return (
-        salted_join(ngrams, sharing.join(common, "seed", "left_anti"), ["seed"], by=F.xxhash64("item"))
+        salted_join(ngrams, sharing, ["seed"], by=F.xxhash64("item"))
         .withColumn("most_items", F.greatest(least_shared, F.lit(seeding.most_items)))
         .where("count <= most_items")
         .select("seed", "item")
@@ -241,7 +231,10 @@ def _seeds(items: DataFrame, corpus: DataFrame, seeding: Seeding) -> DataFrame:
 
 
 def _passages(corpus: DataFrame, wanted: Broadcast, seeding: Seeding, reach: int) -> DataFrame:
-    """The stretches within `reach` words of a possible seed, merged where they meet, with their seeds."""
+    """The stretches within `reach` words of a possible seed, merged where they meet, with their seeds.
+
+    Equal stretches have the same `passage`, a 128-bit digest.
+    """
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
@@ -251,7 +244,7 @@ def _passages(corpus: DataFrame, wanted: Broadcast, seeding: Seeding, reach: int
             hits = np.flatnonzero(_passes(wanted.value, hashes))
             if not len(hits):
                 continue
-            hits = hits[np.argsort(firsts[hits])]
+            hits = hits[np.argsort(firsts[hits], kind="stable")]
             firsts, hashes, rows = firsts[hits], hashes[hits], words.rows[firsts[hits]]
             starts = np.maximum(firsts - reach, words.bounds[rows])
             ends = np.minimum(firsts + reach, words.bounds[rows + 1])
@@ -268,7 +261,8 @@ def _passages(corpus: DataFrame, wanted: Broadcast, seeding: Seeding, reach: int
             )
 
     passages = corpus.mapInArrow(cut_out, f"{DOC}, offset long, words array<int>, seed array<long>, at array<int>")
-    return passages.withColumn("passage", F.monotonically_increasing_id())
+    halves = (F.xxhash64(F.lit(half), "words", "seed", "at").alias(half) for half in ("high", "low"))
+    return passages.withColumn("passage", F.struct(*halves))
 
 
 def _filter_of(seeds: DataFrame) -> Broadcast:

@@ -75,3 +75,14 @@ def test_only_contaminated_rows_are_removed(spark, benchmark, kept):
     clean = remove_contaminated(docs, frame(spark, benchmark, ("item_id", "text")))
     assert clean.columns == docs.columns
     assert_same(clean.select("doc_id"), zip(kept))
+
+
+def test_thousands_of_copies_without_five_unedited_words_in_a_row_are_all_found(spark):
+    copy = edited(ITEMS[2], range(3, 40, 4))
+    # Half of the passages are all different. The others are one passage, at several offsets.
+    rows = [(number, around(copy, number)) for number in range(1000)]
+    rows += [(1000 + number, "pad " * (number % 5) + around(copy)) for number in range(1000)]
+    found = flag_contaminated(frame(spark, rows), frame(spark, [(2, ITEMS[2])], ("item_id", "text")))
+    starts = {doc_id: text.split().index("which") for doc_id, text in rows}
+    assert found.where("contaminated").count() == len(rows)
+    assert_same(found, ((doc_id, True, 1, 51 / 80, 2, start, start + 39) for doc_id, start in starts.items()))
