@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.llm.batches import Words, bounds_of, by_text_size, is_letter_or_digit, places_in, run_starts
@@ -26,17 +26,15 @@ _REACH = 2
 class Seeding:
     """Which n-grams of an item lead to an alignment wherever they occur.
 
+    All of them do, however often they occur in the corpus and however many items hold them. So no item can hide by
+    being copied widely, or by sharing its text with others. That a template, such as "which of the following is", is
+    no copy is left to the alignment.
+
     Attributes:
-        short: N-grams of this many words survive heavy editing. They are seeds however often they occur in the corpus,
-            so no item can hide by being copied widely.
-        long: N-grams of this many words are seeds too.
-        most_items: An n-gram of more items than this is a template, such as "which of the following is". It is a seed
-            only for items that have no n-gram of that length which is less shared.
+        short: The words of a seed, so few that some seeds survive heavy editing.
     """
 
     short: int = 3
-    long: int = 5
-    most_items: int = 10
 
     def ngrams(self, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every complete n-gram."""
@@ -117,11 +115,12 @@ def find_leaks(
     Words are lower-cased runs of letters and digits. `similarity` is the score over that of an unedited copy. The
     corpus is read once, to cut out the passages around seeds. Only those are shuffled, and equal ones are aligned once.
     The benchmark may have any size: all that is broadcast is a filter of 8 MiB, whose false positives the join removes.
+    A passage is aligned with every item that it shares a seed with, so each item gets its own score.
 
-    Items with a null text or fewer words than a long seed match nothing. Repeated items count once.
+    Items with a null text or fewer words than a seed match nothing. Repeated items count once.
     """
     items = write_aside(_items(benchmark, seeding))
-    seeds = write_aside(_seeds(items, seeding))
+    seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
     reach = _REACH * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)
     occurrences = write_aside(_passages(keyed(docs), _filter_of(seeds), seeding, reach))
     passages = write_aside(occurrences.drop("doc", "offset").dropDuplicates(["passage"]))
@@ -197,37 +196,23 @@ def remove_contaminated(
 
 
 def _items(benchmark: DataFrame, seeding: Seeding) -> DataFrame:
-    """Each `item` with its `item_words`, and the hashes of its `short` and `long` n-grams."""
+    """Each `item` with its `item_words`, and the hashes of its `seeds`."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             words = Words.of(batch["text"], is_letter_or_digit)
-            columns = [batch["doc"], pa.ListArray.from_arrays(words.bounds, words.hashes.astype(np.int32))]
-            for size in (seeding.short, seeding.long):
-                firsts, hashes = seeding.ngrams(words, size)
-                columns.append(pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), hashes))
-            yield pa.record_batch(columns, ["doc", "item_words", "short", "long"])
+            firsts, hashes = seeding.ngrams(words, seeding.short)
+            yield pa.record_batch(
+                {
+                    "doc": batch["doc"],
+                    "item_words": pa.ListArray.from_arrays(words.bounds, words.hashes.astype(np.int32)),
+                    "seeds": pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), hashes),
+                }
+            )
 
     distinct = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    items = distinct.mapInArrow(split, f"{DOC}, item_words array<int>, short array<long>, long array<long>")
-    return items.where(F.size("long") > 0).withColumnRenamed("doc", "item")
-
-
-def _seeds(items: DataFrame, seeding: Seeding) -> DataFrame:
-    """The pairs of `seed` and `item` that `seeding` selects."""
-    short, long = (
-        items.select("item", F.explode(F.array_distinct(size)).alias("seed"), F.lit(size).alias("size"))
-        for size in ("short", "long")
-    )
-    ngrams = short.unionByName(long)
-    sharing = ngrams.groupBy("seed").count()
-    least_shared = F.min("count").over(Window.partitionBy("item", "size"))
-    return (
-        salted_join(ngrams, sharing, ["seed"], by=F.xxhash64("item"))
-        .withColumn("most_items", F.greatest(least_shared, F.lit(seeding.most_items)))
-        .where("count <= most_items")
-        .select("seed", "item")
-    )
+    items = distinct.mapInArrow(split, f"{DOC}, item_words array<int>, seeds array<long>")
+    return items.where(F.size("seeds") > 0).withColumnRenamed("doc", "item")
 
 
 def _passages(corpus: DataFrame, wanted: Broadcast, seeding: Seeding, reach: int) -> DataFrame:
@@ -239,8 +224,7 @@ def _passages(corpus: DataFrame, wanted: Broadcast, seeding: Seeding, reach: int
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             words = Words.of(batch["text"], is_letter_or_digit)
-            both_sizes = (seeding.ngrams(words, size) for size in (seeding.short, seeding.long))
-            firsts, hashes = map(np.concatenate, zip(*both_sizes))
+            firsts, hashes = seeding.ngrams(words, seeding.short)
             hits = np.flatnonzero(_passes(wanted.value, hashes))
             if not len(hits):
                 continue

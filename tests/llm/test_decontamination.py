@@ -86,3 +86,19 @@ def test_thousands_of_copies_without_five_unedited_words_in_a_row_are_all_found(
     starts = {doc_id: text.split().index("which") for doc_id, text in rows}
     assert found.where("contaminated").count() == len(rows)
     assert_same(found, ((doc_id, True, 1, 51 / 80, 2, start, start + 39) for doc_id, start in starts.items()))
+
+
+@pytest.mark.parametrize("sharing, limits", [(11, {}), (300, AS_IF_LARGE)])
+def test_a_passage_that_many_items_share_is_a_copy_of_each(spark, set_limits, sharing, limits):
+    set_limits(**limits)
+    passage = prose("reading passage", 100)
+    items = [(number, f"{passage} {TEMPLATE} {prose(f'question {number}', 4)}") for number in range(sharing)]
+    texts = [passage, edited(passage, range(3, 100, 4)), items[7][1], TEMPLATE]
+    docs = frame(spark, list(enumerate(map(around, texts))))
+    expected = [
+        (0, True, sharing, 200 / 220, 0, 100, 200),
+        (1, True, sharing, 126 / 220, 0, 100, 199),
+        (2, True, sharing, 1.0, 7, 100, 210),
+        (3, False, 0, 0.0, None, None, None),
+    ]
+    assert_same(flag_contaminated(docs, frame(spark, items, ("item_id", "text"))), expected)
