@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ _ROW_CELLS = 2**14
 # An alignment may run this many item lengths to either side of its seeds.
 _REACH = 2
 
+# A character, with its marks, of a script that is written without spaces. The two codes are the kana vowel extenders.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
+
 
 @dataclass(frozen=True)
 class Seeding:
@@ -31,7 +35,7 @@ class Seeding:
     no copy is left to the alignment.
 
     Attributes:
-        short: The words of a seed, so few that some seeds survive heavy editing.
+        short: The words of a seed, so few that some seeds survive heavy editing. A shorter item is one seed.
     """
 
     short: int = 3
@@ -41,6 +45,13 @@ class Seeding:
         firsts = np.flatnonzero(words.remaining() >= size)
         return firsts, words.ngrams(size)[firsts].view(np.int64)
 
+    def seeds(self, items: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of every seed of the items."""
+        sizes = np.minimum(np.diff(items.bounds), self.short)[items.rows]
+        firsts = np.flatnonzero(items.remaining() >= sizes)
+        by_size = np.stack([items.ngrams(size + 1) for size in range(self.short)])
+        return firsts, by_size[sizes[firsts] - 1, firsts].view(np.int64)
+
 
 @dataclass(frozen=True)
 class Aligner:
@@ -117,12 +128,16 @@ def find_leaks(
     The benchmark may have any size: all that is broadcast is a filter of 8 MiB, whose false positives the join removes.
     A passage is aligned with every item that it shares a seed with, so each item gets its own score.
 
-    Items with a null text or fewer words than a seed match nothing. Repeated items count once.
+    In scripts written without spaces, such as Chinese, each character counts as a word. A short item must be copied
+    whole, so one of a single word matches wherever that word stands. Items without words match nothing. Repeated items
+    count once.
     """
     items = write_aside(_items(benchmark, seeding))
     seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
-    reach = _REACH * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)
-    occurrences = write_aside(_passages(keyed(docs), _filter_of(seeds), seeding, reach))
+    size = F.size("item_words")
+    longest, seed_sizes = items.agg(F.max(size), F.collect_set(F.least(size, F.lit(seeding.short)))).first()
+    reach, seed_sizes = _REACH * (longest or 0), sorted(seed_sizes) or [seeding.short]
+    occurrences = write_aside(_passages(keyed(docs), _filter_of(seeds), seeding, seed_sizes, reach))
     passages = write_aside(occurrences.drop("doc", "offset").dropDuplicates(["passage"]))
 
     hits = passages.select("passage", F.inline(F.arrays_zip("seed", "at")))
@@ -135,7 +150,6 @@ def find_leaks(
 
     # The alignment is marked as nondeterministic only so that the filter on its score does not compute it again.
     align = F.arrow_udf(aligner.align, "score long, start long, end long").asNondeterministic()
-    size = F.size("item_words")
     skipped = F.greatest(F.col("first_hit") - _REACH * size, F.lit(0))
     near_hits = F.slice("words", skipped + 1, F.col("last_hit") + _REACH * size - skipped)
     copies = write_aside(
@@ -195,13 +209,18 @@ def remove_contaminated(
     return without(docs, write_aside(find_leaks(docs, benchmark, seeding, aligner).select("doc").distinct()))
 
 
+def _words(texts: pa.Array) -> Words:
+    """The runs of letters and digits, in which each character of an unspaced script is a word by itself."""
+    return Words.of(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "), is_letter_or_digit)
+
+
 def _items(benchmark: DataFrame, seeding: Seeding) -> DataFrame:
     """Each `item` with its `item_words`, and the hashes of its `seeds`."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
-            words = Words.of(batch["text"], is_letter_or_digit)
-            firsts, hashes = seeding.ngrams(words, seeding.short)
+            words = _words(batch["text"])
+            firsts, hashes = seeding.seeds(words)
             yield pa.record_batch(
                 {
                     "doc": batch["doc"],
@@ -215,7 +234,7 @@ def _items(benchmark: DataFrame, seeding: Seeding) -> DataFrame:
     return items.where(F.size("seeds") > 0).withColumnRenamed("doc", "item")
 
 
-def _passages(corpus: DataFrame, wanted: Broadcast, seeding: Seeding, reach: int) -> DataFrame:
+def _passages(corpus: DataFrame, wanted: Broadcast, seeding: Seeding, sizes: list[int], reach: int) -> DataFrame:
     """The stretches within `reach` words of a possible seed, merged where they meet, with their seeds.
 
     Equal stretches have the same `passage`, a 128-bit digest.
@@ -223,8 +242,8 @@ def _passages(corpus: DataFrame, wanted: Broadcast, seeding: Seeding, reach: int
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
-            words = Words.of(batch["text"], is_letter_or_digit)
-            firsts, hashes = seeding.ngrams(words, seeding.short)
+            words = _words(batch["text"])
+            firsts, hashes = map(np.concatenate, zip(*(seeding.ngrams(words, size) for size in sizes)))
             hits = np.flatnonzero(_passes(wanted.value, hashes))
             if not len(hits):
                 continue

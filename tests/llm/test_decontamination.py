@@ -54,8 +54,9 @@ def test_edited_and_widely_copied_items_are_found_and_clean_texts_are_not(spark,
     planted = {number: (item_id, around(copy)) for number, (item_id, copy) in enumerate(copies.items())}
     planted |= {100 + number: (5, around(edited(ITEMS[5], range(0, 40, 7)), number % 3)) for number in range(200)}
     planted[50] = 6, f"{ODD_ROWS[4][1]} {ITEMS[6]}"
-    clean = [*ODD_ROWS, (60, around(TEMPLATE)), (61, around(" ".join(ITEMS[7].split()[10:19])))]
-    rows = clean + [(doc_id, text) for doc_id, (_, text) in planted.items()]
+    others = [*ODD_ROWS, (60, around(TEMPLATE)), (61, around(" ".join(ITEMS[7].split()[10:19])))]
+    rows = others + [(doc_id, text) for doc_id, (_, text) in planted.items()]
+    planted |= {doc_id: (23, text) for doc_id, text in ODD_ROWS if text == "first"}
 
     def expected(doc_id):
         if doc_id not in planted:
@@ -102,3 +103,22 @@ def test_a_passage_that_many_items_share_is_a_copy_of_each(spark, set_limits, sh
         (3, False, 0, 0.0, None, None, None),
     ]
     assert_same(flag_contaminated(docs, frame(spark, items, ("item_id", "text"))), expected)
+
+
+def test_short_items_are_found_where_all_their_words_stand_in_a_row(spark):
+    items = {size: " ".join(f"short{size}word{at}" for at in range(size)) for size in range(1, 5)}
+    rows, expected = [], []
+    for size, item in items.items():
+        rows += [(size, item), (10 + size, around(item)), (20 + size, around(edited(item, [size - 1])))]
+        expected += [(size, size, 0, size), (10 + size, size, 100, 100 + size), (20 + size, None, None, None)]
+    found = flag_contaminated(frame(spark, rows), frame(spark, [*items.items(), (5, "?!")], ("item_id", "text")))
+    assert_same(found.select("doc_id", "item_id", "start_word", "end_word"), expected)
+
+
+def test_unspaced_scripts_are_compared_character_by_character(spark):
+    # Questions made up for the test.
+    items = ["小明有三个苹果他吃掉一个以后还剩下几个呢", "このコーヒーはいくらですか", "แมวตัวนี้ชื่ออะไร"]
+    texts = [f"请回答{items[0]}谢谢", f"では{items[1]}と聞く", f"ถามว่า{items[2]}ครับ", items[0].replace("三", "五"), "小明有一本书"]
+    found = flag_contaminated(frame(spark, [*enumerate(texts)]), frame(spark, [*enumerate(items)], ("item_id", "text")))
+    expected = [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0), (3, 0, 37 / 40), (4, None, 0.0)]
+    assert_same(found.select("doc_id", "item_id", "similarity"), expected)
