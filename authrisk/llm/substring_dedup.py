@@ -20,7 +20,7 @@ PARAGRAPHS = r"\n\s*\n"
 # How many units a task ranks among themselves before any is shuffled. They take 40 bytes each.
 _RUN_UNITS = 2**20
 
-_UNITS = f"{DOC}, high long, low long, first_word int, words int"
+_UNITS = f"{DOC}, high long, low long, first_word int, words int, whole boolean"
 _RESULT = "doc_id long, text string, removed_chars long, removed array<struct<start: int, end: int>>"
 
 
@@ -41,18 +41,24 @@ class Units:
     separator: str = LINES
     most_words: int | None = 16
 
-    def first_words(self, texts: pa.Array, words: Words) -> np.ndarray:
-        """The word at which each unit begins."""
+    def line_starts(self, texts: pa.Array, words: Words) -> np.ndarray:
+        """The word at which each line or paragraph begins."""
         begins = np.zeros(len(words.hashes) + 1, bool)
         begins[words.bounds] = True
         for text, first, end in zip(texts.to_pylist(), words.bounds, words.bounds[1:]):
             breaks = [found.end() for found in re.finditer(self.separator, text)]
             begins[first + np.searchsorted(words.starts[first:end], breaks)] = True
+        return np.flatnonzero(begins[:-1])
+
+    def first_words(self, line_starts: np.ndarray, words: Words) -> np.ndarray:
+        """The word at which each unit begins."""
+        begins = np.zeros(len(words.hashes), bool)
+        begins[line_starts] = True
         if self.most_words and len(words.hashes) >= self.most_words:
-            lines = sliding_window_view(np.cumsum(begins[:-1]), self.most_words)
+            lines = sliding_window_view(np.cumsum(begins), self.most_words)
             lowest = np.arange(len(lines)) + sliding_window_view(words.hashes, self.most_words).argmin(axis=1)
             begins[lowest[lines[:, 0] == lines[:, -1]]] = True
-        return np.flatnonzero(begins[:-1])
+        return np.flatnonzero(begins)
 
 
 def repeated_spans(docs: DataFrame, units: Units = Units(), least_words: int = 20) -> DataFrame:
@@ -61,24 +67,19 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), least_words: int = 2
     Units are grouped over the whole corpus by a 128-bit digest, and ranked by `doc_id` and offset. The earliest of each
     group stays. The others go wherever they follow each other for `least_words` words, which spares short phrases that
     recur by chance. With the defaults, every later copy of a passage of over 50 words is found.
+
+    A whole line or paragraph that equals an earlier one goes however short it is.
     """
     # A unit that has lost to an earlier one of its own task needs no ranking, so it has no digest and may go anywhere.
     # However frequent a unit is, its group thus has only one row for each run of a task.
     anywhere = F.xxhash64("doc", "first_word")
-    hashed = keyed(docs).mapInArrow(partial(_locally_ranked, units=units), _UNITS)
+    hashed = keyed(docs).mapInArrow(partial(_locally_ranked, units=units, least_words=least_words), _UNITS)
     hashed = hashed.withColumn("high", F.coalesce("high", anywhere))
     rank = F.rank().over(Window.partitionBy("high", "low").orderBy("doc", "first_word"))
     later = hashed.withColumn("rank", rank).where("low IS NULL OR rank > 1")
 
-    in_text, end_word = Window.partitionBy("doc").orderBy("first_word"), F.col("first_word") + F.col("words")
-    return (
-        later.withColumn("opens", F.when(F.col("first_word") <= F.lag(end_word).over(in_text), 0).otherwise(1))
-        .withColumn("span", F.sum("opens").over(in_text))
-        .groupBy("doc", "span")
-        .agg(F.min("first_word").alias("first_word"), F.max(end_word).alias("end_word"))
-        .where(F.col("end_word") - F.col("first_word") >= least_words)
-        .drop("span")
-    )
+    runs = _merged(later.withColumn("end_word", F.col("first_word") + F.col("words")), "doc", "whole")
+    return _merged(runs.where(F.col("whole") | (F.col("end_word") - F.col("first_word") >= least_words)), "doc")
 
 
 def dedup_substrings(docs: DataFrame, units: Units = Units(), least_words: int = 20) -> DataFrame:
@@ -94,36 +95,60 @@ def dedup_substrings(docs: DataFrame, units: Units = Units(), least_words: int =
     return rows.select(doc_id(), "text", "absent", "cuts").mapInArrow(_cut_out, _RESULT)
 
 
-def _locally_ranked(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+def _merged(stretches: DataFrame, *group: str) -> DataFrame:
+    """Join the stretches of each group that touch or overlap."""
+    in_text = Window.partitionBy(*group).orderBy("first_word")
+    reached = F.max("end_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("opens", F.when(F.col("first_word") <= reached, 0).otherwise(1))
+        .withColumn("span", F.sum("opens").over(in_text))
+        .groupBy(*group, "span")
+        .agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
+        .drop("span")
+    )
+
+
+def _locally_ranked(batches: Iterable[pa.RecordBatch], units: Units, least_words: int = 1) -> Iterator[pa.RecordBatch]:
     """A task's units. In each run, only the earliest of equal ones keeps its digest, and repeated rows count once."""
-    for run in gathered((_hashed_units(batch, units) for batch in by_text_size(batches)), _RUN_UNITS):
-        ids, versions, high, low, firsts, sizes = run.flatten().columns
+    for run in gathered((_hashed_units(batch, units, least_words) for batch in by_text_size(batches)), _RUN_UNITS):
+        ids, versions, high, low, firsts, sizes, whole = run.flatten().columns
         keys = [key.to_numpy() for key in (high, low, ids.is_valid(), ids.fill_null(0), versions, firsts)]
         order = np.lexsort(keys[::-1])
         as_before = np.zeros((len(keys), len(run)), bool)
         as_before[:, order[1:]] = [np.diff(key[order]) == 0 for key in keys]
         lost, repeated_row = as_before[:2].all(axis=0), as_before.all(axis=0)
         digest = (pa.array(half, mask=lost) for half in keys[:2])
-        yield from pa.table([run["doc"], *digest, firsts, sizes], run.column_names).filter(~repeated_row).to_batches()
+        ranked = pa.table([run["doc"], *digest, firsts, sizes, whole], run.column_names)
+        yield from ranked.filter(~repeated_row).to_batches()
 
 
-def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
+def _hashed_units(batch: pa.RecordBatch, units: Units, least_words: int) -> pa.RecordBatch:
+    """The units, and once more as a `whole` each line that is too short to go by its units."""
     words = Words.of(batch["text"], is_letter_or_digit)
-    firsts = units.first_words(batch["text"], words)
-    sizes, rows = np.diff(firsts, append=len(words.hashes)), words.rows[firsts]
-    placed = mix(words.hashes + places_in(sizes).view(np.uint64) * GOLDEN)
-    high, low = (np.add.reduceat(half, firsts).view(np.int64) for half in (placed, mix(placed)))
+    line_starts = units.line_starts(batch["text"], words)
+    parts, lines = _digests(words, units.first_words(line_starts, words)), _digests(words, line_starts)
+    firsts, sizes, high, low = np.hstack([parts, lines[:, lines[1] < least_words]])
+    rows, whole = words.rows[firsts], np.arange(len(firsts)) >= parts.shape[1]
     return pa.record_batch(
         {
             "doc": batch["doc"].take(rows),
-            "high": high,
+            # Whole lines are ranked among themselves, apart from equal parts of longer ones.
+            "high": high ^ whole,
             "low": low,
             "first_word": (firsts - words.bounds[rows]).astype(np.int32),
             "words": sizes.astype(np.int32),
+            "whole": whole,
         }
     )
 
 
+def _digests(words: Words, firsts: np.ndarray) -> np.ndarray:
+    """Four rows for the stretches that begin at `firsts`: those, their sizes, and the two halves of their digests."""
+    sizes = np.diff(firsts, append=len(words.hashes))
+    placed = mix(words.hashes + places_in(sizes).view(np.uint64) * GOLDEN)
+    return np.stack([firsts, sizes, *(np.add.reduceat(half, firsts).view(np.int64) for half in (placed, mix(placed)))])
+
+
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each text's `cuts`, the words at which its spans begin and end, into offsets, and remove the spans."""
     for batch in by_text_size(batches):

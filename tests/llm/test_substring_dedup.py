@@ -55,11 +55,32 @@ def test_every_passage_of_over_fifty_words_is_found_even_inside_a_line(spark):
         return f"{prose(f'before {number}', number % 37 + 1)} {prose(number // 3, 51)} {prose(f'after {number}', 30)}"
 
     planted = {number: with_passage(number) for number in range(300)}
-    clean = {1000 + number: f"A short shared line.\n{prose(f'clean {number}', 200, 25)}" for number in range(50)}
-    for row in dedup_substrings(frame(spark, list((planted | clean).items()))).collect():
-        if row.doc_id in clean or row.doc_id % 3 == 0:
-            assert (row.text, row.removed) == ((planted | clean)[row.doc_id], [])
+    line = "A short shared line.\n"
+    clean = {1000 + number: f"A short shared phrase, {prose(f'own {number}', 200, 25)}" for number in range(50)}
+    headed = {2000 + number: f"{line}{prose(f'clean {number}', 200, 25)}" for number in range(50)}
+    texts = planted | clean | headed
+    for row in dedup_substrings(frame(spark, list(texts.items()))).collect():
+        if row.doc_id > 2000:
+            assert (row.text, row.removed) == (headed[row.doc_id].removeprefix(line), [(0, len(line))])
+        elif row.doc_id not in planted or row.doc_id % 3 == 0:
+            assert (row.text, row.removed) == (texts[row.doc_id], [])
         else:
             ((start, end),), original = row.removed, planted[row.doc_id]
             assert original[start:end].strip() in prose(row.doc_id // 3, 51) and len(original[start:end].split()) >= 20
             assert row.text == original[:start] + original[end:]
+
+
+def test_by_default_every_later_copy_of_a_line_goes_however_short(spark):
+    chance, lines = random.Random(2), [prose(f"line {size}", size) for size in range(1, 41)]
+    rows = [(number, f"{chance.choice(lines)}\n{prose(number, 30)}\n{chance.choice(lines)}") for number in range(150)]
+    rows += [(200 + number, "\n".join(chance.choices(lines, k=1 + number % 4))) for number in range(150)]
+    rows += [*rows[::7], (400, "\n".join(lines[:3])), (401, "\n".join(lines[:3]))]
+    assert_same(dedup_substrings(frame(spark, rows)), expected_removals(rows, LINES))
+
+
+def test_a_short_line_and_the_same_words_inside_a_longer_line_are_not_copies(spark):
+    words = prose("long line", 60).split()
+    parts = {" ".join(words[first:end]) for end in range(20) for first in range(end)}
+    for long_line_id in (-1, len(parts)):
+        rows = [(long_line_id, " ".join(words)), *enumerate(sorted(parts))]
+        assert_same(dedup_substrings(frame(spark, rows)), ((*row, 0, []) for row in rows))
