@@ -1,27 +1,39 @@
 """Ready-made queries: each corpus operator over a whole table of an input folder, with its usual parameters."""
 
+import os
+import zlib
 from datetime import UTC, datetime
 from importlib.resources import files
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authrisk.llm.batches import bounds_of
 from authrisk.llm.decontamination import flag_contaminated
 from authrisk.llm.documents import crc_fold
 from authrisk.llm.exact_dedup import exact_duplicates
+from authrisk.llm.infilling import fill_in_middle, restored_text
 from authrisk.llm.jaccard_join import jaccard_join
 from authrisk.llm.language_id import fit_language_model, identify_languages
 from authrisk.llm.line_dedup import dedup_lines
 from authrisk.llm.lm_scoring import score_texts
 from authrisk.llm.mixing import cyclic_weights, mix_sources
+from authrisk.llm.resampling import importance_ranks
 from authrisk.llm.secret_scan import STRONG_PARTS, scan_secrets
 from authrisk.llm.substring_dedup import dedup_substrings
+from authrisk.llm.token_shards import read_token_shards, write_token_shards
 from authrisk.llm.warc import read_archive, write_archive
 from authrisk.runtime import work_folder
 
 # The weights that sources take in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
 
+# The tokenizer, in the folder that the environment variable TOKENIZER_DIR names, and the id that ends each document.
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """The Parquet file or folder `<table>.parquet` of an input folder."""
@@ -104,6 +116,31 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids to ORC shards in the shared folder, and describe each as it is read back."""
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        words, bounds = ids.flatten().to_numpy().astype("<u4"), bounds_of(ids.value_lengths().to_numpy())
+        return pa.array([zlib.crc32(words[start:end]) for start, end in pairwise(bounds)], pa.int64())
+
+    folder, tokenizer_dir = work_folder(spark), tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    write_token_shards(read_table(spark, data_dir), folder, f"{tokenizer_dir}/{TOKENIZER_FILE}", END_ID)
+    return read_token_shards(spark, folder).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged to teach filling a gap, with digests of the result and of its reversal."""
+    examples, text = fill_in_middle(read_table(spark, data_dir)), F.col("text")
+    digests = {"output_sha256": F.sha2(text, 256), "restored_sha256": F.sha2(restored_text(text, F.col("form")), 256)}
+    return examples.withColumns(digests).drop("text")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank among the tenth that is drawn by it."""
+    return importance_ranks(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 QUERIES = (
     language_model_scores,
     benchmark_contamination,
@@ -115,4 +152,7 @@ QUERIES = (
     document_languages,
     deduplicated_passages,
     secret_findings,
+    tokenized_documents,
+    infilled_documents,
+    resampled_documents,
 )

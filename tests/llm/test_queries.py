@@ -22,7 +22,7 @@ def row_counts(spark, folder, functions):
         return set(pool.map(lambda query: write_aside(query(spark, str(folder))).count(), functions))
 
 
-@pytest.mark.parametrize("query", NATIVE[:2])
+@pytest.mark.parametrize("query", [*NATIVE[:2], queries.infilled_documents])
 def test_sample_matches_plain_sql(spark, sample_dir, query):
     found = query(spark, sample_dir)
     with duckdb.connect() as database:
