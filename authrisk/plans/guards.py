@@ -22,7 +22,7 @@ THROTTLED = "THROTTLED"
 
 def verify_signatures(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Part the signed log into `valid_records` and `invalid_records`, each row with its `status`."""
-    records = inputs.read_checked("signed_records")
+    records = inputs.read("signed_records")
     verified = signed.verify_signatures(records, inputs.read("signing_keys"))
     with store.transaction() as run:
         # Records are hashed once, to find the invalid ones. The valid ones are then simply all others.

@@ -21,7 +21,7 @@ def ingest_session_events(inputs: Inputs, store: Store, settings: Settings) -> N
 
 
 def _ingest(log: str, inputs: Inputs, store: Store) -> None:
-    raw, quarantine = inputs.read_checked(log), f"{log}_quarantine"
+    raw, quarantine = inputs.read(log), f"{log}_quarantine"
     clean, refused = CHECKS[log].accepted(raw).distinct(), CHECKS[log].rejected(raw)
     with store.transaction() as run:
         if log in run.before.tables:

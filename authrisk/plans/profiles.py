@@ -53,7 +53,7 @@ def export_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
     """
     requests = inputs.export_requests()
     users = inputs.logins if requests is None else requests
-    exported = profile_ops.export_profiles(inputs.read_checked("user_profiles"), users)
+    exported = profile_ops.export_profiles(inputs.read("user_profiles"), users)
     with store.transaction() as run:
         run.replace("user_profiles", exported.select(*PROFILE_COLUMNS))
         run.replace("profile_records", exported.select("user_id", "is_stored", encode_profile().alias("profile_bytes")))

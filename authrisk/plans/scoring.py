@@ -26,7 +26,7 @@ SESSION_DECISION = ("seq", "session_id", "user_id", "event_type", "timestamp_uni
 
 def whole_log(run: Transaction, inputs: Inputs, log: str) -> DataFrame:
     """All rows of a log that pass its check. The others replace `<log>_quarantine`."""
-    raw = inputs.read_checked(log)
+    raw = inputs.read(log)
     run.replace(f"{log}_quarantine", CHECKS[log].rejected(raw))
     return CHECKS[log].accepted(raw)
 

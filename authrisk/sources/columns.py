@@ -3,7 +3,8 @@
 Spark reads a column that a file lacks as nulls, unless the column has a default value. So each is given a *marker* as
 its default: a random value from the far end of its type, drawn anew in every process. Rows that show a marker come from
 a file without that column. This works in tasks on any file system, and complete files are skipped by their statistics.
-A binary column cannot take a default in the vectorised reader, which then fails on the file by itself.
+A binary column cannot take a default in the vectorised reader, which then fails on the file by itself. A boolean one has
+no value to spare, so it is counted under either default, and the counts differ only in a file that lacks it.
 """
 
 import secrets
@@ -40,7 +41,10 @@ def require_columns(spark: SparkSession, path: str, schema: StructType, files: C
         return
     marked = _with_markers(schema)
     incomplete = spark.read.schema(marked).parquet(path).where(files).where(_shows_marker(*marked))
-    if complaint := incomplete.select(_complaint(marked).alias("text")).orderBy("text").first():
+    complaints = incomplete.select(_complaint(marked).alias("text"))
+    for flag in (field for field in schema if field.name not in marked.names):
+        complaints = complaints.union(_without_flag(spark, path, flag, files))
+    if complaint := complaints.orderBy("text").first():
         raise ValueError(complaint.text)
 
 
@@ -53,8 +57,21 @@ def stream_with_columns(reader: DataStreamReader, path: str, schema: StructType)
 
 
 def _with_markers(schema: StructType) -> StructType:
-    defaults = ({_DEFAULT: _MARKERS[field.dataType.simpleString()]} for field in schema)
-    return StructType([StructField(field.name, field.dataType, True, each) for field, each in zip(schema, defaults)])
+    kinds = ((field, field.dataType.simpleString()) for field in schema)
+    return StructType([_with_default(field, _MARKERS[kind]) for field, kind in kinds if kind != "boolean"])
+
+
+def _with_default(field: StructField, default: str) -> StructField:
+    return StructField(field.name, field.dataType, True, {_DEFAULT: default})
+
+
+def _without_flag(spark: SparkSession, path: str, flag: StructField, files: Column | str) -> DataFrame:
+    def true_rows(default: str) -> DataFrame:
+        rows = spark.read.schema(StructType([_with_default(flag, default)])).parquet(path)
+        return rows.where(files).where(flag.name).groupBy("_metadata.file_path").count()
+
+    differing = true_rows("true").subtract(true_rows("false"))
+    return differing.select(F.concat("file_path", F.lit(f" lacks the columns {flag.name}")))
 
 
 def _shows_marker(*fields: StructField) -> Column:

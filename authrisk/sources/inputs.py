@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authrisk.forest.schedule import ModelSchedule
@@ -41,19 +41,14 @@ class Inputs:
     batch_bytes: int | None = None
 
     def read(self, table: str) -> DataFrame:
-        """A table as it is. Spark would read an absent column as nulls; `read_checked` refuses it."""
+        """A table, after making sure that every file has every declared column. Spark would read it as nulls."""
         if table == "model_files" and self.models is not None:
             return read_model_folder(self.spark, self.models)
-        return self.spark.read.schema(TABLES[table]).parquet(self._path(table))
-
-    def read_checked(self, table: str) -> DataFrame:
-        """`read`, after making sure that every file has every declared column."""
-        require_columns(self.spark, self._path(table), TABLES[table])
-        return self.read(table)
+        return self._read_files(table)
 
     def read_optional(self, table: str) -> DataFrame:
-        """`read_checked` for a table that a new deployment may not have yet, in which case it reads as empty."""
-        return self.read_checked(table) if self.has(table) else empty_table(self.spark, TABLES[table])
+        """`read` for a table that a new deployment may not have yet, in which case it reads as empty."""
+        return self.read(table) if self.has(table) else empty_table(self.spark, TABLES[table])
 
     def has(self, table: str) -> bool:
         """Whether the folder has a table."""
@@ -66,11 +61,10 @@ class Inputs:
         """
         listing = self.spark.read.format("binaryFile").load(self._path(table)).selectExpr(f"{_FILE_ID} AS file_id")
         if consumed is None:
-            return self.read_checked(table), listing
+            return self.read(table), listing
         ids = ", ".join(f"{file_id}L" for (file_id,) in listing.join(consumed, "file_id", "left_anti").collect())
         is_new = F.expr(f"{_FILE_ID} IN ({ids})" if ids else "false")
-        require_columns(self.spark, self._path(table), TABLES[table], is_new)
-        return self.read(table).where(is_new), listing.where(is_new)
+        return self._read_files(table, is_new).where(is_new), listing.where(is_new)
 
     def export_requests(self) -> DataFrame | None:
         """The caller's `requests`, if there are any."""
@@ -114,5 +108,9 @@ class Inputs:
         """One model for all logins. An unknown or invalid one means no model."""
         return Forests(self.read("model_files").where(F.col("model_id") == model_id)).fixed(model_id)
 
+    def _read_files(self, table: str, checked: Column | str = "true") -> DataFrame:
+        require_columns(self.spark, self._path(table), TABLES[table], checked)
+        return self.spark.read.schema(TABLES[table]).parquet(self._path(table))
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
