@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 OUT_OF_ORDER = "out_of_order"
 
+_LEAST_BUCKETS, _MOST_BUCKETS = 4, 4096
+
 
 @dataclass(frozen=True)
 class State:
@@ -59,20 +61,34 @@ class Increment:
     def state(self, table: str, active: DataFrame | None, seeded: bool = True) -> State:
         """A table of state as the last run left it.
 
+        A small table is read and written whole. A large one is laid out in buckets by the hash of its key, and only
+        those with an `active` key are read. It is laid out anew whenever it has grown fourfold.
+
         Args:
             table: One of `STATE_KEYS`.
             active: Rows that name every key which the step may change; None if it may change all.
             seeded: Whether the first run starts from the table in the inputs, rather than from nothing.
         """
-        key, stored = STATE_KEYS[table], self.run.before.get(table)
+        key, before = STATE_KEYS[table], self.run.before
+        buckets = None if active is None else before.buckets_of(table, active)
+        if buckets is not None:
+            nearby, count = before.read(table, buckets), len(before.tables[table].buckets)
+            size = input_bytes(nearby) * count // max(len(buckets), 1)
+            if self._bucket_count(size) < 4 * count:
+                return State(_with_keys(nearby, active, key), partial(self.run.upsert, table, key=[key]))
+
+        stored = before.get(table)
         if stored is None and seeded:
             stored = self.inputs.read_optional(table)
         rows = stored if active is None else touched(stored, active, key)
         if rows is stored:
             return State(rows, partial(self.run.replace, table))
-        if table not in self.run.before.tables:
-            self.run.replace(table, stored)
-        return State(rows, partial(self.run.upsert, table, key=[key]))
+        idle, count = _with_keys(stored, active, key, "left_anti"), self._bucket_count(input_bytes(stored))
+        return State(rows, lambda changed: self.run.lay_out(table, changed.unionByName(idle), [key], count))
+
+    def _bucket_count(self, table_bytes: int) -> int:
+        needed = table_bytes // size_limit(self.inputs.spark, "stateBucketBytes")
+        return min(max(1 << needed.bit_length(), _LEAST_BUCKETS), _MOST_BUCKETS)
 
 
 Step = Callable[[Increment], object]
@@ -144,4 +160,8 @@ def touched(state: DataFrame | None, log: DataFrame, key: str) -> DataFrame | No
     """
     if state is None or input_bytes(state) <= size_limit(state.sparkSession, "wholeStateBytes"):
         return state
-    return state.join(log.select(key).distinct(), key, "left_semi")
+    return _with_keys(state, log, key)
+
+
+def _with_keys(state: DataFrame, log: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    return state.join(log.select(key).distinct(), key, how)

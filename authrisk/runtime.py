@@ -23,6 +23,7 @@ LIMITS = {
     "broadcastRows": 100_000,
     "broadcastModelBytes": 64 * 2**20,
     "wholeStateBytes": 16 * 2**20,
+    "stateBucketBytes": 16 * 2**20,
 }
 
 

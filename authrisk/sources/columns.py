@@ -3,8 +3,8 @@
 Spark reads a column that a file lacks as nulls, unless the column has a default value. So each is given a *marker* as
 its default: a random value from the far end of its type, drawn anew in every process. Rows that show a marker come from
 a file without that column. This works in tasks on any file system, and complete files are skipped by their statistics.
-A binary column cannot take a default in the vectorised reader, which then fails on the file by itself. A boolean one has
-no value to spare, so it is counted under either default, and the counts differ only in a file that lacks it.
+A binary column cannot take a default in the vectorised reader, which then fails on the file by itself. A boolean one
+has no value to spare, so it is counted under either default, and the counts differ only in a file that lacks it.
 """
 
 import secrets

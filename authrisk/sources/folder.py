@@ -36,6 +36,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries if entry.isFile())
         return [name for name in names if not name.startswith((".", "_"))]
 
+    def folder_names(self) -> list[str]:
+        """The subfolders directly in the folder, except those that Spark treats as hidden."""
+        entries = self._files.listStatus(self._hadoop_path(self.path))
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return [name for name in names if not name.startswith((".", "_"))]
+
     def make(self, name: str = "") -> str:
         """Create the folder, or its subfolder `name`, if need be, and return the path."""
         self._files.mkdirs(self._child(name))

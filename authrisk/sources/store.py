@@ -4,6 +4,9 @@ A run writes new part folders under `<root>/<table>/` and then adds one small fi
 the parts of every table and how far each log has been applied. Readers go by the last commit, so they never see
 half a run, and a run that stops early leaves only unlisted folders. Nothing is overwritten or removed, so earlier
 versions stay readable. Parts without rows are not listed. One job writes to a store at a time.
+
+A large table of state is laid out in buckets by the hash of its key, with a subfolder for each in every part. A run
+then lists, reads and rewrites only the buckets of the keys that it has.
 """
 
 import json
@@ -13,26 +16,48 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from itertools import chain, zip_longest
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from authrisk.runtime import empty_table, in_background, union_all
 from authrisk.sources.folder import Folder
 
-# An upsert writes only the changed rows until a table has this many parts; then it writes the table whole.
+# An upsert writes only the changed rows until a table, or one bucket, has this many parts; then it writes that whole.
 MOST_UPSERT_PARTS = 16
 
+BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class Table:
-    """The parts of a table, oldest first. With a `key`, a part replaces all earlier rows of the keys that it has."""
+    """The parts of a table, oldest first. With a `key`, a part replaces all earlier rows of the keys that it has.
+
+    If the table is laid out in `buckets`, that lists for each of them the parts that hold rows of it.
+    """
 
     schema: dict
     parts: list[str]
     key: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
+    buckets: list[list[str]] = field(default_factory=list)
+
+    def histories(self) -> list[list[str]]:
+        """The parts of each bucket. A table without any counts as one."""
+        return self.buckets or [self.parts]
+
+    def with_histories(self, histories: list[list[str]]) -> "Table":
+        """The table with other `histories`. A part's name begins with its version."""
+        if len(histories) == 1:
+            return replace(self, parts=histories[0], buckets=[])
+        return replace(self, parts=sorted(set(chain(*histories))), buckets=histories)
+
+    def bucket(self) -> Column:
+        """The bucket of a row that has the table's key."""
+        key = StructType.fromJson(self.schema)[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), len(self.buckets)).alias(BUCKET)
 
 
 @dataclass(frozen=True)
@@ -54,27 +79,41 @@ class Snapshot:
         """The rows of a table, or None if no commit has written it yet."""
         return self.read(name) if name in self.tables else None
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
+    def read(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its `buckets`."""
         if name not in self.tables:
             raise LookupError(f"{self.root} has no table {name!r} at version {self.version}")
         table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        if not table.parts:
+        schema, histories = StructType.fromJson(table.schema), table.histories()
+
+        def paths(bucket: int) -> list[str]:
+            subfolder = f"/{BUCKET}={bucket}" if table.buckets else ""
+            return [f"{self.root}/{name}/{part}{subfolder}" for part in histories[bucket]]
+
+        # The n-th layer has the n-th oldest part of every bucket.
+        by_age = zip_longest(*map(paths, range(len(histories)) if buckets is None else buckets))
+        if not (layers := [list(filter(None, layer)) for layer in by_age]):
             return empty_table(self.spark, schema)
         # Each part is the root of its own partition folders, if it has any.
         reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-        base, *later = (f"{self.root}/{name}/{part}" for part in table.parts)
+        base, *later = layers
         if not (table.key and later):
-            return reader.parquet(base, *later)
+            return reader.parquet(*chain(*layers))
 
-        changes = union_all(reader.parquet(path).withColumn("_part", F.lit(age)) for age, path in enumerate(later))
+        changes = union_all(reader.parquet(*layer).withColumn("_part", F.lit(age)) for age, layer in enumerate(later))
+        unchanged = reader.parquet(*base).join(changes, table.key, "left_anti")
         if len(later) > 1:
             newest = F.max("_part").over(Window.partitionBy(*table.key))
             changes = changes.withColumn("_newest", newest).where("_part = _newest")
-        unchanged = reader.parquet(base).join(reader.parquet(*later), table.key, "left_anti")
         return changes.drop("_part", "_newest").unionByName(unchanged)
 
+    def buckets_of(self, name: str, keys: DataFrame) -> list[int] | None:
+        """The buckets of a table that `keys` fall into, or None if it is not laid out in any."""
+        table = self.tables.get(name)
+        if table is None or not table.buckets:
+            return None
+        return sorted(keys.dropna(subset=table.key[:1]).agg(F.collect_set(table.bucket())).first()[0])
+
 
 class Transaction:
     """The changes of one run. Writes proceed side by side; each returns a future of the rows as written.
@@ -90,47 +129,62 @@ class Transaction:
         self.tables = dict(before.tables)
         self.writes: list[Future[DataFrame]] = []
         self._pool = pool
-        self._empty_parts: set[str] = set()
+        self._filled_buckets: dict[str, set[int]] = {}
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Future[DataFrame]:
-        """Make `rows` the whole table."""
-        return self._write(name, rows, kept=[], key=[], partition_by=partition_by)
+        """Make `rows` the whole table. One that is laid out in buckets stays so."""
+        if name in self.tables and self.tables[name].buckets:
+            return self.lay_out(name, rows, self.tables[name].key, len(self.tables[name].buckets))
+        return self._write(name, rows, kept=[[]], key=[], partition_by=partition_by)
+
+    def lay_out(self, name: str, rows: DataFrame, key: Sequence[str], buckets: int) -> Future[DataFrame]:
+        """Make `rows` the whole table, in so many `buckets` by the first column of its `key`."""
+        return self._write(name, rows, kept=[[]] * buckets, key=key)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Future[DataFrame]:
         """Add `rows` to the table. Readers that filter on the columns `partition_by` open only the files they need."""
-        return self._write(name, rows, kept=self._parts(name), key=[], partition_by=partition_by)
+        return self._write(name, rows, kept=self._histories(name), key=[], partition_by=partition_by)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows of every `key` that occurs in `rows`, and keep the others. Keys are never null."""
-        kept = self._parts(name)
-        if len(kept) >= MOST_UPSERT_PARTS:
-            rows, kept = rows.unionByName(self.before.read(name).join(rows, list(key), "left_anti")), []
-        self._write(name, rows, kept, list(key))
+        kept = self._histories(name)
+        if crowded := [bucket for bucket, parts in enumerate(kept) if len(parts) >= MOST_UPSERT_PARTS]:
+            rows = rows.unionByName(self.before.read(name, crowded).join(rows, list(key), "left_anti"))
+        self._write(name, rows, [parts if len(parts) < MOST_UPSERT_PARTS else [] for parts in kept], key)
 
     def listing(self) -> dict[str, Table]:
         """The tables as the commit will list them, once all writes have ended."""
+
+        def with_rows(bucket: int, parts: list[str]) -> list[str]:
+            return [part for part in parts if bucket in self._filled_buckets.get(part, {bucket})]
+
         return {
-            name: replace(table, parts=[part for part in table.parts if part not in self._empty_parts])
+            name: table.with_histories([with_rows(*history) for history in enumerate(table.histories())])
             for name, table in self.tables.items()
         }
 
-    def _parts(self, name: str) -> list[str]:
-        return self.tables[name].parts if name in self.tables else []
+    def _histories(self, name: str) -> list[list[str]]:
+        return self.tables[name].histories() if name in self.tables else [[]]
 
     def _write(
-        self, name: str, rows: DataFrame, kept: list[str], key: list[str], partition_by: Sequence[str] = ()
+        self, name: str, rows: DataFrame, kept: list[list[str]], key: Sequence[str], partition_by: Sequence[str] = ()
     ) -> Future[DataFrame]:
         part = f"{self.before.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.before.root}/{name}/{part}"
-        self.tables[name] = Table(rows.schema.jsonValue(), [*kept, part], key, list(partition_by))
+        spark, path = rows.sparkSession, f"{self.before.root}/{name}/{part}"
+        table = Table(rows.schema.jsonValue(), [], list(key), list(partition_by))
+        self.tables[name] = table = table.with_histories([[*parts, part] for parts in kept])
 
         def write() -> DataFrame:
-            rows.write.parquet(path, partitionBy=list(partition_by) or None)
-            if not Folder(rows.sparkSession, path).has_rows():
-                self._empty_parts.add(part)
-            return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-        self.writes.append(in_background(self._pool, rows.sparkSession, write))
+            if table.buckets:
+                rows.select("*", table.bucket()).repartition(BUCKET).write.parquet(path, partitionBy=BUCKET)
+                filled = {int(folder.removeprefix(f"{BUCKET}=")) for folder in Folder(spark, path).folder_names()}
+            else:
+                rows.write.parquet(path, partitionBy=list(partition_by) or None)
+                filled = {0} if Folder(spark, path).has_rows() else set()
+            self._filled_buckets[part] = filled
+            return spark.read.schema(rows.schema).parquet(path).drop(BUCKET)
+
+        self.writes.append(in_background(self._pool, spark, write))
         return self.writes[-1]
 
 
