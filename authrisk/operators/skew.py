@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authrisk.runtime import is_small, write_aside
+from authrisk.runtime import is_small, size_limit, write_aside
 
 _MOST_SALTED_KEYS = 4096
 _ROWS_PER_SALT = 128
-_BITMAP_WORD_BITS = 18
+_KEYS_PER_FILTER_WORD = 4
+_LEAST_FILTER_WORDS = 2**18
 
 
 def salted_join(
@@ -51,14 +52,24 @@ def salted_join(
 
 
 def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose `key` is in `wanted`, and a few others, without a shuffle. An exact join can then be small.
+    """The `rows` whose `key` is in `wanted`, and a few others, without a shuffle. An exact join can then be small."""
+    return sift(rows, wanted, key)[0]
 
-    What is broadcast is a bitmap of at most 2^18 words of 64 bits. If more keys are wanted, more others pass.
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, without a shuffle, into those whose `key` may be in `wanted` and those whose key surely is not.
+
+    What is broadcast is a Bloom filter with three bits of one 64-bit word for each key. It has a word for every four
+    rows of `wanted`, which lets about 1% of the others through, but never more words than the limit `filterWords`.
     """
-    word, bit = f"xxhash64({key}) >>> {64 - _BITMAP_WORD_BITS}", f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    needed = 0 if is_small(wanted) else wanted.count() // _KEYS_PER_FILTER_WORD
+    words = min(max(needed, _LEAST_FILTER_WORDS), size_limit(rows.sparkSession, "filterWords"))
+    word = f"(xxhash64({key}) >>> 18) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int((xxhash64({key}) >>> {shift}) & 63))" for shift in (0, 6, 12))
     keys = wanted.select(F.col(key).cast(rows.schema[key].dataType.simpleString()))
-    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"({word}) = _word AND (_bits & {bit}) <> 0"), "left_semi")
+    bitmap = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    passes = F.expr(f"{word} = _word AND (~_bits & ({bits})) = 0")
+    return rows.join(bitmap, passes, "left_semi"), rows.join(bitmap, passes, "left_anti")
 
 
 def with_offsets(rows: DataFrame, value: Column, group: Sequence[str], block: str, order: Sequence[str]) -> DataFrame:

@@ -22,6 +22,7 @@ LIMITS = {
     "smallInputBytes": 8 * 2**20,
     "broadcastRows": 100_000,
     "broadcastModelBytes": 64 * 2**20,
+    "filterWords": 2**22,
     "wholeStateBytes": 16 * 2**20,
     "stateBucketBytes": 16 * 2**20,
 }
