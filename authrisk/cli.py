@@ -10,12 +10,12 @@ from itertools import cycle
 from pyspark.sql import SparkSession
 
 from authrisk.operators.configs import settings_from_config
-from authrisk.plans import engine, guards, ingest, models, profiles, reports, scoring
+from authrisk.plans import engine, guards, ingest, models, profiles, reports, scoring, upkeep
 from authrisk.queries.index import all_queries
 from authrisk.settings import Bucket, Settings, Thresholds
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
-from authrisk.streaming import alerts, logins, retraining, service, sessions, signed
+from authrisk.streaming import alerts, logins, merging, retraining, service, sessions, signed
 from authrisk.streaming.runner import backfill, drain, running
 
 JOBS = {
@@ -55,6 +55,9 @@ JOBS = {
         reports.daily_decision_report,
         reports.policy_replay,
         reports.correlate_incidents,
+        reports.trace_confirmed_attacks,
+        upkeep.rescore_out_of_order,
+        upkeep.retire_idle_state,
     )
 }
 
@@ -74,6 +77,8 @@ STREAMS = {
         retraining.retrain_and_promote,
         service.run_engine,
         service.serve,
+        merging.merge_logs,
+        merging.run_merged_engine,
     )
 }
 
@@ -132,7 +137,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _job_arguments(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store, Settings]:
-    inputs = Inputs(spark, args.input, args.models, args.landing, args.requests, args.batch_bytes)
+    inputs = Inputs(spark, args.input, args.models, args.landing, args.requests, args.batch_bytes, args.service)
     settings = args.settings
     if args.config is not None:
         settings = settings_from_config(inputs.read("engine_configs"), args.config, settings)
@@ -152,6 +157,7 @@ def _job_options() -> argparse.ArgumentParser:
     option("--output", required=True, help="this job's store; a later run carries on from it")
     option("--models", help="folder of model files, in place of the model_files table")
     option("--requests", help="Parquet table of the users to export: user_id, and optionally request_seq")
+    option("--service", help="store of the job or stream whose out-of-order rows are to be rescored")
     option("--config", help="take model, thresholds and decay from this row of engine_configs")
     option("--model-id", help="one model for all logins, in place of the model_loads history; '' for none")
     option("--mfa", type=float, default=usual.thresholds.mfa, help="score from which a second factor is needed")
@@ -169,6 +175,9 @@ def _job_options() -> argparse.ArgumentParser:
     option("--least-logins", type=int, default=usual.least_logins, help="logins to gather before measuring drift")
     option("--least-verdicts", type=int, default=usual.least_verdicts, help="verdicts of each kind to judge a model by")
     option("--incident-gap-seconds", type=int, default=usual.incident_gap_seconds, help="pause that ends an incident")
+    option("--retire-at", type=int, help="epoch second from which idleness is measured; by default now")
+    option("--profile-idle-seconds", type=int, default=usual.profile_idle_seconds, help="until a profile is archived")
+    option("--session-idle-seconds", type=int, default=usual.session_idle_seconds, help="until a session is archived")
     return parser
 
 
@@ -186,7 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = _job_options()
     stream.add_argument("--landing", required=True, help="folder with a <table>/ for each log, where files arrive")
     stream.add_argument("--backfill", nargs="+", metavar="LOG", help="first play these logs from the input folder")
-    stream.add_argument("--batch-bytes", type=int, help="take a backlog of one log in batches of about this size")
+    stream.add_argument("--batch-bytes", type=int, help="take a backlog in batches of about this size of each log")
+    stream.add_argument("--hold-back", action="store_true", help="wait for the slowest log; all must send heartbeats")
     stream.add_argument("--state-partitions", type=int, help="parts of Spark's state store, fixed at the first start")
     stream.add_argument("--trigger-seconds", type=float, default=10, help="least time between batches")
     stream.add_argument("--until-idle", action="store_true", help="process what has arrived, then stop")

@@ -1,4 +1,8 @@
-"""The whole engine over interleaved logs. Between runs, all logs must have been cut at the same `seq`."""
+"""The whole engine over interleaved logs.
+
+Between runs, all logs should be cut at the same `seq`. A row that comes after one which it had to precede, such as a
+restore after later logins, is quarantined as `out_of_order` rather than applied in the wrong place.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,13 +66,14 @@ def replay_engine_decisions(inputs: Inputs, store: Store, settings: Settings) ->
     catch_up(step, TRAFFIC, inputs, store, settings, optional=UPKEEP)
 
 
-def replay_engine_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
-    """Bring `user_profiles` and `session_states` through all new logins, actions, restores and decay ticks."""
+def advance_profiles(new: Increment) -> None:
+    """Move `user_profiles` and `session_states` past all new rows, without deciding any login."""
+    logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
+    profiles = new.state("user_profiles", active=None)
+    actions = last_new_actions(new)
+    profiles.save(replay_profiles(logins, actions, profiles.rows, restores, new.logs["decay_ticks"], new.settings))
 
-    def step(new: Increment) -> None:
-        logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
-        profiles = new.state("user_profiles", active=None)
-        actions = last_new_actions(new)
-        profiles.save(replay_profiles(logins, actions, profiles.rows, restores, new.logs["decay_ticks"], settings))
 
-    catch_up(step, TRAFFIC, inputs, store, settings, optional=UPKEEP)
+def replay_engine_profiles(inputs: Inputs, store: Store, settings: Settings) -> None:
+    """Bring `user_profiles` and `session_states` through all new logins, actions, restores and decay ticks."""
+    catch_up(advance_profiles, TRAFFIC, inputs, store, settings, optional=UPKEEP)

@@ -8,17 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authrisk.operators.call_order import OUT_OF_ORDER
 from authrisk.operators.conform import CHECKS
 from authrisk.runtime import empty_table, input_bytes, size_limit, union_all
-from authrisk.schemas import STATE_KEYS, TABLES
+from authrisk.schemas import MUST_PRECEDE, STATE_KEYS, TABLES
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
 
-OUT_OF_ORDER = "out_of_order"
-
 _LEAST_BUCKETS, _MOST_BUCKETS = 4, 4096
 
 
@@ -94,24 +93,35 @@ class Increment:
 Step = Callable[[Increment], object]
 
 
-def advance(step: Step, logs: Mapping[str, DataFrame], inputs: Inputs, run: Transaction, settings: Settings) -> None:
-    """Run `step` on the rows of `logs` beyond the last `seq` that the store has applied from each.
+def advance(
+    step: Step,
+    logs: Mapping[str, DataFrame],
+    inputs: Inputs,
+    run: Transaction,
+    settings: Settings,
+    must_precede: Mapping[str, Sequence[str]] = MUST_PRECEDE,
+) -> None:
+    """Run `step` on the rows of `logs` that can still take their place in the order.
 
-    A row at or below that mark cannot be applied, since later rows have been decided without it. The store's table
-    `<log>_seen` tells the two kinds apart. A row that it has is a redelivery, or part of a repeated run or batch, and
-    is ignored. Any other goes to `<log>_quarantine` as `out_of_order`, once.
+    Those lie beyond the last `seq` that the store has applied, both of their own log and of the logs that they
+    `must_precede`. Any other row would undo or miss the effect of later ones. The store's table `<log>_seen` tells two
+    kinds of those apart. A row that it has is a redelivery, or part of a repeated run or batch, and is ignored. Any
+    other goes to `<log>_quarantine` as `out_of_order`, once.
     """
-    marks = {name: run.marks.get(name) for name in logs}
-    run.marks |= marks
+    applied = {name: run.marks.get(name) for name in logs}
+    floors = {name: furthest(*map(applied.get, (name, *must_precede.get(name, ())))) for name in logs}
+    reached = dict(applied)
     for name, (first, last) in _seq_ranges(logs).items():
-        run.marks[name] = last if marks[name] is None else max(last, marks[name])
+        if floors[name] is None or last > floors[name]:
+            reached[name] = last
         if name in TABLES:
-            run.append(f"{name}_seen", after(logs[name], marks[name]).select("seq"))
-            if marks[name] is not None and first <= marks[name]:
-                _quarantine_unseen(run, name, logs[name], first, marks[name])
-    if run.marks != run.before.marks:
-        logger.info("advancing %s from %s to %s", run.before.root, run.before.marks, run.marks)
-        step(Increment(run, {name: after(log, marks[name]) for name, log in logs.items()}, inputs, settings))
+            run.append(f"{name}_seen", after(logs[name], floors[name]).select("seq"))
+            if floors[name] is not None and first <= floors[name]:
+                _quarantine_unseen(run, name, logs[name], first, floors[name])
+    run.marks |= reached
+    if not reached.items() <= run.before.marks.items():
+        logger.info("advancing %s from %s to %s", run.before.root, applied, reached)
+        step(Increment(run, {name: after(log, floors[name]) for name, log in logs.items()}, inputs, settings))
 
 
 def _seq_ranges(logs: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
@@ -123,8 +133,9 @@ def _seq_ranges(logs: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
 
 def _quarantine_unseen(run: Transaction, name: str, log: DataFrame, first: int, mark: int) -> None:
     behind = F.col("seq").between(first, mark)
-    seen = run.before.read(f"{name}_seen").where(behind)
-    unseen = log.where(behind).dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
+    unseen = log.where(behind).dropDuplicates(["seq"])
+    if (seen := run.before.get(f"{name}_seen")) is not None:
+        unseen = unseen.join(seen.where(behind), "seq", "left_anti")
     if name in CHECKS:
         unseen = CHECKS[name].enrich(unseen)
     refused = run.append(f"{name}_quarantine", unseen.withColumn("status", F.lit(OUT_OF_ORDER))).result()
@@ -153,6 +164,11 @@ def after(log: DataFrame, mark: int | None) -> DataFrame:
     return log if mark is None else log.where(F.col("seq") > mark)
 
 
+def furthest(*marks: int | None) -> int | None:
+    """The greatest of some marks, or None if there is none yet."""
+    return max((mark for mark in marks if mark is not None), default=None)
+
+
 def touched(state: DataFrame | None, log: DataFrame, key: str) -> DataFrame | None:
     """At least the rows of a state table whose `key` occurs in `log`.
 

@@ -5,7 +5,8 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authrisk.analytics import decisions, incidents, policies
+from authrisk.analytics import breaches, decisions, incidents, policies
+from authrisk.analytics.verdicts import attach_verdicts
 from authrisk.functions.clock import utc_day
 from authrisk.operators.configs import check_configs
 from authrisk.operators.logins import score_logins
@@ -58,6 +59,17 @@ def correlate_incidents(inputs: Inputs, store: Store, settings: Settings) -> Non
         run.replace("incidents", incidents.summarise_incidents(assigned.result()))
 
 
+def trace_confirmed_attacks(inputs: Inputs, store: Store, settings: Settings) -> None:
+    """Replace `hostile_indicators` with attackers' devices and addresses, and `traced_logins` with what they did."""
+    scored_logins = score_logins(inputs.logins, settings, login_model(inputs, settings)).select(*LOGIN_DECISION)
+    labelled = write_aside(attach_verdicts(scored_logins, inputs.read("login_labels")))
+    with store.transaction() as run:
+        hostile = run.replace("hostile_indicators", breaches.hostile_indicators(labelled)).result()
+        suspects = write_aside(breaches.suspect_logins(labelled, hostile))
+        scored_events = score_session_events(inputs.events, settings)
+        run.replace("traced_logins", breaches.login_impact(suspects, labelled, scored_events))
+
+
 def policy_replay(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Write what each configuration would decide to `policy_outcomes`, and the unsound to `rejected_configs`."""
     configs = inputs.read("engine_configs")

@@ -120,13 +120,18 @@ def update_session_states(inputs: Inputs, store: Store, settings: Settings) -> N
     catch_up(step, ["session_events"], inputs, store, settings)
 
 
+def remember_actions(new: Increment, events: DataFrame) -> None:
+    """Move `stored_actions` past the accepted new `events`."""
+    events = events.select(*schemas.SESSION_EVENTS.names)
+    # The first run takes idle sessions too, as they may have been stored with more actions than are kept.
+    stored = new.state("stored_actions", events if "stored_actions" in new.run.before.tables else None)
+    stored.save(session_ops.recent_events(events.unionByName(stored.rows)).select(*events.columns))
+
+
 def resume_recent_events(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Merge the actions since the last run into `stored_actions`, which keeps the last 16 of every session."""
 
     def step(new: Increment) -> None:
-        events = new.admit("session_events").select(*schemas.SESSION_EVENTS.names)
-        # The first run takes idle sessions too, as they may have been stored with more actions than are kept.
-        stored = new.state("stored_actions", events if "stored_actions" in new.run.before.tables else None)
-        stored.save(session_ops.recent_events(events.unionByName(stored.rows)).select(*events.columns))
+        remember_actions(new, new.admit("session_events"))
 
     catch_up(step, ["session_events"], inputs, store, settings)

@@ -7,7 +7,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authrisk.queries import ingestion, logins, models, profiles, reports, sessions, streams, threats
+from authrisk.queries import ingestion, logins, models, profiles, reports, sessions, streams, threats, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions of the query modules that take `(spark, data_dir)`."""
     return {
         name: function
-        for module in (ingestion, logins, sessions, profiles, models, threats, reports, streams)
+        for module in (ingestion, logins, sessions, profiles, models, threats, reports, streams, upkeep)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")

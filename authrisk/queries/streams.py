@@ -12,12 +12,12 @@ from authrisk.queries.logins import HISTORY_COLUMNS
 from authrisk.queries.profiles import readable_profiles
 from authrisk.queries.sessions import DECIDED_ACTION
 from authrisk.queries.trial import run_stream
-from authrisk.runtime import work_folder
+from authrisk.runtime import union_all, work_folder
 from authrisk.schemas import DECISION_COLUMNS
 from authrisk.settings import NO_MODEL, Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
-from authrisk.streaming import alerts, logins, retraining, service, sessions, signed
+from authrisk.streaming import alerts, logins, merging, retraining, service, sessions, signed
 from authrisk.streaming.runner import running
 
 
@@ -29,8 +29,8 @@ def stream_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins decided as they arrive, while load requests swap the model underneath."""
-    decisions = run_stream(logins.swap_models, spark, data_dir, ["logins", "model_loads"]).read("login_decisions")
-    return decisions.select("seq", "user_id", "model_id", *DECISION_COLUMNS)
+    tables = run_stream(logins.swap_models, spark, data_dir, ["logins", "model_loads"], hold_back=True)
+    return tables.read("login_decisions").select("seq", "user_id", "model_id", *DECISION_COLUMNS)
 
 
 def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every user's decayed risk."""
-    tables = run_stream(sessions.track_user_risk, spark, data_dir, ["session_events", "decay_ticks"])
+    tables = run_stream(sessions.track_user_risk, spark, data_dir, ["session_events", "decay_ticks"], hold_back=True)
     return sessions.live_user_risk(tables, Settings().decay_rate)
 
 
@@ -81,7 +81,15 @@ def stream_takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_engine_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All decisions of the live service, which takes model loads, profile restores and ticks while it runs."""
-    return run_stream(service.run_engine, spark, data_dir, service.LOGS).read("decisions").drop("timestamp_unix")
+    tables = run_stream(service.run_engine, spark, data_dir, service.LOGS, hold_back=True)
+    return tables.read("decisions").drop("timestamp_unix")
+
+
+def stream_merge_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered row of five logs that land with different delays: its call number, or why it has none."""
+    tables = run_stream(merging.merge_logs, spark, data_dir, ["log_deliveries"])
+    calls = union_all(map(tables.read, merging.CALL_TABLES))
+    return calls.select("log_name", "seq", "landed_batch", "status", "released_batch", "call_no")
 
 
 def stream_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,8 @@ def blocked_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocked logins and the findings of four detectors, merged into one incident per user until an hour is quiet."""
     return run_job(reports.correlate_incidents, Inputs(spark, data_dir)).read("incidents")
+
+
+def trace_confirmed_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed attacks and the unreviewed logins from their devices and addresses, with what each got away with."""
+    return run_job(reports.trace_confirmed_attacks, Inputs(spark, data_dir)).read("traced_logins")

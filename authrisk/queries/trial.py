@@ -23,14 +23,16 @@ def run_job(
     return store.snapshot()
 
 
-def run_stream(job: StreamJob, spark: SparkSession, data_dir: str, logs: Sequence[str]) -> Snapshot:
-    """The tables of a stream job after the stored `logs` have been played to it in several batches."""
+def run_stream(
+    job: StreamJob, spark: SparkSession, data_dir: str, logs: Sequence[str], batches: int = 3, hold_back: bool = False
+) -> Snapshot:
+    """The tables of a stream job after the stored `logs` have been played to it in so many `batches`."""
     folder = work_folder(spark)
     inputs, store = Inputs(spark, data_dir, landing=f"{folder}/landing"), Store(spark, f"{folder}/store")
     # Every state partition costs files in every batch, and this stream's whole input is known in advance.
     needed = 1 + sum(input_bytes(inputs.read(log)) for log in logs) // _BYTES_PER_STATE_PARTITION
     partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    backfill(job, logs, inputs, store, Settings(state_partitions=partitions))
+    backfill(job, logs, inputs, store, Settings(state_partitions=partitions, hold_back=hold_back), batches)
     return store.snapshot()
 
 

@@ -86,6 +86,7 @@ TABLES = {
     "decay_ticks": _table(seq=LongType(), ticked_at=TimestampType()),
     "model_files": _table(model_id=StringType(), file_bytes=BinaryType()),
     "model_loads": _table(seq=LongType(), model_id=StringType(), requested_at=TimestampType()),
+    "log_deliveries": _table(seq=LongType(), log_name=StringType(), batch_no=IntegerType()),
     "login_labels": _table(
         label_id=LongType(), login_seq=LongType(), is_attack=BooleanType(), reviewed_at=TimestampType()
     ),
@@ -94,6 +95,20 @@ TABLES = {
 # The tables whose rows share one count of `seq`.
 LOGS = ("logins", "session_events", "signed_records", "profile_restores", "model_loads", "decay_ticks")
 
+# For each log, the others whose later rows must not be applied before one of its own. A restore wipes out logins and
+# risk, a tick fades the risk that was set before it, and a load serves the logins that follow it.
+MUST_PRECEDE = {
+    "logins": ("profile_restores",),
+    "session_events": ("profile_restores", "decay_ticks"),
+    "profile_restores": ("logins", "session_events", "decay_ticks"),
+    "decay_ticks": ("session_events", "profile_restores"),
+    "model_loads": ("logins",),
+}
+
+# A file that lands for a stream may have this boolean column. A row in which it is true is no row of the log, and only
+# says that the shipper has sent everything up to its `seq`.
+HEARTBEAT = "heartbeat"
+
 # The column by which each table of stored state is looked up.
 STATE_KEYS = {
     "user_profiles": "user_id",

@@ -59,6 +59,11 @@ class Settings:
         least_verdicts: How many verdicts of attack, and of genuine, it takes to decide between two models.
         incident_gap_seconds: The pause in a user's alerts after which a new incident starts.
         state_partitions: How many parts a stream's state has, for good; by default one per shuffle partition.
+        hold_back: Whether a stream of several logs waits for the slowest, so that all take effect in their common
+            order however they land. Every shipper must then send heartbeats while it has no rows.
+        retire_at: The epoch second from which idleness is measured when state is archived; by default now.
+        profile_idle_seconds: How long a profile may be idle before it is archived.
+        session_idle_seconds: The same for a session.
     """
 
     thresholds: Thresholds = Thresholds()
@@ -76,6 +81,10 @@ class Settings:
     least_verdicts: int = 5
     incident_gap_seconds: int = 3600
     state_partitions: int | None = None
+    hold_back: bool = False
+    retire_at: int | None = None
+    profile_idle_seconds: int = 21 * 86400
+    session_idle_seconds: int = 7 * 86400
 
     def __post_init__(self) -> None:
         check_decay_rate(self.decay_rate)
@@ -83,6 +92,8 @@ class Settings:
             raise ValueError(f"the tick interval must be positive, got {self.tick_seconds}")
         if min(self.least_logins, self.least_verdicts) < 1:
             raise ValueError("a check of the model needs at least one login, and one verdict of each kind")
+        if min(self.profile_idle_seconds, self.session_idle_seconds) < 0:
+            raise ValueError("the time for which state may be idle must not be negative")
         if self.seed < 0:
             raise ValueError(f"the seed must not be negative, got {self.seed}")
         try:

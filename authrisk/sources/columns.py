@@ -48,12 +48,15 @@ def require_columns(spark: SparkSession, path: str, schema: StructType, files: C
         raise ValueError(complaint.text)
 
 
-def stream_with_columns(reader: DataStreamReader, path: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files under `path`, which fails on reaching one that lacks a column of `schema`."""
+def stream_with_columns(reader: DataStreamReader, path: str, schema: StructType, *optional: StructField) -> DataFrame:
+    """A stream of the Parquet files under `path`, which fails on reaching one that lacks a column of `schema`.
+
+    The `optional` columns follow those, and are null where a file lacks them.
+    """
     marked = _with_markers(schema)
     failure = F.when(_shows_marker(*marked), F.raise_error(_complaint(marked))).otherwise(False)
-    rows = reader.schema(marked).parquet(path).where(~failure)
-    return rows.select(*(F.col(name).alias(name, metadata={"checked": True}) for name in schema.names))
+    rows = reader.schema(StructType([*marked, *optional])).parquet(path).where(~failure)
+    return rows.select(*(F.col(name).alias(name, metadata={"checked": True}) for name in rows.columns))
 
 
 def _with_markers(schema: StructType) -> StructType:

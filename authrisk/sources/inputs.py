@@ -1,16 +1,21 @@
 """The input tables of a job, read with their declared schemas."""
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, StructField
 
 from authrisk.forest.schedule import ModelSchedule
 from authrisk.forest.scoring import FixedModel, Forests
 from authrisk.operators.conform import EVENT_CHECK, LOGIN_CHECK
 from authrisk.runtime import empty_table, is_small
-from authrisk.schemas import EXPORT_REQUESTS, TABLES
+from authrisk.schemas import EXPORT_REQUESTS, HEARTBEAT, TABLES
 from authrisk.sources.columns import require_columns, stream_with_columns
 from authrisk.sources.folder import Folder
 from authrisk.sources.model_folder import read_model_folder
@@ -28,9 +33,10 @@ class Inputs:
         models: A folder of model files, to use in place of the `model_files` table.
         landing: For streams: holds a folder `<table>/` for each log, into which Parquet files arrive in `seq` order.
         requests: For exports: a Parquet table of the users wanted, with `user_id` and optionally `request_seq`.
-        batch_bytes: For streams of one log: work off a backlog in batches of about this size, oldest file first.
+        batch_bytes: For streams: work off a backlog in batches of about this size of each log, oldest file first.
             Any two files may then be parted, so each must follow the one written before it in `seq`. Rows that do not
             are quarantined as `out_of_order`. By default a batch takes all that has arrived.
+        service: For rescoring: the store of the job or stream that quarantined rows as `out_of_order`.
     """
 
     spark: SparkSession
@@ -39,6 +45,7 @@ class Inputs:
     landing: str | None = None
     requests: str | None = None
     batch_bytes: int | None = None
+    service: str | None = None
 
     def read(self, table: str) -> DataFrame:
         """A table, after making sure that every file has every declared column. Spark would read it as nulls."""
@@ -75,13 +82,29 @@ class Inputs:
 
     def stream(self, table: str) -> DataFrame:
         """A log as a stream of the files that arrive in its landing folder. A file that lacks a column stops it."""
-        if self.landing is None:
-            raise ValueError("a stream needs a landing folder")
-        path = Folder(self.spark, self.landing).make(table)
+        return self.arrivals(table).where(~F.col(HEARTBEAT)).drop(HEARTBEAT)
+
+    def arrivals(self, table: str) -> DataFrame:
+        """`stream` with the shipper's heartbeats among the rows, told apart by the column `heartbeat`."""
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         if self.batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        return stream_with_columns(reader, path, TABLES[table])
+        optional = StructField(HEARTBEAT, BooleanType())
+        rows = stream_with_columns(reader, self._landing_folder(table), TABLES[table], optional)
+        return rows.fillna(False, [HEARTBEAT])
+
+    def has_landed(self, table: str, beyond: int | None) -> bool:
+        """Whether a log's landing folder holds a `seq` above `beyond`. Older files are passed over by their footers."""
+        reader = self.spark.read.schema("seq long").option("recursiveFileLookup", True)
+        landed = reader.option("ignoreMissingFiles", True).parquet(self._landing_folder(table))
+        return not (landed if beyond is None else landed.where(F.col("seq") > beyond)).isEmpty()
+
+    def send_heartbeat(self, table: str, seq: int) -> None:
+        """Tell the streams of a log that every row up to `seq` has landed, so that they need not wait for it."""
+        schema = to_arrow_schema(TABLES[table]).append(pa.field(HEARTBEAT, pa.bool_()))
+        pq.write_table(pa.Table.from_pylist([{"seq": seq, HEARTBEAT: True}], schema), file := pa.BufferOutputStream())
+        name = f"heartbeat-{uuid.uuid4().hex}.parquet"
+        Folder(self.spark, self._landing_folder(table)).add(name, file.getvalue().to_pybytes())
 
     @cached_property
     def logins(self) -> DataFrame:
@@ -108,6 +131,11 @@ class Inputs:
         """One model for all logins. An unknown or invalid one means no model."""
         return Forests(self.read("model_files").where(F.col("model_id") == model_id)).fixed(model_id)
 
+    def _landing_folder(self, table: str) -> str:
+        if self.landing is None:
+            raise ValueError("a stream needs a landing folder")
+        return Folder(self.spark, self.landing).make(table)
+
     def _read_files(self, table: str, checked: Column | str = "true") -> DataFrame:
         require_columns(self.spark, self._path(table), TABLES[table], checked)
         return self.spark.read.schema(TABLES[table]).parquet(self._path(table))

@@ -21,7 +21,8 @@ def score_logins(inputs: Inputs, store: Store, settings: Settings) -> list[Strea
 def swap_models(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Append logins to `login_decisions` while taking up load requests; failed ones go to `failed_model_loads`.
 
-    A request must not arrive after a login with a greater `seq`. Profiles start empty and outlive every swap.
+    Profiles start empty and outlive every swap. Requests may run ahead of the logins. With `hold_back`, logins may run
+    ahead too, and wait. Without it, a request that arrives after a login with a greater `seq` is quarantined.
     """
 
     def step(new: Increment) -> None:

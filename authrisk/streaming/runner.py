@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authrisk.plans.increments import Step, advance, after
+from authrisk.plans.increments import Step, advance
 from authrisk.runtime import cached, empty_table, in_background, union_all
-from authrisk.schemas import TABLES
+from authrisk.schemas import MUST_PRECEDE
 from authrisk.settings import Settings
 from authrisk.sources.folder import Folder
 from authrisk.sources.inputs import Inputs
-from authrisk.sources.store import Store
+from authrisk.sources.store import Store, Transaction
+from authrisk.streaming.frontier import FRONTIER, release, without_heartbeats
 
 
 @dataclass(frozen=True)
@@ -58,39 +59,64 @@ def _in_own_session(rows: DataFrame, changes: Mapping[str, str]) -> DataFrame:
 StreamJob = Callable[[Inputs, Store, Settings], list[Stream]]
 
 
-def follow(
-    step: Step,
-    streams: Mapping[str, DataFrame],
-    inputs: Inputs,
-    store: Store,
-    settings: Settings,
-    stateful: bool = False,
+def commit_batches(
+    apply: Callable[[Transaction, Mapping[str, DataFrame]], None], streams: Mapping[str, DataFrame], store: Store
 ) -> Stream:
-    """A query that applies `step` to every micro-batch of `streams`, each of which must arrive in `seq` order.
+    """A query that gives `apply` what each micro-batch has of every one of `streams`, and commits what it writes.
 
-    A batch is one commit of the store, progress included, so a batch that Spark repeats after a stop changes nothing.
-    Each batch is cached, so its files are read once, and `stateful` streams update their state once.
+    Each batch is cached, so its files are read once, and a stateful stream updates its state once.
     """
-    if inputs.batch_bytes is not None and len(streams.keys() & TABLES.keys()) > 1:
-        raise ValueError("batch_bytes would cut each log at another seq, so it suits only a stream of one log")
     columns = {name: stream.columns for name, stream in streams.items()}
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark hands over the batch in a throwaway copy of the session, in which adaptive execution may be off and no
         # generated code is cached. A union with an empty table brings it into the job's own session.
-        batch = empty_table(inputs.spark, batch.schema).union(batch)
+        batch = empty_table(store.spark, batch.schema).union(batch)
         with cached(batch), store.transaction() as run:
-            logs = {name: batch.where(f"_log = '{name}'").selectExpr(*own) for name, own in columns.items()}
-            advance(step, logs, inputs, run, settings)
+            apply(run, {name: batch.where(f"_log = '{name}'").selectExpr(*own) for name, own in columns.items()})
 
     merged = union_all(stream.withColumn("_log", F.lit(name)) for name, stream in streams.items())
-    stream = Stream("-".join(streams), merged, apply_batch, store)
-    return replace(stream, state_partitions=settings.state_partitions, output_mode="update") if stateful else stream
+    return Stream("-".join(streams), merged, apply_batch, store)
+
+
+def follow(step: Step, streams: Mapping[str, DataFrame], inputs: Inputs, store: Store, settings: Settings) -> Stream:
+    """A query that applies `step` to every micro-batch of some stateful `streams` that branch off one log.
+
+    A batch is one commit of the store, progress included, so a batch that Spark repeats after a stop changes nothing.
+    """
+    stream = commit_batches(lambda run, logs: advance(step, logs, inputs, run, settings), streams, store)
+    return replace(stream, state_partitions=settings.state_partitions, output_mode="update")
+
+
+def follow_logs(
+    step: Step,
+    logs: Sequence[str],
+    inputs: Inputs,
+    store: Store,
+    settings: Settings,
+    must_precede: Mapping[str, Sequence[str]] = MUST_PRECEDE,
+    **others: DataFrame,
+) -> Stream:
+    """As `follow`, for the landing folders of the named logs and any `others` streams, each in its own `seq` order.
+
+    Several logs are kept behind their common frontier. With `hold_back`, it waits for every log. With `batch_bytes`
+    alone, it waits for those that have files left to read. With neither, rows are taken as they land, and one that
+    comes after a row which it `must_precede` is quarantined.
+    """
+    in_step = len(logs) > 1 and (settings.hold_back or inputs.batch_bytes is not None)
+
+    def may_bring_more(log: str, delivered: int | None) -> bool:
+        return settings.hold_back or (inputs.batch_bytes is not None and inputs.has_landed(log, beyond=delivered))
 
+    def apply(run: Transaction, batch: Mapping[str, DataFrame]) -> None:
+        arrivals = {log: batch[log] for log in logs}
+        if in_step or FRONTIER in run.marks:
+            ready = release(run, arrivals, may_bring_more)
+        else:
+            ready = {log: without_heartbeats(rows) for log, rows in arrivals.items()}
+        advance(step, {**batch, **ready}, inputs, run, settings, must_precede)
 
-def follow_logs(step: Step, logs: Sequence[str], inputs: Inputs, store: Store, settings: Settings) -> Stream:
-    """`follow` the landing folders of the named logs."""
-    return follow(step, {name: inputs.stream(name) for name in logs}, inputs, store, settings)
+    return commit_batches(apply, {log: inputs.arrivals(log) for log in logs} | others, store)
 
 
 def drain(queries: Sequence[Stream]) -> None:
@@ -117,26 +143,32 @@ def backfill(
 ) -> None:
     """Run a stream job over stored logs, delivering them to its landing folder in consecutive ranges of `seq`.
 
-    The job is stopped after each delivery and resumed from its checkpoint, so it can go on live afterwards.
+    A list of deliveries is cut between its batches instead. The job is stopped after each range and resumed from its
+    checkpoint, so it can go on live afterwards. With `hold_back`, every range ends with a heartbeat of each log.
     """
     tables = {name: inputs.read(name) for name in logs}
+    order = F.col("batch_no" if "log_deliveries" in logs else "seq")
     shares = [batch / batches for batch in range(1, batches + 1)]
-    ends = union_all(table.select("seq") for table in tables.values()).agg(F.percentile_approx("seq", shares, 100))
-    ranges = list(pairwise([None, *(ends.first()[0] or [])[:-1], None]))
+    numbers = union_all(table.select(order) for table in tables.values())
+    cuts, last = numbers.agg(F.percentile_approx(order, shares, 100), F.max(order)).first()
+    ranges = list(pairwise([None, *(cuts or [])[:-1], last]))
     landing = Folder(inputs.spark, inputs.landing)
 
     def stage(name: str, start: int | None, end: int | None) -> str:
         draft = f"_staging/{uuid.uuid4().hex}"
-        rows = after(tables[name], start)
-        (rows if end is None else rows.where(F.col("seq") <= end)).write.parquet(f"{landing.path}/{draft}")
+        rows = tables[name] if start is None else tables[name].where(order > start)
+        rows.where(order <= F.lit(end)).write.parquet(f"{landing.path}/{draft}")
         return draft
 
     with ThreadPoolExecutor() as pool:
         deliveries = [
             {name: in_background(pool, inputs.spark, partial(stage, name, *span)) for name in logs} for span in ranges
         ]
-        queries = job(inputs, store, settings)
-        for number, delivery in enumerate(deliveries):
+        # The files of one range are in no order, so a batch must take them all.
+        queries = job(replace(inputs, batch_bytes=None), store, settings)
+        for number, (delivery, (_, end)) in enumerate(zip(deliveries, ranges)):
             for name, draft in delivery.items():
                 landing.publish(draft.result(), f"{name}/backfill-{number:05d}-{uuid.uuid4().hex}")
+                if settings.hold_back and len(logs) > 1 and end is not None:
+                    inputs.send_heartbeat(name, end)
             drain(queries)

@@ -1,7 +1,7 @@
 """The whole engine as an always-on service, which takes model loads, profile restores and decay ticks as it runs.
 
-All logs share one order, so a row must not arrive in a later batch than a row of another log with a greater `seq`. If
-it does, it takes effect only from that batch on.
+All logs share one order. With `hold_back`, the service waits for the slowest log, so delays change nothing. Without it,
+a row that lands after one which it had to precede, such as a restore after later logins, is quarantined.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +16,23 @@ from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
 from authrisk.streaming.models import LiveModels
-from authrisk.streaming.runner import Stream, follow, follow_logs
+from authrisk.streaming.runner import Stream, follow_logs
 
 LOGS = (*engine.LOGS, "model_loads")
 
 
+def take_calls(new: Increment) -> None:
+    """Apply the new rows of all five logs, each at its `seq`."""
+    engine.apply_all(new, _model(new))
+
+
 def run_engine(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Append all traffic to `decisions` and keep `user_profiles`, as loads, restores and ticks arrive in their logs.
 
     Each of those takes effect exactly at its `seq`, so neither batches nor restarts change the result. The service
     starts from the stored profiles and sessions, and without a model unless the settings name one for good.
     """
-    return [follow_logs(lambda new: engine.apply_all(new, _model(new)), LOGS, inputs, store, settings)]
+    return [follow_logs(take_calls, LOGS, inputs, store, settings)]
 
 
 def wall_clock(spark: SparkSession) -> DataFrame:
@@ -53,9 +58,8 @@ def serve(inputs: Inputs, store: Store, settings: Settings, clock: DataFrame | N
     stored_loads = inputs.read_optional("model_loads")
     # As a log, the clock moves only when a tick falls, so the seconds in between cause no work.
     last_tick_time = period_start(F.unix_seconds("timestamp"), settings.tick_seconds).alias("seq")
-    streams = {name: inputs.stream(name) for name in LOGS if name != "decay_ticks"}
-    streams["clock"] = (wall_clock(inputs.spark) if clock is None else clock).select(last_tick_time)
-    return [follow(step, streams, inputs, store, settings)]
+    clock = (wall_clock(inputs.spark) if clock is None else clock).select(last_tick_time)
+    return [follow_logs(step, [name for name in LOGS if name != "decay_ticks"], inputs, store, settings, clock=clock)]
 
 
 def _model(new: Increment, initial_loads: DataFrame | None = None) -> LoginModel | None:

@@ -55,7 +55,8 @@ def expire_sessions(inputs: Inputs, store: Store, settings: Settings) -> list[St
 def track_user_risk(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]:
     """Keep `latest_risks` and `decay_ticks`, from which `live_user_risk` gives everyone's decayed risk.
 
-    Decay is applied on reading. A tick therefore rewrites no user, and either stream may run ahead of the other.
+    Decay is applied on reading. A tick therefore rewrites no user, and either stream may run ahead of the other. With
+    `hold_back` that one waits, so every batch leaves everyone's risk exactly as the engine had it at the frontier.
     """
 
     def step(new: Increment) -> None:
@@ -65,7 +66,7 @@ def track_user_risk(inputs: Inputs, store: Store, settings: Settings) -> list[St
         latest = risk.latest_risk(last_new_actions(new, seeded=False))
         new.run.upsert("latest_risks", latest.select("user_id", "last_seq", "current_risk_score"), ["user_id"])
 
-    return [follow_logs(step, ["session_events", "decay_ticks"], inputs, store, settings)]
+    return [follow_logs(step, ["session_events", "decay_ticks"], inputs, store, settings, must_precede={})]
 
 
 def live_user_risk(snapshot: Snapshot, decay_rate: float) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from tests.brute_force.reports import Reports
 from tests.brute_force.threats import Threats
+from tests.brute_force.upkeep import Upkeep
 
 
-class BruteForce(Reports, Threats):
+class BruteForce(Reports, Threats, Upkeep):
     """The expected rows of each query over the tables in a folder, under the query's name."""

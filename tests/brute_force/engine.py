@@ -26,7 +26,8 @@ class Engine:
     @cache
     def table(self, name):
         rows = [Rec(row) for row in pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()]
-        return sorted({row.seq: row for row in rows}.values(), key=arrival) if rows and "seq" in rows[0] else rows
+        is_log = rows and "seq" in rows[0] and name != "log_deliveries"
+        return sorted({row.seq: row for row in rows}.values(), key=arrival) if is_log else rows
 
     def keyed(self, name, key):
         return {row[key]: row for row in self.table(name)}

@@ -108,6 +108,33 @@ class Threats(Engine):
                 gap_seconds=login and first.timestamp_unix - login.timestamp_unix,
             )
 
+    def trace_confirmed_attacks(self):
+        reviews = sorted(self.table("login_labels"), key=lambda row: row.label_id)
+        verdicts = {row.login_seq: row.is_attack for row in reviews if row.is_attack is not None}
+        reviewed = [row for row in self.logins if row.seq in verdicts]
+        sessions = grouped(self.session_login_context(), "login_seq")
+        actions = grouped(self.risk_velocity(), "session_id")
+
+        def is_hostile(login, column):
+            return sum(1 if verdicts[row.seq] else -1 for row in reviewed if row[column] == login[column]) > 0
+
+        for login in self.score_logins():
+            signs = {"device": is_hostile(login, "device_hash"), "address": is_hostile(login, "ip_hash")}
+            signs = {"confirmed": verdicts[login.seq]} if login.seq in verdicts else signs
+            if login.user_id is not None and any(signs.values()):
+                followed = [action for session in sessions[login.seq] for action in actions[session.session_id]]
+                passed = [action for action in followed if action.decision != "BLOCK"]
+                yield login(
+                    login_seq=login.seq,
+                    evidence=next(filter(signs.get, signs)),
+                    login_decision=login.decision,
+                    session_count=len(sessions[login.seq]),
+                    actions_blocked=len(followed) - len(passed),
+                    actions_passed=len(passed),
+                    password_changes=sum(action.event_type == "PASSWORD_CHANGE" for action in passed),
+                    bytes_exposed=sum(action.bytes_transferred or 0 for action in passed),
+                )
+
     def shared_session_audit(self):
         for rows in grouped(self.risk_velocity(), "session_id").values():
             if handovers := [row for before, row in pairwise(rows) if row.user_id != before.user_id]:

@@ -152,6 +152,19 @@ class AwkwardTraffic:
             "missing": None,
         }
 
+    def deliveries(self, logs):
+        """Each log lands in batches of 150 numbers, at its own delay. Some rows are late, and one shipper stops."""
+        chance, listed = random.Random(1), [(10**6, "signed_records", 1), (10**6, "LOGINS", 1)]
+        delays = {"logins": 0, "session_events": 1, "profile_restores": 0, "model_loads": 2, "decay_ticks": 1}
+        for log, delay in delays.items():
+            heartbeats = range(149, 3 * self.size - (900 if log == "model_loads" else -150), 150)
+            listed += [(seq, log, seq // 150 + delay) for seq in heartbeats if chance.random() < 0.7]
+            for seq in sorted({row["seq"] for row in logs[log] if row["seq"] < heartbeats[-1]}):
+                is_late = chance.random() < (0.03 if log in ("logins", "session_events") else 0.35)
+                batch = seq // 150 + delay + is_late * chance.randrange(1, 15)
+                listed += [(seq, log, batch + again) for again in chance.choices([[0], [], [0, 0, 25]], [30, 1, 2])[0]]
+        return chance.sample(listed, len(listed))
+
     def tables(self):
         models = self.models()
         loads = iter(["looping", "first", None, "FIRST", "stump", "missing", "_odd name/100%.isof", "first"] * 99)
@@ -197,6 +210,7 @@ class AwkwardTraffic:
                 (user, self.pick(0.9999999, 2.0, 5000.0, -40.5), self.pick(0, MONDAY + 35_999, MONDAY + 80_000))
                 for user in [BUSY_USER, 998, *self.users[1:]]
             ],
+            "log_deliveries": self.deliveries(logs),
             "login_labels": [*labels, (-1, 10**9, True)],
             "model_files": list(models.items()),
             "signing_keys": [*SIGNING_KEYS.items(), ("destroyed", None), ("unused", b"made-up spare")],

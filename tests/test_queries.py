@@ -22,6 +22,7 @@ STATEMENTS |= {
     "stream_decision_counts": "hourly_decision_counts",
     "stream_session_expiry": "activity_spells",
     "stream_takeover_alerts": "takeover_alerts",
+    "stream_merge_logs": "merged_calls",
 }
 
 
@@ -94,6 +95,7 @@ def test_empty_tables(name, on_nothing, empty_dir, brute_force):
         "risk_levels_by_tick",
         "verify_signatures",
         "clock_decay_by_config",
+        "stream_merge_logs",
     ],
 )
 def test_side_tables_too_large_to_broadcast(name, without_broadcasts, awkward_dir, brute_force):

@@ -25,7 +25,7 @@ from authrisk.streaming.sessions import live_user_risk
 from tests.brute_force.basics import blank_profile
 from tests.compare import assert_rows, column
 from tests.made_up import MONDAY, leaf, model_file, split, write_table, write_tables
-from tests.running import run_selected
+from tests.running import forget_last_batch, run_selected
 
 # Per stream: the last `seq` that each log has delivered at the first stop, the result, and its name in brute force.
 CASES = {
@@ -45,14 +45,6 @@ CASES = {
 }
 
 
-def forget_last_batch(root):
-    """Leave the checkpoints as a stop would that came after the store's commit but before Spark's own."""
-    for commits in root.glob("**/_checkpoints/*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink()
-
-
 @pytest.fixture(scope="module")
 def after_rough_delivery(request, spark, awkward, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
@@ -105,8 +97,6 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, awkward, aw
     assert len(list(tmp_path.glob("store/_checkpoints/*/commits/[0-9]*"))) == 2
     assert_rows(store.read("session_decisions"), brute_force(awkward_dir).stream_session_events())
     assert STREAMS["ingest_signed_logins"](inputs, store, Settings()), "two branches of one log may be limited"
-    with pytest.raises(ValueError, match="one log"):
-        STREAMS["run_engine"](inputs, store, Settings())
 
 
 def test_a_running_stream_takes_up_new_files_and_keeps_its_model_when_one_goes_bad(spark, tmp_path):
@@ -221,6 +211,16 @@ def test_a_check_that_lacks_logins_says_so_and_is_made_up_later(spark, tmp_path)
     assert found == [(600, "deferred", "too_few_logins"), (1200, "steady", None)]
 
 
+def test_one_login_from_the_future_does_not_move_the_clock_of_verdicts(spark, tmp_path):
+    settings = Settings(least_logins=1000)
+    store = retrained(spark, tmp_path, [leaf(8)], [], 1, settings)
+    write_table(tmp_path / "landing/logins/future.parquet", "logins", [(600, 1, 2**32 - 1, 5, 0, 5, 0)])
+    inputs = Inputs(spark, f"{tmp_path}/input", landing=f"{tmp_path}/landing")
+    drain(STREAMS["retrain_and_promote"](inputs, store, settings))
+    first, second = column(store.read("model_checks"), "verdicts_until", by="last_seq")
+    assert MONDAY < first <= second < MONDAY + 86400
+
+
 def test_a_row_that_breaks_the_arrival_order_is_quarantined_and_a_copy_is_ignored(spark, tmp_path):
     inputs, store = Inputs(spark, str(tmp_path), landing=f"{tmp_path}/landing"), Store(spark, tmp_path / "store")
     for name, numbers in enumerate([[1, 9], [5, 9, 12]]):
