@@ -82,13 +82,15 @@ def write_token_shards(
         specials_as_text: Whether the string of a special token is ordinary text where a document has it.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, written = None, pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
+        # A Python worker keeps its copy of a broadcast value, so its next task finds the words that this one has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], specials_as_text)
+        shard, written = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
         for batch in by_text_size(batches, _BATCH_BYTES):
-            encoder = encoder or Encoder(definition.value, specials_as_text)
-            ids = encoder.encode(batch["text"], end_id)
+            ids = shared.value["encoder"].encode(batch["text"], end_id)
             sizes = ids.value_lengths().cast(pa.int64())
             bounds = written + bounds_of(sizes.to_numpy())
             written = bounds[-1]
@@ -98,6 +100,7 @@ def write_token_shards(
     rows = keyed(docs).select(doc_id(), "doc.version", "text")
     in_order = rows.repartitionByRange("doc_id", "version").sortWithinPartitions("doc_id", "version")
     in_order.mapInArrow(encode, _SHARDS).write.options(**layout.options()).orc(f"{folder}/shards")
+    shared.unpersist()
 
     # There is one row for each task that wrote a file, and no id is decoded to count them.
     sizes = _shards(spark, folder).groupBy("shard").agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n"))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from authrisk.llm.batches import bounds_of
 
-# How many words' ids a task remembers, at about 150 bytes each, and how many go to the tokenizer in one string.
+# How many words' ids are remembered, at about 150 bytes each, and how many go to the tokenizer in one string.
 _MEMO_WORDS = 2**20
 _WORDS_PER_CALL = 256
 
@@ -23,7 +23,7 @@ _ASCII_SPACES = " \t\n\v\f\r"
 
 
 class Encoder:
-    """One task's tokenizer. It adds no special tokens, and neither cuts nor pads a text.
+    """One process's tokenizer. It adds no special tokens, and neither cuts nor pads a text.
 
     A tokenizer that splits at white space and drops it encodes a word alike wherever it stands. Each distinct word is
     then encoded only once, which is several times faster. Any other tokenizer is given whole texts.
