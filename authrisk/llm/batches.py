@@ -1,5 +1,6 @@
 """NumPy views of the texts in an Arrow batch: characters, words and their hashes."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -129,6 +130,15 @@ class Words:
         origins = text_bounds[rows] + 1
         return cls(hashes, rows, starts - origins, ends - origins, bounds)
 
+    def line_starts(self, texts: pa.Array, separator: str) -> np.ndarray:
+        """The word at which each line of the same texts begins, if lines end at the pattern `separator`."""
+        begins = np.zeros(len(self.hashes) + 1, bool)
+        begins[self.bounds] = True
+        for text, first, end in zip(_decoded(texts), self.bounds, self.bounds[1:]):
+            breaks = [found.end() for found in re.finditer(separator, text)]
+            begins[first + np.searchsorted(self.starts[first:end], breaks)] = True
+        return np.flatnonzero(begins[:-1])
+
     def remaining(self) -> np.ndarray:
         """How many words its text has from each word on."""
         return self.bounds[self.rows + 1] - np.arange(len(self.rows))

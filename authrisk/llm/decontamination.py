@@ -1,176 +1,53 @@
-"""Finding copies of benchmark items in training text: n-gram seeds, then Smith-Waterman alignment."""
+"""Finding copies of benchmark items in training text: rare n-gram seeds, then Smith-Waterman alignment."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authrisk.llm.batches import Words, bounds_of, by_text_size, is_letter_or_digit, places_in, run_starts
-from authrisk.llm.documents import DOC, doc_id, keyed, without
+from authrisk.llm import seeding as seeds
+from authrisk.llm.alignment import Aligner
+from authrisk.llm.documents import doc_id, keyed, without
+from authrisk.llm.key_filter import KeyFilter
+from authrisk.llm.seeding import Seeding
 from authrisk.operators.skew import salted_join
 from authrisk.runtime import write_aside
 
-_FILTER_WORDS = 2**20
-_START_BITS = 32
-_ROW_CELLS = 2**14
-
-# An alignment may run this many item lengths to either side of its seeds.
-_REACH = 2
-
-# A character, with its marks, of a script that is written without spaces. The two codes are the kana vowel extenders.
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
-
-
-@dataclass(frozen=True)
-class Seeding:
-    """Which n-grams of an item lead to an alignment wherever they occur.
-
-    All of them do, however often they occur in the corpus and however many items hold them. So no item can hide by
-    being copied widely, or by sharing its text with others. That a template, such as "which of the following is", is
-    no copy is left to the alignment.
-
-    Attributes:
-        short: The words of a seed, so few that some seeds survive heavy editing. A shorter item is one seed.
-    """
-
-    short: int = 3
-
-    def ngrams(self, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of every complete n-gram."""
-        firsts = np.flatnonzero(words.remaining() >= size)
-        return firsts, words.ngrams(size)[firsts].view(np.int64)
-
-    def seeds(self, items: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of every seed of the items."""
-        sizes = np.minimum(np.diff(items.bounds), self.short)[items.rows]
-        firsts = np.flatnonzero(items.remaining() >= sizes)
-        by_size = np.stack([items.ngrams(size + 1) for size in range(self.short)])
-        return firsts, by_size[sizes[firsts] - 1, firsts].view(np.int64)
-
-
-@dataclass(frozen=True)
-class Aligner:
-    """Local alignment of words, and the score at which it counts as a copy.
-
-    Attributes:
-        match: The reward for an equal word.
-        mismatch: The penalty for a replaced word.
-        gap: The penalty for an inserted or deleted word.
-        share: A copy scores as much as this share of the item's words would, unedited,
-        least_words: but as much as so many words, or all of a shorter item,
-        enough_words: and need never score more than so many.
-    """
-
-    match: int = 2
-    mismatch: int = 1
-    gap: int = 1
-    share: float = 0.5
-    least_words: int = 8
-    enough_words: int = 13
-
-    def needed_score(self, item_words: Column) -> Column:
-        """The least score of a copy of an item."""
-        wanted = F.greatest(F.least(item_words * self.share, F.lit(self.enough_words)), F.lit(self.least_words))
-        return self.match * F.least(wanted, item_words)
-
-    def align(self, items: pa.Array, passages: pa.Array) -> pa.Array:
-        """For each item and its passage: the best Smith-Waterman `score`, and the `start` and `end` of its stretch."""
-        order = np.argsort(-items.value_lengths().to_numpy(), kind="stable")
-        cells_before = bounds_of(passages.value_lengths().to_numpy()[order] + 1)[:-1]
-        found = np.zeros((3, len(order)), np.int64)
-        for pairs in np.split(order, run_starts(cells_before // _ROW_CELLS))[1:]:
-            found[:, pairs] = self._side_by_side(items.take(pairs), passages.take(pairs))
-        return pa.StructArray.from_arrays(list(found), ["score", "start", "end"])
-
-    def _side_by_side(self, items: pa.Array, passages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Fill the matrices of many pairs together, a row at a time. The longest items must come first.
-
-        Each cell has its score in the high bits and its start in the low ones, so no traceback is needed. Gaps along a
-        row are a running maximum once the row is tilted by the gap penalty. From one passage to the next, the tilt
-        rises by more than any score, so no gap leads across.
-        """
-        lengths, widths = items.value_lengths().to_numpy(), passages.value_lengths().to_numpy() + 1
-        item_words, item_starts = items.flatten().to_numpy(), bounds_of(lengths)
-        fresh, bounds = places_in(widths), bounds_of(widths)
-        words, edges = np.zeros(len(fresh), item_words.dtype), bounds[:-1]
-        words[fresh > 0] = passages.flatten().to_numpy()
-
-        match, mismatch, gap = (value << _START_BITS for value in (self.match, self.mismatch, self.gap))
-        tilt = np.arange(len(fresh)) * gap + np.repeat(edges, widths) * match
-        row, best = fresh.copy(), fresh.copy()
-        for step in range(lengths[0]):
-            unfinished = np.count_nonzero(lengths > step)
-            pairs, cells = slice(unfinished), slice(bounds[unfinished])
-            row, equal = row[cells], words[cells] == np.repeat(item_words[item_starts[pairs] + step], widths[pairs])
-            row[1:] = np.maximum(row[:-1] + np.where(equal[1:], match, -mismatch), row[1:] - gap)
-            row[edges[pairs]] = 0
-            row = np.maximum.accumulate(np.maximum(row, fresh[cells]) + tilt[cells]) - tilt[cells]
-            np.maximum(best[cells], row, out=best[cells])
-
-        scores, starts = np.divmod(best, 1 << _START_BITS)
-        highest = np.maximum.reduceat(scores, edges)
-        ends = np.minimum.reduceat(np.where(scores == np.repeat(highest, widths), fresh, len(fresh)), edges)
-        return highest, starts[edges + ends], ends
-
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding(), aligner: Aligner = Aligner()
 ) -> DataFrame:
     """Every passage that copies a `benchmark` item: `doc`, `item_id`, `score`, `similarity`, `start_word`, `end_word`.
 
-    Words are lower-cased runs of letters and digits. `similarity` is the score over that of an unedited copy. The
-    corpus is read once, to cut out the passages around seeds. Only those are shuffled, and equal ones are aligned once.
-    The benchmark may have any size: all that is broadcast is a filter of 8 MiB, whose false positives the join removes.
-    A passage is aligned with every item that it shares a seed with, so each item gets its own score.
+    Words are lower-cased runs of letters and digits; in scripts written without spaces, such as Chinese, each character
+    is one. `similarity` is the score over that of an unedited copy. The corpus is read twice: to count the passages
+    that each seed stands in, and to cut out those around the keys that `authrisk.llm.seeding` describes. Only those are
+    shuffled, and equal ones are aligned once. The benchmark may have any size, as only bounded filters are broadcast.
 
-    In scripts written without spaces, such as Chinese, each character counts as a word. A short item must be copied
-    whole, so one of a single word matches wherever that word stands. Items without words match nothing. Repeated items
-    count once.
+    An item of fewer than the aligner's `least_words` must be copied whole, and counts only where it is a whole line
+    unless it is rare in the corpus. Items without words match nothing. Repeated items count once. A very long item is
+    aligned whole, in time that grows with its length times the passage's, and widens only the passages that it hits.
     """
-    items = write_aside(_items(benchmark, seeding))
-    seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
-    size = F.size("item_words")
-    longest, seed_sizes = items.agg(F.max(size), F.collect_set(F.least(size, F.lit(seeding.short)))).first()
-    reach, seed_sizes = _REACH * (longest or 0), sorted(seed_sizes) or [seeding.short]
-    occurrences = write_aside(_passages(keyed(docs), _filter_of(seeds), seeding, seed_sizes, reach))
+    items = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
+    least_words = max(aligner.least_words, seeding.short + 1)
+    probes, members = _probes(write_aside(seeds.split_items(items, seeding, least_words)), seeding, aligner)
+    occurrences, keys = _occurrences(keyed(docs), probes, seeding, aligner)
     passages = write_aside(occurrences.drop("doc", "offset").dropDuplicates(["passage"]))
+    aligned = write_aside(_aligned(_candidates(passages, keys), passages, probes, aligner))
 
-    hits = passages.select("passage", F.inline(F.arrays_zip("seed", "at")))
-    candidates = write_aside(
-        salted_join(hits, seeds, ["seed"], by=F.xxhash64("passage"))
-        .groupBy("passage", "item")
-        .agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
-    )
-    with_items = salted_join(candidates, items.select("item", "item_words"), ["item"], by=F.xxhash64("passage"))
-
-    # The alignment is marked as nondeterministic only so that the filter on its score does not compute it again.
-    align = F.arrow_udf(aligner.align, "score long, start long, end long").asNondeterministic()
-    skipped = F.greatest(F.col("first_hit") - _REACH * size, F.lit(0))
-    near_hits = F.slice("words", skipped + 1, F.col("last_hit") + _REACH * size - skipped)
+    # An item may be reached both by its own keys and through a stretch that it shares. The higher score stands.
+    score, item_size = F.col("score"), F.col("item_size")
     copies = write_aside(
-        with_items.join(passages.drop("seed", "at"), "passage")
-        .withColumn("aligned", align("item_words", near_hits))
-        .where(F.col("aligned.score") >= aligner.needed_score(size))
-        .select(
-            "passage",
-            F.col("item.id").alias("item_id"),
-            "aligned.score",
-            (F.col("aligned.score") / (aligner.match * size)).alias("similarity"),
-            (skipped + F.col("aligned.start")).alias("start"),
-            (skipped + F.col("aligned.end")).alias("end"),
-        )
+        salted_join(aligned, members, ["probe"], by=F.xxhash64("passage"))
+        .where(F.col("suffices") | (score >= aligner.needed_score(item_size)))
+        .groupBy("passage", "item", "item_size")
+        .agg(F.min(F.struct(-score, "start", "end", "score")).alias("best"))
+        .select("passage", F.col("item.id").alias("item_id"), "item_size", "best.score", "best.start", "best.end")
     )
     places = occurrences.select("passage", "doc", "offset")
     return salted_join(places, copies, ["passage"], by=F.xxhash64("doc", "offset")).select(
         "doc",
         "item_id",
         "score",
-        "similarity",
+        (score / (aligner.match * item_size)).alias("similarity"),
         (F.col("offset") + F.col("start")).alias("start_word"),
         (F.col("offset") + F.col("end")).alias("end_word"),
     )
@@ -209,73 +86,71 @@ def remove_contaminated(
     return without(docs, write_aside(find_leaks(docs, benchmark, seeding, aligner).select("doc").distinct()))
 
 
-def _words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in which each character of an unspaced script is a word by itself."""
-    return Words.of(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "), is_letter_or_digit)
-
+def _probes(items: DataFrame, seeding: Seeding, aligner: Aligner) -> tuple[DataFrame, DataFrame]:
+    """What is aligned, and for which items.
 
-def _items(benchmark: DataFrame, seeding: Seeding) -> DataFrame:
-    """Each `item` with its `item_words`, and the hashes of its `seeds`."""
-
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
-            words = _words(batch["text"])
-            firsts, hashes = seeding.seeds(words)
-            yield pa.record_batch(
-                {
-                    "doc": batch["doc"],
-                    "item_words": pa.ListArray.from_arrays(words.bounds, words.hashes.astype(np.int32)),
-                    "seeds": pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), hashes),
-                }
-            )
-
-    distinct = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    items = distinct.mapInArrow(split, f"{DOC}, item_words array<int>, seeds array<long>")
-    return items.where(F.size("seeds") > 0).withColumnRenamed("doc", "item")
+    The first table has each `probe` with its `words`, `seeds`, the places of `shared` ones, its `own_words` if it has
+    boilerplate, and the least score that is `needed` of it. The second has its every `item`, with the `item_size`.
+    """
+    size = F.size("words")
+    whole = write_aside(seeds.with_shared_stretches(items.drop("doc").dropDuplicates(["probe"]), seeding))
+    whole = whole.withColumn("needed", aligner.needed_score(size))
+    stretches = (
+        whole.select(F.col("probe").alias("whole"), "words", "seeds", "needed", F.inline("stretches"))
+        .where(aligner.match * F.col("size") >= F.col("needed"))
+        .withColumn("words", F.slice("words", F.col("first") + 1, F.col("size")))
+        .withColumn("seeds", F.slice("seeds", F.col("first") + 1, F.col("size") - seeding.short + 1))
+        .withColumn("probe", seeds.digest("words", "size"))
+    )
+    distinct = stretches.groupBy("probe").agg(*(F.min(name).alias(name) for name in ("words", "seeds", "needed")))
+    distinct = distinct.withColumns({"shared": F.array(), "own_words": F.array(F.lit(seeds.NO_WORD))})
+    whole = whole.withColumn("own_words", F.when(F.size("stretches") > 0, F.col("own_words"))).drop("stretches")
 
+    members = items.select("probe", F.col("doc").alias("item"), size.alias("item_size"))
+    sharing = members.withColumnRenamed("probe", "whole").join(stretches.select("whole", "probe"), "whole")
+    return write_aside(whole.unionByName(distinct)), write_aside(members.unionByName(sharing.drop("whole")))
 
-def _passages(corpus: DataFrame, wanted: Broadcast, seeding: Seeding, sizes: list[int], reach: int) -> DataFrame:
-    """The stretches within `reach` words of a possible seed, merged where they meet, with their seeds.
 
-    Equal stretches have the same `passage`, a 128-bit digest.
-    """
+def _occurrences(
+    corpus: DataFrame, probes: DataFrame, seeding: Seeding, aligner: Aligner
+) -> tuple[DataFrame, DataFrame]:
+    """The passages of the corpus around the probes' keys, and those keys."""
+    line_sizes = probes.where(F.size("seeds") == 1).agg(F.collect_set(F.size("words"))).first()[0]
+    sizes = sorted({seeding.short, *line_sizes})
+    common = seeds.common_seeds(corpus, probes, seeding, sizes)
+    keys = write_aside(seeds.probe_keys(seeds.with_places(probes, common, "common"), seeding))
+    filters = KeyFilter(keys, aligner.reach(F.col("size"))), KeyFilter(common, F.lit(1))
+    return write_aside(seeds.passages_around(corpus, *filters, seeding, sizes, line_sizes)), keys
 
-    def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
-            words = _words(batch["text"])
-            firsts, hashes = map(np.concatenate, zip(*(seeding.ngrams(words, size) for size in sizes)))
-            hits = np.flatnonzero(_passes(wanted.value, hashes))
-            if not len(hits):
-                continue
-            hits = hits[np.argsort(firsts[hits], kind="stable")]
-            firsts, hashes, rows = firsts[hits], hashes[hits], words.rows[firsts[hits]]
-            starts = np.maximum(firsts - reach, words.bounds[rows])
-            ends = np.minimum(firsts + reach, words.bounds[rows + 1])
-            groups = np.split(np.arange(len(hits)), np.flatnonzero(starts[1:] >= ends[:-1]) + 1)
-            leads = [group[0] for group in groups]
-            yield pa.record_batch(
-                {
-                    "doc": batch["doc"].take(rows[leads]),
-                    "offset": (starts - words.bounds[rows])[leads],
-                    "words": [words.hashes[starts[group[0]] : ends[group[-1]]].astype(np.int32) for group in groups],
-                    "seed": [hashes[group] for group in groups],
-                    "at": [(firsts[group] - starts[group[0]]).astype(np.int32) for group in groups],
-                }
-            )
 
-    passages = corpus.mapInArrow(cut_out, f"{DOC}, offset long, words array<int>, seed array<long>, at array<int>")
-    halves = (F.xxhash64(F.lit(half), "words", "seed", "at").alias(half) for half in ("high", "low"))
-    return passages.withColumn("passage", F.struct(*halves))
+def _candidates(passages: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each `passage` and `probe` that share a key, with the `first_hit` and the `last_hit`."""
+    hits = passages.select("passage", F.inline(F.arrays_zip("key", "at")))
+    pairs = salted_join(hits, keys.drop("size"), ["key"], by=F.xxhash64("passage")).groupBy("passage", "probe")
+    return write_aside(pairs.agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit")))
 
 
-def _filter_of(seeds: DataFrame) -> Broadcast:
-    """A bitmap of fixed size in which the bit of every `seed` is set."""
-    word = F.shiftright("seed", 6).bitwiseAND(_FILTER_WORDS - 1)
-    filled = seeds.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, int(seed & 63))"))).toArrow()
-    bitmap = np.zeros(_FILTER_WORDS, np.int64)
-    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(bitmap)
+def _aligned(candidates: DataFrame, passages: DataFrame, probes: DataFrame, aligner: Aligner) -> DataFrame:
+    """The candidates that are a copy of some item: `score`, `start`, `end`, and whether their own text `suffices`."""
+    probes = probes.select("probe", F.col("words").alias("probe_words"), "own_words", "needed")
+    pairs = salted_join(candidates, probes, ["probe"], by=F.xxhash64("passage"))
 
+    # The alignment is marked as nondeterministic only so that the filter on its score does not compute it again.
+    align = F.arrow_udf(aligner.align, "score long, start long, end long").asNondeterministic()
+    reach, enough = aligner.reach(F.size("probe_words")), aligner.match * aligner.enough_words
+    skipped = F.greatest(F.col("first_hit") - reach, F.lit(0))
+    score, near_hits = F.col("aligned.score"), F.slice("words", skipped + 1, F.col("last_hit") + reach - skipped)
 
-def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return (bitmap.take((hashes >> 6) & (_FILTER_WORDS - 1)) >> (hashes & 63)) & 1 == 1
+    # Only where boilerplate may have made up a score is the passage aligned again, without it.
+    is_doubtful = F.isnotnull("own_words") & (score < F.col("needed"))
+    own_score = align(*(F.when(is_doubtful, words).otherwise(F.array()) for words in (F.col("own_words"), near_hits)))
+    return (
+        pairs.join(passages.select("passage", "words"), "passage")
+        .withColumn("aligned", align("probe_words", near_hits))
+        .where(score >= F.least("needed", F.lit(enough)))
+        .withColumn("own", own_score)
+        .withColumn("suffices", F.isnull("own_words") | (F.col("own.score") >= enough))
+        .where(F.col("suffices") | (score >= F.col("needed")))
+        .withColumns({"start": skipped + F.col("aligned.start"), "end": skipped + F.col("aligned.end")})
+        .select("passage", "probe", "aligned.score", "start", "end", "suffices")
+    )

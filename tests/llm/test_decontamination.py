@@ -1,12 +1,17 @@
 """Planted benchmark items, and the alignment against the textbook matrix."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from authrisk.llm.decontamination import Aligner, flag_contaminated, remove_contaminated
-from tests.llm.corpus import ODD_ROWS, assert_same, edited, frame, prose
+from authrisk.llm import decontamination
+from authrisk.llm.alignment import Aligner
+from authrisk.llm.decontamination import find_leaks, flag_contaminated, remove_contaminated
+from authrisk.llm.seeding import Seeding
+from tests.llm.corpus import ODD_ROWS, WORDS, assert_same, edited, frame, prose
 from tests.running import AS_IF_LARGE
 
 TEMPLATE = "which of the following is true"
@@ -28,6 +33,19 @@ def around(text, seed=0):
     return f"{prose(f'before {seed}', 100)} {text} {prose(f'after {seed}', 300)}"
 
 
+@pytest.fixture
+def watched(monkeypatch):
+    """The distinct passages of each search, and the pairs that it aligns."""
+    searches, candidates = [], decontamination._candidates
+
+    def watch(passages, keys):
+        searches.append((passages, candidates(passages, keys)))
+        return searches[-1][1]
+
+    monkeypatch.setattr(decontamination, "_candidates", watch)
+    return searches
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=12), st.lists(st.integers(0, 3), max_size=25))))
 @example([([1] * 12, [1] * 12), ([2] * 12, [3]), ([], [0]), ([0], []), ([1, 2], [0] * 20_000 + [1, 2]), ([3], [3])])
@@ -122,3 +140,64 @@ def test_unspaced_scripts_are_compared_character_by_character(spark):
     found = flag_contaminated(frame(spark, [*enumerate(texts)]), frame(spark, [*enumerate(items)], ("item_id", "text")))
     expected = [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0), (3, 0, 37 / 40), (4, None, 0.0)]
     assert_same(found.select("doc_id", "item_id", "similarity"), expected)
+
+
+def test_a_common_short_item_counts_only_as_a_whole_line(spark):
+    items = [(1, "the"), (2, "on the other hand")]
+    rows = [(number, around("on the other hand", number)) for number in range(40)]
+    rows += [(100, "The."), (101, around("\nOn the other hand,\n")), (102, around("\non the other\nhand\n"))]
+    found = flag_contaminated(frame(spark, rows), frame(spark, items, ("item_id", "text")))
+    assert_same(found.where("contaminated").select("doc_id", "item_id", "start_word"), [(100, 1, 0), (101, 2, 100)])
+
+
+def test_boilerplate_flags_nothing_and_its_alignments_do_not_grow_with_the_items(spark, watched):
+    instruction, reading = prose("instruction", 15), prose("reading passage", 100)
+    questions = [prose(f"question {number}", 60) for number in range(500)]
+    items = [(number, f"{instruction} {question}") for number, question in enumerate(questions)]
+    items += [(1000 + number, f"{prose(number, 60)} {reading}") for number in range(500)]
+    fragment, own = " ".join(reading.split()[40:48]), questions[7].split()
+    rows = [(number, around(instruction if number % 10 else fragment, number)) for number in range(2000)]
+    rows += [(-size, around(" ".join([instruction, *own[:size]]))) for size in (3, 12, 13)]
+    found = flag_contaminated(frame(spark, rows), frame(spark, items, ("item_id", "text")))
+    assert_same(found.where("contaminated"), [(-13, True, 1, 28 / 75, 7, 100, 128)])
+    ((_, pairs),) = watched
+    # Each fragment meets its passage once. A few instructions happen to be followed by the first word of a question.
+    assert 200 + 3 <= pairs.count() < 400
+
+
+def test_a_very_long_item_is_aligned_whole_and_widens_no_other_passage(spark, watched):
+    book = prose("book", 4000)
+    # Every two words are followed by three others, which makes the copy nearly as long as its score can pay for.
+    words = ITEMS[1].split()
+    stretched = " ".join([*words[:3], *(f"x y z {words[at]} {words[at + 1]}" for at in range(3, 39, 2))])
+    rows = [(1, edited(book, range(5, 4000, 10))), (2, f"{prose('long', 5000)} {stretched} {prose('more', 5000)}")]
+    benchmark = frame(spark, [(1, book), (2, ITEMS[1])], ("item_id", "text"))
+    found = flag_contaminated(frame(spark, rows), benchmark, aligner=Aligner(enough_words=12))
+    assert_same(found, [(1, True, 1, 0.85, 1, 0, 4000), (2, True, 1, 24 / 80, 2, 5000, 5093)])
+    ((passages, _),) = watched
+    assert sorted(len(row.words) < 300 for row in passages.collect()) == [False, True]
+
+
+@pytest.mark.parametrize("seeding", [Seeding(), Seeding(most_passages=0)], ids=["rare seeds", "every seed common"])
+def test_recall_against_aligning_every_document_with_every_item(spark, seeding, record_property):
+    chance, weights = random.Random(0), [1 / rank for rank in range(1, 2001)]
+
+    def drawn(count):
+        return chance.choices(WORDS[:2000], weights, k=count)
+
+    def paraphrased(words, rate):
+        for word in words:
+            yield from chance.choice([[], drawn(1), [word, *drawn(1)]]) if chance.random() < rate else [word]
+
+    items = [drawn(chance.randrange(8, 50)) for _ in range(25)]
+    texts = [[*drawn(15), *paraphrased(chance.choice(items), chance.random() * 0.6), *drawn(15)] for _ in range(250)]
+    expected = set()
+    for item_id, item in enumerate(items):
+        scores = ((doc_id, smith_waterman(item, text)) for doc_id, text in enumerate(texts))
+        expected |= {(doc_id, item_id, score) for doc_id, score in scores if score >= min(max(len(item), 16), 26)}
+
+    docs, benchmark = ([*enumerate(map(" ".join, each))] for each in (texts, items))
+    leaks = find_leaks(frame(spark, docs), frame(spark, benchmark, ("item_id", "text")), seeding)
+    found = {tuple(row) for row in leaks.select("doc.id", "item_id", "score").collect()}
+    record_property("recall", f"{len(found)} of {len(expected)}")
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 150
