@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from authrisk.llm.batches import GOLDEN, Words, by_text_size, gathered, is_letter_or_digit, mix, places_in
+from authrisk.llm.batches import GOLDEN, Words, bounds_of, by_text_size, gathered, is_not_space, mix, places_in
 from authrisk.llm.documents import DOC, doc_id, keyed
 
 LINES = r"\n"
@@ -28,10 +28,14 @@ _RESULT = "doc_id long, text string, removed_chars long, removed array<struct<st
 class Units:
     """How texts are cut into the units that are hashed.
 
-    A unit is compared by its words, the lower-cased runs of letters and digits. A passage pasted into the middle of a
-    line shares no whole line with its source, so long lines are cut further: before the word with the lowest hash
-    among any `most_words` in a row (Schleimer, Wilkerson and Aiken, 2003). Those cuts depend only on the words nearby.
-    Two copies of a passage therefore have the same units, except for fewer than 2 * `most_words` words at their ends.
+    A unit is compared by its words, which are all that stands between white space, lower-cased. Signs and punctuation
+    count, so `a - b` is no copy of `a + b`.
+
+    A passage pasted into the middle of a line shares no whole line with its source, so long lines are cut further:
+    before the word with the lowest hash among any `most_words` in a row (Schleimer, Wilkerson and Aiken, 2003). Those
+    cuts depend only on the words nearby. Two copies of a passage therefore have the same units, except for fewer than
+    2 * `most_words` words at their ends. Such a part is compared together with its neighbouring words, `most_words` in
+    all, so that a short one is never taken for a copy by chance.
 
     Attributes:
         separator: The pattern between units, such as `LINES` or `PARAGRAPHS`.
@@ -41,15 +45,6 @@ class Units:
     separator: str = LINES
     most_words: int | None = 16
 
-    def line_starts(self, texts: pa.Array, words: Words) -> np.ndarray:
-        """The word at which each line or paragraph begins."""
-        begins = np.zeros(len(words.hashes) + 1, bool)
-        begins[words.bounds] = True
-        for text, first, end in zip(texts.to_pylist(), words.bounds, words.bounds[1:]):
-            breaks = [found.end() for found in re.finditer(self.separator, text)]
-            begins[first + np.searchsorted(words.starts[first:end], breaks)] = True
-        return np.flatnonzero(begins[:-1])
-
     def first_words(self, line_starts: np.ndarray, words: Words) -> np.ndarray:
         """The word at which each unit begins."""
         begins = np.zeros(len(words.hashes), bool)
@@ -60,6 +55,18 @@ class Units:
             begins[lowest[lines[:, 0] == lines[:, -1]]] = True
         return np.flatnonzero(begins)
 
+    def spans(self, text: str, starts: np.ndarray, ends: np.ndarray, cuts: list[int]) -> list[tuple[int, int]]:
+        """The offsets of the stretch between each two `cuts`, which number the words with `starts` and `ends`."""
+        edges = np.array([0, *(found.end() for found in re.finditer(self.separator, text)), len(text)])
+        # The line of every word, and of a word before and a word after them all.
+        lines = np.append(np.searchsorted(edges, starts, "right") - 1, -1)
+        first, last = np.array(cuts[::2]), np.array(cuts[1::2]) - 1
+        ends_line = lines[last] != lines[last + 1]
+        whole = ends_line & (lines[first] != lines[first - 1])
+        start = np.where(whole, edges[lines[first]], starts[first])
+        end = np.select([whole, ends_line], [edges[lines[last] + 1], ends[last]], starts.take(last + 1, mode="clip"))
+        return list(zip(start.tolist(), end.tolist()))
+
 
 def repeated_spans(docs: DataFrame, units: Units = Units(), least_words: int = 20) -> DataFrame:
     """The stretches of text to remove: `doc`, and the numbers of their `first_word` and of the `end_word` after them.
@@ -85,14 +92,15 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), least_words: int = 2
 def dedup_substrings(docs: DataFrame, units: Units = Units(), least_words: int = 20) -> DataFrame:
     """For every row: `doc_id`, the `text` without its `repeated_spans`, `removed_chars`, and the `removed` spans.
 
-    A span runs from its first word up to the next word that stays, or to the end of the text. Offsets refer to the
-    original text. A text without words is unchanged, and a null one stays null. Repeated rows are one occurrence, and
-    all get the same result.
+    Whole lines go with their indentation and their line end, and with the blank lines between two of them. Every other
+    line stays byte for byte, unless a passage is cut out of it, which leaves its indentation and its line end. Offsets
+    refer to the original text. A blank text is unchanged, and a null one stays null. Repeated rows are one occurrence,
+    and all get the same result.
     """
     spans = repeated_spans(docs, units, least_words).groupBy("doc")
     by_text = spans.agg(F.flatten(F.sort_array(F.collect_list(F.array("first_word", "end_word")))).alias("cuts"))
     rows = keyed(docs, F.isnull("text").alias("absent")).join(by_text, "doc", "left")
-    return rows.select(doc_id(), "text", "absent", "cuts").mapInArrow(_cut_out, _RESULT)
+    return rows.select(doc_id(), "text", "absent", "cuts").mapInArrow(partial(_cut_out, units=units), _RESULT)
 
 
 def _merged(stretches: DataFrame, *group: str) -> DataFrame:
@@ -124,11 +132,19 @@ def _locally_ranked(batches: Iterable[pa.RecordBatch], units: Units, least_words
 
 def _hashed_units(batch: pa.RecordBatch, units: Units, least_words: int) -> pa.RecordBatch:
     """The units, and once more as a `whole` each line that is too short to go by its units."""
-    words = Words.of(batch["text"], is_letter_or_digit)
-    line_starts = units.line_starts(batch["text"], words)
-    parts, lines = _digests(words, units.first_words(line_starts, words)), _digests(words, line_starts)
-    firsts, sizes, high, low = np.hstack([parts, lines[:, lines[1] < least_words]])
-    rows, whole = words.rows[firsts], np.arange(len(firsts)) >= parts.shape[1]
+    words = Words.of(batch["text"], is_not_space)
+    line_starts = words.line_starts(batch["text"], units.separator)
+    part_starts = units.first_words(line_starts, words)
+    line_sizes, part_sizes = (np.diff(starts, append=len(words.hashes)) for starts in (line_starts, part_starts))
+
+    # A part is hashed with the words after it, or with the last words of its line if too few follow.
+    lines = np.searchsorted(line_starts, part_starts, "right") - 1
+    hashed_sizes = np.minimum(line_sizes[lines], units.most_words or line_sizes[lines])
+    hashed_starts = np.minimum(part_starts, (line_starts + line_sizes)[lines] - hashed_sizes)
+    short_lines = np.stack([line_starts, line_sizes] * 2)[:, line_sizes < least_words]
+    firsts, sizes, *hashed = np.hstack([[part_starts, part_sizes, hashed_starts, hashed_sizes], short_lines])
+    high, low = _digests(words, *hashed) + (firsts - hashed[0]) * 2
+    rows, whole = words.rows[firsts], np.arange(len(firsts)) >= len(part_starts)
     return pa.record_batch(
         {
             "doc": batch["doc"].take(rows),
@@ -142,25 +158,24 @@ def _hashed_units(batch: pa.RecordBatch, units: Units, least_words: int) -> pa.R
     )
 
 
-def _digests(words: Words, firsts: np.ndarray) -> np.ndarray:
-    """Four rows for the stretches that begin at `firsts`: those, their sizes, and the two halves of their digests."""
-    sizes = np.diff(firsts, append=len(words.hashes))
-    placed = mix(words.hashes + places_in(sizes).view(np.uint64) * GOLDEN)
-    return np.stack([firsts, sizes, *(np.add.reduceat(half, firsts).view(np.int64) for half in (placed, mix(placed)))])
+def _digests(words: Words, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Two rows for the stretches of `sizes` words from `firsts` on: the halves of their digests."""
+    places, openings = places_in(sizes), bounds_of(sizes)[:-1]
+    placed = mix(words.hashes[np.repeat(firsts, sizes) + places] + places.view(np.uint64) * GOLDEN)
+    return np.stack([np.add.reduceat(half, openings).view(np.int64) for half in (placed, mix(placed))])
 
 
-def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
     """Turn each text's `cuts`, the words at which its spans begin and end, into offsets, and remove the spans."""
     for batch in by_text_size(batches):
         texts, cuts = batch["text"].to_pylist(), batch["cuts"].to_pylist()
         touched, removed = np.flatnonzero(batch["cuts"].is_valid()), [[] for _ in texts]
-        words = Words.of(batch["text"].take(touched), is_letter_or_digit) if len(touched) else None
+        words = Words.of(batch["text"].take(touched), is_not_space) if len(touched) else None
         for nth, row in enumerate(touched):
-            starts = words.starts[words.bounds[nth] + 1 : words.bounds[nth + 1]]
-            offsets = np.concatenate([[0], starts, [len(texts[row])]])[cuts[row]].tolist()
-            removed[row] = list(zip(offsets[::2], offsets[1::2]))
-            kept = zip([0, *offsets[1::2]], [*offsets[::2], None])
-            texts[row] = "".join(texts[row][start:end] for start, end in kept)
+            own = slice(*words.bounds[nth : nth + 2])
+            removed[row] = units.spans(texts[row], words.starts[own], words.ends[own], cuts[row])
+            starts, ends = zip(*removed[row])
+            texts[row] = "".join(texts[row][start:end] for start, end in zip([0, *ends], [*starts, None]))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -10,31 +10,28 @@ from authrisk.llm import substring_dedup
 from authrisk.llm.substring_dedup import LINES, PARAGRAPHS, Units, dedup_substrings
 from tests.llm.corpus import ODD_ROWS, assert_same, frame, in_rank_order, prose
 
-WORD = re.compile(r"[^\W_]+")
-
 
 def expected_removals(rows, separator):
     seen, removed = set(), {}
     for row in in_rank_order(rows):
-        text, spans = row[1] or "", removed.setdefault(row, [])
+        text, spans, follows_a_copy = row[1] or "", removed.setdefault(row, []), False
         edges = [0, *(found.end() for found in re.finditer(separator, text)), len(text)]
-        units = [words for start, end in zip(edges, edges[1:]) if (words := list(WORD.finditer(text, start, end)))]
-        starts = [0, *(words[0].start() for words in units[1:]), len(text)]
-        for words, start, end in zip(units, starts, starts[1:]):
-            content = tuple(word[0].lower() for word in words)
-            if content in seen:
-                follows = spans and spans[-1]["end"] == start
-                spans.append({"start": spans.pop()["start"] if follows else start, "end": end})
-            seen.add(content)
+        for start, end in zip(edges, edges[1:]):
+            if content := tuple(text[start:end].lower().split()):
+                if content in seen:
+                    spans.append({"start": spans.pop()["start"] if follows_a_copy else start, "end": end})
+                follows_a_copy = content in seen
+                seen.add(content)
     for row in rows:
         gone = {at for span in removed[row] for at in range(span["start"], span["end"])}
         yield row[0], row[1] and "".join(c for at, c in enumerate(row[1]) if at not in gone), len(gone), removed[row]
 
 
 @pytest.mark.parametrize("separator", [LINES, PARAGRAPHS])
-def test_whole_units_keep_their_earliest_occurrence_whatever_their_case_and_punctuation(spark, separator):
+def test_whole_units_keep_their_earliest_occurrence_whatever_their_case_and_spacing(spark, separator):
     chance = random.Random(1)
-    lines = ["Share this!", "share   THIS", "😀 été 1", "", "--", *(prose(seed, 3) for seed in range(150))]
+    lines = ["Share this!", "  share   THIS!\r", "share this", "😀 été 1", "", " ", "--"] * 5
+    lines += [prose(seed, 3) for seed in range(150)]
     rows = [*ODD_ROWS, *((number, "\n".join([*chance.choices(lines, k=3), "", lines[0]])) for number in range(200))]
     found = dedup_substrings(frame(spark, rows), Units(separator, most_words=None), least_words=1)
     assert_same(found, expected_removals(rows, separator))
@@ -84,3 +81,28 @@ def test_a_short_line_and_the_same_words_inside_a_longer_line_are_not_copies(spa
     for long_line_id in (-1, len(parts)):
         rows = [(long_line_id, " ".join(words)), *enumerate(sorted(parts))]
         assert_same(dedup_substrings(frame(spark, rows)), ((*row, 0, []) for row in rows))
+
+
+def test_lines_that_stay_keep_every_byte_and_signs_tell_lines_apart(spark):
+    long_line = prose("long line", 60)
+    cases = [
+        ("Share this\n-5 degrees today", "-5 degrees today"),
+        ("- Share this\n$100 is due", "$100 is due"),
+        ("int main() {\n\treturn 0;\n}\n#include <x>\n", "int main() {\n}\n#include <x>\n"),
+        ("x = a - b", "x = a - b"),
+        ('"Quoted"\r\n\r\nSHARE THIS\r\n\r\n  * indented', '"Quoted"\r\n\r\n\r\n  * indented'),
+    ]
+    # Each of these lines begins with some words of a line that was seen, and follows a copy of that line.
+    beginnings = (f"{' '.join(long_line.split()[:size])} {prose(size, 30)}" for size in range(1, 16))
+    cases += [(f"{long_line}\n{line}", line) for line in beginnings]
+    rows = [(-1, f"Share this\n- Share this\nreturn 0;\nx = a + b\n{long_line}")]
+    found = dedup_substrings(frame(spark, rows + [(number, text) for number, (text, _) in enumerate(cases)]))
+    assert_same(found.select("doc_id", "text"), rows + [(number, kept) for number, (_, kept) in enumerate(cases)])
+
+
+def test_a_passage_at_either_end_of_a_line_leaves_its_indentation_and_line_end(spark):
+    passage = prose("passage", 80)
+    rows = [(1, passage), (2, f"first\n  {passage} own end\nlast"), (3, f"own start {passage}\r\n+ next")]
+    _, opening, closing = (row.text for row in sorted(dedup_substrings(frame(spark, rows)).collect()))
+    assert re.fullmatch(r"first\n  (\w+ ){0,15}own end\nlast", opening)
+    assert re.fullmatch(r"own start (\w+ ){0,15}\r\n\+ next", closing)
