@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -64,25 +64,42 @@ class LanguageModel:
         languages: Its labels, sorted.
         log_priors: One for each language.
         log_probabilities: A row for each language and a column for each feature; 0 for features that none has shown.
+        landmarks: For each language, the log probability of a feature that it has not shown, the mean one of all
+            features, and the mean one of the longest n-grams of its own texts.
     """
 
     ngrams: CharacterNgrams
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    landmarks: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The most probable `lang_pred` of each text, and its posterior probability as `score`."""
+        """The most probable `lang_pred` of each text, its posterior probability as `score`, and its `fit`.
+
+        The posterior only compares languages, and is near 1 for any long text, even of random letters. The fit says
+        whether the text looks like that language at all. It is the log likelihood per longest n-gram, on a scale on
+        which arbitrary features have 0 and the language's own texts 1.
+        """
         if not self.languages:
-            return pa.array([{"lang_pred": UNDETERMINED, "score": 0.0}] * len(texts))
+            return pa.array([{"lang_pred": UNDETERMINED, "score": 0.0, "fit": 0.0}] * len(texts))
         joint = np.tile(self.log_priors[:, None], len(texts))
         for features, bounds in self.ngrams.sparse_rows(texts):
-            for total, weights in zip(joint, self.log_probabilities):
-                total += np.add.reduceat(weights.take(features), bounds[:-1], dtype=np.float64)
-        posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            sums = [np.add.reduceat(row.take(features), bounds[:-1], dtype=float) for row in self.log_probabilities]
+            joint += sums
+        best, posterior = joint.argmax(axis=0), 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+
+        unshown, arbitrary, usual = self.landmarks[best].T
+        complete = np.add.reduceat(features != self.ngrams.width, bounds[:-1], dtype=np.int64)
+        known = np.add.reduceat(self.log_probabilities[0].take(features) != 0, bounds[:-1], dtype=np.int64)
+        likelihood = np.array(sums)[best, np.arange(len(texts))] + (complete - known) * unshown
+        span = complete * (usual - arbitrary)
+        fit = np.divide(likelihood - complete * arbitrary, span, out=np.ones(len(texts)), where=span > 0)
+
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        best = pc.if_else(has_letter, pa.array(self.languages).take(joint.argmax(axis=0)), UNDETERMINED)
-        return pa.StructArray.from_arrays([best, pc.if_else(has_letter, posterior, 0.0)], ["lang_pred", "score"])
+        language = pc.if_else(has_letter, pa.array(self.languages).take(best), UNDETERMINED)
+        numbers = (pc.if_else(has_letter, each, 0.0) for each in (posterior, fit))
+        return pa.StructArray.from_arrays([language, *numbers], ["lang_pred", "score", "fit"])
 
 
 def fit_language_model(
@@ -90,6 +107,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the n-grams of every `text` that has a `lang`. Rows with a null in either teach nothing.
 
+    Repeated rows each count, in the n-grams and in the priors.
+
     The model has 4 bytes for each feature and language, whatever the size of the corpus. As it is sent to every
     executor, more than `most_languages` labels are refused before anything is counted.
     """
@@ -100,51 +119,70 @@ def fit_language_model(
     languages = sorted(documents)
 
     def count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(ngrams.width + 1, np.int64))
+        totals = defaultdict(lambda: np.zeros((2, ngrams.width + 1), np.int64))
         for batch in by_text_size(batches):
             for language in batch["lang"].unique():
-                total = totals[languages.index(language.as_py())]
-                for features, _ in ngrams.sparse_rows(batch["text"].filter(pc.equal(batch["lang"], language))):
-                    np.add.at(total, features, 1)
-        for row, total in totals.items():
-            seen = np.flatnonzero(total[:-1])
-            yield pa.record_batch([row * len(total) + seen, total[seen]], ["cell", "count"])
-
-    cells = examples.mapInArrow(count_features, "cell long, count long").groupBy("cell").sum("count").toArrow()
-    counts = np.zeros((len(languages), ngrams.width + 1), np.float32)
-    counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+                shorter, longest = totals[languages.index(language.as_py())]
+                rows = ngrams.sparse_rows(batch["text"].filter(pc.equal(batch["lang"], language)))
+                for size, (features, _) in enumerate(rows, 1):
+                    np.add.at(longest if size == ngrams.longest else shorter, features, 1)
+        for row, (shorter, longest) in totals.items():
+            seen = np.flatnonzero((shorter + longest)[:-1])
+            columns = [row * len(shorter) + seen, (shorter + longest)[seen], longest[seen]]
+            yield pa.record_batch(columns, ["cell", "count", "longest"])
+
+    by_cell = examples.mapInArrow(count_features, "cell long, count long, longest long").groupBy("cell")
+    cells, *sums = by_cell.agg(*(F.sum(name).cast("float") for name in ("count", "longest"))).toArrow().columns
+    counts, longest = np.zeros((2, len(languages), ngrams.width + 1), np.float32)
+    counts.flat[cells.to_numpy()], longest.flat[cells.to_numpy()] = (each.to_numpy() for each in sums)
     known = counts.any(axis=0)
     totals = counts.sum(axis=1, keepdims=True, dtype=np.float64) + smoothing * known.sum()
-    log_probabilities = (np.log(counts + smoothing) - np.log(totals).astype(np.float32)) * known
+    smoothed = np.log(counts + smoothing) - np.log(totals).astype(np.float32)
+    usual = (smoothed * longest).sum(axis=1, dtype=float) / np.maximum(longest.sum(axis=1, dtype=float), 1)
+    landmarks = np.column_stack([np.log(smoothing / totals), smoothed.mean(axis=1, dtype=float), usual])
     shares = np.array([documents[language] / sum(documents.values()) for language in languages])
-    return LanguageModel(ngrams, languages, np.log(shares), log_probabilities)
+    return LanguageModel(ngrams, languages, np.log(shares), smoothed * known, landmarks)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For every row, from its whole text alone: `doc_id`, `lang_pred`, and its probability as `score`.
+    """For every row, from its whole text alone: `doc_id`, `lang_pred`, its probability as `score`, and its `fit`.
 
-    A text that is null or has no letter is `und` with a score of 0, as is every text under a model that had nothing to
-    learn from. Of equally probable languages, the first in sort order wins. Nothing is shuffled.
+    A text that is null or has no letter is `und` with a score and fit of 0, as is every text under a model that had
+    nothing to learn from. One that is too short for any longest n-gram has a fit of 1. Of equally probable languages,
+    the first in sort order wins. Nothing is shuffled.
     """
     return docs.select("doc_id", _prediction(docs, model).alias("prediction")).select("doc_id", "prediction.*")
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, languages: Iterable[str] | None = None, least_score: float = 0.65
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Iterable[str] | None = None,
+    least_score: float = 0.65,
+    least_fit: float = 0.4,
 ) -> DataFrame:
-    """The rows that are in one of `languages`, by default any that the model knows, with at least `least_score`."""
+    """The rows that are clearly in one of `languages`, by default any that the model knows, with that as their `lang`.
+
+    A row needs both `least_score` and `least_fit`. A model that knows no language would reject every row, so that is
+    an error unless there are none.
+    """
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document has a label to learn the languages from")
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     rows = docs.select(F.struct("*").alias("row"), _prediction(docs, model).alias("prediction"))
-    accepted = F.col("prediction.lang_pred").isin(sorted(wanted)) & (F.col("prediction.score") >= least_score)
-    return rows.where(accepted).select("row.*")
+    language, score, fit = (F.col("prediction")[name] for name in ("lang_pred", "score", "fit"))
+    accepted = rows.where(language.isin(sorted(wanted)) & (score >= least_score) & (fit >= least_fit))
+    return accepted.select(F.col("row").withField("lang", language).alias("row")).select("row.*")
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    rest = replace(model, log_probabilities=None)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, fit double")
     def predict(texts: pa.Array) -> pa.Array:
-        batches = by_text_size([pa.record_batch([texts], ["text"])])
-        return pa.concat_arrays([shared.value.predict(batch["text"]) for batch in batches])
+        whole, batches = replace(rest, log_probabilities=matrix.value), [pa.record_batch([texts], ["text"])]
+        return pa.concat_arrays([whole.predict(batch["text"]) for batch in by_text_size(batches)])
 
-    return predict(sound_text())
+    # It is marked as nondeterministic only so that a filter on the prediction does not compute it again.
+    return predict.asNondeterministic()(sound_text())

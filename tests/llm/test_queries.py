@@ -70,9 +70,10 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         5: edited(long_line, [100]),
         6: f"{prose('leak', 100)} {item}",
     }
-    rows = [(doc_id, text, "xx", "web") for doc_id, text in planted.items()] + [(*row, None, None) for row in ODD_ROWS]
+    rows = [(doc_id, text, "xx", "web") for doc_id, text in planted.items()]
+    rows += [(doc_id, text, "en" if text == "first" else None, None) for doc_id, text in ODD_ROWS]
     docs = frame(spark, rows, ("doc_id", "text", "lang", "source")).selectExpr("*", "bigint(NULL) AS n_chars")
-    removed = [[9001, 9002, 9003, 9004], [2, 9009], [5, 9007, 2**63 - 1], [6]]
+    removed = [[9001, 9002, 9003, 9004, 9006], [2, 9009], [5, 9007, 2**63 - 1], [6]]
 
     columns, ids = docs.dtypes, [row[0] for row in rows]
     for (_, stage), gone in zip(corpus_pipeline.STAGES, removed):
@@ -81,6 +82,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
             ids.remove(doc_id)
         assert docs.dtypes == columns
         assert_same(docs.select("doc_id"), zip(ids))
+    assert {row.lang for row in docs.where("text <> 'first'").collect()} == {"xx"}
     assert docs.where("doc_id = 3").select("text", "n_chars").first() == (prose("own", 50), len(prose("own", 50)))
 
     mixed = corpus_pipeline.mix(spark, docs, str(tmp_path)).where("source = 'web'")
