@@ -3,11 +3,13 @@
 1. Documents with the same set of shingles become one node, so copies cost nothing further.
 2. The matched prefix is shortened until the target recall is reached. Nodes under the same prefix of some tree are
    candidates, and the lowest of them is their leader in that tree.
-3. Where a leader has a crowd, the texts very close to its consensus form a clique. Jaccard distance is a metric, so
-   they are all linked, and need not be compared with each other.
-4. A node's text goes once to each of its distinct leaders, however many trees they share. Large neighbourhoods are cut
-   into blocks, and each two blocks that are not of one clique make a tile, which any task can take.
-5. A tile computes exact similarities as a matrix. It counts a pair only if its leader is theirs in the first tree in
+3. Leaders with many nodes, and many in common, are merged into a crowd, whose members are compared with each other just
+   once. Each is reduced to its difference from the crowd's consensus, which for templated pages is a small part of it.
+   Those very close to the consensus form a clique. Jaccard distance is a metric, so they are all linked uncompared.
+4. For all other pairs, a node's text goes once to each of its distinct leaders, however many trees they share.
+5. Large crowds and neighbourhoods are cut into blocks, and each two blocks with pairs left to compare make a tile,
+   which any task can take.
+6. A tile computes exact similarities as a matrix. It counts a pair only if its leader is theirs in the first tree in
    which they meet, so every pair counts once. It returns a row for each node, never for each pair.
 """
 
@@ -22,13 +24,17 @@ from authrisk.llm.batches import by_text_size
 from authrisk.llm.documents import DOC, doc_id, keyed, packed
 from authrisk.llm.minhash import FULL_DEPTH, Forest, consensus, jaccard_matrix, shingle_sets
 from authrisk.operators.graph import connected_components
-from authrisk.operators.skew import maybe_among, salted_join
-from authrisk.runtime import write_aside
+from authrisk.operators.skew import maybe_among, salted_join, sift
+from authrisk.runtime import union_all, write_aside
 
 BLOCK_TEXTS = 512
 
 _SHINGLES_PER_TEXT = 1024
 _CONSENSUS_TEXTS = 9
+
+# A leader has a crowd once it fills this share of a block, and joins a larger one that has this share of its nodes.
+_CROWD_SHARE = 1 / 8
+
 _DIGEST = ("high", "low")
 _SIGNATURES = f"{DOC}, shingles long, high long, low long, paths array<long>, probe_depth int"
 
@@ -54,9 +60,15 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), block_texts: int =
 
 
 def remove_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
-    """Exactly one row of `docs` for each class of `jaccard_join`: the lowest id, and only one of repeated rows."""
-    kept = _classes(docs, forest, block_texts).where("doc = class")
-    return packed(docs).join(kept, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    """Exactly one row of `docs` for each class of `jaccard_join`: the lowest id, and only one of repeated rows.
+
+    Of the rows that stay, few are shuffled.
+    """
+    rows = _classes(docs, forest, block_texts).groupBy("doc", "class").count()
+    affected = write_aside(rows.where("count > 1 OR doc <> class"))
+    doubtful, untouched = sift(packed(docs), affected, "doc")
+    kept = doubtful.join(affected.where("doc <> class"), "doc", "left_anti").dropDuplicates(["doc"])
+    return untouched.union(kept).select("row.*")
 
 
 def _classes(docs: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
@@ -74,19 +86,9 @@ def _classes(docs: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
     )
     depth = forest.search_depth(dict(nodes.groupBy("probe_depth").count().collect()))
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verified_tile(tile, forest)
-
     candidates = _with_leaders(nodes, forest.trees, depth)
     texts = write_aside(maybe_among(keyed(docs), candidates, "doc").dropDuplicates(["doc"]).join(candidates, "doc"))
-    cliques = _cliques(texts, forest, block_texts)
-    in_tiles = (
-        texts.join(_tiles(candidates.join(cliques.drop("links"), "node", "left"), block_texts), "node")
-        .select("node", "count", "leaders", "text", F.inline("tiles"))
-        .groupBy("leader", "left", "right")
-        .applyInArrow(verify, "node long, hub long, links long")
-    )
-    verified = write_aside(in_tiles.unionByName(cliques.withColumnRenamed("clique", "hub")))
+    verified = write_aside(union_all(_verified(texts.drop("doc"), forest, block_texts)))
 
     components = connected_components(verified.select("node", "hub").distinct()).select("node", "component").distinct()
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
@@ -127,38 +129,80 @@ def _memberships(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("leader", F.explode(F.array_remove(F.array_distinct("leaders"), -1))).drop("count")
 
 
-def _cliques(texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    """Each `node` that is in a `clique`, a negative number, and how many documents it `links` to in it.
+def _verified(texts: DataFrame, forest: Forest, block_texts: int) -> Iterator[DataFrame]:
+    """Tables of each linked `node`, a `hub` that it shares with nodes of its class, and some of its `links`."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verified_tile(tile, forest)
+
+    def in_tiles(contents: DataFrame, planned: DataFrame) -> DataFrame:
+        rows = contents.join(_tiles(planned, block_texts), "node").select(*contents.columns, F.inline("tiles"))
+        return rows.groupBy("leader", "left", "right").applyInArrow(verify, "node long, hub long, links long")
+
+    if (crowds := _crowds(texts, block_texts)) is None:
+        yield in_tiles(texts, texts.withColumn("clique", F.expr("bigint(NULL)")))
+        return
+
+    # Under their leaders, the members of one crowd need no comparing, just as if they were a clique.
+    members = write_aside(_with_differences(write_aside(texts.drop("leaders").join(crowds, "node")), forest))
+    yield in_tiles(texts, texts.join(members.selectExpr("node", "crowd AS clique"), "node", "left"))
+
+    # Among themselves, they are compared as in a forest of one tree, under the crowd's leader.
+    led = members.withColumn("leaders", F.array(F.bitwise_not("crowd")))
+    sent = {"clique": F.when(F.col("is_close"), F.col("crowd")), "shingles": F.length("difference") / 8}
+    yield in_tiles(led.drop("crowd", "is_close"), led.withColumns(sent))
 
-    A node is tried only in its largest crowd. The consensus is drawn from a few members; any would give exact results.
+    close = members.where("is_close").selectExpr("node", "crowd AS hub", "count AS copies")
+    totals = write_aside(close.groupBy("hub").agg(F.count("*").alias("count"), F.sum("copies").alias("documents")))
+    with_totals = salted_join(close, totals.where("count > 1"), ["hub"], by=F.xxhash64("node"), sizes=totals)
+    yield with_totals.selectExpr("node", "hub", "documents - copies AS links")
+
+
+def _crowds(nodes: DataFrame, block_texts: int) -> DataFrame | None:
+    """Each `node` that is in a `crowd`, a negative number, or None if there is none. Any crowds give exact results.
+
+    A loose group has a large leader in every tree, each with a different part of it. Every node votes for its largest
+    leader, a leader joins the largest that enough of its nodes vote for, and a node follows its leaders to the largest.
+    """
+    members = _memberships(nodes).select("node", "leader")
+    sizes = write_aside(members.groupBy("leader").count().where(F.col("count") > block_texts * _CROWD_SHARE))
+    if sizes.isEmpty():
+        return None
+    members = write_aside(salted_join(members, sizes, ["leader"], by=F.xxhash64("node"), sizes=sizes))
+    voters = members.withColumn("largest", F.max(F.struct("count", "leader")).over(Window.partitionBy("node")))
+    votes = voters.groupBy("leader", "count", "largest").agg(F.count("*").alias("votes"))
+    joined = votes.where((F.col("votes") >= F.col("count") * _CROWD_SHARE) | F.expr("leader = largest.leader"))
+    joined = joined.groupBy("leader").agg(F.max("largest").alias("joined"))
+    followers = salted_join(members, joined, ["leader"], by=F.xxhash64("node"), sizes=sizes).groupBy("node")
+    return followers.agg(F.bitwise_not(F.max("joined")["leader"]).alias("crowd"))
+
+
+def _with_differences(members: DataFrame, forest: Forest) -> DataFrame:
+    """Replace each member's text by its `difference` from its crowd's consensus, and say whether it `is_close` to that.
+
+    The consensus is drawn from a few members; any would give exact results.
     """
-    members = _memberships(texts).select("node", "leader")
-    crowds = write_aside(members.groupBy("leader").count().where(F.col("count") > block_texts))
-    if crowds.isEmpty():
-        return members.selectExpr("node", "leader AS clique", "0L AS links").limit(0)
-    in_crowds = salted_join(members, crowds, ["leader"], by=F.xxhash64("node"), sizes=crowds).groupBy("node")
-    largest = in_crowds.agg(F.bitwise_not(F.max(F.struct("count", "leader"))["leader"]).alias("clique"))
-    crowded = write_aside(texts.select("node", F.col("count").alias("copies"), "text").join(largest, "node"))
 
     def centre(few: pa.Table) -> pa.Table:
         shingles = consensus(shingle_sets(few["text"].combine_chunks(), forest.shingle_words))
-        return pa.table({"clique": few["clique"][:1], "centre": [shingles.tobytes()]})
+        return pa.table({"crowd": few["crowd"][:1], "centre": [shingles.tobytes()]})
 
-    def keep_close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
-            centres = (np.frombuffer(each, np.uint64) for each in batch["centre"].to_pylist())
-            close = list(map(forest.is_within_half, shingle_sets(batch["text"], forest.shingle_words), centres))
-            yield batch.select(["node", "clique", "copies"]).filter(close)
-
-    drawn = F.row_number().over(Window.partitionBy("clique").orderBy(F.xxhash64("node")))
-    few = crowded.withColumn("drawn", drawn).where(F.col("drawn") <= _CONSENSUS_TEXTS)
-    centres = few.groupBy("clique").applyInArrow(centre, "clique long, centre binary")
-    sizes = crowded.groupBy("clique").count()
-    with_centres = salted_join(crowded, centres, ["clique"], by=F.xxhash64("node"), sizes=sizes)
-    close = write_aside(with_centres.mapInArrow(keep_close, "node long, clique long, copies long"))
-    totals = write_aside(close.groupBy("clique").agg(F.count("*").alias("count"), F.sum("copies").alias("documents")))
-    with_totals = salted_join(close, totals.where("count > 1"), ["clique"], by=F.xxhash64("node"), sizes=totals)
-    return write_aside(with_totals.selectExpr("node", "clique", "documents - copies AS links"))
+            centres = [np.frombuffer(each, np.uint64) for each in batch["centre"].to_pylist()]
+            sets = shingle_sets(batch["text"], forest.shingle_words)
+            differences = [np.setxor1d(*pair, assume_unique=True) for pair in zip(sets, centres)]
+            differing, own, central = (np.array(list(map(len, each))) for each in (differences, sets, centres))
+            reduced = batch.select(["node", "count", "shingles", "crowd"])
+            reduced = reduced.append_column("is_close", pa.array(forest.is_within_half(differing, own + central)))
+            yield reduced.append_column("difference", pa.array([each.tobytes() for each in differences]))
+
+    drawn = F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("node")))
+    few = members.withColumn("drawn", drawn).where(F.col("drawn") <= _CONSENSUS_TEXTS)
+    centres = few.groupBy("crowd").applyInArrow(centre, "crowd long, centre binary")
+    with_centres = salted_join(members, centres, ["crowd"], F.xxhash64("node"), sizes=members.groupBy("crowd").count())
+    schema = "node long, count long, shingles long, crowd long, is_close boolean, difference binary"
+    return with_centres.mapInArrow(subtract, schema)
 
 
 def _tiles(nodes: DataFrame, block_texts: int) -> DataFrame:
@@ -200,7 +244,7 @@ def _verified_tile(tile: pa.Table, forest: Forest) -> pa.Table:
     """Each linked node of a tile, how many documents it `links` to there, and as `hub` the lowest node it reaches."""
     blocks, nodes, cliques, copies = (tile[name].to_numpy() for name in ("block", "node", "clique", "count"))
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
-    leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), forest.trees)
+    leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     leader = tile["leader"][0].as_py()
 
     unmet = ((blocks[left, None] < blocks[right]) | (left[:, None] < right)) & (cliques[left, None] != cliques[right])
@@ -212,8 +256,12 @@ def _verified_tile(tile: pa.Table, forest: Forest) -> pa.Table:
 
     linked = np.zeros((len(tile), len(tile)), bool)
     if owned.any():
-        sets = shingle_sets(tile["text"].combine_chunks(), forest.shingle_words)
-        linked[np.ix_(left, right)] = owned & (jaccard_matrix(sets, left, right) >= forest.threshold)
+        if "text" in tile.column_names:
+            sets = shingle_sets(tile["text"].combine_chunks(), forest.shingle_words)
+        else:
+            sets = [np.frombuffer(each, np.uint64) for each in tile["difference"].to_pylist()]
+        similarities = jaccard_matrix(sets, tile["shingles"].to_numpy(), left, right)
+        linked[np.ix_(left, right)] = owned & (similarities >= forest.threshold)
         linked |= linked.T
     verdicts = pa.table({"node": nodes, "hub": _lowest_connected(linked, nodes), "links": linked @ copies})
     return verdicts.filter(linked.any(axis=1))

@@ -35,10 +35,13 @@ def consensus(sets: list[np.ndarray]) -> np.ndarray:
     return shingles[2 * holders > len(sets)]
 
 
-def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def jaccard_matrix(sets: list[np.ndarray], whole_sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact Jaccard similarity of each of the sets numbered in `left` with each other one in `right`.
 
     Intersections are products of 0/1 matrices over the shingles that at least two sets have, a few columns at a time.
+
+    In place of the sets themselves, their symmetric differences from any one centre may be given. Two of those differ
+    in the same shingles as the two sets do, and with the sets' `whole_sizes` that gives the similarity.
     """
     sizes = np.array([len(each) for each in sets])
     shingles = np.concatenate(sets)
@@ -55,7 +58,8 @@ def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray)
         matrix = np.zeros((len(sets), end - first), np.float32)
         matrix[owners[cells], columns[cells] - first] = 1
         common += matrix[left] @ matrix[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
+    differing, both = sizes[left, None] + sizes[right] - 2 * common, whole_sizes[left, None] + whole_sizes[right]
+    return (both - differing) / (both + differing)
 
 
 @dataclass(frozen=True)
@@ -112,10 +116,12 @@ class Forest:
                 return depth
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.target_recall}")
 
-    def is_within_half(self, shingles: np.ndarray, centre: np.ndarray) -> bool:
-        """Whether a set is within half the threshold's distance of `centre`. Any two such sets are linked."""
-        common = len(np.intersect1d(shingles, centre, assume_unique=True))
-        return 2 * common > (1 + self.threshold) * (len(shingles) + len(centre) - common)
+    def is_within_half(self, differing: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        """Whether sets are within half the threshold's distance of a centre. Any two such sets are linked.
+
+        Each is given by how many shingles it differs in, and by the sum of its size and the centre's.
+        """
+        return 2 * (both_sizes - differing) > (1 + self.threshold) * (both_sizes + differing)
 
     def _path_bytes(self, minima: np.ndarray) -> np.ndarray:
         digits = mix(np.ascontiguousarray(minima, np.uint64)) >> 56

@@ -47,13 +47,29 @@ def test_every_link_counts_once_however_the_groups_are_cut(spark, set_limits, sa
     assert_same(jaccard_join(frame(spark, rows), block_texts=block_texts), expected_classes(rows))
 
 
-def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    plans, plan_tiles = [], join_module._tiles
-    monkeypatch.setattr(join_module, "_tiles", lambda *arguments: plans.append(plan_tiles(*arguments)) or plans[0])
+@pytest.fixture
+def plans(monkeypatch):
+    """The tiles that each node is sent to: first with its text, then with its difference from a consensus."""
+    made, plan_tiles = [], join_module._tiles
+    monkeypatch.setattr(join_module, "_tiles", lambda *arguments: made.append(plan_tiles(*arguments)) or made[-1])
+    return made
+
+
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, plans):
     base = prose("template", 200)
     rows = [(number, edited(base, [number % 200], f"own{number}x")) for number in range(3000)]
     assert_same(jaccard_join(frame(spark, rows)), [(number, 0, 2999, number == 0) for number in range(3000)])
-    assert plans[0].isEmpty()
+    assert all(plan.isEmpty() for plan in plans)
+
+
+def test_templated_pages_are_tiled_once_and_without_their_texts(spark, plans):
+    chance, template = random.Random(0), prose("template", 300)
+    rows = [(number, edited(template, chance.sample(range(300), 5), f"own{number}x")) for number in range(600)]
+    expected = list(expected_classes(rows))
+    assert 50 < sum(links > 0 for _, _, links, _ in expected) < 550
+    assert_same(jaccard_join(frame(spark, rows), block_texts=150), expected)
+    texts, differences = (plan.selectExpr("explode(tiles)").count() for plan in plans)
+    assert (texts, differences) == (0, 600 * 4)
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
