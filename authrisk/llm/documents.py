@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from authrisk.operators.skew import sift
+
 # The `doc` column by which operators join and order documents. Structs compare null fields as equal.
 DOC = "doc struct<id: long, version: long>"
 
@@ -27,8 +29,9 @@ def doc_id() -> Column:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc` key is not in `rejected`."""
-    return packed(docs).join(rejected, "doc", "left_anti").select("row.*")
+    """The rows of `docs` whose `doc` key is not in the stored table `rejected`. Few that stay are shuffled."""
+    doubtful, untouched = sift(packed(docs), rejected, "doc")
+    return untouched.union(doubtful.join(rejected, "doc", "left_anti")).select("row.*")
 
 
 def packed(docs: DataFrame) -> DataFrame:

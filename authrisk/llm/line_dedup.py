@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.llm.documents import bind, doc_id, keyed, packed
-from authrisk.operators.skew import salted_join
+from authrisk.operators.skew import salted_join, sift
 from authrisk.runtime import write_aside
 
 WINDOW_LINES = 3
@@ -43,19 +43,24 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
 
 
 def _with_covered_lines(docs: DataFrame, window: int) -> DataFrame:
-    """Packed rows with the sorted numbers of the lines that later occurrences have `covered`."""
+    """Packed rows with the sorted numbers of the lines that later occurrences have `covered`.
+
+    Documents that lose no line pass by the join, so their texts are not shuffled.
+    """
     windows = write_aside(keyed(docs).select("doc", F.inline(_windows(F.col("text"), window))))
     place = F.struct("doc", "first_line")
     groups = windows.groupBy(*_DIGEST).agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
     repeated = write_aside(groups.where("count > 1"))
-    covered = (
+    covered = write_aside(
         salted_join(windows, repeated, _DIGEST, by=F.xxhash64(place), sizes=repeated)
         .where(place != F.col("earliest"))
         .select("doc", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("line")).alias("covered"))
     )
-    return packed(docs).join(covered, "doc", "left").withColumn("covered", F.coalesce("covered", F.array()))
+    doubtful, untouched = sift(packed(docs), covered, "doc")
+    rows = doubtful.join(covered, "doc", "left").unionByName(untouched, allowMissingColumns=True)
+    return rows.withColumn("covered", F.coalesce("covered", F.array()))
 
 
 def _windows(text: Column, size: int) -> Column:
