@@ -90,3 +90,18 @@ def test_sources_without_weight_get_nothing_and_the_rest_give_all_they_can(spark
     docs = frame(spark, [(1, "a b", "wanted"), (2, prose(0, 50), "unlisted"), (3, "c", "zero")], COLUMNS)
     weights = spark.sql("FROM VALUES ('wanted', 0.5), ('zero', 0), ('absent', 9) AS weights(source, weight)")
     assert dict(mix_sources(docs, weights).usage().select("doc_id", "taken").collect()) == {1: 6, 2: 0, 3: 0}
+
+
+def test_every_slot_has_the_source_that_its_van_der_corput_point_falls_on(spark):
+    rows = [row for row in made_up_rows() if row[2] is not None]
+    _, targets = expected_targets(rows)
+    ranges = [source for source in sorted(targets) for _ in range(-(-round(targets[source]) // RECIPE.block_words))]
+    slots, expected = 2 ** (len(ranges) - 1).bit_length(), {}
+    for slot in range(slots):
+        point = sum(int(digit) / 2 ** (place + 1) for place, digit in enumerate(reversed(f"{slot:b}")))
+        if point * slots < len(ranges):
+            expected[slot] = ranges[int(point * slots)]
+
+    docs = frame(spark, rows, COLUMNS)
+    pieces = mix_sources(docs, cyclic_weights(docs, (1, 2, 3)), RECIPE).pieces
+    assert sorted(map(tuple, pieces.select("slot", "origin.source").distinct().collect())) == sorted(expected.items())
