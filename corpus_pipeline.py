@@ -20,7 +20,8 @@ from authrisk.runtime import write_aside
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep the documents that are clearly in one of them.
 
-    A document needs no label to stay. Those without letters go, and all do if none has a label.
+    Each gets the predicted language as its `lang`, and needs no label to stay. Those without letters go, and so do
+    those that look like none of the languages. A corpus in which no document has a label is an error.
     """
     return keep_identified(docs, fit_language_model(docs))
 
