@@ -1,7 +1,6 @@
 """Turning batches of texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import os
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +9,8 @@ from tokenizers import Tokenizer
 
 from authrisk.llm.batches import bounds_of
 
-# How many words' ids are remembered, at about 150 bytes each, and how many go to the tokenizer in one string.
-_MEMO_WORDS = 2**20
+# How many words' ids are remembered, at about 35 bytes each, and how many go to the tokenizer in one string.
+_MEMO_WORDS = 2**21
 _WORDS_PER_CALL = 256
 
 # A word that stands between those words, so that their ids can be told apart again.
@@ -40,7 +39,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._memo: dict[str, bytes] = {}
+        self._forget()
         self._divider = self._ids(_DIVIDER)
         apart = np.concatenate([self._ids(word) for word in _PROBE])
         together = (self._ids(space + space.join(_PROBE) + space * 2) for space in _ASCII_SPACES)
@@ -62,25 +61,32 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._memo) > _MEMO_WORDS:
-            self._memo.clear()
-        unknown = [word for word in distinct if word not in self._memo]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-
-        packed = list(map(self._memo.get, distinct))
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        known = pa.ListArray.from_arrays(bounds_of(sizes), np.frombuffer(b"".join(packed), np.int32))
-        encoded = known.take(words.indices)
+        encoded = self._look_up(words.dictionary).take(words.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()]
 
-    def _learn(self, words: list[str]) -> None:
-        ids = self._ids(f" {_DIVIDER} ".join([*words, ""]))
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each word. Those that are not remembered yet are encoded."""
+        if len(self._words) > _MEMO_WORDS:
+            self._forget()
+        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        if len(unknown := distinct.filter(places < 0).cast(pa.string())):
+            places[places < 0] = len(self._words) + np.arange(len(unknown))
+            calls = (unknown.slice(first, _WORDS_PER_CALL) for first in range(0, len(unknown), _WORDS_PER_CALL))
+            self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_apart, calls)])
+            self._words = pa.concat_arrays([self._words, unknown])
+        return self._word_ids.take(places)
+
+    def _encode_apart(self, words: pa.Array) -> pa.ListArray:
+        ids = self._ids(f" {_DIVIDER} ".join([*words.to_numpy(zero_copy_only=False), ""]))
         ends = np.flatnonzero(ids == self._divider[0])
         if len(ends) == len(words):
-            packed, edges = ids.tobytes(), [0, *(4 * ends + 4).tolist()]
-            self._memo.update(zip(words, (packed[start : end - 4] for start, end in pairwise(edges))))
+            ids, bounds = np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
         else:
             # One of the words holds the divider itself.
-            self._memo.update((word, self._ids(word).tobytes()) for word in words)
+            ids, bounds = self._encode_whole(words)
+        return pa.ListArray.from_arrays(bounds, ids)
+
+    def _forget(self) -> None:
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))

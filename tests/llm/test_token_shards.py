@@ -75,7 +75,7 @@ def test_forgetting_words_changes_no_id(word_level, monkeypatch):
     tokenizer, encoder = word_level
     for text in (prose(seed, 600) for seed in range(3)):
         assert encoder.encode(pa.array([text]), 1).to_pylist() == [plain_ids(tokenizer, text)]
-        assert len(encoder._memo) <= 600
+        assert len(encoder._words) <= 600
 
 
 def test_the_string_of_a_special_token_can_be_ordinary_text():
