@@ -2,25 +2,39 @@
 
 A request is given by the `pause` before it, and by the `opening` level of its bucket if it is a key's first: infinite
 for a full one, and NaN for all later requests.
+
+Rounding makes a bucket a true recurrence. Many short runs of requests are stepped side by side, and a flood goes
+through loops that are compiled into Python and NumPy, so the interpreter takes no step for each of its requests.
 """
 
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import itemgetter
+from itertools import repeat
+from operator import add, ge, itemgetter, sub
 
 import numpy as np
 
 from authrisk.settings import Bucket
 
 # With fewer runs than this left, a NumPy step costs more than it saves.
-_LEAST_RUNS = 8
+_LEAST_RUNS = 64
 
 LADDER_STEPS = 256
 
 # What the fine ladder spans before a `grain` is known.
 FINEST_GRAIN = 2.0**-22
 
+# Whole ladders are stepped through so many requests at either end of a stretch. Between, they take so many at once.
+_EDGE_REQUESTS = 256
+_REQUESTS_AT_ONCE = 4096
+
+# Once rounding has left a ladder with no more different levels than this, each is run by itself.
+_FEW_LEVELS = 8
+
+# Up to this level, taking a token needs no rounding.
+_EXACT_INTEGERS = 2**24
+
 
 def spend(pauses: np.ndarray, openings: np.ndarray, bucket: Bucket, tokens: float) -> tuple[np.ndarray, np.ndarray]:
     """Whether each request is allowed, and the level after it, going on from the level `tokens`.
@@ -64,11 +78,13 @@ def _run_together(
 
 
 def _run_alone(found: float, refills: list[float], capacity: float) -> array:
+    """The level that each request of one run finds, from a chain of built-in iterators that reads its own output."""
     # Storing a level in such an array is what makes it a 32-bit float.
-    offered, left = array("f", [found]), array("f", [0])
-    for refill in refills:
-        left[0] = offered[-1] - (offered[-1] >= 1)
-        offered.append(min(left[0] + refill, capacity))
+    offered = array("f", [found])
+    left = map(sub, offered, map(ge, offered, repeat(1.0)))
+    if capacity > _EXACT_INTEGERS:
+        left = map(float, map(np.float32, left))
+    offered.extend(map(min, map(add, refills, left), repeat(capacity)))
     return offered
 
 
@@ -82,26 +98,37 @@ class Trial:
         ends: The level after the last request, for each level of the coarse and then of the fine ladder.
         grain: Four times the coarsest rounding on the way from `lowest`. Shifting the first level by a multiple of it
             shifts all later ones alike, for as long as no request is decided differently.
+        is_exact: Whether all `ends` were really computed. Otherwise only that of `lowest` was, and the rest predicted.
     """
 
     lowest: float
     period: float
     ends: np.ndarray
     grain: float
+    is_exact: bool
 
     @classmethod
     def run(cls, pauses: np.ndarray, openings: np.ndarray, bucket: Bucket, lowest: float, period: float) -> "Trial":
-        """Try all levels side by side, up to the request at which the bucket has forgotten them."""
+        """Run the stretch from `lowest`, and take the ladders along.
+
+        Across the middle of a long one, the coarse ladder just keeps its distances from that run.
+        """
         capacity, refills = np.float32(bucket.capacity), pauses * np.float32(bucket.refill_rate)
-        _, levels = spend(pauses, openings, bucket, lowest)
-        ends = _ladders(lowest, period)
-        for refill, opens in zip(refills, ~np.isnan(openings)):
-            ends = np.minimum(ends + refill, capacity)
-            if opens or ends[0] == capacity == ends.min():
-                ends[:] = levels[-1]
-                break
-            ends -= ends >= 1
-        return cls(lowest, period, ends, 4 * float(np.spacing(np.abs(levels).max() + np.float32(1))))
+        allowed, levels = spend(pauses, openings, bucket, lowest)
+        grain, ends = 4 * float(np.spacing(np.abs(levels).max() + np.float32(1))), _ladders(lowest, period)
+        if not np.isnan(openings).all():
+            return cls(lowest, period, np.full_like(ends, levels[-1]), grain, True)
+        if len(refills) <= 2 * _EDGE_REQUESTS:
+            return cls(lowest, period, _step_all(ends, refills, capacity), grain, True)
+
+        middle, ends = slice(_EDGE_REQUESTS, -_EDGE_REQUESTS), _step_all(ends, refills[:_EDGE_REQUESTS], capacity)
+        if (levels[middle] + allowed[middle] >= capacity).any():
+            return cls(lowest, period, np.full_like(ends, levels[-1]), grain, False)
+        coarse, fine = ends.reshape(2, -1)
+        # A flood soon spends a spare token and makes up a missing one, so only the fraction of a distance lasts.
+        coarse = levels[middle][-1] + (coarse - coarse[0]) % 1
+        ends = np.concatenate([coarse, _carry(fine, refills[middle], allowed[middle], capacity)])
+        return cls(lowest, period, _step_all(ends, refills[-_EDGE_REQUESTS:], capacity), grain, False)
 
     def guesses(self, level: float) -> Iterator[tuple[tuple[bool, float], float]]:
         """How poorly each ladder fits `level`, after shifts by whole tokens and periods, and what it suggests."""
@@ -110,18 +137,44 @@ class Trial:
         for ends, period in ((fine, self.period), (coarse, 1)):
             steps = (level - tokens - self.lowest) / period * LADDER_STEPS
             periods, nearest = divmod(round(steps), LADDER_STEPS)
-            guess = ends[nearest] + periods * (ends[-1] - ends[0]) + tokens * round(coarse[-1] - coarse[0])
+            # A period's shift is either forgotten or kept. The ladder's ends may also differ by a spent token.
+            kept = period * (ends[-1] != ends[0]) if period < 1 else ends[-1] - ends[0]
+            guess = ends[nearest] + periods * kept + tokens * round(coarse[-1] - coarse[0])
             yield (abs(tokens) > 1, abs(steps - round(steps)) * period), guess
 
 
 def predict(trials: list[Trial], level: float) -> tuple[float, bool]:
     """The level in which a stretch ends if it begins at `level`, and whether that was really computed."""
     for trial in trials:
-        for end in trial.ends[_ladders(trial.lowest, trial.period) == level]:
-            return float(end), True
+        is_certain = trial.is_exact or level == trial.lowest
+        if is_certain or trial is trials[-1]:
+            for end in trial.ends[_ladders(trial.lowest, trial.period) == level]:
+                return float(end), is_certain
     _, best = min(trials[-1].guesses(level), key=itemgetter(0))
     return float(np.float32(best)), False
 
 
 def _ladders(lowest: float, period: float) -> np.ndarray:
     return (lowest + np.outer([1, period], np.arange(LADDER_STEPS + 1) / LADDER_STEPS)).astype(np.float32).ravel()
+
+
+def _step_all(levels: np.ndarray, refills: np.ndarray, capacity: np.float32) -> np.ndarray:
+    for refill in refills:
+        levels = np.minimum(levels + refill, capacity)
+        levels -= levels >= 1
+    return levels
+
+
+def _carry(levels: np.ndarray, refills: np.ndarray, allowed: np.ndarray, capacity: np.float32) -> np.ndarray:
+    """Where close levels end. While many differ, all spend just where `allowed`, which leaves only running sums."""
+    for first in range(0, len(refills), _REQUESTS_AT_ONCE):
+        part, (distinct, which) = slice(first, first + _REQUESTS_AT_ONCE), np.unique(levels, return_inverse=True)
+        if len(distinct) <= _FEW_LEVELS:
+            found, later = np.minimum(distinct + refills[first], capacity).tolist(), refills[part][1:].tolist()
+            offered = np.float32([_run_alone(level, later, float(capacity))[-1] for level in found])
+            levels = (offered - (offered >= 1))[which]
+        else:
+            terms = np.column_stack([refills[part], -allowed[part].astype(np.float32)]).ravel()
+            sums = np.column_stack([distinct, np.tile(terms[terms != 0], (len(distinct), 1))])
+            levels = np.add.accumulate(sums, axis=1)[which, -1]
+    return levels

@@ -138,7 +138,7 @@ def _try_levels(
         return pa.Table.from_pylist([{"leg": leg, **asdict(trial)} for leg, trial in tried.items()])
 
     slices = hot.where(f"{SLICE} IN ({', '.join({str(number) for number, _ in wanted})})")
-    schema = "leg array<long>, lowest double, period double, ends array<float>, grain double"
+    schema = "leg array<long>, lowest double, period double, ends array<float>, grain double, is_exact boolean"
     trials = slices.select(*order, "_pause", "_opening").groupBy(SLICE).applyInArrow(run, schema).toArrow()
     columns = (column.to_numpy() for column in trials.columns)
     return {tuple(leg.tolist()): Trial(*fields) for leg, *fields in zip(*columns)}

@@ -1,6 +1,7 @@
 """Token buckets, whose sliced evaluation must equal one sequential pass to the bit."""
 
 import random
+import sys
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from authrisk import Bucket
-from authrisk.functions.tokens import spend
+from authrisk.functions.tokens import FINEST_GRAIN, Trial, spend
 from authrisk.operators import rate_limits
 from tests.brute_force.basics import Rec, throttled
 from tests.compare import assert_rows
@@ -50,6 +51,40 @@ def test_a_flood_is_settled_in_a_few_parallel_passes(spark, set_limits, monkeypa
     assert len(passes) <= most_passes
 
 
+@pytest.mark.parametrize("rate, most_passes", [(0.125, 4), (0.1, 7)])
+def test_long_slices_are_settled_as_exactly_by_prediction(spark, set_limits, monkeypatch, rate, most_passes):
+    set_limits(**AS_IF_LARGE | {"hotKeyRows": 2000})
+    passes, try_levels = [], rate_limits._try_levels
+    monkeypatch.setattr(rate_limits, "_try_levels", lambda *trial: passes.append(try_levels(*trial)) or passes[-1])
+    requests = flood([0, 1, 1, 2], size=20_000)
+    assert_rows(limited(spark, requests, Bucket(3, rate)), throttled(requests, "user_id", 3, rate))
+    assert sum(not trial.is_exact for trial in passes[0].values()) > 5
+    assert len(passes) <= most_passes
+
+
+@pytest.mark.parametrize("bucket", [Bucket(3, 0.1), Bucket(3, 1.1), Bucket(2**25, 0.3)])
+def test_the_interpreter_takes_no_step_for_each_request_of_a_flood(bucket):
+    def lines_run(size):
+        requests, lines = flood([0, 1, 1, 2], size), []
+        pauses = np.diff([MONDAY, *(request.timestamp_unix for request in requests)]).astype(np.float32)
+
+        def trace(*_):
+            return lines.append(None) or trace
+
+        earlier = sys.gettrace()
+        sys.settrace(trace)
+        try:
+            trial = Trial.run(pauses, np.full_like(pauses, np.nan), bucket, bucket.capacity, FINEST_GRAIN)
+        finally:
+            sys.settrace(earlier)
+        full = [Rec(key=1, tokens=bucket.capacity, last_refill=MONDAY)]
+        *_, last = throttled(requests, "user_id", bucket.capacity, bucket.refill_rate, full)
+        assert trial.ends[0] == last.tokens_after
+        return len(lines)
+
+    assert lines_run(100_000) - lines_run(10_000) < 90_000 / 10
+
+
 @given(
     st.lists(st.tuples(st.integers(0, 12), st.sampled_from([0, 1, *range(MONDAY, MONDAY + 180, 3)])), min_size=30),
     st.sampled_from([Bucket(3, 0.1), Bucket(3, 0.125), Bucket(0.5, 3), Bucket(2**25, 0.3), Bucket(7, 0)]),
