@@ -9,8 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authrisk.operators.skew import salted_join
-from authrisk.runtime import cached, work_folder, write_aside
+from authrisk.operators.skew import prepared_join, salted_join
+from authrisk.runtime import work_folder, write_aside
 from authrisk.sources.folder import Folder
 
 
@@ -52,20 +52,23 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
 
     Of origins that are equally near, the smallest is named. The links are stored and partitioned once, and only the
     frontier moves, by one hop per pass. A neighbour of the frontier is either new or in one of the last two layers, so
-    no pass reads the older ones.
+    no pass reads the older ones. The links of a node or hub that has very many are dealt over several tasks.
     """
     folder = work_folder(links.sparkSession)
     layer = origins.selectExpr("node", "node AS origin", "0 AS hops")
     layers = links.sparkSession.read.schema(layer.schema).option("recursiveFileLookup", True)
     links = write_aside(links)
-    with cached(links.repartition("node")) as by_node, cached(links.repartition("hub")) as by_hub:
+    with (
+        prepared_join(links, "node", by=F.xxhash64("hub")) as hubs_of,
+        prepared_join(links, "hub", by=F.xxhash64("node")) as nodes_on,
+    ):
         for hops in count():
             layer.write.parquet(f"{folder}/{hops}")
             if not Folder(links.sparkSession, f"{folder}/{hops}").has_rows():
                 return layers.parquet(folder)
             recent = layers.parquet(*{f"{folder}/{hops}", f"{folder}/{max(hops - 1, 0)}"})
             frontier = layers.parquet(f"{folder}/{hops}")
-            crossed = by_node.join(frontier, "node").groupBy("hub", "hops").agg(F.min("origin").alias("origin"))
-            reached = by_hub.join(crossed, "hub").selectExpr("node", "origin", "hops + 1 AS hops").unionByName(recent)
+            crossed = hubs_of(frontier).groupBy("hub", "hops").agg(F.min("origin").alias("origin"))
+            reached = nodes_on(crossed).selectExpr("node", "origin", "hops + 1 AS hops").unionByName(recent)
             nearest = reached.groupBy("node").agg(F.min("origin").alias("origin"), F.min("hops").alias("hops"))
             layer = nearest.where(F.col("hops") > hops)

@@ -1,11 +1,12 @@
 """Joins and running sums that stay spread over tasks when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authrisk.runtime import is_small, size_limit, write_aside
+from authrisk.runtime import cached, is_small, size_limit, write_aside
 
 _MOST_SALTED_KEYS = 4096
 _ROWS_PER_SALT = 128
@@ -32,8 +33,31 @@ def salted_join(
         if is_small(rows):
             return rows.join(table, list(on), how)
         sizes = rows.groupBy(*on).count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = (
+    hot = _hot_keys(sizes, on)
+    return _dealt(rows, hot, on, by).join(_repeated(table, hot, on), [*on, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def prepared_join(rows: DataFrame, key: str, by: Column) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `salted_join` for loops: `rows` are dealt out and cached once, and each call moves only its own table."""
+    hot = None if is_small(rows) else write_aside(_hot_keys(rows.groupBy(key).count(), [key]))
+    if hot is None or hot.isEmpty():
+        with cached(rows.repartition(key)) as placed:
+            yield lambda table: placed.join(table, key)
+        return
+
+    def join(table: DataFrame) -> DataFrame:
+        same_type = table.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
+        return placed.join(_repeated(same_type, hot, [key]), [key, "_salt"]).drop("_salt")
+
+    with cached(_dealt(rows, hot, [key], by).repartition(key, "_salt")) as placed:
+        yield join
+
+
+def _hot_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hashes of the most frequent keys, each with the number of tasks that its rows are dealt to."""
+    partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
         sizes.where(F.col("count") > _ROWS_PER_SALT)
         .select(F.xxhash64(*on).alias("_hot"), "count")
         .orderBy(F.desc("count"), "_hot")
@@ -41,14 +65,19 @@ def salted_join(
         .groupBy("_hot")
         .agg(F.least(F.ceil(F.max("count") / _ROWS_PER_SALT), F.lit(4 * partitions)).alias("_salts"))
     )
-    salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_hot"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
-    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
-    return salted(rows, F.pmod(by, salts)).join(salted(table, every_salt), [*on, "_salt"], how).drop("_salt")
+def _dealt(rows: DataFrame, hot: DataFrame, on: Sequence[str], by: Column) -> DataFrame:
+    return _salted(rows, hot, on, F.pmod(by, F.coalesce("_salts", F.lit(1))))
+
+
+def _repeated(table: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    return _salted(table, hot, on, F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_salts", F.lit(1)) - 1)))
+
+
+def _salted(side: DataFrame, hot: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:
+    marked = side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_hot"), "left")
+    return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
 
 def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -4,13 +4,15 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from authrisk.analytics.rings import device_links
 from authrisk.operators.graph import connected_components, nearest_origins
+from authrisk.operators.skew import prepared_join
 from authrisk.runtime import input_bytes
 from tests.brute_force.basics import grouped
 from tests.compare import assert_rows
-from tests.running import AS_IF_LARGE
+from tests.running import AS_IF_LARGE, configured
 
 
 def links_of(spark, hubs):
@@ -46,6 +48,26 @@ def test_the_nearest_origin_wins_and_the_smaller_on_a_tie(spark, set_limits, lim
     assert_rows(nearest_origins(links_of(spark, [*chain(line), (7000, 7001)]), origins), expected)
 
 
+def test_a_search_crosses_a_node_and_a_hub_with_very_many_links(spark, set_limits):
+    set_limits(**AS_IF_LARGE)
+    spokes, crowd = range(100, 1100), range(2000, 3000)
+    links = links_of(spark, [(1, 2), *((2, node) for node in spokes), (spokes[-1], *crowd)])
+    hops = {1: 0, 2: 1} | dict.fromkeys(spokes, 2) | dict.fromkeys(crowd, 3)
+    expected = [{"node": node, "hops": distance, "origin": 1} for node, distance in hops.items()]
+    assert_rows(nearest_origins(links, spark.sql("SELECT 1L AS node")), expected)
+
+
+def test_a_prepared_join_deals_a_hot_key_over_tasks_and_loses_no_row(spark, set_limits):
+    set_limits(**AS_IF_LARGE)
+    links = spark.range(12_000).selectExpr("if(id % 3 = 0, -1L, id) AS node", "id AS hub")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, shuffled), prepared_join(links, "node", by=F.xxhash64("hub")) as hubs_of:
+        nodes = spark.sql("SELECT explode(array(-1, 1, 3, NULL)) AS node")
+        found = hubs_of(nodes).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(link.hub for link in found) == sorted([1, *range(0, 12_000, 3)])
+    assert max(map(len, grouped(found, "task").values())) < len(found) / 3
+
+
 def test_only_devices_with_two_to_twenty_users_link(spark):
     logins = spark.sql(
         "SELECT users AS device_hash, explode(sequence(1, users)) AS user_id FROM VALUES 1, 2, 20, 21, 500 AS t(users)"
