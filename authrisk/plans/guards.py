@@ -10,9 +10,9 @@ from authrisk.operators import rate_limits, signed
 from authrisk.operators.conform import ACCEPTED
 from authrisk.operators.logins import score_logins
 from authrisk.operators.skew import maybe_among
-from authrisk.plans.increments import Increment, catch_up, touched
+from authrisk.plans.increments import Increment, catch_up
 from authrisk.plans.scoring import LOGIN_DECISION, login_model, teach_profiles
-from authrisk.runtime import cut_lineage, is_small, partition_by, union_all
+from authrisk.runtime import cut_lineage, is_small, partition_by, reusable, union_all, write_aside
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store, Transaction
@@ -42,13 +42,13 @@ def publish_reports(run: Transaction, records: DataFrame, classified: DataFrame)
 
 
 def _ingest_reports(new: Increment) -> Future[DataFrame]:
-    """`report_ledger` keeps every report's fingerprint, so that later runs recognise replays."""
+    """`report_ledger` keeps the first `seq` of every fingerprint, so that later runs recognise replays."""
     records = new.logs["signed_records"]
     spread = partition_by(records, "seq") if is_small(records) else records
-    read = signed.read_reports(signed.verify_signatures(spread, new.inputs.read("signing_keys")))
-    reports = new.run.append("report_ledger", read).result()
-    earlier = touched(new.run.before.get("report_ledger"), reports, "fingerprint")
-    originals = signed.first_deliveries(reports if earlier is None else reports.unionByName(earlier))
+    reports = write_aside(signed.read_reports(signed.verify_signatures(spread, new.inputs.read("signing_keys"))))
+    ledger = new.state("report_ledger", reports, seeded=False)
+    originals = reusable(signed.first_deliveries(reports if ledger.rows is None else union_all([reports, ledger.rows])))
+    ledger.save(originals)
     return publish_reports(new.run, records, signed.classify_reports(reports, originals))
 
 

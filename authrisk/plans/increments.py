@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from authrisk.operators.call_order import OUT_OF_ORDER
 from authrisk.operators.conform import CHECKS
-from authrisk.runtime import empty_table, input_bytes, size_limit, union_all
+from authrisk.runtime import empty_table, input_bytes, reusable, size_limit, union_all
 from authrisk.schemas import MUST_PRECEDE, STATE_KEYS, TABLES
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
@@ -27,7 +27,8 @@ class State:
 
     Attributes:
         rows: The stored rows, or None if there are none yet.
-        save: Takes the new version of all those rows, together with any new ones.
+        save: Takes the new version of all those rows, together with any new ones. Of a history, it needs only those
+            that are new or have changed.
     """
 
     rows: DataFrame | None
@@ -68,15 +69,11 @@ class Increment:
             active: Rows that name every key which the step may change; None if it may change all.
             seeded: Whether the first run starts from the table in the inputs, rather than from nothing.
         """
-        key, before = STATE_KEYS[table], self.run.before
-        buckets = None if active is None else before.buckets_of(table, active)
-        if buckets is not None:
-            nearby, count = before.read(table, buckets), len(before.tables[table].buckets)
-            size = input_bytes(nearby) * count // max(len(buckets), 1)
-            if self._bucket_count(size) < 4 * count:
-                return State(_with_keys(nearby, active, key), partial(self.run.upsert, table, key=[key]))
-
-        stored = before.get(table)
+        key = STATE_KEYS[table]
+        if active is not None and (nearby := self._own_buckets(table, active)) is not None:
+            return State(_with_keys(nearby, active, key), partial(self.run.upsert, table, key=[key]))
+
+        stored = self.run.before.get(table)
         if stored is None and seeded:
             stored = self.inputs.read_optional(table)
         rows = stored if active is None else touched(stored, active, key)
@@ -85,6 +82,40 @@ class Increment:
         idle, count = _with_keys(stored, active, key, "left_anti"), self._bucket_count(input_bytes(stored))
         return State(rows, lambda changed: self.run.lay_out(table, changed.unionByName(idle), [key], count))
 
+    def history(self, table: str, key: Sequence[str], active: DataFrame) -> State:
+        """As `state`, for a table in which an owner has ever more rows, of which a step revises only the last few.
+
+        Args:
+            table: Starts from nothing.
+            key: The column of the owner, which decides the bucket, and then those that tell an owner's rows apart.
+            active: Rows that name every owner whose rows the step may change.
+        """
+        owner, upsert = key[0], partial(self.run.upsert, table, key=key)
+        if (nearby := self._own_buckets(table, active)) is not None:
+            return State(_with_keys(nearby, active, owner), upsert)
+
+        stored = self.run.before.get(table)
+        rows = touched(stored, active, owner)
+
+        def lay_out(changed: DataFrame) -> None:
+            changed = reusable(changed)
+            whole = changed.unionByName(stored.join(changed, list(key), "left_anti"))
+            self.run.lay_out(table, whole, key, self._bucket_count(input_bytes(stored)))
+
+        return State(rows, upsert if rows is stored else lay_out)
+
+    def _own_buckets(self, table: str, active: DataFrame) -> DataFrame | None:
+        """The stored rows in the buckets of the `active` keys, or None if the table has no buckets or too few."""
+        before = self.run.before
+        if (buckets := before.buckets_of(table, active)) is None:
+            return None
+        nearby, count = before.read(table, buckets), len(before.tables[table].buckets)
+        size = input_bytes(nearby) * count // max(len(buckets), 1)
+        # One owner's long history can make a few buckets large, so only the whole table's size calls for more.
+        if self._bucket_count(size) >= 4 * count:
+            size = input_bytes(before.read(table))
+        return nearby if self._bucket_count(size) < 4 * count else None
+
     def _bucket_count(self, table_bytes: int) -> int:
         needed = table_bytes // size_limit(self.inputs.spark, "stateBucketBytes")
         return min(max(1 << needed.bit_length(), _LEAST_BUCKETS), _MOST_BUCKETS)

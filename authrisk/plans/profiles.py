@@ -11,7 +11,7 @@ from authrisk.operators.profile_history import ProfileHistory
 from authrisk.operators.profiles import PROFILE_COLUMNS
 from authrisk.operators.sessions import score_session_events
 from authrisk.operators.skew import with_sorted_offsets
-from authrisk.plans.increments import Increment, State, catch_up, touched
+from authrisk.plans.increments import Increment, State, catch_up
 from authrisk.plans.scoring import apply_session_events, last_new_actions, whole_log
 from authrisk.runtime import union_all, write_aside
 from authrisk.schemas import LOGS
@@ -125,7 +125,7 @@ def user_risk_history(inputs: Inputs, store: Store, settings: Settings) -> None:
 
     def step(new: Increment) -> None:
         scored = apply_session_events(new, seeded=False)
-        periods = touched(new.run.before.get("risk_periods"), scored, "user_id")
-        new.run.upsert("risk_periods", risk.risk_periods(scored, periods), ["user_id", "from_seq"])
+        periods = new.history("risk_periods", ["user_id", "from_seq"], scored)
+        periods.save(risk.risk_periods(scored, periods.rows))
 
     catch_up(step, ["session_events"], inputs, store, settings)

@@ -115,6 +115,7 @@ STATE_KEYS = {
     "session_states": "session_id",
     "stored_actions": "session_id",
     "token_buckets": "key",
+    "report_ledger": "fingerprint",
 }
 
 # Users whose profiles a caller wants, each as of just before a `seq`, or else after the logs end.

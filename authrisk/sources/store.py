@@ -176,7 +176,8 @@ class Transaction:
 
         def write() -> DataFrame:
             if table.buckets:
-                rows.select("*", table.bucket()).repartition(BUCKET).write.parquet(path, partitionBy=BUCKET)
+                # Unlike repartitioning, rebalancing lets several tasks write the bucket of a hot key.
+                rows.select("*", table.bucket()).hint("rebalance", BUCKET).write.parquet(path, partitionBy=BUCKET)
                 filled = {int(folder.removeprefix(f"{BUCKET}=")) for folder in Folder(spark, path).folder_names()}
             else:
                 rows.write.parquet(path, partitionBy=list(partition_by) or None)

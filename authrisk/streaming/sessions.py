@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from authrisk.analytics.decisions import hourly_decision_counts
 from authrisk.operators import risk
 from authrisk.operators.sessions import activity_spells
-from authrisk.plans.increments import Increment, touched
+from authrisk.plans.increments import Increment
 from authrisk.plans.profiles import merged_profiles
 from authrisk.plans.scoring import apply_session_events, last_new_actions
 from authrisk.settings import Settings
@@ -45,9 +45,8 @@ def expire_sessions(inputs: Inputs, store: Store, settings: Settings) -> list[St
 
     def step(new: Increment) -> None:
         events = new.admit("session_events")
-        earlier = touched(new.run.before.get("activity_spells"), events, "session_id")
-        spells = activity_spells(events, settings.idle_seconds, earlier)
-        new.run.upsert("activity_spells", spells, ["session_id", "first_seq"])
+        spells = new.history("activity_spells", ["session_id", "first_seq"], events)
+        spells.save(activity_spells(events, settings.idle_seconds, spells.rows))
 
     return [follow_logs(step, ["session_events"], inputs, store, settings)]
 

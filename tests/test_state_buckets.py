@@ -11,7 +11,8 @@ from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import BUCKET, Store
 from authrisk.streaming.runner import drain
 from tests.compare import assert_rows
-from tests.made_up import MONDAY, write_table, write_tables
+from tests.made_up import MONDAY, signed_record, write_table, write_tables
+from tests.running import configured
 
 
 def login(seq, key):
@@ -26,6 +27,21 @@ def bucket_folders(rows):
     return {Path(file).parent.name for file in rows.inputFiles()}
 
 
+def damage_other_buckets(snapshot, table, own):
+    files = Path(snapshot.root).glob(f"{table}/*/*/*.parquet")
+    others = [file for file in files if file.parent.name != f"{BUCKET}={own}"]
+    assert len(others) >= 3
+    contents = {file: file.read_bytes() for file in others}
+    for file in others:
+        file.write_bytes(b"made-up damage, which would stop any reader")
+    return contents
+
+
+def changed_buckets(before, after, table):
+    histories = zip(before.tables[table].buckets, after.tables[table].buckets, strict=True)
+    return [bucket for bucket, (old, new) in enumerate(histories) if old != new]
+
+
 def numbered(spark, keys, value):
     return spark.createDataFrame([(key, value) for key in keys], "key long, value string").coalesce(1)
 
@@ -61,15 +77,75 @@ def test_a_batch_with_one_key_reads_and_writes_one_bucket(
     deliver(0)
     before = deliver(1)
     (own,) = before.buckets_of(state, spark.sql(f"SELECT 7 AS {before.tables[state].key[0]}"))
-    others = [file for file in tmp_path.glob(f"store/{state}/*/*/*.parquet") if file.parent.name != f"{BUCKET}={own}"]
-    assert len(others) >= 3
-    for file in others:
-        file.write_bytes(b"made-up damage, which would stop any reader")
+    damage_other_buckets(before, state, own)
 
     after = deliver(2)
     assert_rows(after.read(result), getattr(brute_force(folder), truth)())
-    histories = zip(before.tables[state].buckets, after.tables[state].buckets, strict=True)
-    assert [bucket for bucket, (old, new) in enumerate(histories) if old != new] == [own]
+    assert changed_buckets(before, after, state) == [own]
+
+
+@pytest.mark.parametrize(
+    "job, history, truth",
+    [
+        (lambda *given: drain(STREAMS["expire_sessions"](*given)), "activity_spells", "stream_session_expiry"),
+        (JOBS["user_risk_history"], "risk_periods", "user_risk_history"),
+    ],
+)
+def test_a_history_is_extended_from_its_owners_bucket(spark, set_limits, tmp_path, brute_force, job, history, truth):
+    set_limits(wholeStateBytes=0)
+    owners = [[*range(1, 100), *range(1, 100)], range(1, 50), [7, 7]]
+    landing, store, events = f"{tmp_path}/landing", Store(spark, tmp_path / "store"), []
+
+    def deliver(number):
+        batch = [(seq, key, key, seq % 7, MONDAY + 20 * seq) for seq, key in enumerate(owners[number], len(events))]
+        events.extend(batch)
+        write_table(f"{landing}/session_events/{number}.parquet", "session_events", batch)
+        folder = write_tables(tmp_path / f"input{number}", session_events=events)
+        job(Inputs(spark, folder, landing=landing), store, Settings())
+        return store.snapshot()
+
+    deliver(0)
+    before = deliver(1)
+    (own,) = before.buckets_of(history, spark.sql(f"SELECT 7 AS {before.tables[history].key[0]}"))
+    contents = damage_other_buckets(before, history, own)
+    after = deliver(2)
+    assert changed_buckets(before, after, history) == [own]
+
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_rows(after.read(history), getattr(brute_force(f"{tmp_path}/input2"), truth)())
+
+
+def test_a_replay_is_recognised_from_one_bucket_of_the_ledger(spark, set_limits, tmp_path, awkward):
+    set_limits(wholeStateBytes=0)
+    store = Store(spark, tmp_path / "store")
+
+    def deliver(first_seq, reports):
+        # Made-up payloads, which are correctly signed but report no login.
+        records = [signed_record(seq, b"report %d" % report) for seq, report in enumerate(reports, first_seq)]
+        folder = write_tables(tmp_path / str(first_seq), signed_records=records, signing_keys=awkward["signing_keys"])
+        JOBS["ingest_signed_logins"](Inputs(spark, folder), store, Settings())
+        return store.snapshot()
+
+    deliver(0, range(100))
+    before = deliver(100, range(99, 120))
+    assert before.read("report_ledger").count() == 120
+    (own,) = before.buckets_of("report_ledger", before.read("report_ledger").where("seq = 7"))
+    damage_other_buckets(before, "report_ledger", own)
+    after = deliver(200, [7])
+    replayed = after.read("signed_records_quarantine").where("status = 'replayed'")
+    assert sorted(record.seq for record in replayed.collect()) == [100, 200]
+    assert changed_buckets(before, after, "report_ledger") == [own]
+
+
+def test_several_tasks_write_the_bucket_of_a_hot_key(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, id, 7L) AS key", "xxhash64(id) AS seq")
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}), store.transaction() as run:
+        run.lay_out("table", rows, ["key", "seq"], 4)
+    snapshot = store.snapshot()
+    assert len(snapshot.read("table", snapshot.buckets_of("table", rows.where("key = 7"))).inputFiles()) > 2
+    assert snapshot.read("table").count() == 60_000
 
 
 def test_state_that_grows_is_laid_out_in_more_buckets(spark, set_limits, tmp_path, brute_force):
