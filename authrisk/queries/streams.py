@@ -92,6 +92,15 @@ def stream_merge_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.select("log_name", "seq", "landed_batch", "status", "released_batch", "call_no")
 
 
+def stream_merged_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decisions of the live service behind a collector, each made in the commit that releases its call.
+
+    Rows that are still held back, or that came too late, have none; `rescore_out_of_order` decides the late ones.
+    """
+    tables = run_stream(merging.run_merged_engine, spark, data_dir, ["log_deliveries"])
+    return tables.read("decisions").drop("timestamp_unix")
+
+
 def stream_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of the live model: the drift found, how a challenger fared, and whether it was promoted."""
     return run_stream(retraining.retrain_and_promote, spark, data_dir, ["logins"]).read("model_checks")

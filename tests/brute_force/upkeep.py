@@ -41,6 +41,12 @@ class Upkeep(Engine):
             held = [key for key in held if key[0] > frontier]
         return list(calls.values())
 
+    def stream_merged_engine(self):
+        released = {(row.log_name, row.seq) for row in self.stream_merge_logs() if row.status == "released"}
+        logged = (row(log_name=log) for log in MERGED_LOGS for row in self.table(log))
+        service = Without(self, (row for row in logged if (row.log_name, row.seq) not in released))
+        return service.replay_engine_decisions()
+
     def rescore_out_of_order(self):
         service = Without(self, (row for row in self.stream_merge_logs() if row.status == "out_of_order"))
         live = {(row.source, row.seq): row for row in service.replay_engine_decisions()}
