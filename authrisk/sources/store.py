@@ -152,6 +152,23 @@ class Transaction:
             rows = rows.unionByName(self.before.read(name, crowded).join(rows, list(key), "left_anti"))
         self._write(name, rows, [parts if len(parts) < MOST_UPSERT_PARTS else [] for parts in kept], key)
 
+    def take_out(self, name: str, condition: Column) -> DataFrame:
+        """Return the committed rows of an appended table that meet `condition`, and leave it with the others.
+
+        Only the parts that have such rows are written anew. The rest are passed over by their Parquet statistics.
+        """
+        table, affected = self.before.tables[name], set()
+        if table.key:
+            raise ValueError(f"rows can be taken out only of an appended table, but {name!r} has a key")
+        if table.parts:
+            own_part = F.element_at(F.split("_metadata.file_path", "/"), -2 - len(table.partition_by))
+            affected = set(self.before.read(name).where(condition).agg(F.collect_set(own_part)).first()[0])
+        rows = replace(self.before, tables={name: replace(table, parts=sorted(affected))}).read(name)
+        if affected:
+            untouched = [part for part in self.tables[name].parts if part not in affected]
+            self._write(name, rows.where(~condition.eqNullSafe(True)), [untouched], [], table.partition_by)
+        return rows.where(condition)
+
     def listing(self) -> dict[str, Table]:
         """The tables as the commit will list them, once all writes have ended."""
 
