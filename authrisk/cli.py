@@ -197,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--backfill", nargs="+", metavar="LOG", help="first play these logs from the input folder")
     stream.add_argument("--batch-bytes", type=int, help="take a backlog in batches of about this size of each log")
     stream.add_argument("--hold-back", action="store_true", help="wait for the slowest log; all must send heartbeats")
+    stream.add_argument("--most-lag", type=int, help="wait for a silent log only until another is so far ahead in seq")
     stream.add_argument("--state-partitions", type=int, help="parts of Spark's state store, fixed at the first start")
     stream.add_argument("--trigger-seconds", type=float, default=10, help="least time between batches")
     stream.add_argument("--until-idle", action="store_true", help="process what has arrived, then stop")

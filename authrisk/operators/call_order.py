@@ -32,21 +32,33 @@ def delivered_calls(deliveries: DataFrame, logs: Mapping[str, DataFrame]) -> Dat
     return landings.join(contents.dropDuplicates(CALL_KEY), CALL_KEY)
 
 
-def frontier_moves(deliveries: DataFrame, marks: Mapping[str, int | None]) -> DataFrame:
-    """Each `batch_no` that moves the frontier, from the `seq` where it stood to its new `frontier`.
+def batch_marks(deliveries: DataFrame, marks: Mapping[str, int | None]) -> DataFrame:
+    """The marks of the `slowest` and of the `fastest` log after each `batch_no`. A silent log's is `BEFORE_LOG`.
 
     `marks` names the logs, with how far each had come before these deliveries. The running maximum that follows the
     aggregation sees only one row for each batch.
     """
     openings = {log: BEFORE_LOG if mark is None else mark for log, mark in marks.items()}
     in_order = Window.orderBy("batch_no")
-    reached = (F.greatest(F.max(log).over(in_order), F.lit(mark).cast("long")) for log, mark in openings.items())
+    reached = [F.greatest(F.max(log).over(in_order), F.lit(mark).cast("long")) for log, mark in openings.items()]
     own_seq = (F.max(F.when(F.col("log_name") == log, F.col("seq"))).alias(log) for log in marks)
+    slowest, fastest = F.array_min(F.array(reached)).alias("slowest"), F.array_max(F.array(reached)).alias("fastest")
+    return deliveries.groupBy("batch_no").agg(*own_seq).select("batch_no", slowest, fastest)
+
+
+def frontier_moves(
+    deliveries: DataFrame, marks: Mapping[str, int | None], frontier: int | None, most_lag: int | None = None
+) -> DataFrame:
+    """Each `batch_no` that moves the frontier, from the `seq` where it stood to its new `frontier`.
+
+    It goes on from the given `marks` and `frontier`, never goes back, and trails the fastest log by `most_lag` at most.
+    """
+    opening = BEFORE_LOG if frontier is None else frontier
+    overdue = F.try_subtract("fastest", F.lit(most_lag).cast("long"))
     return (
-        deliveries.groupBy("batch_no")
-        .agg(*own_seq)
-        .select("batch_no", F.array_min(F.array(*reached)).alias("frontier"))
-        .withColumn("seq", F.lag("frontier", default=min(openings.values())).over(in_order))
+        batch_marks(deliveries, marks)
+        .select("batch_no", F.greatest("slowest", overdue, F.lit(opening)).alias("frontier"))
+        .withColumn("seq", F.lag("frontier", default=opening).over(Window.orderBy("batch_no")))
         .where("frontier > seq")
     )
 

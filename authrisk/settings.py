@@ -61,6 +61,8 @@ class Settings:
         state_partitions: How many parts a stream's state has, for good; by default one per shuffle partition.
         hold_back: Whether a stream of several logs waits for the slowest, so that all take effect in their common
             order however they land. Every shipper must then send heartbeats while it has no rows.
+        most_lag: Holds back too, but awaits a silent log only until another is so far ahead of it in `seq`. That bounds
+            the held rows, and a dead shipper cannot stall the stream. What then lands too late is quarantined.
         retire_at: The epoch second from which idleness is measured when state is archived; by default now.
         profile_idle_seconds: How long a profile may be idle before it is archived.
         session_idle_seconds: The same for a session.
@@ -82,6 +84,7 @@ class Settings:
     incident_gap_seconds: int = 3600
     state_partitions: int | None = None
     hold_back: bool = False
+    most_lag: int | None = None
     retire_at: int | None = None
     profile_idle_seconds: int = 21 * 86400
     session_idle_seconds: int = 7 * 86400
@@ -94,9 +97,16 @@ class Settings:
             raise ValueError("a check of the model needs at least one login, and one verdict of each kind")
         if min(self.profile_idle_seconds, self.session_idle_seconds) < 0:
             raise ValueError("the time for which state may be idle must not be negative")
+        if self.most_lag is not None and not 0 <= self.most_lag < 2**63:
+            raise ValueError(f"the lag up to which a log is awaited must lie in 0..2^63-1, got {self.most_lag}")
         if self.seed < 0:
             raise ValueError(f"the seed must not be negative, got {self.seed}")
         try:
             ZoneInfo(self.timezone)
         except ZoneInfoNotFoundError as error:
             raise ValueError(f"unknown time zone {self.timezone!r}") from error
+
+    @property
+    def awaits_silent_logs(self) -> bool:
+        """Whether a stream of several logs waits, for good or up to `most_lag`, for one that has nothing to read."""
+        return self.hold_back or self.most_lag is not None

@@ -4,63 +4,79 @@ Each log arrives in its own `seq` order, at its own pace. A log has *delivered*
 brought, in a row or in a heartbeat. The *frontier* is the least of those among the logs that may still bring more. Up
 to it, the common order is known to be complete. Rows beyond it wait in `<log>_held`, and are handed on once it reaches
 them. The frontier and the held rows are committed with the batch's results, so a stop loses or repeats neither.
+
+With a `most_lag`, a silent log is given up on as far as it trails the leading one by more than that. The limit is in
+`seq` and not in seconds, so a batch that is repeated after a stop comes to the same frontier.
 """
 
-from collections.abc import Callable, Mapping
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authrisk.plans.increments import after, furthest
 from authrisk.runtime import union_all
-from authrisk.schemas import HEARTBEAT
+from authrisk.schemas import BEFORE_LOG, HEARTBEAT
+from authrisk.settings import Settings
 from authrisk.sources.store import Transaction
 
+logger = logging.getLogger(__name__)
+
 FRONTIER = "frontier"
 
+# Says whether a log that has delivered up to some `seq`, or nothing yet, has landed more that is still unread.
+Backlog = Callable[[str, int | None], bool]
+
 
 def delivery_mark(log: str) -> str:
     """The name of the store's mark that says how far a log has delivered."""
     return f"{log}_delivered"
 
 
+def overdue_seq(delivered: Mapping[str, int | None], most_lag: int | None) -> int | None:
+    """The `seq` up to which no silent log is awaited any longer, or None if there is none."""
+    leading = furthest(*delivered.values())
+    return None if most_lag is None or leading is None else max(leading - most_lag, BEFORE_LOG)
+
+
 def release(
-    run: Transaction, arrivals: Mapping[str, DataFrame], may_bring_more: Callable[[str, int | None], bool]
+    run: Transaction, arrivals: Mapping[str, DataFrame], settings: Settings, has_backlog: Backlog
 ) -> dict[str, DataFrame]:
     """Move the frontier on, hold back what lies beyond it, and return each log's rows up to it, held ones included.
 
+    Of the rows that earlier batches held, only those of the batches that the frontier cuts into are written again.
+
     Args:
         run: Keeps the marks and the held rows.
         arrivals: What a batch has of each log, with the column `heartbeat`.
-        may_bring_more: Whether to wait for a log that has delivered up to some `seq`, or nothing yet.
+        settings: Whether, and how far, a silent log is awaited.
+        has_backlog: Tells the logs that are merely unread, which are always awaited.
     """
-    ends = _last_arrivals(arrivals)
+    firsts, lasts = _arrived_ranges(arrivals)
     delivered = {
-        log: furthest(run.marks.get(delivery_mark(log)), ends.get((log, False)), ends.get((log, True)))
-        for log in arrivals
+        log: furthest(run.marks.get(delivery_mark(log)), lasts[log, False], lasts[log, True]) for log in arrivals
     }
-    awaited = [mark for log, mark in delivered.items() if may_bring_more(log, mark)]
-    reached = None if None in awaited else min(awaited, default=furthest(*delivered.values()))
+    bounds = list(_frontier_bounds(delivered, settings, has_backlog))
+    reached = None if None in bounds else min(bounds, default=furthest(*delivered.values()))
     earlier = run.marks.get(FRONTIER)
     frontier = furthest(earlier, reached)
     run.marks |= {FRONTIER: frontier} | {delivery_mark(log): mark for log, mark in delivered.items()}
 
-    released = {}
+    released, is_due = {}, F.col("seq") <= F.lit(frontier)
     for log, arrived in arrivals.items():
         rows, table = without_heartbeats(arrived), f"{log}_held"
-        runs_ahead = furthest(frontier, ends.get((log, False))) != frontier
+        released[log] = rows.where(is_due)
+        runs_ahead = furthest(frontier, lasts[log, False]) != frontier
         ahead = after(rows, frontier).dropDuplicates(["seq"]) if runs_ahead else rows.limit(0)
         if table in run.before.tables and run.before.tables[table].parts:
-            held = run.before.read(table)
-            ahead = ahead.join(held, "seq", "left_anti")
+            if runs_ahead:
+                ahead = ahead.join(run.before.read(table).where(F.col("seq") >= firsts[log, False]), "seq", "left_anti")
             if frontier != earlier:
-                rows = rows.unionByName(held)
-                run.replace(table, after(held, frontier).unionByName(ahead))
-            elif runs_ahead:
-                run.append(table, ahead)
-        elif runs_ahead or table not in run.before.tables:
-            run.replace(table, ahead)
-        released[log] = rows.where(F.col("seq") <= F.lit(frontier))
+                released[log] = released[log].unionByName(run.take_out(table, is_due))
+        if runs_ahead or table not in run.before.tables:
+            run.append(table, ahead)
     return released
 
 
@@ -69,7 +85,23 @@ def without_heartbeats(arrived: DataFrame) -> DataFrame:
     return arrived.where(~F.col(HEARTBEAT)).drop(HEARTBEAT)
 
 
-def _last_arrivals(arrivals: Mapping[str, DataFrame]) -> dict[tuple[str, bool], int]:
-    """The greatest `seq` by log and by whether it is a heartbeat's, in one job."""
+def _frontier_bounds(
+    delivered: Mapping[str, int | None], settings: Settings, has_backlog: Backlog
+) -> Iterator[int | None]:
+    """How far each log that is awaited lets the frontier go: None if nowhere yet."""
+    overdue = overdue_seq(delivered, settings.most_lag)
+    for log, mark in delivered.items():
+        if (settings.awaits_silent_logs and furthest(mark, overdue) == mark) or has_backlog(log, mark):
+            yield mark
+        elif settings.awaits_silent_logs:
+            logger.warning("%s has delivered up to seq %s, and is no longer awaited up to %d", log, mark, overdue)
+            yield overdue
+
+
+def _arrived_ranges(arrivals: Mapping[str, DataFrame]) -> list[dict[tuple[str, bool], int | None]]:
+    """The least and the greatest `seq`, or None, by log and by whether it is a heartbeat's, in one job."""
     named = union_all(rows.select(F.lit(log).alias("log"), HEARTBEAT, "seq") for log, rows in arrivals.items())
-    return {(log, is_heartbeat): seq for log, is_heartbeat, seq in named.groupBy("log", HEARTBEAT).max("seq").collect()}
+    firsts, lasts = defaultdict(lambda: None), defaultdict(lambda: None)
+    for log, is_heartbeat, first, last in named.groupBy("log", HEARTBEAT).agg(F.min("seq"), F.max("seq")).collect():
+        firsts[log, is_heartbeat], lasts[log, is_heartbeat] = first, last
+    return [firsts, lasts]

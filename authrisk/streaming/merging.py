@@ -18,7 +18,7 @@ from authrisk.runtime import union_all, write_aside
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store, Transaction
-from authrisk.streaming.frontier import FRONTIER, delivery_mark
+from authrisk.streaming.frontier import FRONTIER, delivery_mark, overdue_seq
 from authrisk.streaming.runner import Stream, commit_batches
 from authrisk.streaming.service import LOGS, take_calls
 
@@ -30,11 +30,12 @@ def merge_logs(inputs: Inputs, store: Store, settings: Settings) -> list[Stream]
     """Append the rows of five logs to `calls` in their common order, as soon as no log can bring an earlier one.
 
     While any log lags, the others' rows wait in `held_calls`. A row that lands after the frontier has passed it goes to
-    `late_calls`, from where `rescore_out_of_order` takes it. Calls are numbered from 1 and never revised.
+    `late_calls`, from where `rescore_out_of_order` takes it. Calls are numbered from 1 and never revised. With a
+    `most_lag`, the frontier never trails the leading log by more, so a shipper that stops does not stop the calls.
     """
 
     def apply(run: Transaction, batch: Mapping[str, DataFrame]) -> None:
-        _merge(run, batch["log_deliveries"], inputs)
+        _merge(run, batch["log_deliveries"], inputs, settings.most_lag)
 
     return [commit_batches(apply, {"log_deliveries": inputs.stream("log_deliveries")}, store)]
 
@@ -43,36 +44,39 @@ def run_merged_engine(inputs: Inputs, store: Store, settings: Settings) -> list[
     """Merge five logs as `merge_logs` does, and give the calls to the engine of `run_engine` in the same commit."""
 
     def apply(run: Transaction, batch: Mapping[str, DataFrame]) -> None:
-        calls = _merge(run, batch["log_deliveries"], inputs)
+        calls = _merge(run, batch["log_deliveries"], inputs, settings.most_lag)
         advance(take_calls, call_order.split_calls(calls, LOGS), inputs, run, settings)
 
     return [commit_batches(apply, {"log_deliveries": inputs.stream("log_deliveries")}, store)]
 
 
-def _merge(run: Transaction, deliveries: DataFrame, inputs: Inputs) -> DataFrame:
+def _merge(run: Transaction, deliveries: DataFrame, inputs: Inputs, most_lag: int | None) -> DataFrame:
     """Take some whole batches of deliveries, and return the calls that they release."""
     deliveries = deliveries.where(F.col("log_name").isin(*LOGS))
     marks, earlier = {log: run.marks.get(delivery_mark(log)) for log in LOGS}, run.marks.get(FRONTIER)
     extents = deliveries.groupBy("log_name").agg(F.array(F.min("seq"), F.max("seq")))
     spans = dict.fromkeys(LOGS, (None, None)) | dict(extents.collect())
     delivered = {delivery_mark(log): furthest(marks[log], last) for log, (_, last) in spans.items()}
-    run.marks |= delivered | {FRONTIER: None if None in delivered.values() else min(delivered.values())}
+    slowest = None if None in delivered.values() else min(delivered.values())
+    frontier = furthest(earlier, slowest, overdue_seq(delivered, most_lag))
+    run.marks |= delivered | {FRONTIER: frontier}
 
     # Only the delivered range of each log is read, both of the inputs and of the calls that are known already.
     within = {log: F.col("seq").between(F.lit(first), F.lit(last)) for log, (first, last) in spans.items()}
     logs = {log: inputs.read_optional(log).where(within[log]) for log in LOGS}
-    waiting, has_moved = call_order.delivered_calls(deliveries, logs), run.marks[FRONTIER] != earlier
+    waiting = call_order.delivered_calls(deliveries, logs)
     if "calls" in run.before.tables:
         in_own_span = reduce(or_, ((F.col("log_name") == log) & within[log] for log in LOGS))
         known = union_all(run.before.read(table).select(CALL_KEY) for table in CALL_TABLES)
         waiting = waiting.join(known.where(in_own_span), CALL_KEY, "left_anti")
-        if has_moved:
-            waiting = waiting.unionByName(run.before.read("held_calls").select(waiting.columns))
+        if frontier != earlier:
+            waiting = waiting.unionByName(run.take_out("held_calls", F.col("seq") <= frontier).select(waiting.columns))
 
-    placed = write_aside(call_order.place_calls(waiting, call_order.frontier_moves(deliveries, marks), earlier))
+    moves = call_order.frontier_moves(deliveries, marks, earlier, most_lag)
+    placed = write_aside(call_order.place_calls(waiting, moves, earlier))
     released, held, late = (placed.where(F.col("status") == status) for status in (RELEASED, HELD, OUT_OF_ORDER))
     run.append("late_calls", late.drop("released_batch"))
-    (run.replace if has_moved else run.append)("held_calls", held.drop("released_batch"))
+    run.append("held_calls", held.drop("released_batch"))
     calls = run.append("calls", call_order.number_calls(released, run.marks.get("calls", 0)))
     run.marks["calls"] = run.marks.get("calls", 0) + released.count()
     return calls.result()

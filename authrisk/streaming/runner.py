@@ -99,19 +99,19 @@ def follow_logs(
 ) -> Stream:
     """As `follow`, for the landing folders of the named logs and any `others` streams, each in its own `seq` order.
 
-    Several logs are kept behind their common frontier. With `hold_back`, it waits for every log. With `batch_bytes`
-    alone, it waits for those that have files left to read. With neither, rows are taken as they land, and one that
-    comes after a row which it `must_precede` is quarantined.
+    Several logs are kept behind their common frontier. With `hold_back` or `most_lag`, it waits for every log. With
+    `batch_bytes` alone, it waits for those that have files left to read. Otherwise rows are taken as they land, and one
+    that comes after a row which it `must_precede` is quarantined.
     """
-    in_step = len(logs) > 1 and (settings.hold_back or inputs.batch_bytes is not None)
+    in_step = len(logs) > 1 and (settings.awaits_silent_logs or inputs.batch_bytes is not None)
 
-    def may_bring_more(log: str, delivered: int | None) -> bool:
-        return settings.hold_back or (inputs.batch_bytes is not None and inputs.has_landed(log, beyond=delivered))
+    def has_backlog(log: str, delivered: int | None) -> bool:
+        return inputs.batch_bytes is not None and inputs.has_landed(log, beyond=delivered)
 
     def apply(run: Transaction, batch: Mapping[str, DataFrame]) -> None:
         arrivals = {log: batch[log] for log in logs}
         if in_step or FRONTIER in run.marks:
-            ready = release(run, arrivals, may_bring_more)
+            ready = release(run, arrivals, settings, has_backlog)
         else:
             ready = {log: without_heartbeats(rows) for log, rows in arrivals.items()}
         advance(step, {**batch, **ready}, inputs, run, settings, must_precede)
@@ -144,7 +144,7 @@ def backfill(
     """Run a stream job over stored logs, delivering them to its landing folder in consecutive ranges of `seq`.
 
     A list of deliveries is cut between its batches instead. The job is stopped after each range and resumed from its
-    checkpoint, so it can go on live afterwards. With `hold_back`, every range ends with a heartbeat of each log.
+    checkpoint, so it can go on live afterwards. If it holds back, every range ends with a heartbeat of each log.
     """
     tables = {name: inputs.read(name) for name in logs}
     order = F.col("batch_no" if "log_deliveries" in logs else "seq")
@@ -169,6 +169,6 @@ def backfill(
         for number, (delivery, (_, end)) in enumerate(zip(deliveries, ranges)):
             for name, draft in delivery.items():
                 landing.publish(draft.result(), f"{name}/backfill-{number:05d}-{uuid.uuid4().hex}")
-                if settings.hold_back and len(logs) > 1 and end is not None:
+                if settings.awaits_silent_logs and len(logs) > 1 and end is not None:
                     inputs.send_heartbeat(name, end)
             drain(queries)

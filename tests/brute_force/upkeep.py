@@ -21,7 +21,7 @@ class Without(Engine):
 
 class Upkeep(Engine):
     @cache
-    def stream_merge_logs(self):
+    def stream_merge_logs(self, most_lag=float("inf")):
         contents = {log: self.keyed(log, "seq") for log in MERGED_LOGS}
         batches = grouped((row for row in self.table("log_deliveries") if row.log_name in contents), "batch_no")
         marks, calls, held, frontier, count = {}, {}, [], float("-inf"), 0
@@ -35,12 +35,25 @@ class Upkeep(Engine):
                     held += [key] * (status == "held")
             if len(marks) == len(contents):
                 frontier = min(marks.values())
+            frontier = max(frontier, max(marks.values()) - most_lag)
             for key in sorted(key for key in held if key[0] <= frontier):
                 count += 1
                 calls[key].update(status="released", released_batch=batch_no, call_no=count)
             held = [key for key in held if key[0] > frontier]
         return list(calls.values())
 
+    def lag_limit_sizing(self):
+        def count_late(calls, log):
+            return sum(row.status == "out_of_order" for row in calls if row.log_name == log)
+
+        for log, calls in grouped(self.stream_merge_logs(), "log_name").items():
+            for power in range(63):
+                late = count_late(self.stream_merge_logs(2**power), log)
+                given_up = late - count_late(calls, log)
+                yield Rec(log_name=log, most_lag=2**power, calls=len(calls), out_of_order=late, given_up=given_up)
+                if not given_up:
+                    break
+
     def stream_merged_engine(self):
         released = {(row.log_name, row.seq) for row in self.stream_merge_logs() if row.status == "released"}
         logged = (row(log_name=log) for log in MERGED_LOGS for row in self.table(log))

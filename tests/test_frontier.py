@@ -9,6 +9,7 @@ from authrisk.cli import JOBS, STREAMS
 from authrisk.runtime import union_all
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store
+from authrisk.streaming.frontier import release
 from authrisk.streaming.merging import CALL_TABLES
 from authrisk.streaming.runner import drain
 from authrisk.streaming.service import LOGS
@@ -151,6 +152,68 @@ def test_otherwise_they_are_quarantined_and_rescoring_shows_their_effect(spark,
     assert store.snapshot().version == version
 
 
+def released_by(store, settings, backlogs=(), **arrivals):
+    """The `seq` values of each log that one batch hands on, given the range of those that it brings."""
+    logs = {
+        log: store.spark.range(span.start, span.stop, numPartitions=1).selectExpr("id AS seq", "false AS heartbeat")
+        for log, span in arrivals.items()
+    }
+    with store.transaction() as run:
+        ready = release(run, logs, settings, lambda log, _: log in backlogs)
+        return {log: sorted({row.seq for row in rows.collect()}) for log, rows in ready.items()}
+
+
+def test_a_moving_frontier_rewrites_only_the_held_part_that_it_cuts_into(spark, tmp_path):
+    store, settings = Store(spark, tmp_path), Settings(hold_back=True)
+    for first in (10, 20, 30):
+        # Each batch repeats two rows of the one before.
+        released_by(store, settings, fast=range(first, first + 12), slow=range(0))
+    *passed, untouched = store.snapshot().tables["fast_held"].parts
+
+    assert released_by(store, settings, fast=range(0), slow=range(25, 26)) == {"fast": [*range(10, 26)], "slow": [25]}
+    parts = store.snapshot().tables["fast_held"].parts
+    assert len(parts) == 2 and untouched in parts and not set(passed) & set(parts)
+    assert sorted(row.seq for row in store.read("fast_held").collect()) == [*range(26, 42)]
+
+
+def test_a_limit_gives_up_on_a_silent_log_but_never_on_an_unread_one(spark, tmp_path):
+    store, settings = Store(spark, tmp_path), Settings(most_lag=3)
+    assert released_by(store, settings, ["slow"], fast=range(10, 20), slow=range(0))["fast"] == []
+    assert released_by(store, settings, fast=range(0), slow=range(0))["fast"] == [*range(10, 17)]
+    assert released_by(store, Settings(hold_back=True), fast=range(0), slow=range(5, 6))["fast"] == []
+    assert store.snapshot().marks["frontier"] == 16, "lifting the limit must not move the frontier back"
+
+
+def test_a_dead_shipper_does_not_stall_a_stream_with_a_limit(spark, tmp_path):
+    inputs = Inputs(spark, write_tables(tmp_path / "input", model_files=MODELS), landing=f"{tmp_path}/landing")
+    store, settings = Store(spark, tmp_path / "store"), Settings(most_lag=1)
+    write_table(tmp_path / "landing/logins/0.parquet", "logins", LOGINS)
+    drain(STREAMS["swap_models"](inputs, store, settings))
+    assert column(store.read("login_decisions"), "seq") == [10, 11] and column(store.read("logins_held"), "seq") == [12]
+
+    forget_last_batch(tmp_path)
+    write_table(tmp_path / "landing/model_loads/0.parquet", "model_loads", EARLIER_CALLS["model_loads"])
+    inputs.send_heartbeat("model_loads", 12)
+    drain(STREAMS["swap_models"](inputs, store, settings))
+    assert column(store.read("login_decisions"), "seq") == [10, 11, 12] and store.read("logins_held").isEmpty()
+    assert store.read("model_loads_quarantine").select("seq", "status").collect() == [(6, "out_of_order")]
+
+
+def test_a_merge_with_a_limit_holds_no_call_longer(spark, tmp_path, awkward, awkward_dir, brute_force):
+    inputs, store = Inputs(spark, awkward_dir, landing=f"{tmp_path}/landing"), Store(spark, tmp_path / "store")
+    truth, most_lag = brute_force(awkward_dir), 256
+    for batches in (range(-9, 30), range(30, 999)):
+        listed = [row for row in awkward["log_deliveries"] if row[2] in batches]
+        write_table(tmp_path / f"landing/log_deliveries/{batches.stop}.parquet", "log_deliveries", listed)
+        drain(STREAMS["merge_logs"](inputs, store, Settings(most_lag=most_lag)))
+        fastest = max(store.snapshot().marks[f"{log}_delivered"] for log in LOGS)
+        assert all(seq > fastest - most_lag for seq in column(store.read("held_calls"), "seq"))
+
+    found = union_all(map(store.read, CALL_TABLES))
+    assert truth.stream_merge_logs(most_lag) != truth.stream_merge_logs()
+    assert_rows(found, [Rec(dict.fromkeys(found.columns) | row) for row in truth.stream_merge_logs(most_lag)])
+
+
 def test_a_batch_job_quarantines_a_lagging_restore_but_not_actions_that_only_lag_logins(spark, tmp_path):
     store, settings = Store(spark, tmp_path / "store"), Settings(model_id="alarmed")
     first = {"logins": LOGINS[::2], "model_files": MODELS}
