@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from authrisk.analytics import deliveries
 from authrisk.plans import upkeep
 from authrisk.queries.trial import run_job, run_stream
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.streaming import merging
+from authrisk.streaming.service import LOGS
 
 
 def rescore_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +17,12 @@ def rescore_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(upkeep.rescore_out_of_order, Inputs(spark, data_dir, service=service.root)).read("corrections")
 
 
+def lag_limit_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls of each log a service would lose to quarantine, for each limit on how far it awaits a log."""
+    inputs = Inputs(spark, data_dir)
+    return deliveries.lag_limit_sizing(inputs.read("log_deliveries"), {log: inputs.read_optional(log) for log in LOGS})
+
+
 def retire_idle_state(spark: SparkSession, data_dir: str, moment: int = 1743379200) -> DataFrame:
     """When each profile and session was last active, and whether it has been idle too long at `moment`."""
     return run_job(upkeep.retire_idle_state, Inputs(spark, data_dir), Settings(retire_at=moment)).read("state_census")
