@@ -64,7 +64,9 @@ class Mix:
         )
         first_words = F.concat(F.lit(rf"^(?:[\x20\x09-\x0D]*+{WORD}+){{"), F.col("taken"), F.lit("}+"))
         text = F.when(F.col("whole"), F.col("text")).otherwise(F.regexp_substr("text", first_words))
-        used = keyed(docs).dropDuplicates(["doc"]).join(uses, "doc")
+        # A stored key's fields are nullable. Only with that type does the join reuse the shuffle that drops repeats.
+        texts = keyed(docs).withColumn("doc", F.col("doc").cast(uses.schema["doc"].dataType))
+        used = texts.dropDuplicates(["doc"]).join(uses, "doc")
         return used.select(doc_id(), text.alias("text"), "origin.source", "epoch", "taken", "slot", "place")
 
 

@@ -1,12 +1,15 @@
 """Targets against resharing by hand, and the schedule's blocks and balance."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from authrisk.llm.mixing import Recipe, cyclic_weights, mix_sources
+from authrisk.runtime import write_aside
 from tests.llm.corpus import ODD_ROWS, frame, prose
+from tests.running import configured
 
 COLUMNS = ("doc_id", "text", "source")
 RECIPE = Recipe(block_words=100)
@@ -81,6 +84,14 @@ def test_the_texts_hold_the_words_taken(spark, mix):
     assert sum(use.taken for use in uses) == sum(row.taken for row in mix.usage().collect())
 
 
+def test_the_texts_are_shuffled_only_once(spark, mix, capsys):
+    docs = write_aside(frame(spark, made_up_rows(), COLUMNS))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        mix.texts(docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in columns or "valueSet#" in columns for columns in shuffled) == 1
+
+
 def test_a_rerun_agrees_under_other_partitions_and_without_broadcasts(spark, mix, set_limits):
     set_limits(smallInputBytes=0)
     assert Counter(planned(spark, 7).pieces.drop("row").collect()) == Counter(mix.pieces.drop("row").collect())
