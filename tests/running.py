@@ -1,5 +1,6 @@
 """Helpers for running Spark work in tests."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -50,6 +51,11 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_per_task(frame):
+    """How many rows each task of the last stage gives."""
+    return list(Counter(frame.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist()).values())
+
+
 def forget_last_batch(root):
     """Leave the checkpoints as a stop would that came after the store's commit but before Spark's own."""
     for commits in root.glob("**/_checkpoints/*/commits"):

@@ -10,7 +10,7 @@ from authrisk.operators.milestones import Milestones
 from authrisk.operators.timeline import Timeline, earliest, greatest, join_earlier, latest, row_count, total
 from tests.brute_force.basics import Rec, grouped
 from tests.compare import assert_rows, column
-from tests.running import AS_IF_LARGE, configured
+from tests.running import AS_IF_LARGE, configured, rows_per_task
 
 
 @pytest.fixture(params=["whole", "sliced"])
@@ -116,3 +116,12 @@ def test_a_rerun_cuts_a_hot_key_at_the_same_places(spark, set_limits):
     log = spark.range(20_000).selectExpr("id AS seq", "1L AS user_id")
     first, second = (Timeline.of(log, "user_id").hot_keys.cuts for _ in range(2))
     assert len(first) > 8 and first == second
+
+
+@pytest.mark.parametrize("size", [20_000, 60_000])
+@pytest.mark.parametrize("key", ["id DIV 10", "id % 10"], ids=["many keys", "few keys"])
+def test_a_longer_log_gets_more_tasks_rather_than_larger_ones(spark, set_limits, size, key):
+    set_limits(smallInputBytes=0, hotKeyRows=500, taskRows=1000)
+    log = spark.range(size).selectExpr("id AS seq", f"{key} AS key")
+    per_task = rows_per_task(Timeline.of(log, "key").through(nth=row_count()).rows())
+    assert sum(per_task) == size and max(per_task) < 2000
