@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from authrisk import Settings
 from authrisk.cli import STREAMS
+from authrisk.queries import trial
 from authrisk.queries.ingestion import report_outcomes
 from authrisk.queries.streams import stream_wall_clock_decay
 from authrisk.settings import NO_MODEL
@@ -25,7 +26,7 @@ from authrisk.streaming.sessions import live_user_risk
 from tests.brute_force.basics import blank_profile
 from tests.compare import assert_rows, column
 from tests.made_up import MONDAY, leaf, model_file, split, write_table, write_tables
-from tests.running import forget_last_batch, run_selected
+from tests.running import configured, forget_last_batch, run_selected
 
 # Per stream: the last `seq` that each log has delivered at the first stop, the result, and its name in brute force.
 CASES = {
@@ -256,3 +257,14 @@ def test_alerts_come_from_committed_logins_only_and_leave_the_session_alone(spar
     assert column(store.read("takeover_alerts"), "login_seq", by="event_seq") == [1]
     assert len(list(tmp_path.glob("store/_checkpoints/alerts/state/0/[0-9]*"))) == 2
     assert changed and spark.conf not in changed
+
+
+def test_the_square_of_a_backfills_state_partitions_grows_no_faster_than_its_input(spark, sample_dir, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(trial, "backfill", lambda *arguments: chosen.append(arguments[4].state_partitions))
+    with configured(spark, {"spark.sql.shuffle.partitions": 2000}):
+        for size in (1000, 2**35, 2**37):
+            monkeypatch.setattr(trial, "input_bytes", lambda _, size=size: size)
+            trial.run_stream(STREAMS["raise_takeover_alerts"], spark, sample_dir, ["logins", "session_events"])
+    tiny, large, fourfold = chosen
+    assert tiny == 1 and large < fourfold <= 2 * large
