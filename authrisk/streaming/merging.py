@@ -64,13 +64,13 @@ def _merge(run: Transaction, deliveries: DataFrame, inputs: Inputs, most_lag: in
     # Only the delivered range of each log is read, both of the inputs and of the calls that are known already.
     within = {log: F.col("seq").between(F.lit(first), F.lit(last)) for log, (first, last) in spans.items()}
     logs = {log: inputs.read_optional(log).where(within[log]) for log in LOGS}
-    waiting = call_order.delivered_calls(deliveries, logs)
+    known = None
     if "calls" in run.before.tables:
         in_own_span = reduce(or_, ((F.col("log_name") == log) & within[log] for log in LOGS))
-        known = union_all(run.before.read(table).select(CALL_KEY) for table in CALL_TABLES)
-        waiting = waiting.join(known.where(in_own_span), CALL_KEY, "left_anti")
-        if frontier != earlier:
-            waiting = waiting.unionByName(run.take_out("held_calls", F.col("seq") <= frontier).select(waiting.columns))
+        known = union_all(run.before.read(table).select(CALL_KEY) for table in CALL_TABLES).where(in_own_span)
+    waiting = call_order.delivered_calls(deliveries, logs, known)
+    if known is not None and frontier != earlier:
+        waiting = waiting.unionByName(run.take_out("held_calls", F.col("seq") <= frontier).select(waiting.columns))
 
     moves = call_order.frontier_moves(deliveries, marks, earlier, most_lag)
     placed = write_aside(call_order.place_calls(waiting, moves, earlier))
