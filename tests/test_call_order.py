@@ -21,3 +21,12 @@ def test_more_deliveries_are_paired_in_more_tasks(spark, set_limits):
     deliveries = log.selectExpr("'logins' AS log_name", "seq", "int(seq DIV 100) AS batch_no")
     per_task = rows_per_task(call_order.delivered_calls(deliveries, {"logins": log}))
     assert sum(per_task) == 30_000 and max(per_task) < 2000
+
+
+def test_more_calls_are_numbered_in_more_tasks(spark, set_limits):
+    set_limits(taskRows=1000)
+    released = spark.range(30_000).selectExpr("id", "id DIV 2 - 99 AS seq", "if(id % 2 = 0, 'a', 'b') AS log_name")
+    calls = call_order.number_calls(released, earlier=7)
+    per_task = rows_per_task(calls)
+    assert sum(per_task) == 30_000 and max(per_task) < 2000
+    assert calls.where("NOT call_no <=> id + 8").isEmpty()
