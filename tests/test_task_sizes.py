@@ -11,6 +11,7 @@ SMALL_TASKS = {"smallInputBytes": 0, "hotKeyRows": 200, "taskRows": TASK_ROWS}
 
 QUERIES = {
     "threshold_sweep": reports,
+    "approx_score_quantiles": reports,
 }
 
 
