@@ -9,6 +9,7 @@ from authrisk.functions import rules
 from authrisk.functions.clock import HOUR, period_start, utc_day
 from authrisk.operators.logins import score_logins
 from authrisk.operators.sessions import score_session_events
+from authrisk.runtime import count_if_large, partition_by
 from authrisk.schemas import ARRIVAL_ORDER, DECISION_COLUMNS, EVENT_TIME_ORDER
 from authrisk.settings import Settings, Thresholds
 
@@ -83,10 +84,12 @@ def explain_login_decisions(scored_logins: DataFrame, thresholds: Thresholds = T
 
 def event_time_replay(logins: DataFrame, events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Every row's rule-based decision as it was made on arrival, and as it would have been had nothing come late."""
+    row_count = count_if_large(logins, events)
 
     def decided(name: str, order: Sequence[str]) -> DataFrame:
         scored_logins = score_logins(logins, settings, order=order)
         log = decision_log(scored_logins, score_session_events(events, settings, order=order))
-        return log.selectExpr("source", "seq", f"score AS {name}_score", f"decision AS {name}_decision")
+        outcomes = log.selectExpr("source", "seq", f"score AS {name}_score", f"decision AS {name}_decision")
+        return partition_by(outcomes, "source", "seq", row_count=row_count)
 
     return decided("arrival", ARRIVAL_ORDER).join(decided("replay", EVENT_TIME_ORDER), ["source", "seq"])

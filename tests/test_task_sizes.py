@@ -4,7 +4,7 @@ import pytest
 
 from authrisk.queries import reports
 from authrisk.sources.inputs import Inputs
-from tests.running import lowered, run_selected
+from tests.running import lowered, rows_per_task, run_selected
 
 TASK_ROWS = 50
 SMALL_TASKS = {"smallInputBytes": 0, "hotKeyRows": 200, "taskRows": TASK_ROWS}
@@ -34,3 +34,8 @@ def widest_stage(request, spark, sample_dir):
 @pytest.mark.parametrize("name", QUERIES)
 def test_a_query_has_a_task_for_every_share_of_the_logins(spark, sample_dir, widest_stage, name):
     assert widest_stage[name].result() * TASK_ROWS >= Inputs(spark, sample_dir).logins.count()
+
+
+def test_both_replays_are_joined_in_small_tasks(spark, sample_dir, set_limits):
+    set_limits(**SMALL_TASKS)
+    assert max(rows_per_task(reports.event_time_replay(spark, sample_dir))) < 2 * TASK_ROWS
