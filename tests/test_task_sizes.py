@@ -2,7 +2,7 @@
 
 import pytest
 
-from authrisk.queries import reports
+from authrisk.queries import logins, reports
 from authrisk.sources.inputs import Inputs
 from tests.running import lowered, rows_per_task, run_selected
 
@@ -12,6 +12,7 @@ SMALL_TASKS = {"smallInputBytes": 0, "hotKeyRows": 200, "taskRows": TASK_ROWS}
 QUERIES = {
     "threshold_sweep": reports,
     "approx_score_quantiles": reports,
+    "replay_engine_decisions": logins,
 }
 
 
