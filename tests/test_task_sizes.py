@@ -13,6 +13,7 @@ QUERIES = {
     "threshold_sweep": reports,
     "approx_score_quantiles": reports,
     "replay_engine_decisions": logins,
+    "policy_replay": reports,
 }
 
 
