@@ -2,7 +2,7 @@
 
 import pytest
 
-from authrisk.queries import logins, reports
+from authrisk.queries import logins, models, reports
 from authrisk.sources.inputs import Inputs
 from tests.running import lowered, rows_per_task, run_selected
 
@@ -14,6 +14,7 @@ QUERIES = {
     "approx_score_quantiles": reports,
     "replay_engine_decisions": logins,
     "policy_replay": reports,
+    "fit_score_weights": models,
 }
 
 
