@@ -2,7 +2,7 @@
 
 import pytest
 
-from authrisk.queries import logins, models, reports
+from authrisk.queries import logins, models, reports, threats
 from authrisk.sources.inputs import Inputs
 from tests.running import lowered, rows_per_task, run_selected
 
@@ -15,6 +15,7 @@ QUERIES = {
     "replay_engine_decisions": logins,
     "policy_replay": reports,
     "fit_score_weights": models,
+    "trace_confirmed_attacks": threats,
 }
 
 
