@@ -16,6 +16,7 @@ QUERIES = {
     "policy_replay": reports,
     "fit_score_weights": models,
     "trace_confirmed_attacks": threats,
+    "calibrate_thresholds": models,
 }
 
 
