@@ -17,6 +17,7 @@ QUERIES = {
     "fit_score_weights": models,
     "trace_confirmed_attacks": threats,
     "calibrate_thresholds": models,
+    "shadow_model_comparison": models,
 }
 
 
