@@ -18,6 +18,7 @@ QUERIES = {
     "trace_confirmed_attacks": threats,
     "calibrate_thresholds": models,
     "shadow_model_comparison": models,
+    "blocked_device_retries": threats,
 }
 
 
