@@ -19,6 +19,7 @@ QUERIES = {
     "calibrate_thresholds": models,
     "shadow_model_comparison": models,
     "blocked_device_retries": threats,
+    "challenge_streaks": threats,
 }
 
 
