@@ -20,6 +20,7 @@ QUERIES = {
     "shadow_model_comparison": models,
     "blocked_device_retries": threats,
     "challenge_streaks": threats,
+    "correlate_incidents": threats,
 }
 
 
