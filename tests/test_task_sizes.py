@@ -21,6 +21,7 @@ QUERIES = {
     "blocked_device_retries": threats,
     "challenge_streaks": threats,
     "correlate_incidents": threats,
+    "daily_decision_report": reports,
 }
 
 
