@@ -22,6 +22,7 @@ QUERIES = {
     "challenge_streaks": threats,
     "correlate_incidents": threats,
     "daily_decision_report": reports,
+    "explain_login_decisions": reports,
 }
 
 
