@@ -23,6 +23,7 @@ QUERIES = {
     "correlate_incidents": threats,
     "daily_decision_report": reports,
     "explain_login_decisions": reports,
+    "local_time_risk": logins,
 }
 
 
