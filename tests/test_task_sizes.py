@@ -24,6 +24,7 @@ QUERIES = {
     "daily_decision_report": reports,
     "explain_login_decisions": reports,
     "local_time_risk": logins,
+    "login_rule_score": logins,
 }
 
 
