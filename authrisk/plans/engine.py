@@ -13,7 +13,7 @@ from authrisk.operators.profiles import decode_restores, replay_profiles
 from authrisk.operators.risk import faded
 from authrisk.plans.increments import Increment, catch_up, touched
 from authrisk.plans.scoring import continue_sessions, last_new_actions, login_model
-from authrisk.runtime import empty_table, union_all
+from authrisk.runtime import empty_table, reusable, union_all
 from authrisk.schemas import TABLES
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
@@ -40,7 +40,7 @@ def apply_all(new: Increment, model: LoginModel | None, clock_ticks: int = 0) ->
 
     `clock_ticks` take the place of a log of ticks. They fade all risk before anything else is applied.
     """
-    logins, restores = new.admit("logins"), decode_restores(new.admit("profile_restores"))
+    logins, restores = new.admit("logins"), reusable(decode_restores(new.admit("profile_restores")))
     users = union_all(log.select("user_id") for log in (logins, new.logs["session_events"], restores))
     state = new.state("user_profiles", None if clock_ticks or new.has_rows("decay_ticks") else users)
     risk = faded(F.col("current_risk_score"), new.settings.decay_rate, F.lit(clock_ticks))

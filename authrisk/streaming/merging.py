@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from authrisk.operators import call_order
 from authrisk.operators.call_order import CALL_KEY, HELD, OUT_OF_ORDER, RELEASED
-from authrisk.plans.increments import advance, furthest
-from authrisk.runtime import union_all, write_aside
+from authrisk.operators.skew import maybe_among
+from authrisk.plans.increments import advance, after, furthest
+from authrisk.runtime import is_small, union_all, write_aside
 from authrisk.settings import Settings
 from authrisk.sources.inputs import Inputs
 from authrisk.sources.store import Store, Transaction
@@ -68,15 +69,39 @@ def _merge(run: Transaction, deliveries: DataFrame, inputs: Inputs, most_lag: in
     if "calls" in run.before.tables:
         in_own_span = reduce(or_, ((F.col("log_name") == log) & within[log] for log in LOGS))
         known = union_all(run.before.read(table).select(CALL_KEY) for table in CALL_TABLES).where(in_own_span)
+        logs, known = _without_bystanders(logs, known, deliveries, marks)
     waiting = call_order.delivered_calls(deliveries, logs, known)
     if known is not None and frontier != earlier:
         waiting = waiting.unionByName(run.take_out("held_calls", F.col("seq") <= frontier).select(waiting.columns))
 
     moves = call_order.frontier_moves(deliveries, marks, earlier, most_lag)
-    placed = write_aside(call_order.place_calls(waiting, moves, earlier))
+    placed = call_order.place_calls(waiting, moves, earlier)
+    placed = write_aside(placed, apart_by=["status", "log_name"]).select(placed.columns)
     released, held, late = (placed.where(F.col("status") == status) for status in (RELEASED, HELD, OUT_OF_ORDER))
     run.append("late_calls", late.drop("released_batch"))
     run.append("held_calls", held.drop("released_batch"))
-    calls = run.append("calls", call_order.number_calls(released, run.marks.get("calls", 0)))
+    # Each log is read many times, so it gets files of its own. A table cannot mix layouts, and keeps the one it has.
+    layout = run.before.tables["calls"].partition_by if "calls" in run.before.tables else ["log_name"]
+    calls = run.append("calls", call_order.number_calls(released, run.marks.get("calls", 0)), layout)
     run.marks["calls"] = run.marks.get("calls", 0) + released.count()
     return calls.result()
+
+
+def _without_bystanders(
+    logs: Mapping[str, DataFrame], known: DataFrame, deliveries: DataFrame, marks: Mapping[str, int | None]
+) -> tuple[Mapping[str, DataFrame], DataFrame]:
+    """`logs` and `known` without most of the rows up to their log's mark that `deliveries` do not name.
+
+    One late or repeated delivery would otherwise send all the history since its `seq` through the shuffle again.
+    """
+    if is_small(known):
+        return logs, known
+    passed = {log: F.col("seq") <= F.lit(mark) for log, mark in marks.items()}
+    is_behind = reduce(or_, ((F.col("log_name") == log) & passed[log] for log in logs))
+    behind = write_aside(deliveries.where(is_behind).select("seq"))
+    named = {
+        log: after(rows, marks[log]).union(maybe_among(rows.where(passed[log]), behind, "seq"))
+        for log, rows in logs.items()
+        if not is_small(rows)
+    }
+    return {**logs, **named}, maybe_among(known, behind, "seq")
